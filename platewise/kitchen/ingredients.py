@@ -1,0 +1,192 @@
+"""What goes on each pizza, and how much of each topping is used.
+
+A line's ingredients are its base toppings, as a set, less its exclusions, plus every occurrence in
+its extras. The standing reports have two quirks, which are the defaults here:
+
+* ``recipe_scope="all"``: every pizza starts from the toppings of *all* recipes pooled. Use
+  ``"own"`` for what the kitchen really makes.
+* ``keep_null_exclusions=False``: a line whose exclusions are a real null has no base toppings at
+  all. Use ``True`` to read null as "nothing excluded".
+"""
+
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from platewise.functions.text import no_ids, parse_ids
+from platewise.operators.columns import with_columns_once
+from platewise.operators.joins import lookup_join, with_name_map
+from platewise.orders.lines import delivered
+from platewise.quality.cleaning import recipe_items
+
+RecipeScope = Literal["all", "own"]
+
+_LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "order_time")
+
+
+def with_topping_names(lines: DataFrame, toppings: DataFrame, *lists: str) -> DataFrame:
+    """Add ``topping_names``: a map from id to name for the known toppings in the named lists."""
+    ids = F.concat(*(parse_ids(F.col(name)) for name in lists))
+    return with_name_map(lines, ids, toppings.select("topping_id", "topping_name"), "topping_names")
+
+
+def standard_ingredients(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Each recipe's topping names in id order, as one text, sorted by pizza."""
+    names = F.expr("listagg(topping_name, ', ') WITHIN GROUP (ORDER BY topping_id)")
+    return (
+        recipe_items(recipes)
+        .join(toppings, "topping_id")
+        .groupBy("pizza_id")
+        .agg(F.coalesce(names, F.lit("")).alias("ingredients"))
+        .orderBy("pizza_id")
+    )
+
+
+def _with_base(
+    lines: DataFrame,
+    recipes: DataFrame,
+    toppings: DataFrame,
+    entry: Column,
+    recipe_scope: RecipeScope,
+    keep_null_exclusions: bool,
+) -> tuple[DataFrame, Column]:
+    """The lines, and a column with one sorted ``entry`` per base topping, or null without a base.
+
+    The pooled base is a single value, so it comes from a scalar subquery and joins nothing.
+    """
+    items = recipe_items(recipes).join(toppings, "topping_id")
+    entries = F.sort_array(F.collect_set(entry)).alias("recipe")
+    if recipe_scope == "all":
+        base = items.agg(entries).scalar()
+    elif recipe_scope == "own":
+        lines = lookup_join(lines, items.groupBy("pizza_id").agg(entries), "pizza_id", "left")
+        base = F.col("recipe")
+    else:
+        raise ValueError(f"recipe_scope must be 'all' or 'own', not {recipe_scope!r}")
+    return lines, base if keep_null_exclusions else F.when(F.col("exclusions").isNotNull(), base)
+
+
+def _entry(name: Column, topping_id: Column, label: Column) -> Column:
+    """An item of an ingredient list, with its fields in sorting order."""
+    return F.struct(name.alias("name"), topping_id.alias("id"), label.alias("label"))
+
+
+def _changed_entries(base: Column, excluded: Column, extras: Column, names: Column) -> Column:
+    """The base entries after a line's changes. Only the extras are looked up and counted."""
+
+    def extra_entry(topping: Column) -> Column:
+        on_base = F.array_contains(base["id"], topping) & ~F.array_contains(excluded, topping)
+        portions = F.size(extras) - F.size(F.array_remove(extras, topping)) + on_base.cast("int")
+        prefix = F.when(portions > 1, F.concat(portions.cast("string"), F.lit("x"))).otherwise("")
+        name = F.try_element_at(names, topping)
+        return _entry(name, topping, F.concat(prefix, name))
+
+    def is_untouched(entry: Column) -> Column:
+        return ~(F.array_contains(excluded, entry["id"]) | F.array_contains(extras, entry["id"]))
+
+    added = F.transform(F.array_distinct(extras), extra_entry)
+    return F.when(F.size(excluded) + F.size(extras) == 0, base).otherwise(
+        F.sort_array(F.concat(F.filter(base, is_untouched), added))
+    )
+
+
+def ingredient_lists(
+    lines: DataFrame,
+    recipes: DataFrame,
+    toppings: DataFrame,
+    recipe_scope: RecipeScope = "all",
+    keep_null_exclusions: bool = False,
+    sort: bool = True,
+) -> DataFrame:
+    """Each line's ingredients by name, in code point order, such as 'Basil, 2xLeek, Olive'.
+
+    Toppings without a name are dropped, and so are lines with nothing left. With ``sort`` the rows
+    come by order, customer, pizza and time, nulls last. A line stays one row throughout, so equal
+    lines need no row id and nothing but the sort shuffles them.
+    """
+    name = F.col("topping_name")
+    named = toppings.where(name.isNotNull())
+    lines, base = _with_base(
+        with_topping_names(lines, named, "extras"),
+        recipes,
+        named,
+        _entry(name, F.col("topping_id"), name),
+        recipe_scope,
+        keep_null_exclusions,
+    )
+    if sort:
+        # Sorting first moves the short raw lines instead of the long finished lists.
+        lines = lines.orderBy(*map(F.asc_nulls_last, _LINE_COLUMNS))
+    parsed = with_columns_once(
+        lines,
+        base=F.coalesce(base, F.array()),
+        exclusion_ids=parse_ids(F.col("exclusions")),
+        extra_ids=parse_ids(F.col("extras")),
+    )
+    entries = _changed_entries(*map(F.col, ("base", "exclusion_ids", "extra_ids", "topping_names")))
+    # An unknown extra has a null label, which both array functions below skip.
+    return (
+        with_columns_once(parsed, labels=entries["label"])
+        .where(F.array_max("labels").isNotNull())
+        .select(*_LINE_COLUMNS, F.array_join("labels", ", ").alias("ingredient_list"))
+    )
+
+
+def _delivered_portions(
+    lines: DataFrame,
+    deliveries: DataFrame,
+    recipes: DataFrame,
+    toppings: DataFrame,
+    per: list[str],
+    recipe_scope: RecipeScope,
+    keep_null_exclusions: bool,
+) -> DataFrame:
+    """The ``quantity`` of each known topping on picked-up pizzas, for each value of ``per``."""
+    # Equal pizzas are counted first, so each distinct one is taken apart only once.
+    pizzas = (
+        lines.join(delivered(deliveries, by="pickup_time"), "order_id", "left_semi")
+        .groupBy(*per, "exclusions", "extras", *(["pizza_id"] if recipe_scope == "own" else []))
+        .count()
+    )
+    pizzas, base = _with_base(
+        pizzas, recipes, toppings, F.col("topping_id"), recipe_scope, keep_null_exclusions
+    )
+    kept = F.array_except(F.coalesce(base, no_ids()), parse_ids(F.col("exclusions")))
+    return (
+        pizzas.withColumn("kept", kept)
+        .withColumn("topping_id", F.explode(F.concat("kept", parse_ids(F.col("extras")))))
+        .groupBy(*per, "topping_id")
+        .agg(F.sum("count").alias("quantity"))
+        .join(toppings, "topping_id")
+        .select(*per, "topping_id", "topping_name", "quantity")
+    )
+
+
+def ingredient_usage(
+    lines: DataFrame,
+    deliveries: DataFrame,
+    recipes: DataFrame,
+    toppings: DataFrame,
+    recipe_scope: RecipeScope = "all",
+    keep_null_exclusions: bool = False,
+) -> DataFrame:
+    """Portions of each topping name on all pizzas with a recorded pickup, largest first."""
+    portions = _delivered_portions(
+        lines, deliveries, recipes, toppings, [], recipe_scope, keep_null_exclusions
+    )
+    return (
+        portions.groupBy("topping_name")
+        .agg(F.sum("quantity").alias("topping_count"))
+        .orderBy(F.desc("topping_count"), F.asc_nulls_last("topping_name"))
+    )
+
+
+def daily_ingredient_usage(
+    lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
+) -> DataFrame:
+    """Portions of each topping per order date, by each pizza's own recipe, for stock planning."""
+    dated = lines.withColumn("order_date", F.col("order_time").cast("date"))
+    return _delivered_portions(
+        dated, deliveries, recipes, toppings, ["order_date"], "own", keep_null_exclusions=True
+    )

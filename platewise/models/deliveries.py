@@ -1,0 +1,121 @@
+"""Predicting how long a delivery will take and whether an order will be picked up at all.
+
+Both models have two layers. A small regression captures what all runners share, and a table with
+one row per runner captures how each differs, pulled towards "no difference" while there is little
+evidence. The number of runners therefore never enters the size of a fitted model, and a new or
+unknown runner simply gets the shared prediction.
+"""
+
+import math
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from platewise.functions.text import is_recorded
+from platewise.functions.times import as_date
+from platewise.models.linear import clamp, fit_linear_score, hour_indicators, probability
+from platewise.operators.joins import lookup_join
+from platewise.orders.lines import order_summaries
+from platewise.quality.cleaning import readable_trips
+from platewise.sources.scratch import materialize
+
+# Limits that keep mistyped values from steering a fit or a prediction.
+_MAX_KM = 500.0
+_MAX_MINUTES = 7 * 24 * 60
+_MAX_TREND_YEARS = 5.0
+_MAX_PACE_RATIO = 2.0
+_LARGE_ORDER = 10
+
+# Imaginary ordinary evidence with which every runner starts.
+_PRIOR_TRIPS = 3
+_PRIOR_FAILURES = 2.0
+
+
+def delivery_duration_model(
+    deliveries: DataFrame, train_before: date | str = "2021-04-01"
+) -> DataFrame:
+    """Learn from the trips picked up before a date, and predict the minutes of all later ones.
+
+    The logarithm of the minutes is modelled, so rush hours and a runner's pace act as factors on the
+    time that the distance takes, and a few ten-hour records do little harm. Trips with an
+    unreadable measure or no minutes are neither learned from nor scored.
+    """
+    days_after_split = F.datediff("pickup_ts", as_date(train_before))
+    trips = materialize(
+        readable_trips(deliveries, "pickup_ts", "distance_km", "minutes")
+        .where(F.col("minutes") > 0)
+        .select(
+            "order_id",
+            "runner_id",
+            "minutes",
+            F.log1p(clamp(F.col("distance_km"), 0.0, _MAX_KM)).alias("log_km"),
+            F.hour("pickup_ts").alias("hour"),
+            days_after_split.alias("day"),
+        )
+    )
+    training, scored = trips.where(F.col("day") < 0), trips.where(F.col("day") >= 0)
+
+    log_km = F.col("log_km")
+    features = [
+        log_km == 0,
+        *(F.greatest(log_km - knot, F.lit(0.0)) for knot in (0.0, 1.0, 1.5, 2.0, 3.0)),
+        clamp(F.col("day") / 365, -_MAX_TREND_YEARS, 0.25),
+        *hour_indicators(F.col("hour")),
+    ]
+    shared = fit_linear_score(training, features, F.log("minutes"), "gaussian")
+
+    limit = math.log(_MAX_PACE_RATIO)
+    surprise = clamp(F.log("minutes") - shared, -limit, limit)
+    paces = training.groupBy("runner_id").agg(
+        (F.sum(surprise) / (F.count("*") + _PRIOR_TRIPS)).alias("pace")
+    )
+    log_minutes = clamp(shared + F.coalesce("pace", F.lit(0.0)), 0.0, math.log(_MAX_MINUTES))
+    return lookup_join(scored, paces, "runner_id", "left").select(
+        "order_id",
+        F.col("minutes").alias("actual_minutes"),
+        F.exp(log_minutes).alias("predicted_minutes"),
+    )
+
+
+def failed_pickup_model(
+    lines: DataFrame, deliveries: DataFrame, train_before: date | str = "2021-04-01"
+) -> DataFrame:
+    """Learn from the orders placed before a date which fail, and score all later ones.
+
+    An order failed if no pickup time is recorded. The odds depend on the hour and the size of the
+    order, times the ratio of the runner's actual to expected failures.
+    """
+    orders = materialize(
+        order_summaries(lines)
+        .where(F.col("order_time").isNotNull())
+        .join(deliveries, "order_id")
+        .select(
+            "order_id",
+            "runner_id",
+            F.hour("order_time").alias("hour"),
+            F.least("pizza_count", F.lit(_LARGE_ORDER)).alias("size"),
+            (~is_recorded(F.col("pickup_time"))).alias("failed"),
+            (F.col("order_time").cast("date") < as_date(train_before)).alias("is_training"),
+        )
+    )
+    training, scored = orders.where("is_training"), orders.where(~F.col("is_training"))
+
+    cells = training.groupBy("hour", "size").agg(
+        F.count("*").alias("orders"), F.count_if("failed").alias("failures")
+    )
+    shared = fit_linear_score(
+        cells,
+        [F.col("size"), *hour_indicators(F.col("hour"))],
+        F.col("failures") / F.col("orders"),
+        "binomial",
+        weight=F.col("orders"),
+    )
+
+    ratio = (F.count_if("failed") + _PRIOR_FAILURES) / (F.sum(probability(shared)) + _PRIOR_FAILURES)
+    records = training.groupBy("runner_id").agg(F.log(ratio).alias("record"))
+    return lookup_join(scored, records, "runner_id", "left").select(
+        "order_id",
+        "failed",
+        probability(shared + F.coalesce("record", F.lit(0.0))).alias("failure_probability"),
+    )
