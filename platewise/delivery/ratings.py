@@ -4,7 +4,7 @@
 are off the scale; an order's rating is its latest submission on the scale.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded
@@ -15,6 +15,9 @@ from platewise.sources.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
+# Up to this many runners, their effects (two numbers each) are sent to every task.
+MAX_BROADCAST_RUNNERS = 500_000
+
 
 def _is_on_scale() -> Column:
     return F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
@@ -80,27 +83,50 @@ def adjusted_runner_ratings(
     sweep re-estimates all customers and then all runners, as if everyone had ``damping`` further
     ratings at the mean. ``adjusted_rating`` is the mean plus the runner's effect.
     """
+    if sweeps < 1:
+        raise ValueError("sweeps must be at least 1")
     pairs = materialize(
         _rated_orders(submissions, deliveries)
         .dropna(subset=["customer_id", "runner_id"])
         .groupBy("customer_id", "runner_id")
         .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
     )
-    mean = pairs.agg(F.sum("stars") / F.sum("ratings")).first()[0] or 0.0
-
-    def effects(with_other_effect: DataFrame, party: str) -> DataFrame:
-        unexplained = F.col("stars") - F.col("ratings") * (mean + F.col("effect"))
-        return with_other_effect.groupBy(party).agg(
-            (F.sum(unexplained) / (F.sum("ratings") + damping)).alias("effect")
+    runner_count, mean = pairs.agg(
+        F.count_distinct("runner_id"), F.sum("stars") / F.sum("ratings")
+    ).first()
+    unexplained = F.sum(F.col("stars") - F.col("ratings") * (F.lit(mean) + F.col("effect")))
+
+    def estimate(rated: DataFrame, party: str) -> DataFrame:
+        return rated.groupBy(party).agg(
+            F.sum("ratings").alias("ratings"),
+            F.sum("stars").alias("stars"),
+            (unexplained / (F.sum("ratings") + damping)).alias("effect"),
         )
 
-    with_runner_effect = pairs.withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps):
-        customers = effects(with_runner_effect, "customer_id")
-        runners = effects(lookup_join(pairs, customers, "customer_id"), "runner_id")
-        with_runner_effect = lookup_join(pairs, materialize(runners), "runner_id")
-    return with_runner_effect.groupBy("runner_id").agg(
-        F.sum("ratings").alias("rating_count"),
-        (F.sum("stars") / F.sum("ratings")).alias("avg_rating"),
-        (mean + F.max("effect")).alias("adjusted_rating"),
+    def with_effect(estimates: DataFrame, party: str) -> DataFrame:
+        return lookup_join(pairs, estimates.select(party, "effect"), party)
+
+    # With a small fleet the pairs are divided by customer once and never move again. No customer has
+    # more pairs than there are runners, so the one bound limits both the broadcast and the window.
+    is_small_fleet = runner_count <= MAX_BROADCAST_RUNNERS
+    customer = Window.partitionBy("customer_id")
+    customer_effect = unexplained.over(customer) / (F.sum("ratings").over(customer) + damping)
+    if is_small_fleet:
+        pairs = pairs.repartition("customer_id").sortWithinPartitions("customer_id").persist()
+    try:
+        rated = pairs.withColumn("effect", F.lit(0.0))
+        for _ in range(sweeps):
+            if is_small_fleet:
+                rated = rated.withColumn("effect", customer_effect)
+            else:
+                rated = with_effect(estimate(rated, "customer_id"), "customer_id")
+            runners = materialize(estimate(rated, "runner_id"))
+            rated = with_effect(F.broadcast(runners) if is_small_fleet else runners, "runner_id")
+    finally:
+        pairs.unpersist()
+    return runners.select(
+        "runner_id",
+        F.col("ratings").alias("rating_count"),
+        (F.col("stars") / F.col("ratings")).alias("avg_rating"),
+        (F.lit(mean) + F.col("effect")).alias("adjusted_rating"),
     )

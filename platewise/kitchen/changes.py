@@ -10,14 +10,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.text import NULL_TEXT, format_ids, is_present, parse_id, parse_ids
-from platewise.kitchen.ingredients import with_topping_names
+from platewise.operators.columns import with_columns_once
 from platewise.operators.cooccurrence import cooccurrence
+from platewise.operators.dimensions import with_name_map
 from platewise.operators.itemsets import frequent_itemsets
 
 
-def _known_ids(text: str) -> Column:
-    """The distinct ids of a list that ``topping_names`` knows."""
-    return F.array_intersect(parse_ids(F.col(text)), F.map_keys("topping_names"))
+def _with_known_ids(rows: DataFrame, toppings: DataFrame, *lists: str) -> DataFrame:
+    """Replace each named list's text by its distinct ids that are known toppings."""
+    parsed = {name: parse_ids(F.col(name)) for name in lists}
+    dimension = toppings.select("topping_id", "topping_name")
+    rows, known = with_name_map(rows, F.concat(*parsed.values()), dimension)
+    return rows.withColumns(
+        {name: F.array_intersect(ids, F.map_keys(known)) for name, ids in parsed.items()}
+    )
 
 
 def _most_listed(lines: DataFrame, toppings: DataFrame, text: str, measure: str) -> DataFrame:
@@ -54,19 +60,23 @@ def order_item_labels(
     shows null extras as 'null' and drops lines whose exclusions are a real null;
     ``keep_null_exclusions`` keeps those lines.
     """
-
-    def part(heading: str, text: str) -> Column:
-        listed = F.transform(
-            parse_ids(F.col(text)), lambda topping: F.try_element_at("topping_names", topping)
-        )
-        return F.concat(F.lit(heading), F.nullif(F.array_join(listed, ", "), F.lit("")))
-
     if not keep_null_exclusions:
         lines = lines.where(F.col("exclusions").isNotNull())
-    changes = F.concat_ws("", part(" - Exclude ", "exclusions"), part(" - Extra ", "extras"))
+    parsed = with_columns_once(
+        lines, excluded=parse_ids(F.col("exclusions")), added=parse_ids(F.col("extras"))
+    )
+    parsed, topping_names = with_name_map(
+        parsed, F.concat("excluded", "added"), toppings.select("topping_id", "topping_name")
+    )
+
+    def part(heading: str, ids: str) -> Column:
+        listed = F.transform(ids, lambda topping: F.try_element_at(topping_names, topping))
+        text = F.nullif(F.array_join(listed, ", "), F.lit(""))
+        return F.when(F.size(ids) > 0, F.concat(F.lit(heading), text))
+
+    changes = F.concat_ws("", part(" - Exclude ", "excluded"), part(" - Extra ", "added"))
     return (
-        with_topping_names(lines, toppings, "exclusions", "extras")
-        .join(names, "pizza_id")
+        parsed.join(names, "pizza_id")
         .select(
             "order_id",
             "customer_id",
@@ -113,9 +123,9 @@ def topping_swaps(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """
     lists = lines.where(is_present(F.col("exclusions"))).groupBy("exclusions", "extras").count()
     counts = cooccurrence(
-        with_topping_names(lists, toppings, "exclusions", "extras"),
-        _known_ids("exclusions"),
-        _known_ids("extras"),
+        _with_known_ids(lists, toppings, "exclusions", "extras"),
+        F.col("exclusions"),
+        F.col("extras"),
         F.col("count"),
     ).toDF("excluded_id", "added_id", "pizza_count")
     with_any_extras = F.when(F.col("added_id").isNull(), F.col("pizza_count"))
@@ -154,13 +164,8 @@ def frequent_extra_sets(
 ) -> DataFrame:
     """Sets of known toppings added together on at least ``min_share`` of the pizzas with any."""
     lists = lines.where(is_present(F.col("extras"))).groupBy("extras").count()
-    itemsets = frequent_itemsets(
-        with_topping_names(lists, toppings, "extras"),
-        _known_ids("extras"),
-        F.col("count"),
-        min_share,
-        max_size,
-    )
+    baskets = _with_known_ids(lists, toppings, "extras")
+    itemsets = frequent_itemsets(baskets, F.col("extras"), F.col("count"), min_share, max_size)
     return itemsets.select(
         format_ids(F.col("itemset")).alias("topping_ids"),
         F.size("itemset").cast("bigint").alias("set_size"),

@@ -9,6 +9,7 @@ its extras. The standing reports have two quirks, which are the defaults here:
   all. Use ``True`` to read null as "nothing excluded".
 """
 
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,24 +17,60 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import no_ids, parse_ids
 from platewise.operators.columns import with_columns_once
-from platewise.operators.joins import lookup_join, with_name_map
+from platewise.operators.dimensions import InlineDimension, inline_dimension
+from platewise.operators.joins import lookup_join
 from platewise.orders.lines import delivered
 from platewise.quality.cleaning import recipe_items
 
 RecipeScope = Literal["all", "own"]
 
 _LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "order_time")
+_SEPARATOR = ", "
 
 
-def with_topping_names(lines: DataFrame, toppings: DataFrame, *lists: str) -> DataFrame:
-    """Add ``topping_names``: a map from id to name for the known toppings in the named lists."""
-    ids = F.concat(*(parse_ids(F.col(name)) for name in lists))
-    return with_name_map(lines, ids, toppings.select("topping_id", "topping_name"), "topping_names")
+@dataclass(frozen=True)
+class _Base:
+    """The toppings that a line starts from."""
+
+    recipes: DataFrame
+    scope: RecipeScope
+    keep_null_exclusions: bool
+
+    def __post_init__(self):
+        if self.scope not in ("all", "own"):
+            raise ValueError(f"recipe_scope must be 'all' or 'own', not {self.scope!r}")
+
+    def _exists(self) -> Column:
+        return F.col("exclusions").isNotNull() | F.lit(self.keep_null_exclusions)
+
+    def _number(self) -> Column:
+        return F.col("pizza_id") if self.scope == "own" else F.lit(0)
+
+    def of_line(self) -> Column:
+        """The number of a line's base, or null if it has none."""
+        return F.when(self._exists(), self._number())
+
+    def items(self) -> DataFrame:
+        """One row per ``base_number`` and ``base_topping``."""
+        # As a bare constant, the pool's number would turn joins on it into nested loops.
+        number = F.when(F.col("topping_id").isNotNull(), self._number())
+        items = recipe_items(self.recipes).select(number, "topping_id")
+        return items.toDF("base_number", "base_topping").distinct()
+
+    def attach(self, lines: DataFrame, summary: Column) -> DataFrame:
+        """Add ``base``: an aggregate over the ``topping_id`` of a line's base, or null."""
+        items = recipe_items(self.recipes)
+        if self.scope == "all":
+            base = items.agg(summary).scalar()
+        else:
+            summaries = items.groupBy("pizza_id").agg(summary.alias("base"))
+            lines, base = lookup_join(lines, summaries, "pizza_id", "left"), F.col("base")
+        return lines.withColumn("base", F.when(self._exists(), base))
 
 
 def standard_ingredients(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each recipe's topping names in id order, as one text, sorted by pizza."""
-    names = F.expr("listagg(topping_name, ', ') WITHIN GROUP (ORDER BY topping_id)")
+    names = F.expr(f"listagg(topping_name, '{_SEPARATOR}') WITHIN GROUP (ORDER BY topping_id)")
     return (
         recipe_items(recipes)
         .join(toppings, "topping_id")
@@ -43,54 +80,6 @@ def standard_ingredients(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     )
 
 
-def _with_base(
-    lines: DataFrame,
-    recipes: DataFrame,
-    toppings: DataFrame,
-    entry: Column,
-    recipe_scope: RecipeScope,
-    keep_null_exclusions: bool,
-) -> tuple[DataFrame, Column]:
-    """The lines, and a column with one sorted ``entry`` per base topping, or null without a base.
-
-    The pooled base is a single value, so it comes from a scalar subquery and joins nothing.
-    """
-    items = recipe_items(recipes).join(toppings, "topping_id")
-    entries = F.sort_array(F.collect_set(entry)).alias("recipe")
-    if recipe_scope == "all":
-        base = items.agg(entries).scalar()
-    elif recipe_scope == "own":
-        lines = lookup_join(lines, items.groupBy("pizza_id").agg(entries), "pizza_id", "left")
-        base = F.col("recipe")
-    else:
-        raise ValueError(f"recipe_scope must be 'all' or 'own', not {recipe_scope!r}")
-    return lines, base if keep_null_exclusions else F.when(F.col("exclusions").isNotNull(), base)
-
-
-def _entry(name: Column, topping_id: Column, label: Column) -> Column:
-    """An item of an ingredient list, with its fields in sorting order."""
-    return F.struct(name.alias("name"), topping_id.alias("id"), label.alias("label"))
-
-
-def _changed_entries(base: Column, excluded: Column, extras: Column, names: Column) -> Column:
-    """The base entries after a line's changes. Only the extras are looked up and counted."""
-
-    def extra_entry(topping: Column) -> Column:
-        on_base = F.array_contains(base["id"], topping) & ~F.array_contains(excluded, topping)
-        portions = F.size(extras) - F.size(F.array_remove(extras, topping)) + on_base.cast("int")
-        prefix = F.when(portions > 1, F.concat(portions.cast("string"), F.lit("x"))).otherwise("")
-        name = F.try_element_at(names, topping)
-        return _entry(name, topping, F.concat(prefix, name))
-
-    def is_untouched(entry: Column) -> Column:
-        return ~(F.array_contains(excluded, entry["id"]) | F.array_contains(extras, entry["id"]))
-
-    added = F.transform(F.array_distinct(extras), extra_entry)
-    return F.when(F.size(excluded) + F.size(extras) == 0, base).otherwise(
-        F.sort_array(F.concat(F.filter(base, is_untouched), added))
-    )
-
-
 def ingredient_lists(
     lines: DataFrame,
     recipes: DataFrame,
@@ -102,62 +91,131 @@ def ingredient_lists(
     """Each line's ingredients by name, in code point order, such as 'Basil, 2xLeek, Olive'.
 
     Toppings without a name are dropped, and so are lines with nothing left. With ``sort`` the rows
-    come by order, customer, pizza and time, nulls last. A line stays one row throughout, so equal
-    lines need no row id and nothing but the sort shuffles them.
+    come by order, customer, pizza and time, nulls last.
     """
-    name = F.col("topping_name")
-    named = toppings.where(name.isNotNull())
-    lines, base = _with_base(
-        with_topping_names(lines, named, "extras"),
-        recipes,
-        named,
-        _entry(name, F.col("topping_id"), name),
-        recipe_scope,
-        keep_null_exclusions,
+    base = _Base(recipes, recipe_scope, keep_null_exclusions)
+    named = toppings.select("topping_id", "topping_name").dropna()
+    order = [F.asc_nulls_last(name) for name in _LINE_COLUMNS]
+    inline = inline_dimension(named)
+    if inline and sort and recipe_scope == "all":
+        # No join follows, so the short raw lines can be sorted instead of the long finished lists.
+        return _lists_in_place(lines.orderBy(*order), base, inline)
+    lists = _lists_in_place(lines, base, inline) if inline else _lists_by_join(lines, base, named)
+    return lists.orderBy(*order) if sort else lists
+
+
+def _multiple(portions: Column, name: Column) -> Column:
+    return F.concat(portions.cast("string"), F.lit("x"), name)
+
+
+def _lists_in_place(lines: DataFrame, base: _Base, toppings: InlineDimension) -> DataFrame:
+    """Build each list inside its row, so lines need no row id and no shuffle.
+
+    A topping is represented by its place in name order. Sorting those numbers orders the list and
+    brings repeats together. A line without changes reuses the text made once for its base.
+    """
+
+    def places(ids: Column) -> Column:
+        found = F.transform(ids, lambda topping: F.array_position(toppings.ids, topping))
+        return F.array_remove(found, 0)
+
+    def text(bag: Column) -> Column:
+        def entry(place: Column, index: Column) -> Column:
+            name = F.element_at(toppings.names, place.cast("int"))
+            portions = index + 2 - F.array_position(bag, place)
+            return (
+                F.when(F.get(bag, index + 1) == place, None)
+                .when(F.get(bag, index - 1) == place, _multiple(portions, name))
+                .otherwise(name)
+            )
+
+        return F.array_join(F.transform(bag, entry), _SEPARATOR)
+
+    known = F.when(F.array_contains(toppings.ids, F.col("topping_id")), F.col("topping_id"))
+    base_ids = F.array_intersect(toppings.ids, F.collect_set(known))
+    summary = F.struct(
+        base_ids.alias("ids"), places(base_ids).alias("bag"), text(places(base_ids)).alias("text")
     )
-    if sort:
-        # Sorting first moves the short raw lines instead of the long finished lists.
-        lines = lines.orderBy(*map(F.asc_nulls_last, _LINE_COLUMNS))
     parsed = with_columns_once(
-        lines,
-        base=F.coalesce(base, F.array()),
-        exclusion_ids=parse_ids(F.col("exclusions")),
-        extra_ids=parse_ids(F.col("extras")),
+        lines, excluded=parse_ids(F.col("exclusions")), added=parse_ids(F.col("extras"))
+    )
+    has_ingredient = (
+        (F.array_size("base.ids") > F.size("excluded"))
+        | (F.array_size(F.array_except("base.ids", "excluded")) > 0)
+        | F.arrays_overlap("added", toppings.ids)
     )
-    entries = _changed_entries(*map(F.col, ("base", "exclusion_ids", "extra_ids", "topping_names")))
-    # An unknown extra has a null label, which both array functions below skip.
+    kept = F.array_except(F.coalesce("base.bag", no_ids()), places(F.col("excluded")))
+    bag = F.sort_array(F.concat(kept, places(F.col("added"))))
     return (
-        with_columns_once(parsed, labels=entries["label"])
-        .where(F.array_max("labels").isNotNull())
-        .select(*_LINE_COLUMNS, F.array_join("labels", ", ").alias("ingredient_list"))
+        base.attach(parsed, summary)
+        .where(has_ingredient)
+        .withColumn("changed", F.when(F.size("excluded") + F.size("added") > 0, bag))
+        .withColumn("ingredient_list", F.coalesce(text(F.col("changed")), "base.text"))
+        .select(*_LINE_COLUMNS, "ingredient_list")
     )
 
 
+def _lists_by_join(lines: DataFrame, base: _Base, toppings: DataFrame) -> DataFrame:
+    """For any number of toppings: list each distinct pizza once, and join the lists back."""
+    lines = lines.withColumn(
+        "variant", F.struct(base.of_line().alias("base_number"), "exclusions", "extras")
+    )
+    variants = lines.select("variant.*").distinct()
+    kept = variants.join(base.items(), "base_number").where(
+        ~F.array_contains(parse_ids(F.col("exclusions")), F.col("base_topping"))
+    )
+    added = variants.withColumn("topping_id", F.explode(parse_ids(F.col("extras"))))
+
+    name = F.col("topping_name")
+    entry = F.when(F.col("count") > 1, _multiple(F.col("count"), name)).otherwise(name)
+    text = f"listagg(entry, '{_SEPARATOR}') WITHIN GROUP (ORDER BY topping_name, topping_id)"
+    lists = (
+        added.unionByName(kept.withColumnRenamed("base_topping", "topping_id"))
+        .groupBy(*added.columns)
+        .count()
+        .join(toppings, "topping_id")
+        .withColumn("entry", entry)
+        .groupBy(*variants.columns)
+        .agg(F.struct(*variants.columns).alias("variant"), F.expr(text).alias("ingredient_list"))
+    )
+    return lines.join(lists, "variant").select(*_LINE_COLUMNS, "ingredient_list")
+
+
 def _delivered_portions(
-    lines: DataFrame,
-    deliveries: DataFrame,
-    recipes: DataFrame,
-    toppings: DataFrame,
-    per: list[str],
-    recipe_scope: RecipeScope,
-    keep_null_exclusions: bool,
+    lines: DataFrame, deliveries: DataFrame, base: _Base, toppings: DataFrame, *per: str
 ) -> DataFrame:
-    """The ``quantity`` of each known topping on picked-up pizzas, for each value of ``per``."""
-    # Equal pizzas are counted first, so each distinct one is taken apart only once.
-    pizzas = (
-        lines.join(delivered(deliveries, by="pickup_time"), "order_id", "left_semi")
-        .groupBy(*per, "exclusions", "extras", *(["pizza_id"] if recipe_scope == "own" else []))
-        .count()
+    """The ``quantity`` of each known topping on picked-up pizzas, for each value of ``per``.
+
+    No pizza is taken apart into its toppings. A topping's portions are the pizzas whose base has it,
+    less those of them that exclude it, plus the times it is added; only those counts meet a recipe.
+    """
+    changes = with_columns_once(
+        lines.join(delivered(deliveries, by="pickup_time"), "order_id", "left_semi"),
+        excluded=F.array_distinct(parse_ids(F.col("exclusions"))),
     )
-    pizzas, base = _with_base(
-        pizzas, recipes, toppings, F.col("topping_id"), recipe_scope, keep_null_exclusions
+    # Each line yields a null, which stands for its whole base, then its exclusions, then its extras.
+    moves = F.concat(F.array(F.lit(None)), "excluded", parse_ids(F.col("extras")))
+    is_extra = F.col("position") > F.size("excluded")
+    base_step = F.when(F.col("position") == 0, 1).when(is_extra, 0).otherwise(-1)
+    counts = (
+        changes.select("*", F.posexplode(moves).alias("position", "listed"))
+        .groupBy(*per, base.of_line().alias("line_base"), "listed")
+        .agg(F.sum(base_step).alias("on_base"), F.count_if(is_extra).alias("added"))
     )
-    kept = F.array_except(F.coalesce(base, no_ids()), parse_ids(F.col("exclusions")))
+    is_whole_base = F.when(F.col("listed").isNull(), F.col("line_base")) == F.col("base_number")
+    is_on_base = [
+        F.col("line_base") == F.col("base_number"),
+        F.col("topping_id") == F.col("base_topping"),
+    ]
+    from_base = F.when(F.col("base_topping").isNotNull(), F.col("on_base")).otherwise(0)
     return (
-        pizzas.withColumn("kept", kept)
-        .withColumn("topping_id", F.explode(F.concat("kept", parse_ids(F.col("extras")))))
+        counts.join(base.items(), is_whole_base, "left")
+        .withColumn("topping_id", F.coalesce("listed", "base_topping"))
+        .drop("base_number", "base_topping")
+        .join(base.items(), is_on_base, "left")
         .groupBy(*per, "topping_id")
-        .agg(F.sum("count").alias("quantity"))
+        .agg(F.sum(from_base + F.col("added")).alias("quantity"))
+        .where(F.col("quantity") > 0)
         .join(toppings, "topping_id")
         .select(*per, "topping_id", "topping_name", "quantity")
     )
@@ -172,11 +230,10 @@ def ingredient_usage(
     keep_null_exclusions: bool = False,
 ) -> DataFrame:
     """Portions of each topping name on all pizzas with a recorded pickup, largest first."""
-    portions = _delivered_portions(
-        lines, deliveries, recipes, toppings, [], recipe_scope, keep_null_exclusions
-    )
+    base = _Base(recipes, recipe_scope, keep_null_exclusions)
     return (
-        portions.groupBy("topping_name")
+        _delivered_portions(lines, deliveries, base, toppings)
+        .groupBy("topping_name")
         .agg(F.sum("quantity").alias("topping_count"))
         .orderBy(F.desc("topping_count"), F.asc_nulls_last("topping_name"))
     )
@@ -187,6 +244,5 @@ def daily_ingredient_usage(
 ) -> DataFrame:
     """Portions of each topping per order date, by each pizza's own recipe, for stock planning."""
     dated = lines.withColumn("order_date", F.col("order_time").cast("date"))
-    return _delivered_portions(
-        dated, deliveries, recipes, toppings, ["order_date"], "own", keep_null_exclusions=True
-    )
+    base = _Base(recipes, "own", keep_null_exclusions=True)
+    return _delivered_portions(dated, deliveries, base, toppings, "order_date")

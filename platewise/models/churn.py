@@ -11,6 +11,9 @@ from platewise.sources.scratch import materialize
 
 _RECENT_DAYS = (30, 90, 180)
 
+# In and just after a new member's promotion week, visits say little about lasting habits.
+_WELCOME_DAYS = 9
+
 
 def _snapshots(
     purchases: DataFrame, members: DataFrame, as_of: date | str, horizon_days: int, count: int
@@ -23,8 +26,7 @@ def _snapshots(
     days_ago = F.datediff(cutoff, "order_date")
     past = F.when(days_ago > 0, days_ago)
     member_days = F.greatest(F.datediff(cutoff, "join_date"), F.lit(0))
-    # The promotion in a member's first days brings visits that say little about their habits.
-    in_promotion = F.datediff("order_date", "join_date").between(0, 8)
+    in_promotion = F.datediff("order_date", "join_date").between(0, _WELCOME_DAYS - 1)
     return (
         purchases.dropna(subset=["customer_id", "order_date"])
         .select("customer_id", "order_date")

@@ -1,9 +1,9 @@
 """Predicting how long a delivery will take and whether an order will be picked up at all.
 
-Both models have two layers. A small regression captures what all runners share, and a table with
-one row per runner captures how each differs, pulled towards "no difference" while there is little
-evidence. The number of runners therefore never enters the size of a fitted model, and a new or
-unknown runner simply gets the shared prediction.
+Both models have two layers. A small regression, fitted to counts of alike rows, captures what all
+runners share. A table with one row per runner captures how each differs, pulled towards "no
+difference" while there is little evidence. The number of runners therefore never enters the size of
+a fitted model, and a new or unknown runner simply gets the shared prediction.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded
 from platewise.functions.times import as_date
-from platewise.models.linear import clamp, fit_linear_score, hour_indicators, probability
+from platewise.models.linear import clamp, fit_linear_score, probability
 from platewise.operators.joins import lookup_join
 from platewise.orders.lines import order_summaries
 from platewise.quality.cleaning import readable_trips
@@ -23,13 +23,13 @@ from platewise.sources.scratch import materialize
 # Limits that keep mistyped values from steering a fit or a prediction.
 _MAX_KM = 500.0
 _MAX_MINUTES = 7 * 24 * 60
-_MAX_TREND_YEARS = 5.0
+_TREND_MONTHS = 60.0
 _MAX_PACE_RATIO = 2.0
 _LARGE_ORDER = 10
 
 # Imaginary ordinary evidence with which every runner starts.
 _PRIOR_TRIPS = 3
-_PRIOR_FAILURES = 2.0
+_PRIOR_FAILURES = 3
 
 
 def delivery_duration_model(
@@ -42,28 +42,36 @@ def delivery_duration_model(
     unreadable measure or no minutes are neither learned from nor scored.
     """
     days_after_split = F.datediff("pickup_ts", as_date(train_before))
-    trips = materialize(
-        readable_trips(deliveries, "pickup_ts", "distance_km", "minutes")
-        .where(F.col("minutes") > 0)
-        .select(
-            "order_id",
-            "runner_id",
-            "minutes",
-            F.log1p(clamp(F.col("distance_km"), 0.0, _MAX_KM)).alias("log_km"),
-            F.hour("pickup_ts").alias("hour"),
-            days_after_split.alias("day"),
+
+    def trips(records: DataFrame) -> DataFrame:
+        return (
+            readable_trips(records, "pickup_ts", "distance_km", "minutes")
+            .where(F.col("minutes") > 0)
+            .select(
+                "order_id",
+                "runner_id",
+                "minutes",
+                (F.rint(clamp(F.col("distance_km"), 0.0, _MAX_KM) * 10) / 10).alias("km"),
+                F.hour("pickup_ts").alias("hour"),
+                F.floor(clamp(days_after_split / 30, -_TREND_MONTHS, 2.0)).alias("month"),
+            )
         )
-    )
-    training, scored = trips.where(F.col("day") < 0), trips.where(F.col("day") >= 0)
 
-    log_km = F.col("log_km")
+    # Readable pickup texts sort like their times, so this split reaches the Parquet scan.
+    is_earlier = F.col("pickup_time") < str(train_before)
+    training, scored = trips(deliveries.where(is_earlier)), trips(deliveries.where(~is_earlier))
+
+    cells = training.groupBy("km", "hour", "month").agg(
+        F.count("*").alias("trips"), F.avg(F.log("minutes")).alias("log_minutes")
+    )
     features = [
-        log_km == 0,
-        *(F.greatest(log_km - knot, F.lit(0.0)) for knot in (0.0, 1.0, 1.5, 2.0, 3.0)),
-        clamp(F.col("day") / 365, -_MAX_TREND_YEARS, 0.25),
-        *hour_indicators(F.col("hour")),
+        F.col("km") == 0,
+        *(F.greatest(F.log1p("km") - knot, F.lit(0.0)) for knot in (0.0, 1.0, 1.5, 2.0, 3.0)),
+        F.col("month"),
     ]
-    shared = fit_linear_score(training, features, F.log("minutes"), "gaussian")
+    shared = fit_linear_score(
+        cells, features, F.col("log_minutes"), "gaussian", F.col("trips"), (F.col("hour"), 24)
+    )
 
     limit = math.log(_MAX_PACE_RATIO)
     surprise = clamp(F.log("minutes") - shared, -limit, limit)
@@ -83,8 +91,9 @@ def failed_pickup_model(
 ) -> DataFrame:
     """Learn from the orders placed before a date which fail, and score all later ones.
 
-    An order failed if no pickup time is recorded. The odds depend on the hour and the size of the
-    order, times the ratio of the runner's actual to expected failures.
+    An order failed if no pickup time is recorded. The odds depend on the time of day, the size of
+    the order and whether it has a runner, times the ratio of that runner's actual to expected
+    failures.
     """
     orders = materialize(
         order_summaries(lines)
@@ -95,24 +104,27 @@ def failed_pickup_model(
             "runner_id",
             F.hour("order_time").alias("hour"),
             F.least("pizza_count", F.lit(_LARGE_ORDER)).alias("size"),
+            F.col("runner_id").isNull().alias("unassigned"),
             (~is_recorded(F.col("pickup_time"))).alias("failed"),
             (F.col("order_time").cast("date") < as_date(train_before)).alias("is_training"),
         )
     )
     training, scored = orders.where("is_training"), orders.where(~F.col("is_training"))
 
-    cells = training.groupBy("hour", "size").agg(
-        F.count("*").alias("orders"), F.count_if("failed").alias("failures")
+    cells = training.groupBy("hour", "size", "unassigned").agg(
+        F.count("*").alias("orders"), F.avg(F.col("failed").cast("int")).alias("failure_rate")
     )
     shared = fit_linear_score(
         cells,
-        [F.col("size"), *hour_indicators(F.col("hour"))],
-        F.col("failures") / F.col("orders"),
+        [F.col("size"), F.col("unassigned")],
+        F.col("failure_rate"),
         "binomial",
-        weight=F.col("orders"),
+        F.col("orders"),
+        ((F.col("hour") / 2).cast("int"), 12),
     )
 
-    ratio = (F.count_if("failed") + _PRIOR_FAILURES) / (F.sum(probability(shared)) + _PRIOR_FAILURES)
+    actual, expected = F.count_if("failed"), F.sum(probability(shared))
+    ratio = (actual + _PRIOR_FAILURES) / (expected + _PRIOR_FAILURES)
     records = training.groupBy("runner_id").agg(F.log(ratio).alias("record"))
     return lookup_join(scored, records, "runner_id", "left").select(
         "order_id",

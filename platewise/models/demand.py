@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.literals import literal_array
 from platewise.functions.times import as_date
 from platewise.sources.scratch import materialize
 
@@ -58,9 +59,10 @@ def pizza_demand_forecast(
         F.sum(F.col("count") * freshness * freshness * freshness).alias("weight")
     )
     share = F.col("weight").cast("double") / weighted.agg(F.sum("weight")).scalar()
+    each_day = F.posexplode(literal_array(totals, "double"))
     return (
         names.join(weighted, "pizza_id", "left")
-        .select("pizza_id", share.alias("share"), F.posexplode(F.lit(totals)).alias("day", "total"))
+        .select("pizza_id", share.alias("share"), each_day.alias("day", "total"))
         .join(demand, ["pizza_id", "day"], "left")
         .select(
             "pizza_id",

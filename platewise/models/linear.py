@@ -8,6 +8,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.literals import literal_array
+
+# A slight penalty keeps constant, redundant and rarely seen features from upsetting the fit.
+_RIDGE = 1e-3
+
 # Cutting off the last digits hides the order in which tasks happened to add up their sums.
 _COEFFICIENT_DIGITS = 7
 
@@ -18,15 +23,19 @@ def fit_linear_score(
     label: Column,
     family: Literal["gaussian", "binomial"],
     weight: Column | None = None,
-    ridge: float = 1e-3,
+    category: tuple[Column, int] | None = None,
 ) -> Column:
     """Fit a model and return its linear predictor, usable on any rows that have the features.
 
-    For ``binomial`` the label is a share from 0 to 1 and the predictor is in log odds. Each fitting
-    step is one distributed pass that yields a few sums. Without training rows the predictor is 0.
+    For ``binomial`` the label is a share from 0 to 1 and the predictor is in log odds. ``category``
+    is a column of levels from 0 on, with their number; each level gets an offset of its own. Every
+    fitting step is one distributed pass that yields a few sums. Without rows the predictor is 0.
     """
+    level, level_count = category or (None, 0)
+    numbers = [feature.cast("double") for feature in features]
+    indicators = [(level == value).cast("double") for value in range(level_count)]
     examples = training.select(
-        array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("x"),
+        array_to_vector(F.array(*numbers, *indicators)).alias("x"),
         label.cast("double").alias("y"),
         (F.lit(1.0) if weight is None else weight.cast("double")).alias("w"),
     ).persist()
@@ -34,14 +43,15 @@ def fit_linear_score(
         if examples.count() == 0:
             return F.lit(0.0)
         model = GeneralizedLinearRegression(
-            featuresCol="x", labelCol="y", weightCol="w", family=family, regParam=ridge, tol=1e-3
+            featuresCol="x", labelCol="y", weightCol="w", family=family, regParam=_RIDGE, tol=1e-2
         ).fit(examples)
     finally:
         examples.unpersist()
-    terms = (
-        feature.cast("double") * round(float(coefficient), _COEFFICIENT_DIGITS)
-        for feature, coefficient in zip(features, model.coefficients)
-    )
+
+    coefficients = model.coefficients.toArray().round(_COEFFICIENT_DIGITS).tolist()
+    terms = [number * coefficient for number, coefficient in zip(numbers, coefficients)]
+    if category:
+        terms.append(F.get(literal_array(coefficients[len(numbers) :], "double"), level))
     return sum(terms, F.lit(round(model.intercept, _COEFFICIENT_DIGITS)))
 
 
@@ -53,8 +63,3 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def probability(log_odds: Column) -> Column:
     """Log odds as a probability."""
     return 1 / (1 + F.exp(-log_odds))
-
-
-def hour_indicators(hour: Column) -> list[Column]:
-    """One feature for each hour of the day but the first, which the intercept stands for."""
-    return [hour == value for value in range(1, 24)]

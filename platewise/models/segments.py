@@ -32,15 +32,17 @@ def customer_segments(
         F.datediff(last_day, "last_visit").cast("bigint").alias("idle_days"),
     )
     logs = [_on_log_scale(measure) for measure in _MEASURES]
-    moments = customers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if not any(spread for _, spread in moments):
+    # MLlib needs at least two clusters, and no more than there are different points.
+    clusters = customers.select(*logs).distinct().limit(segments).count()
+    if clusters < 2:
         return customers.withColumn("segment", F.lit(0).cast("bigint"))
 
+    moments = customers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     point = [
         (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, tol=1e-2, maxIter=40).fit(points)
+    model = KMeans(k=clusters, seed=seed, tol=0.02).fit(points)
 
     spends = [centre[_MEASURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)

@@ -3,89 +3,85 @@
 Members differ from other customers before they join, so comparing the two outright would credit the
 programme with those differences. This is a matched difference in differences instead:
 
-* Each calendar month is a trial among the customers who bought in it. Those who joined in that
-  month are its members; those who have not joined by the end of the follow-up are its controls.
+* Each calendar month is a trial. Those who joined in it are its members; those who have not joined
+  by the end of the follow-up are its controls.
+* Both must have bought in the months before and again after the follow-up. Only people who still
+  come can join, so controls who had quietly left would otherwise flatter the programme.
 * Members are compared only with controls of the same stratum: similar visits, spend and recency in
-  the months before, and the same newness.
-* The outcome is the spend in the months after, less the spend in the months before. The month of
-  joining belongs to neither, which keeps most of the welcome promotion out of the estimate.
+  the months before.
+* The outcome is the spend in the follow-up, which starts with the month of joining, less the spend
+  in as many months before.
 
-It assumes that matched customers would have developed alike without the programme. Whatever makes
-someone join but does not show in their purchases remains in the estimate.
+So the estimate is the extra spend of customers who stay; any effect on staying is not in it. It
+assumes that matched customers would have developed alike without the programme.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.times import month_index, month_start
+from platewise.functions.times import month_start
 from platewise.loyalty.customers import identified_purchases
-from platewise.sources.scratch import materialize
 
-_STRATUM = ("cohort_month", "visit_band", "spend_band", "idle_months", "is_new")
+_STRATUM = ("cohort_month", "visit_band", "spend_band", "idle_months")
 
 
-def _trial_entries(activity: DataFrame, members: DataFrame, window_months: int) -> DataFrame:
-    """One row per customer and month in which they serve as a member or as a control."""
-    month = F.col("month")
-    timeline = Window.partitionBy("customer_id").orderBy("month")
-    before = timeline.rangeBetween(-window_months, -1)
-    after = timeline.rangeBetween(1, window_months)
+def _customer_months(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each customer's ``spend`` and ``visits`` per ``month``, and their ``last_month`` of all."""
+    days_as_bits = F.bit_or(F.expr("shiftleft(1L, day(order_date))"))
+    return (
+        identified_purchases(purchases, menu)
+        .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
+        .agg(F.sum("price").alias("spend"), F.bit_count(days_as_bits).alias("visits"))
+        .withColumn("last_month", F.max("month").over(Window.partitionBy("customer_id")))
+    )
+
 
-    def total(measure: str, frame: Window) -> Column:
-        return F.coalesce(F.sum(measure).over(frame), F.lit(0))
+def _trial_entries(months: DataFrame, members: DataFrame, window_months: int) -> DataFrame:
+    """One row per customer and trial in which they serve as a ``member`` or as a control."""
+    joined = members.select(
+        "customer_id", month_start(F.col("join_date")).alias("joined"), F.lit(True).alias("listed")
+    )
+    after_follow_up = F.add_months("cohort_month", window_months)
+    # A member without a join date is neither: both tests are then null.
+    is_member = F.col("joined") == F.col("cohort_month")
+    is_control = F.col("listed").isNull() | (F.col("joined") >= after_follow_up)
+    is_before = F.col("offset") < 0
+
+    def total(measure: str, period: Column) -> Column:
+        return F.coalesce(F.sum(F.when(period, F.col(measure))), F.lit(0))
 
     def band(value: Column) -> Column:
         return F.floor(F.log2(F.greatest(value, F.lit(0)) + 1))
 
-    # A member without a join date is neither: both tests below are then null.
-    joined = members.select(
-        "customer_id", month_index(F.col("join_date")).alias("joined"), F.lit(True).alias("listed")
-    )
-    is_member = F.col("joined") == month
-    is_control = F.col("listed").isNull() | (F.col("joined") > month + window_months)
-    fully_observed = month.between(
-        activity.agg(F.min("month")).scalar() + window_months,
-        activity.agg(F.max("month")).scalar() - window_months,
-    )
     return (
-        activity.join(joined, "customer_id", "left")
-        .withColumns(
-            {
-                "visit_band": band(total("visits", before)),
-                "spend_band": band(total("spend", before)),
-                "idle_months": month - F.max("month").over(before),
-                "is_new": F.row_number().over(timeline) == 1,
-                "change": total("spend", after) - total("spend", before),
-            }
+        months.join(joined, "customer_id", "left")
+        .withColumn("offset", F.explode(F.sequence(F.lit(-window_months), F.lit(window_months - 1))))
+        .withColumn("cohort_month", F.add_months("month", -F.col("offset")))
+        .where((is_member | is_control) & (F.col("last_month") >= after_follow_up))
+        .groupBy("customer_id", "cohort_month", is_member.eqNullSafe(True).alias("member"))
+        .agg(
+            band(total("visits", is_before)).alias("visit_band"),
+            band(total("spend", is_before)).alias("spend_band"),
+            F.min(F.when(is_before, -F.col("offset"))).alias("idle_months"),
+            (total("spend", ~is_before) - total("spend", is_before)).cast("double").alias("change"),
         )
-        .where(fully_observed & (is_member | is_control))
-        .select(*_STRATUM, F.col("change").cast("double"), is_member.eqNullSafe(True).alias("member"))
+        .where(F.col("idle_months").isNotNull())
     )
 
 
 def membership_uplift_model(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, window_months: int = 3
 ) -> DataFrame:
-    """Extra dollars per member in the ``window_months`` after joining, by cohort and overall.
+    """Extra dollars per member in the ``window_months`` from joining, by cohort and overall.
 
-    The overall row has a null ``cohort_month``. ``members`` counts those who bought in the month
-    they joined, and ``matched_members`` those with a control, on whom the estimate rests.
-    ``uplift`` is ``member_change`` less ``control_change``. ``standard_error`` treats strata as
-    independent, although a control may serve in several months. Cohorts whose months before and
-    after are not all within the data are not reported.
+    The overall row has a null ``cohort_month``. ``members`` counts those in the trial, and
+    ``matched_members`` those with a control, on whom the estimate rests. ``uplift`` is
+    ``member_change`` less ``control_change``. ``standard_error`` treats strata as independent,
+    although a control may serve in several months.
     """
-    activity = materialize(
-        identified_purchases(purchases, menu)
-        .groupBy("customer_id", month_start(F.col("order_date")).alias("cohort_month"))
-        .agg(
-            F.sum("price").alias("spend"),
-            F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(order_date))"))).alias("visits"),
-        )
-        .withColumn("month", month_index(F.col("cohort_month")))
-    )
     member, change = F.col("member"), F.col("change")
     strata = (
-        _trial_entries(activity, members, window_months)
+        _trial_entries(_customer_months(purchases, menu), members, window_months)
         .groupBy(*_STRATUM)
         .agg(
             F.count_if(member).alias("joiners"),

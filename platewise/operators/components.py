@@ -1,9 +1,10 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Every node joins the member of its neighbourhood with the smallest hash, and the graph shrinks to
-the edges between those groups. It loses a constant share of its nodes each time, so even a long
+The method builds on Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+Every node follows the node with the smallest hash that it is known to reach, and the graph shrinks
+to the edges between those leaders. It loses a constant share of its nodes each time, so even a long
 chain takes a logarithmic number of passes, and no node's neighbours are ever gathered in one place.
+Letting each task look along all the edges that it happens to hold saves most of those passes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from platewise.operators.joins import lookup_join
 from platewise.sources.scratch import materialize
 
+# A task looks at this many edges at a time, which bounds its memory.
+_CHUNK_EDGES = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` with its ``component``, the smallest node that it is connected to.
@@ -35,10 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Follow the leaders from the last, smallest pass back to the first, which holds every node.
     labels = passes.pop()
     for leaders in reversed(passes):
-        labels = lookup_join(leaders, labels.toDF("leader", "root"), "leader", "left").select(
-            "node", F.coalesce("root", "leader").alias("leader")
-        )
-    labels = materialize(labels)
+        followed = leaders.join(labels.toDF("leader", "root"), "leader", "left")
+        labels = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup_join(labels, smallest, "leader").select("node", "component")
 
@@ -53,14 +55,43 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with its leader: itself or the neighbour with the smallest hash."""
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+    """Each node with its leader: the smallest hash that it reaches within any chunk of edges."""
+    chunk_edges = _CHUNK_EDGES
+
+    # Nested, so that Spark ships the code itself and executors need not import this package.
+    def propose_in_task(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        def propose(chunk):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.concat_batches(chunk))
+            # The hash of one bigint is a permutation, so hashes identify nodes as well as order them.
+            hashes, first, ends = np.unique(
+                np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True
+            )
+            nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            return pa.record_batch([nodes, nodes[root], hashes[root]], ["node", "leader", "hash"])
+
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            size += len(batch)
+            if size >= chunk_edges:
+                yield propose(chunk)
+                chunk, size = [], 0
+        if chunk:
+            yield propose(chunk)
+
     return (
-        edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),
-            F.least(hash_a, hash_b).alias("priority"),
-        )
+        edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        .mapInArrow(propose_in_task, "node bigint, leader bigint, hash bigint")
         .groupBy("node")
-        .agg(F.min_by("candidate", "priority").alias("leader"))
+        .agg(F.min_by("leader", "hash").alias("leader"))
     )

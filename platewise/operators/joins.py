@@ -1,18 +1,14 @@
 """Joins against tables with one row per key.
 
-None of them forces a broadcast of a table whose size is unknown: Spark broadcasts a side that it
-finds small, and otherwise shuffles and lets adaptive execution split the hot keys.
+Neither forces a broadcast: Spark broadcasts a side that it finds small, and otherwise shuffles and
+lets adaptive execution split the hot keys.
 """
 
-import json
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark searches a map entry by entry, so a larger dimension is better joined.
-MAX_INLINE_NAMES = 500
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a whole-number key, next to an aggregation on that same key.
@@ -51,35 +47,3 @@ def as_of_join(
         .groupBy(key)
         .agg(*(nearest(name, event_time).alias(name) for name in events.columns if name != key))
     )
-
-
-def with_name_map(rows: DataFrame, ids: Column, dimension: DataFrame, output: str) -> DataFrame:
-    """Add a map from id to name that covers those of a row's ``ids`` that the dimension knows.
-
-    ``dimension`` has two columns, a unique id and a name. Up to ``MAX_INLINE_NAMES`` rows it becomes
-    one constant map and nothing is shuffled. Beyond that, each distinct set of ids is resolved once
-    by a join, and the maps are joined back.
-    """
-    entries = dimension.toDF("id", "name")
-    sample = entries.limit(MAX_INLINE_NAMES + 1).collect()
-    if len(sample) <= MAX_INLINE_NAMES:
-        encoded = F.lit(json.dumps([entry.asDict() for entry in sample]))
-        decoded = F.from_json(encoded, "array<struct<id: bigint, name: string>>")
-        return rows.withColumn(output, F.map_from_entries(decoded))
-
-    keyed = rows.withColumn("_ids", F.sort_array(F.array_distinct(ids)))
-    maps = (
-        keyed.select("_ids")
-        .distinct()
-        .withColumn("id", F.explode("_ids"))
-        .join(entries, "id")
-        .groupBy("_ids")
-        .agg(F.map_from_entries(F.collect_list(F.struct("id", "name"))).alias(output))
-        # Joining on the text gives the join its own shuffle, in which a hot set can be split.
-        .select(F.col("_ids").cast("string").alias("_ids_text"), output)
-    )
-    return (
-        keyed.join(maps, F.col("_ids").cast("string") == F.col("_ids_text"), "left")
-        .withColumn(output, F.coalesce(output, F.create_map().cast("map<bigint, string>")))
-        .drop("_ids", "_ids_text")
-    )

@@ -1,11 +1,11 @@
 """Ranks, row numbers and exact quantiles that never sort a whole group in one task."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.functions.literals import literal_array
 from platewise.sources.scratch import materialize
 
 
@@ -39,7 +39,7 @@ def with_row_numbers(rows: DataFrame, order_by: Sequence[Column], output: str) -
     for index, row_count, first_position in sorted(sizes):
         shifts[index] = next_number - first_position
         next_number += row_count
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col("_range"))
+    shift = F.get(literal_array(shifts, "bigint"), F.col("_range"))
     return ranges.select((F.col("_position") + shift).alias(output), *rows.columns)
 
 

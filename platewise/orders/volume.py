@@ -3,7 +3,7 @@
 Here an order is delivered if its ``duration`` is recorded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_present
@@ -113,20 +113,37 @@ def volume_by_weekday(lines: DataFrame, grain: Grain = "line") -> DataFrame:
 def order_volume_grid(lines: DataFrame) -> DataFrame:
     """Orders and pizzas by weekday and hour, for staffing. A null in either marks a subtotal.
 
-    An order with lines in two cells counts in both, but only once in their total.
+    An order with lines in two cells counts in both, but only once in their total. A cube with a
+    distinct count would shuffle every order four times. Here each order is shuffled once, to find
+    its set of cells (at most 168), and only the distinct sets are expanded to their subtotals.
     """
     time = F.col("order_time")
+    timed = lines.where(time.isNotNull()).select(
+        "order_id", (F.weekday(time) * 24 + F.hour(time)).alias("cell")
+    )
+    orders = (
+        timed.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("orders"))
+    )
+    pizzas = timed.groupBy("cell").agg(F.array("cell").alias("cells"), F.count("*").alias("pizzas"))
+
+    def with_subtotals(cell: Column) -> Column:
+        days = (weekday_name((cell / 24).cast("int")), F.lit(None))
+        hours = ((cell % 24).cast("bigint"), F.lit(None))
+        return F.array(
+            *(F.struct(day.alias("day"), hour.alias("hour")) for day in days for hour in hours)
+        )
+
+    covering = F.array_distinct(F.flatten(F.transform("cells", with_subtotals)))
     return (
-        lines.where(time.isNotNull())
-        .select("order_id", F.weekday(time).alias("weekday"), hour_of_day(time).alias("hour"))
-        .groupBy("order_id", "weekday", "hour")
-        .count()
-        .cube("weekday", "hour")
-        .agg(F.count_distinct("order_id").alias("order_count"), F.sum("count").alias("pizza_count"))
-        .select(
-            weekday_name(F.col("weekday")).alias("day_of_week"),
-            F.col("hour").alias("hour_of_day"),
-            "order_count",
-            "pizza_count",
+        orders.unionByName(pizzas, allowMissingColumns=True)
+        .select(F.inline(covering).alias("day_of_week", "hour_of_day"), "orders", "pizzas")
+        .groupBy("day_of_week", "hour_of_day")
+        .agg(
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"),
+            F.sum("pizzas").alias("pizza_count"),
         )
     )

@@ -6,27 +6,18 @@ from pyspark.sql import functions as F
 from platewise.loyalty.points import STANDARD_SCHEME, PointsScheme, customer_balances
 from platewise.sources.merged_table import MergedTable, TableLayout, combine_by
 
+_LAYOUT = TableLayout(
+    "customer_id bigint, item_count bigint, points decimal(38, 2), last_order_date date",
+    combine_by(["customer_id"], item_count=F.sum, points=F.sum, last_order_date=F.max),
+)
+
 
 class PointsBalances:
-    """Items, points and last purchase date of every known customer, stored at ``path``.
-
-    Customers are spread over ``buckets`` partitions; the number is fixed by the first load.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        scheme: PointsScheme = STANDARD_SCHEME,
-        buckets: int = 8,
-    ):
+    """Items, points and last purchase date of every known customer, stored at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, scheme: PointsScheme = STANDARD_SCHEME):
         self._scheme = scheme
-        layout = TableLayout(
-            "customer_id bigint, item_count bigint, points decimal(38, 2), last_order_date date",
-            combine_by(["customer_id"], item_count=F.sum, points=F.sum, last_order_date=F.max),
-            partition=f"pmod(xxhash64(customer_id), {buckets})",
-        )
-        self.table = MergedTable(spark, path, layout)
+        self.table = MergedTable(spark, path, _LAYOUT)
 
     def merge_load(self, load_id: str, purchases: DataFrame, menu: DataFrame) -> bool:
         """Add a load to the balances of known customers, and insert the new ones.

@@ -10,23 +10,20 @@ from platewise.delivery.ratings import latest_per_order, screen_submissions
 from platewise.sources.merged_table import MergedTable, TableLayout
 from platewise.sources.schemas import SCHEMAS
 
-_RATINGS_SCHEMA = (
+_LAYOUT = TableLayout(
     "order_id bigint, rating_id bigint, customer_id bigint, runner_id bigint, rating int, "
-    "rated_at timestamp_ntz, remark string"
+    "rated_at timestamp_ntz, remark string",
+    latest_per_order,
 )
 
 
 class RatingsTable:
-    """The ratings at ``path/ratings`` and the rejected submissions at ``path/quarantine``.
+    """The ratings at ``path/ratings`` and the rejected submissions at ``path/quarantine``."""
 
-    Orders are spread over ``buckets`` partitions; the number is fixed by the first load.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._quarantine_path = f"{path}/quarantine"
-        layout = TableLayout(_RATINGS_SCHEMA, latest_per_order, f"pmod(xxhash64(order_id), {buckets})")
-        self.table = MergedTable(spark, f"{path}/ratings", layout)
+        self.table = MergedTable(spark, f"{path}/ratings", _LAYOUT)
 
     def upsert_load(self, load_id: str, submissions: DataFrame, deliveries: DataFrame) -> bool:
         """Store a load's valid submissions by order, and quarantine the others with a reason.

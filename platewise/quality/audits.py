@@ -1,5 +1,6 @@
 """Audits that show what the reports lose or disagree on because of the raw data."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -32,8 +33,8 @@ KEY_LINKS = (
 )
 
 
-def _rows_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+def _rows_where(condition: Column, row_count: str = "count") -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(row_count))), F.lit(0))
 
 
 def missing_value_profile(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -68,24 +69,38 @@ def orphan_key_audit(
 ) -> DataFrame:
     """For each link, the child rows that an inner join drops: null keys and keys without a parent.
 
-    Both sides are reduced to one row per key before they are compared.
+    All links on one column share a single aggregation, which counts each key's rows in every table
+    involved. Nothing is joined, and a hot key is combined before the shuffle.
     """
+    by_key = defaultdict(list)
+    for link in links:
+        by_key[link.key].append(link)
+    audits = (_audit_key(tables, key, group) for key, group in by_key.items())
+    return reduce(DataFrame.unionByName, audits)
+
+
+def _audit_key(tables: Mapping[str, DataFrame], key: str, links: Sequence[KeyLink]) -> DataFrame:
+    names = sorted({name for link in links for name in (link.child, link.parent)})
+    tagged = (tables[name].select(key, F.lit(i).alias("table")) for i, name in enumerate(names))
+    rows_per_table = (
+        reduce(DataFrame.unionByName, tagged)
+        .groupBy(key)
+        .agg(*(F.count_if(F.col("table") == i).alias(name) for i, name in enumerate(names)))
+    )
 
-    def audit(link: KeyLink) -> DataFrame:
-        children = tables[link.child].groupBy(link.key).count()
-        parents = tables[link.parent].select(link.key).distinct().withColumn("found", F.lit(True))
-        is_null = F.col(link.key).isNull()
-        is_orphan = ~is_null & F.col("found").isNull()
-        return children.join(parents, link.key, "left").agg(
+    def findings(link: KeyLink) -> Column:
+        is_null = F.col(key).isNull()
+        is_orphan = ~is_null & (F.col(link.child) > 0) & (F.col(link.parent) == 0)
+        return F.struct(
             F.lit(link.child).alias("child_table"),
             F.lit(link.parent).alias("parent_table"),
-            _rows_where(F.lit(True)).alias("child_rows"),
-            _rows_where(is_null).alias("null_rows"),
-            _rows_where(is_orphan).alias("orphan_rows"),
+            _rows_where(F.lit(True), link.child).alias("child_rows"),
+            _rows_where(is_null, link.child).alias("null_rows"),
+            _rows_where(is_orphan, link.child).alias("orphan_rows"),
             F.count_if(is_orphan).alias("orphan_keys"),
         )
 
-    return reduce(DataFrame.unionByName, map(audit, links))
+    return rows_per_table.agg(F.array(*map(findings, links)).alias("all")).select(F.inline("all"))
 
 
 def delivered_test_conflicts(lines: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small marker files, kept through the cluster's file system client (HDFS, object store, local)."""
+"""Small marker files, on whichever file system the cluster uses."""
 
 import uuid
 
@@ -30,6 +30,10 @@ class Folder:
         """The number of entries that match a glob."""
         return len(self._fs.globStatus(self._resolve(pattern)) or ())
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in everything under a subfolder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or ``None`` if it does not exist."""
         if not self.exists(name):

@@ -1,9 +1,12 @@
 """A Parquet table that takes in each load exactly once.
 
-Plain Parquet has no MERGE. A load therefore writes the partitions it changes to a new folder and
-then adds one numbered file to ``_log`` that says where every partition now lies. Until that file
-appears, readers see the previous version, so a job may stop at any point and offer the load again.
-A table has one writer at a time, and nothing is ever overwritten or removed.
+Plain Parquet has no MERGE. A load is therefore combined with the stored rows into a new folder, and
+one numbered file in ``_log`` then names the folders that make up the table. Until that file appears
+readers see the previous version, so a job may stop at any point and offer the load again.
+
+Rewriting a large table for every small load would cost far more than the load itself. Large older
+folders are left as they are until as much has arrived after them; meanwhile a reader combines the
+few folders there are. A table has one writer at a time, and nothing is overwritten or removed.
 """
 
 import json
@@ -18,6 +21,9 @@ from pyspark.sql.types import StructType
 
 from platewise.sources.files import Folder
 
+# A folder up to this size is simply rewritten with every load.
+ALWAYS_REWRITE_BYTES = 128 * 1024 * 1024
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -32,20 +38,13 @@ def combine_by(keys: Sequence[str], **measures: Callable[[str], Column]) -> Comb
 
 @dataclass(frozen=True)
 class TableLayout:
-    """What a merged table holds and how new rows enter it.
-
-    Attributes:
-        schema: The columns, in DDL.
-        combine: Reduces stored and new rows, taken together, to the rows to store.
-        partition: SQL for a row's partition: a non-null whole number with few distinct values.
-        reaches_from: If a new row may combine with rows outside its own partition: SQL for the
-            first partition that it can affect. All later ones are then rewritten too.
+    """A table's columns, in DDL, and how stored and new rows together reduce to its rows.
+
+    ``combine`` must give the same result whether it is applied in steps or to all rows at once.
     """
 
     schema: str
     combine: Combine
-    partition: str = "0"
-    reaches_from: str | None = None
 
 
 class MergedTable:
@@ -53,126 +52,105 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: TableLayout):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._root = Folder(spark, path)
         self._layout = layout
         self._schema = StructType.fromDDL(layout.schema)
 
     def read(self) -> DataFrame:
         """The current rows. Later loads do not change the returned DataFrame."""
-        return self._read(self._partitions(self._version()))
+        folders = self._folders(self._version())
+        rows = self._scan(folders)
+        return rows if len(folders) <= 1 else self._conform(self._layout.combine(rows))
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load is already part of the table."""
-        attempted = self._folder.read_text(self._load_marker(load_id))
-        entry = attempted and self._folder.read_text(self._log_entry(int(attempted)))
+        attempted = self._root.read_text(_load_marker(load_id))
+        entry = attempted and self._root.read_text(_log_entry(int(attempted)))
         return bool(entry) and json.loads(entry)["load_id"] == load_id
 
     def merge(self, load_id: str, changes: DataFrame) -> bool:
-        """Combine new rows with the stored ones, rewriting only the partitions that they reach.
+        """Update the rows whose keys are known and insert the others.
 
         Returns false, without computing ``changes``, if the load was taken in before.
         """
         if self.has_load(load_id):
             return False
         version = self._version()
-        stored = self._partitions(version)
-        changes = self._conform(changes)
-        if not stored:
-            self._commit(version + 1, load_id, changes, reached={}, kept={})
-            return True
-        changes.persist()
-        try:
-            reached = self._reached(changes, stored)
-            kept = {number: place for number, place in stored.items() if number not in reached}
-            self._commit(version + 1, load_id, changes, reached, kept)
-        finally:
-            changes.unpersist()
+        folders = self._folders(version)
+        kept = _worth_keeping(folders)
+        stored = self._scan({name: size for name, size in folders.items() if name not in kept})
+        self._commit(version + 1, load_id, stored.unionByName(self._conform(changes)), kept)
         return True
 
     def replace(self, load_id: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Returns false if the load was taken in before."""
         if self.has_load(load_id):
             return False
-        self._commit(self._version() + 1, load_id, self._conform(rows), reached={}, kept={})
+        self._commit(self._version() + 1, load_id, self._conform(rows), kept={})
         return True
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions use, for a retention job to clear."""
         version = self._version()
-        current = set(self._partitions(version).values())
-        return sorted(
-            f"{self._folder.path}/{place}"
-            for attempt in self._folder.entries("data")
-            if int(attempt.split("-")[0]) <= version
-            for place in self._written(f"data/{attempt}").values()
-            if place not in current
-        )
-
-    @staticmethod
-    def _log_entry(version: int) -> str:
-        return f"_log/{version:012d}.json"
-
-    @staticmethod
-    def _load_marker(load_id: str) -> str:
-        return f"_loads/load-{quote(load_id, safe='')}"
+        current = self._folders(version)
+        return [
+            self._data_path(name)
+            for name in sorted(self._root.entries("data"))
+            if name not in current and int(name.split("-")[0]) <= version
+        ]
 
     def _version(self) -> int:
-        return self._folder.count("_log/*.json")
+        return self._root.count("_log/*.json")
 
-    def _partitions(self, version: int) -> dict[int, str]:
+    def _folders(self, version: int) -> dict[str, int]:
+        """The folders of a version, oldest first, with their sizes."""
         if version == 0:
             return {}
-        entry = json.loads(self._folder.read_text(self._log_entry(version)))
-        if (entry["schema"], entry["partition"]) != (self._layout.schema, self._layout.partition):
-            raise ValueError(f"{self._folder.path} was written with a different layout")
-        return {int(number): place for number, place in entry["partitions"].items()}
-
-    def _written(self, attempt: str) -> dict[int, str]:
-        return {
-            int(name.removeprefix("part=")): f"{attempt}/{name}"
-            for name in self._folder.entries(attempt)
-            if name.startswith("part=")
-        }
-
-    def _reached(self, changes: DataFrame, stored: dict[int, str]) -> dict[int, str]:
-        reach = F.expr(self._layout.reaches_from or self._layout.partition)
-        touched = set(changes.agg(F.collect_set(reach)).first()[0])
-        if touched and self._layout.reaches_from:
-            touched = {number for number in stored if number >= min(touched)}
-        return {number: place for number, place in stored.items() if number in touched}
+        entry = json.loads(self._root.read_text(_log_entry(version)))
+        if entry["schema"] != self._layout.schema:
+            raise ValueError(f"{self._root.path} has other columns: {entry['schema']}")
+        return entry["folders"]
+
+    def _data_path(self, name: str) -> str:
+        return f"{self._root.path}/data/{name}"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
 
-    def _read(self, partitions: dict[int, str]) -> DataFrame:
-        if not partitions:
+    def _scan(self, folders: dict[str, int]) -> DataFrame:
+        if not folders:
             nulls = (F.lit(None).alias(name) for name in self._schema.names)
             return self._conform(self._spark.range(1).select(*nulls).limit(0))
-        paths = (f"{self._folder.path}/{place}" for place in partitions.values())
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _commit(
-        self,
-        version: int,
-        load_id: str,
-        changes: DataFrame,
-        reached: dict[int, str],
-        kept: dict[int, str],
-    ) -> None:
-        attempt = f"data/{version:012d}-{uuid.uuid4().hex[:12]}"
-        (
-            self._conform(self._layout.combine(self._read(reached).unionByName(changes)))
-            .withColumn("part", F.expr(self._layout.partition))
-            .hint("rebalance", "part")
-            .write.partitionBy("part")
-            .parquet(f"{self._folder.path}/{attempt}")
-        )
-        entry = {
-            "load_id": load_id,
-            "schema": self._layout.schema,
-            "partition": self._layout.partition,
-            "partitions": kept | self._written(attempt),
-        }
+        return self._spark.read.schema(self._schema).parquet(*map(self._data_path, folders))
+
+    def _commit(self, version: int, load_id: str, rows: DataFrame, kept: dict[str, int]) -> None:
+        name = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+        self._conform(self._layout.combine(rows)).write.parquet(self._data_path(name))
+        folders = kept | {name: self._root.size(f"data/{name}")}
+        entry = {"load_id": load_id, "schema": self._layout.schema, "folders": folders}
         # The marker only says which log entry to look at; the entry decides whether a load is in.
-        self._folder.write_text(self._load_marker(load_id), str(version))
-        self._folder.create_text(self._log_entry(version), json.dumps(entry))
+        self._root.write_text(_load_marker(load_id), str(version))
+        self._root.create_text(_log_entry(version), json.dumps(entry))
+
+
+def _log_entry(version: int) -> str:
+    return f"_log/{version:012d}.json"
+
+
+def _load_marker(load_id: str) -> str:
+    return f"_loads/load-{quote(load_id, safe='')}"
+
+
+def _worth_keeping(folders: dict[str, int]) -> dict[str, int]:
+    """The leading folders that are large, and each larger than all later ones together.
+
+    Sizes thus fall geometrically: there are only logarithmically many folders, and a row is
+    rewritten only logarithmically often.
+    """
+    kept, later = {}, sum(folders.values())
+    for name, size in folders.items():
+        later -= size
+        if size <= max(later, ALWAYS_REWRITE_BYTES):
+            break
+        kept[name] = size
+    return kept

@@ -48,10 +48,11 @@ def stream_table(
 def schema_problems(spark: SparkSession, path: str, name: str) -> list[str]:
     """How the files at ``path`` fall short of a table's schema. Only their footers are read."""
     try:
-        found = dict(spark.read.option("mergeSchema", True).parquet(path).dtypes)
+        stored = spark.read.option("mergeSchema", True).parquet(path)
     except (PySparkException, Py4JJavaError) as error:
         cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
         return [f"{name} cannot be read: {str(cause).splitlines()[0]}"]
+    found = {column.lower(): data_type for column, data_type in stored.dtypes}
     declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
     return [
         f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}"

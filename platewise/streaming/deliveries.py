@@ -24,7 +24,6 @@ class LatePickups(LiveTable):
         "order_id bigint, runner_id bigint, order_time timestamp_ntz, pickup_ts timestamp_ntz, "
         "wait_minutes bigint",
         combine_by(["order_id", "runner_id", "pickup_ts"], order_time=F.min, wait_minutes=F.max),
-        partition="year(pickup_ts) * 100 + month(pickup_ts)",
     )
 
     def _events(self) -> DataFrame:
@@ -49,17 +48,13 @@ class LatePickups(LiveTable):
 class RunnerShifts(LiveTable):
     """Each runner's shifts: runs of pickups that are at most ``SHIFT_GAP_SECONDS`` apart.
 
-    New pickups are merged with the stored shifts, so a late one can unite two of them. Shifts are
-    filed under the last month in which a pickup could still extend them; a pickup therefore never
-    affects the months before its own.
+    New pickups are merged with the stored shifts, so a late one can unite two of them. Spark's
+    session windows cannot do that: without a watermark they restate every session in every batch.
     """
 
-    _open_until = f"last_pickup + INTERVAL {SHIFT_GAP_SECONDS} SECONDS"
     layout = TableLayout(
         "runner_id bigint, shift_start timestamp_ntz, last_pickup timestamp_ntz, pickups bigint",
         lambda spans: merge_spans(spans, SHIFT_GAP_SECONDS),
-        partition=f"year({_open_until}) * 100 + month({_open_until})",
-        reaches_from="year(shift_start) * 100 + month(shift_start)",
     )
 
     def _events(self) -> DataFrame:

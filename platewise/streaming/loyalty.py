@@ -17,7 +17,6 @@ class MemberPoints(LiveTable):
     layout = TableLayout(
         "customer_id bigint, item_count bigint, points decimal(38, 2)",
         combine_by(["customer_id"], item_count=F.sum, points=F.sum),
-        partition="pmod(xxhash64(customer_id), 8)",
     )
 
     def _events(self) -> DataFrame:

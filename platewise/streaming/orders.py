@@ -13,9 +13,10 @@ from platewise.streaming.live_table import LiveTable
 class HourlyVolume(LiveTable):
     """Pizzas and exact distinct orders per clock hour.
 
-    Spark's state keeps the number of lines seen for each hour and order. An order is new to its
-    hour if all of those lines arrived in the current micro-batch, which makes both counts additive.
-    Unlike ``dropDuplicates``, the count is combined before the shuffle, so a huge order is harmless.
+    Each micro-batch adds its lines, and the orders that are new to their hour. Spark's state keeps
+    the first and the last micro-batch (by its timestamp) in which each hour and order occurred; the
+    order is new while they are the same. Unlike ``dropDuplicates``, that aggregation is combined
+    before the shuffle, so a huge order is harmless.
     """
 
     layout = TableLayout(
@@ -29,18 +30,18 @@ class HourlyVolume(LiveTable):
             .where(F.col("order_time").isNotNull())
             .select(hour_start(F.col("order_time")).alias("hour_start"), "order_id")
         )
-        seen = lines.groupBy("hour_start", "order_id").agg(F.count("*").alias("seen"))
-        return seen.unionByName(lines.withColumn("arrived", F.lit(1)), allowMissingColumns=True)
+        orders = (
+            lines.where(F.col("order_id").isNotNull())
+            .withColumn("batch", F.current_timestamp())
+            .groupBy("hour_start", "order_id")
+            .agg((F.min("batch") == F.max("batch")).cast("int").alias("order_count"))
+            .withColumn("pizza_count", F.lit(0))
+        )
+        pizzas = lines.withColumns({"order_count": F.lit(0), "pizza_count": F.lit(1)})
+        return orders.unionByName(pizzas).drop("order_id")
 
     def _store(self, load_id: str, batch: DataFrame) -> bool:
-        is_new_order = F.col("order_id").isNotNull() & (F.col("seen") == F.col("arrived"))
-        additions = (
-            batch.groupBy("hour_start", "order_id")
-            .agg(F.max("seen").alias("seen"), F.count("arrived").alias("arrived"))
-            .groupBy("hour_start")
-            .agg(F.count_if(is_new_order).alias("order_count"), F.sum("arrived").alias("pizza_count"))
-        )
-        return self.table.merge(load_id, additions)
+        return self.table.merge(load_id, batch)
 
 
 class DailyRevenue(LiveTable):
@@ -113,7 +114,6 @@ class TrendingExtras(LiveTable):
     layout = TableLayout(
         "window_start date, topping_id bigint, portions bigint",
         combine_by(["window_start", "topping_id"], portions=F.sum),
-        partition="year(window_start)",
     )
 
     def _events(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
@@ -51,8 +52,9 @@ def add_file(data_dir: Path, table: str, rows: Rows) -> Path:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(arrow_table(SCHEMAS[table], rows), path)
-    return path
+    # Spark ignores the draft, so a running stream never sees half a file.
+    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / "_draft")
+    return (folder / "_draft").rename(path)
 
 
 def write_tables(data_dir: Path, tables: Mapping[str, Rows]) -> str:
@@ -122,3 +124,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
+    """Make a job stop just before, or just after, it calls a function; expect that it does."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("simulated stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(owner, name, stop)
+        yield
