@@ -104,10 +104,14 @@ def adjusted_runner_ratings(
         )
 
     def with_effect(estimates: DataFrame, party: str) -> DataFrame:
-        return lookup_join(pairs, estimates.select(party, "effect"), party)
-
-    # With a small fleet the pairs are divided by customer once and never move again. No customer has
-    # more pairs than there are runners, so the one bound limits both the broadcast and the window.
+        effects = estimates.select(party, "effect")
+        if is_small_fleet:
+            return pairs.join(F.broadcast(effects), party)
+        return lookup_join(pairs, effects, party)
+
+    # With a small fleet the pairs are divided by customer once and never move again. No customer
+    # has more pairs than there are runners, so the one bound limits both the broadcast and the
+    # window.
     is_small_fleet = runner_count <= MAX_BROADCAST_RUNNERS
     customer = Window.partitionBy("customer_id")
     customer_effect = unexplained.over(customer) / (F.sum("ratings").over(customer) + damping)
@@ -121,7 +125,7 @@ def adjusted_runner_ratings(
             else:
                 rated = with_effect(estimate(rated, "customer_id"), "customer_id")
             runners = materialize(estimate(rated, "runner_id"))
-            rated = with_effect(F.broadcast(runners) if is_small_fleet else runners, "runner_id")
+            rated = with_effect(runners, "runner_id")
     finally:
         pairs.unpersist()
     return runners.select(

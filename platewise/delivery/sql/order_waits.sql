@@ -1,4 +1,4 @@
--- The orders that have lines and a delivery record, with the minutes until pickup if they are known.
+-- The orders that have lines and a delivery record, with the minutes until pickup if known.
 SELECT
     *,
     date_diff('minute', date_trunc('minute', order_time), date_trunc('minute', pickup_ts))

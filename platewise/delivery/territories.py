@@ -30,9 +30,9 @@ def delivery_territories(lines: DataFrame, deliveries: DataFrame, min_orders: in
         lookup_join(links, anchors, "customer_id").select("runner_id", "node")
     )
 
-    runners = links.select(F.lit("runner"), "runner_id", F.col("runner_id").alias("node")).distinct()
+    runners = links.select(F.lit("runner"), "runner_id", F.col("runner_id").alias("node"))
     customers = anchors.select(F.lit("customer"), "customer_id", "node")
-    parties = runners.union(customers).toDF("party", "party_id", "node")
+    parties = runners.distinct().union(customers).toDF("party", "party_id", "node")
     return lookup_join(parties, components, "node", "left").select(
         "party", "party_id", F.coalesce("component", "node").alias("territory_id")
     )

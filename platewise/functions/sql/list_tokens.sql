@@ -13,5 +13,6 @@ WITH lists AS (
 )
 SELECT
     *,
-    CASE WHEN regexp_full_match(token, '[0-9]{1,18}') THEN try_cast(token AS BIGINT) END AS topping_id
+    CASE WHEN regexp_full_match(token, '[0-9]{1,18}')
+        THEN try_cast(token AS BIGINT) END AS topping_id
 FROM tokens

@@ -138,8 +138,9 @@ def topping_swaps(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 def frequent_customisations(lines: DataFrame, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
     """The changed pizzas that make up at least ``min_share`` of all changed pizzas.
 
-    These are candidates for the menu. Lists are compared as sets of ids. The counts are exact: equal
-    lines collapse before the shuffle, which scales better than merging a sketch from every task.
+    These are candidates for the menu. Lists are compared as sets of ids. The counts are exact:
+    equal lines collapse before the shuffle, which scales better than merging a sketch from every
+    task.
     """
 
     def id_set(text: str) -> Column:
@@ -155,8 +156,8 @@ def frequent_customisations(lines: DataFrame, min_share: Fraction = Fraction(1,
         .groupBy("pizza_id", "exclusion_ids", "extra_ids")
         .agg(F.when(has_ids, F.sum("count")).alias("pizza_count"))
     )
-    changed = counts.agg(F.sum("pizza_count")).scalar()
-    return counts.where(F.col("pizza_count") * min_share.denominator >= changed * min_share.numerator)
+    threshold = counts.agg(F.sum("pizza_count") * min_share.numerator).scalar()
+    return counts.where(F.col("pizza_count") * min_share.denominator >= threshold)
 
 
 def frequent_extra_sets(

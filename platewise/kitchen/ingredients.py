@@ -19,7 +19,8 @@ from platewise.functions.text import no_ids, parse_ids
 from platewise.operators.columns import with_columns_once
 from platewise.operators.dimensions import InlineDimension, inline_dimension
 from platewise.operators.joins import lookup_join
-from platewise.orders.lines import delivered
+from platewise.operators.ranking import sort_evenly
+from platewise.orders.lines import delivered_lines
 from platewise.quality.cleaning import recipe_items
 
 RecipeScope = Literal["all", "own"]
@@ -99,9 +100,9 @@ def ingredient_lists(
     inline = inline_dimension(named)
     if inline and sort and recipe_scope == "all":
         # No join follows, so the short raw lines can be sorted instead of the long finished lists.
-        return _lists_in_place(lines.orderBy(*order), base, inline)
+        return _lists_in_place(sort_evenly(lines, order), base, inline)
     lists = _lists_in_place(lines, base, inline) if inline else _lists_by_join(lines, base, named)
-    return lists.orderBy(*order) if sort else lists
+    return sort_evenly(lists, order) if sort else lists
 
 
 def _multiple(portions: Column, name: Column) -> Column:
@@ -186,14 +187,15 @@ def _delivered_portions(
 ) -> DataFrame:
     """The ``quantity`` of each known topping on picked-up pizzas, for each value of ``per``.
 
-    No pizza is taken apart into its toppings. A topping's portions are the pizzas whose base has it,
-    less those of them that exclude it, plus the times it is added; only those counts meet a recipe.
+    No pizza is taken apart into its toppings. A topping's portions are the pizzas whose base has
+    it, less those of them that exclude it, plus the times it is added; only those counts meet a
+    recipe.
     """
     changes = with_columns_once(
-        lines.join(delivered(deliveries, by="pickup_time"), "order_id", "left_semi"),
+        delivered_lines(lines, deliveries, by="pickup_time"),
         excluded=F.array_distinct(parse_ids(F.col("exclusions"))),
     )
-    # Each line yields a null, which stands for its whole base, then its exclusions, then its extras.
+    # Each line yields a null, which stands for its whole base, then its exclusions and extras.
     moves = F.concat(F.array(F.lit(None)), "excluded", parse_ids(F.col("extras")))
     is_extra = F.col("position") > F.size("excluded")
     base_step = F.when(F.col("position") == 0, 1).when(is_extra, 0).otherwise(-1)

@@ -12,4 +12,5 @@ WITH RECURSIVE known AS (
 SELECT topping_ids, set_size, count(*) AS pizza_count
 FROM customer_orders JOIN subsets ON list_text = extras
 GROUP BY topping_ids, set_size
-HAVING 500 * count(*) >= (SELECT count(*) FROM customer_orders SEMI JOIN known ON list_text = extras)
+HAVING 500 * count(*)
+    >= (SELECT count(*) FROM customer_orders SEMI JOIN known ON list_text = extras)

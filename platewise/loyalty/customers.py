@@ -63,9 +63,9 @@ def customer_rfm_scores(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def approx_active_customers(purchases: DataFrame, precision: int = 13) -> DataFrame:
     """Items and estimated distinct customers per month and product; a null marks a total.
 
-    One HyperLogLog sketch of 2**``precision`` buckets is built per month and product, and the totals
-    are unions of those, so purchases are read once and never shuffled. The default precision gives
-    a standard error of about 1%.
+    One HyperLogLog sketch of 2**``precision`` buckets is built per month and product, and the
+    totals are unions of those, so purchases are read once and never shuffled. The default precision
+    gives a standard error of about 1%.
     """
     return (
         purchases.dropna(subset=["customer_id", "order_date", "product_id"])

@@ -8,6 +8,7 @@ form one group.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.operators.joins import lookup_join
 from platewise.operators.ranking import top_with_ties
 
 
@@ -34,7 +35,7 @@ def first_day_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu item that a known customer bought on the date of their very first purchase."""
     first_days = purchases.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
     return (
-        purchases.join(first_days, ["customer_id", "order_date"], "left_semi")
+        lookup_join(purchases, first_days, ["customer_id", "order_date"], "left_semi")
         .join(menu, "product_id")
         .select("customer_id", "product_name")
     )

@@ -2,7 +2,8 @@
 
 ``members`` grows with the business and one account may hold a large share of all purchases. Where
 a report allows it, purchases are therefore reduced to visits (one row per customer and date) before
-they meet ``members``, which leaves even that account with one row per calendar day.
+they meet ``members``, which leaves even that account with one row per calendar day. Elsewhere the
+join spreads that account's rows out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from platewise.functions.times import month_index, month_start
 from platewise.operators.joins import as_of_join, lookup_join
 
 _LEDGER_COLUMNS = ("customer_id", "order_date", "product_name")
+_AFTER_ALL_DAYS = 2**31 - 1
 
 
 def _is_member() -> Column:
@@ -97,7 +99,7 @@ def membership_before_after(purchases: DataFrame, menu: DataFrame, members: Data
 def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase from the menu, flagged 'Y' if its customer had joined by then, else 'N'."""
     return (
-        purchases.join(members, "customer_id", "left")
+        lookup_join(purchases, members, "customer_id", "left")
         .join(menu, "product_id")
         .select(*_LEDGER_COLUMNS, F.col("price").cast("double"), _member_flag(_is_member()))
     )
@@ -109,25 +111,20 @@ def ranked_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
     All purchases of a visit share a rank, so visits are ranked, weighted by their items, and joined
     back on customer and date. No task ever sorts one customer's purchases.
     """
-    in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("order_date"))
+    # A day number that is never null serves as both the sort key and the join key.
+    day = F.coalesce(F.unix_date("order_date"), F.lit(_AFTER_ALL_DAYS))
+    sold = purchases.join(menu, "product_id", "left_semi").withColumn("day", day)
+    in_order = Window.partitionBy("customer_id").orderBy("day")
+    ranking = F.sum("count").over(in_order) - F.col("count") + 1
     member_visits = (
-        purchases.join(menu, "product_id", "left_semi")
-        .groupBy("customer_id", "order_date")
+        sold.groupBy("customer_id", "order_date", "day")
         .count()
         .join(members, "customer_id")
         .where(_is_member())
-        .select(
-            F.col("customer_id").alias("member_id"),
-            F.col("order_date").alias("visit_date"),
-            (F.sum("count").over(in_order) - F.col("count") + 1).alias("ranking"),
-        )
+        .select("customer_id", "day", ranking.alias("ranking"))
     )
-    same_visit = [
-        F.col("customer_id") == F.col("member_id"),
-        F.col("order_date").eqNullSafe(F.col("visit_date")),
-    ]
     return (
-        purchases.join(member_visits, same_visit, "left")
+        lookup_join(sold, member_visits, ["customer_id", "day"], "left")
         .join(menu, "product_id")
         .select(
             *_LEDGER_COLUMNS,

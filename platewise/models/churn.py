@@ -18,7 +18,7 @@ _WELCOME_DAYS = 9
 def _snapshots(
     purchases: DataFrame, members: DataFrame, as_of: date | str, horizon_days: int, count: int
 ) -> DataFrame:
-    """Each customer as known on ``as_of`` (``age`` 0) and on ``count`` dates a horizon apart before.
+    """Each customer as known on ``as_of`` (``age`` 0) and 1 to ``count`` horizons before.
 
     Only ``churned`` looks at or after a snapshot's date, and then no further than one horizon.
     """

@@ -37,8 +37,8 @@ def delivery_duration_model(
 ) -> DataFrame:
     """Learn from the trips picked up before a date, and predict the minutes of all later ones.
 
-    The logarithm of the minutes is modelled, so rush hours and a runner's pace act as factors on the
-    time that the distance takes, and a few ten-hour records do little harm. Trips with an
+    The logarithm of the minutes is modelled, so rush hours and a runner's pace act as factors on
+    the time that the distance takes, and a few ten-hour records do little harm. Trips with an
     unreadable measure or no minutes are neither learned from nor scored.
     """
     days_after_split = F.datediff("pickup_ts", as_date(train_before))

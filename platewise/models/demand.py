@@ -14,7 +14,7 @@ _MIN_WEEKS_FOR_TREND = 8
 
 
 def _total_forecast(totals: dict[int, int], horizon_days: int) -> list[float]:
-    """Extend daily totals, keyed by day (-1 is the last), by a linear trend times weekday shares."""
+    """Extend the totals per day (-1 is the last) by a linear trend times weekday shares."""
     if not totals:
         return [0.0] * horizon_days
     weeks = -min(totals) // 7

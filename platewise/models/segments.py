@@ -39,7 +39,8 @@ def customer_segments(
 
     moments = customers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     point = [
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
     model = KMeans(k=clusters, seed=seed, tol=0.02).fit(points)

@@ -45,6 +45,8 @@ def _trial_entries(months: DataFrame, members: DataFrame, window_months: int) ->
     # A member without a join date is neither: both tests are then null.
     is_member = F.col("joined") == F.col("cohort_month")
     is_control = F.col("listed").isNull() | (F.col("joined") >= after_follow_up)
+    # Each month of purchases counts in every trial that starts near enough before or after it.
+    offsets = F.sequence(F.lit(-window_months), F.lit(window_months - 1))
     is_before = F.col("offset") < 0
 
     def total(measure: str, period: Column) -> Column:
@@ -55,7 +57,7 @@ def _trial_entries(months: DataFrame, members: DataFrame, window_months: int) ->
 
     return (
         months.join(joined, "customer_id", "left")
-        .withColumn("offset", F.explode(F.sequence(F.lit(-window_months), F.lit(window_months - 1))))
+        .withColumn("offset", F.explode(offsets))
         .withColumn("cohort_month", F.add_months("month", -F.col("offset")))
         .where((is_member | is_control) & (F.col("last_month") >= after_follow_up))
         .groupBy("customer_id", "cohort_month", is_member.eqNullSafe(True).alias("member"))

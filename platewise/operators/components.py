@@ -22,24 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two non-null bigint columns. A node linked only to itself gets no row.
     """
-    remaining = materialize(_simplified(edges.toDF("a", "b")))
+    remaining = materialize(_simplified(edges))
     passes = []
     while not remaining.isEmpty():
         leaders = materialize(_leaders(remaining, seed=len(passes)))
         passes.append(leaders)
-        contracted = (
-            remaining.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-        )
-        remaining = materialize(_simplified(contracted))
+        for end in ("a", "b"):
+            remaining = lookup_join(remaining, leaders.toDF(end, f"leader_{end}"), end)
+        remaining = materialize(_simplified(remaining.select("leader_a", "leader_b")))
     if not passes:
         return remaining.toDF("node", "component")
 
     # Follow the leaders from the last, smallest pass back to the first, which holds every node.
     labels = passes.pop()
     for leaders in reversed(passes):
-        followed = leaders.join(labels.toDF("leader", "root"), "leader", "left")
+        followed = lookup_join(leaders, labels.toDF("leader", "root"), "leader", "left")
         labels = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup_join(labels, smallest, "leader").select("node", "component")
@@ -48,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     return (
-        edges.where(F.col("a") != F.col("b"))
+        edges.toDF("a", "b")
+        .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
@@ -65,7 +63,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
         def propose(chunk):
             a, b, hash_a, hash_b = (column.to_numpy() for column in pa.concat_batches(chunk))
-            # The hash of one bigint is a permutation, so hashes identify nodes as well as order them.
+            # The hash of one bigint is a permutation, so hashes both identify and order nodes.
             hashes, first, ends = np.unique(
                 np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True
             )

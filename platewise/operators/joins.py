@@ -1,25 +1,60 @@
-"""Joins against tables with one row per key.
-
-Neither forces a broadcast: Spark broadcasts a side that it finds small, and otherwise shuffles and
-lets adaptive execution split the hot keys.
-"""
+"""Joins against tables with one row per key."""
 
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key that holds _HOT_SHARE of a sample of the rows is spread over up to _SALTS tasks.
+_HOT_SHARE = 0.01
+_SAMPLE_SHARE = 0.02
+_SALTS = 1024
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: Literal["inner", "left", "left_semi"] = "inner",
+) -> DataFrame:
+    """Join rows that have not been aggregated, however many of them share one key.
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a whole-number key, next to an aggregation on that same key.
+    A lookup within the session's broadcast threshold is left to Spark, which broadcasts it. For a
+    larger one, the rows of each hot key are salted with the partition they come from, and that
+    key's lookup row is repeated for every salt. The sample decides only which keys are spread out,
+    never which rows match.
 
-    Adaptive execution splits a hot key only in a join that has shuffles of its own. An ordinary
-    join would share its shuffle with the aggregation before or after it, and the hot key would stay
-    in one task. Comparing the keys' complements matches the same rows but shares nothing.
+    Adaptive execution alone is not enough: it judges skew by compressed size, and copies of one row
+    compress to almost nothing.
     """
-    renamed = lookup.withColumnRenamed(key, "_lookup_key")
-    same_key = F.bitwise_not(key) == F.bitwise_not("_lookup_key")
-    return rows.join(renamed, same_key, how).drop("_lookup_key")
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot_hashes = [] if _is_broadcastable(lookup) else _frequent_values(rows, F.expr(key_hash))
+    if not hot_hashes:
+        return rows.join(lookup, keys, how)
+
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
+    # Unlike a random number, the partition is the same when a task is run again.
+    own_salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+    return (
+        rows.withColumn("_salt", own_salt)
+        .join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def _is_broadcastable(table: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list:
+    """At most 1/``_HOT_SHARE`` values, among them all the hot ones."""
+    sample = rows.select(value.alias("value")).sample(_SAMPLE_SHARE, seed=0)
+    return sample.freqItems(["value"], _HOT_SHARE).first()[0]
 
 
 def as_of_join(

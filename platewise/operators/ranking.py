@@ -14,6 +14,17 @@ def top_with_ties(rows: DataFrame, measure: str) -> DataFrame:
     return rows.where(F.col(measure) == rows.agg(F.max(measure)).scalar())
 
 
+def sort_evenly(rows: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """Sort all rows, into ranges of about equal length even if most of them tie.
+
+    ``orderBy`` would send all rows with one key to one task. Here they are divided by the partition
+    they come from, and the number of ranges is fixed so that they are not coalesced again.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    divided = rows.repartitionByRange(ranges, *order_by, F.spark_partition_id())
+    return divided.sortWithinPartitions(*order_by)
+
+
 def with_row_numbers(rows: DataFrame, order_by: Sequence[Column], output: str) -> DataFrame:
     """Number all rows from 1, without gaps, in the given order.
 
@@ -21,12 +32,8 @@ def with_row_numbers(rows: DataFrame, order_by: Sequence[Column], output: str) -
     the numbers global. The ranges are written out before they are measured, so a retried task
     cannot move a row, and only one size per range is collected.
     """
-    # Rows that tie are divided by the partition they came from, so equal rows can span ranges.
     ranges = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
-        .sortWithinPartitions(*order_by)
-        .select(
+        sort_evenly(rows, order_by).select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_position"),

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded
+from platewise.operators.joins import lookup_join
 
 Grain = Literal["line", "order"]
+DeliveryTest = Literal["pickup_time", "distance", "duration"]
 
 
 def order_summaries(lines: DataFrame) -> DataFrame:
@@ -36,11 +38,14 @@ def at_grain(lines: DataFrame, grain: Grain) -> DataFrame:
     return units.select("order_id", "customer_id", "order_time")
 
 
-def delivered(
-    deliveries: DataFrame, by: Literal["pickup_time", "distance", "duration"]
-) -> DataFrame:
+def delivered(deliveries: DataFrame, by: DeliveryTest) -> DataFrame:
     """The records that count as delivered because the column ``by`` is neither null nor 'null'.
 
     The standing reports do not all test the same column, and each keeps its own test.
     """
     return deliveries.where(is_recorded(F.col(by)))
+
+
+def delivered_lines(lines: DataFrame, deliveries: DataFrame, by: DeliveryTest) -> DataFrame:
+    """The lines of delivered orders, for reports that need each pizza and not just the order."""
+    return lookup_join(lines, delivered(deliveries, by).select("order_id"), "order_id", "left_semi")

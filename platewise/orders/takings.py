@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import is_present, parse_ids
 from platewise.functions.times import month_start
-from platewise.orders.lines import delivered
+from platewise.orders.lines import delivered, delivered_lines
 
 
 @dataclass(frozen=True)
@@ -39,15 +39,11 @@ class PriceList:
 STANDARD_PRICES = PriceList()
 
 
-def _picked_up(deliveries: DataFrame) -> DataFrame:
-    return delivered(deliveries, by="pickup_time").select("order_id")
-
-
 def _delivered_total(priced_lines: DataFrame, deliveries: DataFrame, amount: Column) -> DataFrame:
     return (
         priced_lines.groupBy("order_id")
         .agg(F.sum(amount).alias("amount"))
-        .join(_picked_up(deliveries), "order_id")
+        .join(delivered(deliveries, by="pickup_time"), "order_id")
         .agg(F.sum("amount").alias("revenue"))
     )
 
@@ -87,7 +83,7 @@ def revenue_rollup(
     )
     grain = F.get(F.lit(["pizza", "month", "total"]), F.bit_count(F.grouping_id()))
     return (
-        charged.join(_picked_up(deliveries), "order_id")
+        delivered_lines(charged, deliveries, by="pickup_time")
         .groupBy("order_month", "pizza_id")
         .agg(F.count("*").alias("pizzas"), F.sum("fees").alias("fees"))
         .join(prices.of_pizzas(names), "pizza_id")

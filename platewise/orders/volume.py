@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from platewise.functions.text import is_present
 from platewise.functions.times import hour_of_day, weekday_name
 from platewise.operators.ranking import top_with_ties
-from platewise.orders.lines import Grain, at_grain, delivered, order_summaries
+from platewise.orders.lines import Grain, at_grain, delivered, delivered_lines, order_summaries
 
 
-def _only_delivered(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return rows.join(delivered(deliveries, by="duration").select("order_id", "runner_id"), "order_id")
+def _only_delivered(per_order: DataFrame, deliveries: DataFrame) -> DataFrame:
+    return per_order.join(delivered(deliveries, by="duration"), "order_id")
 
 
 def pizzas_ordered(lines: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def runner_deliveries(lines: DataFrame, deliveries: DataFrame, grain: Grain = "l
 def delivered_by_product(lines: DataFrame, deliveries: DataFrame, names: DataFrame) -> DataFrame:
     """Pizzas delivered per pizza id, shown by name; two ids with one name give two rows."""
     return (
-        _only_delivered(lines, deliveries)
+        delivered_lines(lines, deliveries, by="duration")
         .groupBy("pizza_id")
         .agg(F.count("*").alias("delivered_count"))
         .join(names, "pizza_id")

@@ -22,7 +22,8 @@ def delivery_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned order lines and show them, with the id lists as text."""
     stored = cleaned_tables.publish_clean_order_lines(spark, data_dir, new_folder(spark, "cleaned"))
-    return stored.withColumns({ids: format_ids(F.col(ids)) for ids in ("exclusion_ids", "extra_ids")})
+    as_text = {name: format_ids(F.col(name)) for name in ("exclusion_ids", "extra_ids")}
+    return stored.withColumns(as_text)
 
 
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,5 +29,6 @@ SELECT
 FROM links
 LEFT JOIN cells AS child ON child.table_name = child_table AND child.key_name = links.key_name
 LEFT JOIN (SELECT DISTINCT * FROM cells) AS parent
-    ON parent.table_name = parent_table AND parent.key_name = links.key_name AND parent.id = child.id
+    ON parent.table_name = parent_table AND parent.key_name = links.key_name
+    AND parent.id = child.id
 GROUP BY child_table, parent_table

@@ -73,7 +73,8 @@ class DailyRevenue(LiveTable):
             .agg(F.max("delivered").alias("delivered"))
             .where(F.col("delivered").isNotNull())
         )
-        charges = lines.join(STANDARD_PRICES.of_pizzas(self._fixed("pizza_names")), "pizza_id").select(
+        prices = STANDARD_PRICES.of_pizzas(self._fixed("pizza_names"))
+        charges = lines.join(prices, "pizza_id").select(
             "order_id",
             F.col("order_time").cast("date").alias("order_date"),
             F.lit(1).alias("pizza_count"),

@@ -26,6 +26,7 @@ BAD_PICKUPS = (
     *("2021-01-01T10:00:00", "2021-01-01 10:00:00.5", "2021-01-01 10:00:00\n", "2021-01-01"),
     *("pending", "NULL", "", "null", "null", "null", None, None),
 )
+BUSY_DAYS = (date(2020, 8, 28), date(2021, 1, 24), date(2021, 1, 24), date(2021, 4, 1))
 # A turn of the ISO year, both changes of New York's clocks, and a night that ends a month.
 BUSY_TIMES = (
     datetime(2020, 11, 1, 0, 30),
@@ -55,8 +56,7 @@ def _with_repeats(rng: random.Random, rows: list[tuple]) -> list[tuple]:
 
 def _restaurant(rng: random.Random) -> dict[str, list[tuple]]:
     def day() -> date:
-        start = rng.choice([date(2020, 8, 28), date(2021, 1, 24), date(2021, 1, 24), date(2021, 4, 1)])
-        return start + timedelta(days=rng.randrange(10))
+        return rng.choice(BUSY_DAYS) + timedelta(days=rng.randrange(10))
 
     customers = [*range(-1, 28), LARGEST_ID, -LARGEST_ID - 1]
     products = [*range(1, 11), -1, LARGEST_ID]
@@ -68,7 +68,8 @@ def _restaurant(rng: random.Random) -> dict[str, list[tuple]]:
         )
         for _ in range(300)
     ]
-    purchases += [(40, None, 1), (41, "2021-01-25", 5), (42, "2021-01-25", 10), (42, "2021-02-01", 1)]
+    purchases += [(40, None, 1), (41, "2021-01-25", 5)]
+    purchases += [(42, "2021-01-25", 10), (42, "2021-02-01", 1)]
     members = [(customer, _or_null(rng, day())) for customer in customers[::2]]
     return {
         "purchases": _with_repeats(rng, purchases),
@@ -81,7 +82,7 @@ def _restaurant(rng: random.Random) -> dict[str, list[tuple]]:
             (5, "udon", None),
             (6, None, "3.33"),
             (7, "café", "2.50"),
-            (8, "café", "2.50"),
+            (8, "cafe\N{COMBINING ACUTE ACCENT}", "2.50"),
             (-1, "voucher", "-5.00"),
             (LARGEST_ID, "", "9999999999.99"),
             (50, "never sold", "1.00"),
@@ -146,7 +147,8 @@ def _pizza_activity(rng: random.Random) -> dict[str, list[tuple]]:
                     _or_null(rng, time),
                 )
             )
-        pickup = str(placed + timedelta(seconds=rng.choice([-590, 600, 1200, 1800, 1859, 1860, 3600])))
+        wait = rng.choice([-590, 600, 1200, 1800, 1859, 1860, 3600])
+        pickup = str(placed + timedelta(seconds=wait))
         if rng.random() < 0.93:
             deliveries.append(
                 (

@@ -7,7 +7,6 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +23,6 @@ _FROM_TEXT = {
     TimestampNTZType: datetime.fromisoformat,
     DecimalType: Decimal,
 }
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def arrow_table(schema: StructType, rows: Rows) -> pa.Table:
@@ -64,15 +62,6 @@ def write_tables(data_dir: Path, tables: Mapping[str, Rows]) -> str:
     return str(data_dir)
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a data folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
-
-
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows as plain tuples, in their order."""
     return [tuple(row) for row in result.collect()]
@@ -101,15 +90,6 @@ def assert_same_rows(actual: DataFrame | Rows, expected: Iterable[tuple]) -> Non
     assert len(found) == len(wanted), f"{len(found)} rows should be {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Check a result's column names, types and rows against a DuckDB statement."""
-    with duckdb_over(data_dir) as connection:
-        expected = connection.sql(sql)
-        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -6,9 +6,10 @@ from statistics import mean
 
 import pytest
 
-from platewise.delivery import preparation, ratings
-from platewise.registry import QUERIES
+from platewise.delivery import ratings
+from platewise.registry import QUERIES, equivalent_sql
 from platewise.sources.tables import read_table, read_tables
+from tests.sql_support import duckdb_over
 from tests.support import assert_same_rows, rows_of
 
 FOLDERS = ["medium_dir", "awkward_dir", "empty_dir"]
@@ -33,11 +34,12 @@ def test_distinct_customers_are_estimated_closely(spark, request, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_pickup_percentiles_are_within_half_a_percent_in_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    with duckdb_over(data_dir) as connection:
+        facts = equivalent_sql(QUERIES["order_facts"])
+        times = connection.sql(f"SELECT order_time, pickup_ts FROM ({facts})").fetchall()
     waits = defaultdict(list)
-    for order in preparation.order_waits(*tables).join(tables[1], "order_id").collect():
-        placed = order.order_time.replace(microsecond=0)
-        waits[placed.hour].append((placed.fromisoformat(order.pickup_time) - placed).total_seconds())
+    for placed, picked_up in filter(all, times):
+        waits[placed.hour].append((picked_up - placed.replace(microsecond=0)).total_seconds())
 
     rows = rows_of(QUERIES["approx_pickup_percentiles"](spark, data_dir))
     assert_same_rows([row[:2] for row in rows], [(hour, len(w)) for hour, w in waits.items()])

@@ -1,4 +1,4 @@
-"""Reading hand-typed text, and wall-clock arithmetic. The garbled texts are made up for the tests."""
+"""Reading text, and wall-clock arithmetic. The garbled texts are made up for the tests."""
 
 from datetime import date, datetime
 

@@ -40,10 +40,9 @@ def test_durations_beat_the_median_and_ignore_the_scored_minutes(spark, medium_d
     error = (scored.actual_minutes - scored.predicted_minutes).abs().mean()
     assert error <= 0.35 * (scored.actual_minutes - trips.minutes[~is_later].median()).abs().mean()
 
-    altered = F.when(F.col("pickup_time") >= str(SPLIT), F.regexp_replace("duration", "^[1-9]", "77"))
-    again = deliveries.delivery_duration_model(
-        records.withColumn("duration", altered.otherwise(F.col("duration")))
-    )
+    longer = F.regexp_replace("duration", "^[1-9]", "77")
+    altered = F.when(F.col("pickup_time") >= str(SPLIT), longer).otherwise(F.col("duration"))
+    again = deliveries.delivery_duration_model(records.withColumn("duration", altered))
     assert_same_rows(again.drop("actual_minutes"), zip(scored.order_id, scored.predicted_minutes))
 
 

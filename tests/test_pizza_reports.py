@@ -71,7 +71,13 @@ EXPECTED = {
     "top_exclusion": [("Feta", 2)],
     "topping_swaps": [(2, 1, 1, 1), (4, 1, 2, 1), (4, 10, 1, 0.5)],
     "ingredient_usage": [("Olive", 6), ("Ham", 5), ("BBQ", 4), ("Basil", 4), ("Feta", 3)],
-    "ingredient_usage_own_recipe": [("Olive", 5), ("Feta", 4), ("Basil", 3), ("Ham", 3), ("BBQ", 2)],
+    "ingredient_usage_own_recipe": [
+        ("Olive", 5),
+        ("Feta", 4),
+        ("Basil", 3),
+        ("Ham", 3),
+        ("BBQ", 2),
+    ],
     "untried_pizzas": [(8, 1, "Meatlovers"), (9, 2, "Vegetarian")],
     "revenue": [(54,)],
     "revenue_with_extras": [(56,)],

@@ -6,21 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.operators import dimensions
+from platewise.operators.joins import lookup_join
+from platewise.operators.ranking import sort_evenly
 from platewise.orders.offers import untried_pizzas
 from platewise.registry import QUERIES, equivalent_sql
-from platewise.sources.schemas import SCHEMAS
-from platewise.sources.tables import read_table, read_tables, table_path
-from tests.support import assert_matches_sql, nulls_last, rows_of, settings
+from platewise.sources.tables import read_tables
+from tests.sql_support import assert_matches_sql
+from tests.support import assert_same_rows, nulls_last, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-# Adaptive execution's sizes, shrunk to the size of the test data.
-SMALL_TASKS = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+FIXED_TASKS = {
+    **NO_BROADCAST,
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 REPORTS = [
@@ -56,41 +55,49 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<order_id:bigint>" in deliveries
 
 
-@pytest.fixture(scope="module")
-def skewed_dir(spark, tmp_path_factory, medium_dir):
-    """The tables with one member and one delivered order holding a third of their fact table."""
-    members, deliveries = read_tables(spark, medium_dir, "members", "runner_orders")
-    delivered = deliveries.where("pickup_time <> 'null' AND duration <> 'null'")
-    hot_keys = {
-        "purchases": ("customer_id", members.dropna().first().customer_id),
-        "customer_orders": ("order_id", delivered.first().order_id),
-    }
-    folder = str(tmp_path_factory.mktemp("skewed"))
-    for name in SCHEMAS:
-        rows = read_table(spark, medium_dir, name)
-        if name in hot_keys:
-            key, hot = hot_keys[name]
-            rows = rows.withColumn(key, F.when(F.rand(1) < 1 / 3, hot).otherwise(F.col(key)))
-            rows = rows.repartition(4)
-        rows.write.parquet(table_path(folder, name))
-    return folder
+@pytest.fixture
+def half_copies(spark):
+    """16,000 rows in 16 partitions, every other one with the key 0."""
+    return spark.range(16_000, numPartitions=16).selectExpr("id * (id % 2) AS key")
+
+
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_spreads_a_hot_key_and_loses_nothing(spark, half_copies, how):
+    lookup = spark.range(8_000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, FIXED_TASKS):
+        joined = lookup_join(half_copies, lookup, "key", how)
+        assert largest_task(joined) < 3_000
+        assert_same_rows(joined, rows_of(half_copies.join(lookup, "key", how)))
+
+
+def test_a_sort_spreads_equal_rows(half_copies):
+    ordered = sort_evenly(half_copies, [F.asc("key")])
+    assert largest_task(ordered) < 4_000
+    assert rows_of(ordered) == sorted(rows_of(half_copies))
 
 
 @pytest.mark.parametrize(
-    ("name", "key"),
+    "name",
     [
-        ("membership_ledger", "customer_id"),
-        ("premember_totals", "customer_id"),
-        ("delivered_by_product", "order_id"),
-        ("revenue_rollup", "order_id"),
-        ("daily_ingredient_usage", "order_id"),
+        "first_day_items",
+        "membership_ledger",
+        "ranked_ledger",
+        "premember_totals",
+        "delivered_by_product",
+        "revenue_rollup",
+        "daily_ingredient_usage",
+        "untried_pizzas",
+        "delivery_territories",
     ],
 )
-def test_a_hot_key_is_split_where_rows_are_joined_unreduced(spark, skewed_dir, name, key):
-    with settings(spark, SMALL_TASKS):
-        result = QUERIES[name](spark, skewed_dir)
-        assert_matches_sql(result, equivalent_sql(QUERIES[name]), skewed_dir)
-    assert re.search(rf"SortMergeJoin\(skew=true\) \[~?{key}", physical_plan(result))
+def test_salted_joins_give_the_same_reports(spark, small_dir, name):
+    with settings(spark, NO_BROADCAST):
+        result = QUERIES[name](spark, small_dir)
+        assert_matches_sql(result, equivalent_sql(QUERIES[name]), small_dir)
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,8 @@ from platewise.sources.merged_table import MergedTable
 from platewise.streaming.deliveries import LatePickups, RunnerShifts
 from platewise.streaming.loyalty import MemberPoints
 from platewise.streaming.orders import DailyRevenue, HourlyVolume, TrendingExtras
-from tests.support import add_file, assert_matches_sql, assert_same_rows, stop_at, write_tables
+from tests.sql_support import assert_matches_sql
+from tests.support import add_file, assert_same_rows, stop_at, write_tables
 
 JOBS = {
     "stream_hourly_volume": HourlyVolume,
