@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.delivery import preparation, ratings, runners, territories, trips
+from platewise.delivery import fair_ratings, preparation, ratings, runners, territories, trips
 from platewise.sources.tables import read_catalog_tables, read_table, read_tables, register_tables
 
 
@@ -141,7 +141,7 @@ def rating_by_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_runner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runners' ratings, corrected for harsh or generous customers and for few ratings."""
     tables = read_tables(spark, data_dir, "runner_ratings", "runner_orders")
-    return ratings.adjusted_runner_ratings(*tables)
+    return fair_ratings.adjusted_runner_ratings(*tables)
 
 
 def delivery_territories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,20 +4,16 @@
 are off the scale; an order's rating is its latest submission on the scale.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded
 from platewise.operators.joins import lookup_join
 from platewise.orders.lines import delivered
 from platewise.quality.cleaning import readable_trips
-from platewise.sources.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
-# Up to this many runners, their effects (two numbers each) are sent to every task.
-MAX_BROADCAST_RUNNERS = 500_000
-
 
 def _is_on_scale() -> Column:
     return F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
@@ -53,7 +49,8 @@ def screen_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFra
     )
 
 
-def _rated_orders(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
+def rated_orders(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rating of each order with a recorded pickup, beside its delivery record."""
     ratings = submissions.where(_is_on_scale()).drop("remark")
     return latest_per_order(ratings).join(delivered(deliveries, by="pickup_time"), "order_id")
 
@@ -64,7 +61,7 @@ def rating_by_delivery_time(
     """Rated orders, their mean rating and the number rated 1 or 2, by length of the delivery."""
     band = F.col("minutes") - F.pmod("minutes", F.lit(band_minutes))
     return (
-        _rated_orders(submissions.drop("customer_id"), readable_trips(deliveries, "minutes"))
+        rated_orders(submissions.drop("customer_id"), readable_trips(deliveries, "minutes"))
         .groupBy(band.alias("band_minutes"))
         .agg(
             F.count("*").alias("rated_orders"),
@@ -72,65 +69,3 @@ def rating_by_delivery_time(
             F.count_if(F.col("rating") <= 2).alias("low_ratings"),
         )
     )
-
-
-def adjusted_runner_ratings(
-    submissions: DataFrame, deliveries: DataFrame, damping: int = 5, sweeps: int = 10
-) -> DataFrame:
-    """Each runner's mean rating, plain and corrected for who rated them and how often.
-
-    A rating is modelled as the overall mean plus a customer's effect plus a runner's effect. Each
-    sweep re-estimates all customers and then all runners, as if everyone had ``damping`` further
-    ratings at the mean. ``adjusted_rating`` is the mean plus the runner's effect.
-    """
-    if sweeps < 1:
-        raise ValueError("sweeps must be at least 1")
-    pairs = materialize(
-        _rated_orders(submissions, deliveries)
-        .dropna(subset=["customer_id", "runner_id"])
-        .groupBy("customer_id", "runner_id")
-        .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
-    )
-    runner_count, mean = pairs.agg(
-        F.count_distinct("runner_id"), F.sum("stars") / F.sum("ratings")
-    ).first()
-    unexplained = F.sum(F.col("stars") - F.col("ratings") * (F.lit(mean) + F.col("effect")))
-
-    def estimate(rated: DataFrame, party: str) -> DataFrame:
-        return rated.groupBy(party).agg(
-            F.sum("ratings").alias("ratings"),
-            F.sum("stars").alias("stars"),
-            (unexplained / (F.sum("ratings") + damping)).alias("effect"),
-        )
-
-    def with_effect(estimates: DataFrame, party: str) -> DataFrame:
-        effects = estimates.select(party, "effect")
-        if is_small_fleet:
-            return pairs.join(F.broadcast(effects), party)
-        return lookup_join(pairs, effects, party)
-
-    # With a small fleet the pairs are divided by customer once and never move again. No customer
-    # has more pairs than there are runners, so the one bound limits both the broadcast and the
-    # window.
-    is_small_fleet = runner_count <= MAX_BROADCAST_RUNNERS
-    customer = Window.partitionBy("customer_id")
-    customer_effect = unexplained.over(customer) / (F.sum("ratings").over(customer) + damping)
-    if is_small_fleet:
-        pairs = pairs.repartition("customer_id").sortWithinPartitions("customer_id").persist()
-    try:
-        rated = pairs.withColumn("effect", F.lit(0.0))
-        for _ in range(sweeps):
-            if is_small_fleet:
-                rated = rated.withColumn("effect", customer_effect)
-            else:
-                rated = with_effect(estimate(rated, "customer_id"), "customer_id")
-            runners = materialize(estimate(rated, "runner_id"))
-            rated = with_effect(runners, "runner_id")
-    finally:
-        pairs.unpersist()
-    return runners.select(
-        "runner_id",
-        F.col("ratings").alias("rating_count"),
-        (F.col("stars") / F.col("ratings")).alias("avg_rating"),
-        (F.lit(mean) + F.col("effect")).alias("adjusted_rating"),
-    )

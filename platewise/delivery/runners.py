@@ -6,11 +6,11 @@ by its pizzas; ``grain="order"`` counts each order once.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded, parse_timestamp
-from platewise.functions.times import iso_week, minute_index, minutes_between, week_start
+from platewise.functions.times import as_date, iso_week, minutes_between, week_start
 from platewise.orders.lines import Grain, at_grain, delivered, order_summaries
 
 
@@ -70,22 +70,27 @@ def avg_pickup_minutes(lines: DataFrame, deliveries: DataFrame, grain: Grain = "
 
     Seconds are dropped from both times, and negative waits count.
     """
+
     # An order's waits add up to (its lines x its pickup minute) - (the sum of its lines' minutes).
+    # Counting minutes from a recent date keeps those sums far from overflowing.
+    def minute(time: Column) -> Column:
+        return minutes_between(as_date("2020-01-01").cast("timestamp_ntz"), time).alias("minute")
+
     orders = (
         at_grain(lines, grain)
-        .select("order_id", minute_index(F.col("order_time")).alias("minute"))
+        .select("order_id", minute(F.col("order_time")))
         .groupBy("order_id")
-        .agg(F.count("minute").alias("timed"), F.sum(F.col("minute").cast("decimal")).alias("sum"))
+        .agg(F.count("minute").alias("timed_lines"), F.sum("minute").alias("line_minutes"))
     )
     pickups = delivered(deliveries, by="pickup_time").select(
-        "order_id", "runner_id", minute_index(parse_timestamp(F.col("pickup_time"))).alias("minute")
+        "order_id", "runner_id", minute(parse_timestamp(F.col("pickup_time")))
     )
-    waited = F.col("timed") * F.col("minute").cast("decimal") - F.col("sum")
-    measured = F.when(F.col("minute").isNotNull(), F.col("timed"))
+    waited = F.col("timed_lines") * F.col("minute") - F.col("line_minutes")
+    measured = F.when(F.col("minute").isNotNull(), F.col("timed_lines"))
     return (
         orders.join(pickups, "order_id")
         .groupBy("runner_id")
-        .agg(F.try_divide(F.sum(waited.cast("bigint")), F.sum(measured)).alias("avg_minutes"))
+        .agg(F.try_divide(F.sum(waited), F.sum(measured)).alias("avg_minutes"))
     )
 
 

@@ -27,14 +27,13 @@ def second_index(time: Column) -> Column:
     return _elapsed(time).cast("bigint")
 
 
-def minute_index(time: Column) -> Column:
-    """The number of the minute that holds the time; only differences are meaningful."""
+def _minute_index(time: Column) -> Column:
     return _elapsed(time).cast("interval minute").cast("bigint")
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Minute boundaries crossed from start to end: 10:00:50 to 10:10:10 is 10."""
-    return minute_index(end) - minute_index(start)
+    return _minute_index(end) - _minute_index(start)
 
 
 def hour_of_day(time: Column) -> Column:

@@ -1,7 +1,7 @@
 """The toppings that customers leave off and add. Delivery does not matter here.
 
-Far fewer distinct lists are typed than lines are ordered, so the summaries count equal texts first
-and parse each of them once.
+Far fewer distinct lists are typed than lines are ordered, so the reports on combinations count
+equal texts first and parse each of them once.
 """
 
 from fractions import Fraction
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.text import NULL_TEXT, format_ids, is_present, parse_id, parse_ids
+from platewise.kitchen.recipes import SEPARATOR
 from platewise.operators.columns import with_columns_once
 from platewise.operators.cooccurrence import cooccurrence
 from platewise.operators.dimensions import with_name_map
@@ -71,7 +72,7 @@ def order_item_labels(
 
     def part(heading: str, ids: str) -> Column:
         listed = F.transform(ids, lambda topping: F.try_element_at(topping_names, topping))
-        text = F.nullif(F.array_join(listed, ", "), F.lit(""))
+        text = F.nullif(F.array_join(listed, SEPARATOR), F.lit(""))
         return F.when(F.size(ids) > 0, F.concat(F.lit(heading), text))
 
     changes = F.concat_ws("", part(" - Exclude ", "excluded"), part(" - Extra ", "added"))

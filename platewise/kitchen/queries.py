@@ -2,26 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.kitchen import changes, ingredients
+from platewise.kitchen import changes, lists, recipes, usage
 from platewise.sources.tables import read_table, read_tables
 
 
 def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pizza's standard toppings as one readable list."""
     tables = read_tables(spark, data_dir, "pizza_recipes", "pizza_toppings")
-    return ingredients.standard_ingredients(*tables)
+    return recipes.standard_ingredients(*tables)
 
 
 def ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredient list of every ordered pizza, starting from all recipes pooled."""
     tables = read_tables(spark, data_dir, "customer_orders", "pizza_recipes", "pizza_toppings")
-    return ingredients.ingredient_lists(*tables)
+    return lists.ingredient_lists(*tables)
 
 
 def ingredient_lists_own_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredient list of every ordered pizza, starting from its own recipe."""
     tables = read_tables(spark, data_dir, "customer_orders", "pizza_recipes", "pizza_toppings")
-    return ingredients.ingredient_lists(*tables, "own", keep_null_exclusions=True, sort=False)
+    return lists.ingredient_lists(*tables, "own", keep_null_exclusions=True, sort=False)
 
 
 def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(
         spark, data_dir, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"
     )
-    return ingredients.ingredient_usage(*tables)
+    return usage.ingredient_usage(*tables)
 
 
 def ingredient_usage_own_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def ingredient_usage_own_recipe(spark: SparkSession, data_dir: str) -> DataFrame
     tables = read_tables(
         spark, data_dir, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"
     )
-    return ingredients.ingredient_usage(*tables, "own", keep_null_exclusions=True)
+    return usage.ingredient_usage(*tables, "own", keep_null_exclusions=True)
 
 
 def daily_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def daily_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(
         spark, data_dir, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"
     )
-    return ingredients.daily_ingredient_usage(*tables)
+    return usage.daily_ingredient_usage(*tables)
 
 
 def top_extra(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,13 @@ from platewise.sources.scratch import materialize
 # Limits that keep mistyped values from steering a fit or a prediction.
 _MAX_KM = 500.0
 _MAX_MINUTES = 7 * 24 * 60
-_TREND_MONTHS = 60.0
+_TREND_MONTHS = (-60.0, 2.0)
 _MAX_PACE_RATIO = 2.0
 _LARGE_ORDER = 10
 
+# Where the fitted line of log minutes on log distance may change its slope.
+_LOG_KM_BENDS = (0.0, 1.0, 1.5, 2.0, 3.0)
+
 # Imaginary ordinary evidence with which every runner starts.
 _PRIOR_TRIPS = 3
 _PRIOR_FAILURES = 3
@@ -51,9 +54,9 @@ def delivery_duration_model(
                 "order_id",
                 "runner_id",
                 "minutes",
-                (F.rint(clamp(F.col("distance_km"), 0.0, _MAX_KM) * 10) / 10).alias("km"),
+                F.log1p(clamp(F.col("distance_km"), 0.0, _MAX_KM)).alias("log_km"),
                 F.hour("pickup_ts").alias("hour"),
-                F.floor(clamp(days_after_split / 30, -_TREND_MONTHS, 2.0)).alias("month"),
+                F.floor(clamp(days_after_split / 30, *_TREND_MONTHS)).alias("month"),
             )
         )
 
@@ -61,12 +64,14 @@ def delivery_duration_model(
     is_earlier = F.col("pickup_time") < str(train_before)
     training, scored = trips(deliveries.where(is_earlier)), trips(deliveries.where(~is_earlier))
 
-    cells = training.groupBy("km", "hour", "month").agg(
-        F.count("*").alias("trips"), F.avg(F.log("minutes")).alias("log_minutes")
+    cells = training.groupBy(F.ceil(F.col("log_km") * 4), "hour", "month").agg(
+        F.count("*").alias("trips"),
+        F.avg("log_km").alias("log_km"),
+        F.avg(F.log("minutes")).alias("log_minutes"),
     )
     features = [
-        F.col("km") == 0,
-        *(F.greatest(F.log1p("km") - knot, F.lit(0.0)) for knot in (0.0, 1.0, 1.5, 2.0, 3.0)),
+        F.col("log_km") == 0,
+        *(F.greatest(F.col("log_km") - bend, F.lit(0.0)) for bend in _LOG_KM_BENDS),
         F.col("month"),
     ]
     shared = fit_linear_score(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.literals import literal_array
+from platewise.operators.joins import lookup_join
 
 # Spark searches arrays and maps entry by entry, so a larger dimension is better joined.
 MAX_INLINE_ROWS = 500
@@ -49,9 +50,6 @@ def with_name_map(rows: DataFrame, ids: Column, dimension: DataFrame) -> tuple[D
         .join(dimension.toDF("id", "name"), "id")
         .groupBy("_ids")
         .agg(F.map_from_entries(F.collect_list(F.struct("id", "name"))).alias("_names"))
-        # Joining on the text gives the join its own shuffle, in which a hot set can be split.
-        .select(F.col("_ids").cast("string").alias("_ids_text"), "_names")
     )
-    joined = keyed.join(maps, F.col("_ids").cast("string") == F.col("_ids_text"), "left")
     no_names = F.create_map().cast("map<bigint, string>")
-    return joined.drop("_ids", "_ids_text"), F.coalesce("_names", no_names)
+    return lookup_join(keyed, maps, "_ids", "left").drop("_ids"), F.coalesce("_names", no_names)

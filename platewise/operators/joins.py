@@ -20,17 +20,18 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows that have not been aggregated, however many of them share one key.
 
-    A lookup within the session's broadcast threshold is left to Spark, which broadcasts it. For a
-    larger one, the rows of each hot key are salted with the partition they come from, and that
-    key's lookup row is repeated for every salt. The sample decides only which keys are spread out,
-    never which rows match.
+    If either side is within the session's broadcast threshold, this is an ordinary join. Otherwise
+    one job samples the key columns, the rows of each hot key are salted with the partition they
+    come from, and that key's lookup row is repeated for every salt. The sample decides only which
+    keys are spread out, never which rows match.
 
-    Adaptive execution alone is not enough: it judges skew by compressed size, and copies of one row
-    compress to almost nothing.
+    Adaptive execution alone is not enough: it measures skew in compressed bytes, and copies of one
+    row compress to almost nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = [] if _is_broadcastable(lookup) else _frequent_values(rows, F.expr(key_hash))
+    is_easy = _is_small(lookup) or _is_small(rows)
+    hot_hashes = [] if is_easy else _frequent_values(rows, F.expr(key_hash))
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 
@@ -45,7 +46,7 @@ def lookup_join(
     )
 
 
-def _is_broadcastable(table: DataFrame) -> bool:
+def _is_small(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

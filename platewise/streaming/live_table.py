@@ -12,27 +12,35 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from platewise.sources.files import Folder
 from platewise.sources.merged_table import MergedTable, TableLayout
 from platewise.sources.tables import read_table, stream_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is never dropped would outgrow the default store, which lives on the heap. Not counting
+# the rows in RocksDB saves a read before every write.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started here keep state in RocksDB, unless the session has made its own choice.
-
-    State that is never dropped would outgrow the default store, which lives on the heap.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Give queries started in this block the state settings that the session leaves open."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def _load_id(batch_id: int) -> str:
+    return f"batch-{batch_id}"
 
 
 class LiveTable(ABC):
@@ -71,6 +79,9 @@ class LiveTable(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes', or else stop when none is left."""
+        is_resumable = Folder(self._spark, self._output_dir).exists("checkpoint")
+        if self.table.has_load(_load_id(0)) and not is_resumable:
+            raise RuntimeError(f"{self._output_dir} has a result but lost its checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _state_on_disk(self._spark):
             return (
@@ -88,7 +99,7 @@ class LiveTable(ABC):
         return self.read()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._store(f"batch-{batch_id}", batch):
+        if not self._store(_load_id(batch_id), batch):
             # Spark saves its own state only for a batch that has been read to the end.
             batch.write.format("noop").mode("append").save()
 

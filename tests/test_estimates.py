@@ -6,7 +6,7 @@ from statistics import mean
 
 import pytest
 
-from platewise.delivery import ratings
+from platewise.delivery import fair_ratings
 from platewise.registry import QUERIES, equivalent_sql
 from platewise.sources.tables import read_table, read_tables
 from tests.sql_support import duckdb_over
@@ -58,11 +58,11 @@ def kept_ratings(tables) -> list[tuple[int, int, int]]:
     return [row for row in latest.values() if None not in row]
 
 
-@pytest.mark.parametrize("fleet_limit", [ratings.MAX_BROADCAST_RUNNERS, 0])
+@pytest.mark.parametrize("fleet_limit", [fair_ratings.MAX_BROADCAST_RUNNERS, 0])
 def test_adjusted_ratings_equal_ten_plain_sweeps(
     spark, monkeypatch, awkward, awkward_dir, fleet_limit
 ):
-    monkeypatch.setattr(ratings, "MAX_BROADCAST_RUNNERS", fleet_limit)
+    monkeypatch.setattr(fair_ratings, "MAX_BROADCAST_RUNNERS", fleet_limit)
     kept = kept_ratings(awkward)
     overall = mean(rating for _, _, rating in kept)
 
@@ -84,4 +84,4 @@ def test_adjusted_ratings_equal_ten_plain_sweeps(
 
 def test_adjusted_ratings_without_ratings(spark, empty_dir):
     tables = read_tables(spark, empty_dir, "runner_ratings", "runner_orders")
-    assert ratings.adjusted_runner_ratings(*tables, sweeps=2).isEmpty()
+    assert fair_ratings.adjusted_runner_ratings(*tables, sweeps=2).isEmpty()

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from platewise.kitchen import changes, ingredients
+from platewise.kitchen import changes, lists
 from platewise.orders import takings, volume
 from platewise.registry import QUERIES
 from platewise.sources.tables import read_tables
@@ -145,4 +145,4 @@ def test_unknown_options_are_refused(spark, example_dir):
     with pytest.raises(ValueError, match="grain"):
         volume.volume_by_weekday(lines, grain="pizza")
     with pytest.raises(ValueError, match="recipe_scope"):
-        ingredients.ingredient_lists(lines, recipes, toppings, recipe_scope="pooled")
+        lists.ingredient_lists(lines, recipes, toppings, recipe_scope="pooled")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from datetime import datetime
 
 import pytest
@@ -89,3 +90,10 @@ def test_a_running_job_books_lines_before_and_after_their_record(spark, tmp_path
         assert_same_rows(booked(), [(2, 26)])
     finally:
         query.stop()
+
+
+def test_a_result_without_its_checkpoint_is_not_resumed(spark, tmp_path, awkward_dir):
+    TrendingExtras(spark, awkward_dir, f"{tmp_path}/first").catch_up()
+    shutil.copytree(tmp_path / "first" / "result", tmp_path / "second" / "result")
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        TrendingExtras(spark, awkward_dir, f"{tmp_path}/second").start()
