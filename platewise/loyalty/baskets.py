@@ -20,7 +20,8 @@ def products_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame
         .agg(F.collect_set("product_id").alias("basket"))
     )
     counts = materialize(cooccurrence(visits, F.col("basket"), F.col("basket"), F.lit(1)))
-    all_visits = counts.agg(F.max("together").cast("double")).scalar()
+    overall = counts.where(F.col("left_id").isNull() & F.col("right_id").isNull())
+    all_visits = overall.select(F.col("together").cast("double")).scalar()
     by_chance = F.col("left_total").cast("double") * F.col("right_total")
     return (
         with_id_totals(counts)

@@ -8,6 +8,7 @@ candidates that score nothing, go to the more popular product. Every candidate i
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,13 +74,10 @@ def _rank_by_matrix(
     shared_matrix = customers.sparkSession.sparkContext.broadcast(matrix)
 
     def rank_in_task(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         for batch in batches:
             customer_ids, bought = batch.columns
             owned = np.zeros((len(batch), len(product_ids)))
-            owned[pc.list_parent_indices(bought).to_numpy(), positions(bought.flatten())] = 1
+            owned[bought.value_parent_indices().to_numpy(), positions(bought.flatten())] = 1
             scores = np.where(owned == 1, -1, owned @ shared_matrix.value)
             for slot in range(1, slots + 1):
                 # Columns are in order of popularity, and argmax takes the first of equal scores.

@@ -7,15 +7,15 @@ chain takes a logarithmic number of passes, and no node's neighbours are ever ga
 Letting each task look along all the edges that it happens to hold saves most of those passes.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.operators.chunks import map_chunks
 from platewise.operators.joins import lookup_join
 from platewise.sources.scratch import materialize
 
-# A task looks at this many edges at a time, which bounds its memory.
-_CHUNK_EDGES = 1_000_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` with its ``component``, the smallest node that it is connected to.
@@ -54,42 +54,27 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with its leader: the smallest hash that it reaches within any chunk of edges."""
-    chunk_edges = _CHUNK_EDGES
-
-    # Nested, so that Spark ships the code itself and executors need not import this package.
-    def propose_in_task(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        def propose(chunk):
-            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.concat_batches(chunk))
-            # The hash of one bigint is a permutation, so hashes both identify and order nodes.
-            hashes, first, ends = np.unique(
-                np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True
-            )
-            nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while ends.size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
-                ends = root[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            return pa.record_batch([nodes, nodes[root], hashes[root]], ["node", "leader", "hash"])
-
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += len(batch)
-            if size >= chunk_edges:
-                yield propose(chunk)
-                chunk, size = [], 0
-        if chunk:
-            yield propose(chunk)
 
+    def propose(chunk: pa.RecordBatch):
+        a, b, hash_a, hash_b = (column.to_numpy() for column in chunk.columns)
+        # The hash of one bigint is a permutation, so hashes both identify and order nodes.
+        hashes, first, ends = np.unique(
+            np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True
+        )
+        nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
+        # Union-find on whole arrays: hang each root under a smaller one, then flatten the trees.
+        root = np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        yield pa.record_batch([nodes, nodes[root], hashes[root]], ["node", "leader", "hash"])
+
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     return (
-        edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInArrow(propose_in_task, "node bigint, leader bigint, hash bigint")
+        map_chunks(hashed, propose, "node bigint, leader bigint, hash bigint")
         .groupBy("node")
         .agg(F.min_by("leader", "hash").alias("leader"))
     )

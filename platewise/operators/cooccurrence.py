@@ -1,10 +1,10 @@
 """Counting how often ids occur together, as a sparse matrix product."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A task multiplies this much input at a time, which bounds its memory.
-_CHUNK_BYTES = 32 * 1024 * 1024
+from platewise.operators.chunks import map_chunks
 
 
 def cooccurrence(rows: DataFrame, left: Column, right: Column, weight: Column) -> DataFrame:
@@ -17,49 +17,33 @@ def cooccurrence(rows: DataFrame, left: Column, right: Column, weight: Column) -
     Rows are never expanded into their pairs. Each task takes one left id at a time, adds up the
     right sets of the rows that hold it, and emits only those totals.
     """
-    chunk_bytes = _CHUNK_BYTES
 
-    # Nested, so that Spark ships the code itself and executors need not import this package.
-    def count_in_task(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def multiply(chunk):
-            lefts, rights, weights = pa.concat_batches(chunk).columns
-            holders = (
-                pa.table({"id": lefts.flatten(), "row": pc.list_parent_indices(lefts)})
+    def multiply(chunk: pa.RecordBatch):
+        lefts, rights, weights = chunk.columns
+        holders = (
+            pa.table({"id": lefts.flatten(), "row": lefts.value_parent_indices()})
+            .group_by("id", use_threads=False)
+            .aggregate([("row", "list")])
+        )
+        for left_id, held in zip(holders["id"], holders["row_list"]):
+            partners = rights.take(held.values)
+            shares = weights.take(held.values).take(partners.value_parent_indices())
+            totals = (
+                pa.table({"id": partners.flatten(), "weight": shares})
                 .group_by("id", use_threads=False)
-                .aggregate([("row", "list")])
+                .aggregate([("weight", "sum")])
             )
-            for left_id, held in zip(holders["id"], holders["row_list"]):
-                partners = rights.take(held.values)
-                shares = weights.take(held.values).take(pc.list_parent_indices(partners))
-                totals = (
-                    pa.table({"id": partners.flatten(), "weight": shares})
-                    .group_by("id", use_threads=False)
-                    .aggregate([("weight", "sum")])
-                )
-                columns = [pa.repeat(left_id, len(totals)), totals["id"], totals["weight_sum"]]
-                yield from pa.table(columns, ["left_id", "right_id", "together"]).to_batches()
-
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += batch.nbytes
-            if size >= chunk_bytes:
-                yield from multiply(chunk)
-                chunk, size = [], 0
-        if chunk:
-            yield from multiply(chunk)
+            columns = [pa.repeat(left_id, len(totals)), totals["id"], totals["weight_sum"]]
+            yield from pa.table(columns, ["left_id", "right_id", "together"]).to_batches()
 
     any_id = F.array(F.lit(None).cast("bigint"))
+    sets = rows.select(
+        F.concat(left, any_id).alias("left"),
+        F.concat(right, any_id).alias("right"),
+        weight.cast("bigint").alias("weight"),
+    )
     return (
-        rows.select(
-            F.concat(left, any_id).alias("left"),
-            F.concat(right, any_id).alias("right"),
-            weight.cast("bigint").alias("weight"),
-        )
-        .mapInArrow(count_in_task, "left_id bigint, right_id bigint, together bigint")
+        map_chunks(sets, multiply, "left_id bigint, right_id bigint, together bigint")
         .groupBy("left_id", "right_id")
         .agg(F.sum("together").alias("together"))
     )

@@ -1,6 +1,5 @@
 """Publishing a business's standing reports as one set of Parquet tables."""
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -15,9 +14,7 @@ from platewise.kitchen import queries as kitchen
 from platewise.loyalty import queries as loyalty
 from platewise.orders import queries as orders
 from platewise.sources.files import Folder
-from platewise.sources.tables import check_tables
-
-Query = Callable[[SparkSession, str], DataFrame]
+from platewise.sources.tables import Query, check_tables
 
 _RUN_MARKER = "_RUN_ID"
 

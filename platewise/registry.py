@@ -6,11 +6,8 @@ SQL, written for DuckDB and used to test it, lies beside it as ``sql/<name>.sql`
 
 import inspect
 import re
-from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
 from platewise.delivery import queries as delivery
 from platewise.kitchen import queries as kitchen
 from platewise.loyalty import queries as loyalty
@@ -18,10 +15,9 @@ from platewise.models import queries as models
 from platewise.orders import queries as orders
 from platewise.plans import queries as plans
 from platewise.quality import queries as quality
+from platewise.sources.tables import Query
 from platewise.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 QUERIES: dict[str, Query] = {
     name: function
     for module in (loyalty, orders, delivery, kitchen, quality, models, plans, streaming)

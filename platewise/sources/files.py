@@ -20,6 +20,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._resolve(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether the name is that of a single file."""
+        return self._fs.isFile(self._resolve(name))
+
     def entries(self, name: str) -> list[str]:
         """The names inside a subfolder; none if it does not exist."""
         if not self.exists(name):

@@ -4,14 +4,19 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 """
 
 import hashlib
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.sources.files import Folder
 from platewise.sources.schemas import SCHEMAS
 from platewise.sources.scratch import new_folder
 
+# Something that runs on the tables of a data folder.
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 class InputError(ValueError):
     """An input table is missing or does not have its declared columns."""
@@ -41,8 +46,10 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default the source skips files stamped a week before the newest one; late files count too.
     reader = reader.option("maxFileAge", "36500d")
-    # The source accepts a single file only through a glob, which matches a folder just as well.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
+        # The source wants a folder, and accepts a single file only as a glob.
+        return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, name))
 
 
 def schema_problems(spark: SparkSession, path: str, name: str) -> list[str]:

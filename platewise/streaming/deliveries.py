@@ -9,17 +9,15 @@ from platewise.quality.cleaning import readable_trips
 from platewise.sources.merged_table import TableLayout, combine_by
 from platewise.streaming.live_table import LiveTable
 
-LATE_AFTER_MINUTES = 30
-SHIFT_GAP_SECONDS = 2 * 60 * 60
-
 
 class LatePickups(LiveTable):
-    """The orders picked up more than ``LATE_AFTER_MINUTES`` after their earliest line.
+    """The orders picked up more than ``late_after_minutes`` after their earliest line.
 
     Both streams feed one aggregation, so either side may come first and Spark's state is one small
     row per order. A late line can only lengthen a wait: a flagged order is updated, never cleared.
     """
 
+    late_after_minutes = 30
     layout = TableLayout(
         "order_id bigint, runner_id bigint, order_time timestamp_ntz, pickup_ts timestamp_ntz, "
         "wait_minutes bigint",
@@ -38,7 +36,7 @@ class LatePickups(LiveTable):
                 F.max("pickup_ts").alias("pickup_ts"),
             )
             .withColumn("wait_minutes", minutes_between(F.col("order_time"), F.col("pickup_ts")))
-            .where(F.col("wait_minutes") > LATE_AFTER_MINUTES)
+            .where(F.col("wait_minutes") > self.late_after_minutes)
         )
 
     def _store(self, load_id: str, batch: DataFrame) -> bool:
@@ -46,23 +44,28 @@ class LatePickups(LiveTable):
 
 
 class RunnerShifts(LiveTable):
-    """Each runner's shifts: runs of pickups that are at most ``SHIFT_GAP_SECONDS`` apart.
+    """Each runner's shifts: runs of pickups that are at most ``gap_seconds`` apart.
 
     New pickups are merged with the stored shifts, so a late one can unite two of them. Spark's
     session windows cannot do that: without a watermark they restate every session in every batch.
     """
 
-    layout = TableLayout(
-        "runner_id bigint, shift_start timestamp_ntz, last_pickup timestamp_ntz, pickups bigint",
-        lambda spans: merge_spans(spans, SHIFT_GAP_SECONDS),
-    )
+    gap_seconds = 2 * 60 * 60
+
+    @property
+    def layout(self) -> TableLayout:
+        return TableLayout(
+            "runner_id bigint, shift_start timestamp_ntz, last_pickup timestamp_ntz, "
+            "pickups bigint",
+            lambda spans: merge_spans(spans, self.gap_seconds),
+        )
 
     def _events(self) -> DataFrame:
         records = self._stream("runner_orders").where(F.col("runner_id").isNotNull())
         return readable_trips(records, "pickup_ts").select("runner_id", "pickup_ts")
 
     def _store(self, load_id: str, batch: DataFrame) -> bool:
-        bursts = event_bursts(batch, "runner_id", "pickup_ts", SHIFT_GAP_SECONDS)
+        bursts = event_bursts(batch, "runner_id", "pickup_ts", self.gap_seconds)
         return self.table.merge(
             load_id, bursts.toDF("runner_id", "shift_start", "last_pickup", "pickups")
         )

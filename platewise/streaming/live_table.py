@@ -5,6 +5,7 @@ records which files make up each micro-batch, and the table records which micro-
 a batch that is repeated after a stop is recognised and skipped.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,19 +25,21 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Give queries started in this block the state settings that the session leaves open."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def _load_id(batch_id: int) -> str:
@@ -47,7 +50,8 @@ class LiveTable(ABC):
     """A result that follows the files arriving in ``data_dir``.
 
     The result and the checkpoint lie together in ``output_dir``, which every executor must reach.
-    Starting again with the same folder resumes where the job stopped.
+    Starting again with the same folder resumes where the job stopped. A job's business rules are
+    class attributes; to change them, subclass it and start in a new folder.
     """
 
     layout: TableLayout

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.loyalty.points import member_day_points
+from platewise.loyalty.points import STANDARD_SCHEME, member_day_points
 from platewise.sources.merged_table import TableLayout, combine_by
 from platewise.streaming.live_table import LiveTable
 
@@ -14,6 +14,7 @@ class MemberPoints(LiveTable):
     Points add up, so each micro-batch is scored by itself and added to the stored balances.
     """
 
+    scheme = STANDARD_SCHEME
     layout = TableLayout(
         "customer_id bigint, item_count bigint, points decimal(38, 2)",
         combine_by(["customer_id"], item_count=F.sum, points=F.sum),
@@ -23,7 +24,7 @@ class MemberPoints(LiveTable):
         return self._stream("purchases")
 
     def _store(self, load_id: str, batch: DataFrame) -> bool:
-        earned = member_day_points(batch, self._fixed("menu"), self._fixed("members"))
+        earned = member_day_points(batch, self._fixed("menu"), self._fixed("members"), self.scheme)
         return self.table.merge(load_id, earned.fillna(0, ["points"]))
 
     def read(self) -> DataFrame:

@@ -52,6 +52,7 @@ class DailyRevenue(LiveTable):
     leave it when the record comes, whereas a stream-to-stream join would keep every line for good.
     """
 
+    prices = STANDARD_PRICES
     layout = TableLayout(
         "order_date date, pizza_count bigint, revenue bigint",
         combine_by(["order_date"], pizza_count=F.sum, revenue=F.sum),
@@ -73,12 +74,11 @@ class DailyRevenue(LiveTable):
             .agg(F.max("delivered").alias("delivered"))
             .where(F.col("delivered").isNotNull())
         )
-        prices = STANDARD_PRICES.of_pizzas(self._fixed("pizza_names"))
-        charges = lines.join(prices, "pizza_id").select(
+        charges = lines.join(self.prices.of_pizzas(self._fixed("pizza_names")), "pizza_id").select(
             "order_id",
             F.col("order_time").cast("date").alias("order_date"),
             F.lit(1).alias("pizza_count"),
-            (F.col("price") + STANDARD_PRICES.extras_charge()).alias("revenue"),
+            (F.col("price") + self.prices.extras_charge()).alias("revenue"),
         )
         return charges.unionByName(outcomes, allowMissingColumns=True)
 
@@ -86,7 +86,7 @@ class DailyRevenue(LiveTable):
         waiting = MergedTable(self._spark, f"{self._output_dir}/waiting", self._waiting_layout)
         if waiting.has_load(load_id):
             return False
-        undecided = F.col("delivered").isNull()
+        # An outcome is a row without a date; the window hands it to its order's few dated totals.
         charges = (
             waiting.read()
             .unionByName(batch, allowMissingColumns=True)
@@ -103,7 +103,7 @@ class DailyRevenue(LiveTable):
         try:
             # Booking comes first: after a stop in between, the same lines are still waiting.
             self.table.merge(load_id, charges.where("delivered"))
-            return waiting.replace(load_id, charges.where(undecided))
+            return waiting.replace(load_id, charges.where(F.col("delivered").isNull()))
         finally:
             charges.unpersist()
 

@@ -15,7 +15,7 @@ from platewise.streaming.deliveries import LatePickups, RunnerShifts
 from platewise.streaming.loyalty import MemberPoints
 from platewise.streaming.orders import DailyRevenue, HourlyVolume, TrendingExtras
 from tests.sql_support import assert_matches_sql
-from tests.support import add_file, assert_same_rows, stop_at, write_tables
+from tests.support import add_file, assert_same_rows, frame, stop_at, write_tables
 
 JOBS = {
     "stream_hourly_volume": HourlyVolume,
@@ -97,3 +97,12 @@ def test_a_result_without_its_checkpoint_is_not_resumed(spark, tmp_path, awkward
     shutil.copytree(tmp_path / "first" / "result", tmp_path / "second" / "result")
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
         TrendingExtras(spark, awkward_dir, f"{tmp_path}/second").start()
+
+
+def test_a_table_may_be_partitioned_by_date(spark, tmp_path):
+    add_file(tmp_path, "menu", [(1, "tea", 1)])
+    add_file(tmp_path, "members", [(1, "2021-01-01")])
+    purchases = frame(spark, "purchases", [(1, "2021-01-07", 1), (1, "2021-01-08", 1)])
+    purchases.write.partitionBy("order_date").parquet(f"{tmp_path}/purchases.parquet")
+    points = MemberPoints(spark, str(tmp_path), f"{tmp_path}/out").catch_up()
+    assert_same_rows(points, [(1, 2, 20 + 10)])
