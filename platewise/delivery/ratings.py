@@ -32,7 +32,9 @@ def latest_per_order(submissions: DataFrame) -> DataFrame:
 
 def screen_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add the order's ``runner_id``, and the ``reason`` why a submission is invalid, if it is."""
-    outcomes = deliveries.select(
+    # An outer join would shuffle all delivery records, however few submissions there are.
+    rated = deliveries.join(submissions.select("order_id").distinct(), "order_id", "left_semi")
+    outcomes = rated.select(
         "order_id", "runner_id", is_recorded(F.col("pickup_time")).alias("is_delivered")
     )
     reason = (

@@ -6,10 +6,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key that holds _HOT_SHARE of a sample of the rows is spread over up to _SALTS tasks.
-_HOT_SHARE = 0.01
-_SAMPLE_SHARE = 0.02
-_SALTS = 1024
+# The most frequent keys of a sample, if it has many rows of them, are spread over _SALTS tasks.
+_SAMPLE_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 30
+_MAX_HOT_KEYS = 1000
+_SALTS = 2048
 
 
 def lookup_join(
@@ -30,8 +31,10 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = f"xxhash64({', '.join(keys)})"
-    is_easy = _is_small(lookup) or _is_small(rows)
-    hot_hashes = [] if is_easy else _frequent_values(rows, F.expr(key_hash))
+    # Equal keys of different types would hash differently, and so get different salts.
+    same_types = rows.select(keys).dtypes == lookup.select(keys).dtypes
+    is_large = not (_is_small(lookup) or _is_small(rows))
+    hot_hashes = _hot_values(rows, F.expr(key_hash)) if is_large and same_types else []
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 
@@ -52,10 +55,20 @@ def _is_small(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list:
-    """At most 1/``_HOT_SHARE`` values, among them all the hot ones."""
+def _hot_values(rows: DataFrame, value: Column) -> list:
     sample = rows.select(value.alias("value")).sample(_SAMPLE_SHARE, seed=0)
-    return sample.freqItems(["value"], _HOT_SHARE).first()[0]
+    hot = sample.groupBy("value").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    return [row.value for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+
+
+def key_range(rows: DataFrame, key: str) -> Column:
+    """A test for lying between the smallest and the largest ``key`` of the rows. Runs one job.
+
+    Applied to a large table before it is joined with these rows, it changes no result. But it
+    reaches the Parquet scan, which then skips most of a table whose keys rise with time.
+    """
+    smallest, largest = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(smallest, largest)
 
 
 def as_of_join(

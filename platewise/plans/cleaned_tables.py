@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import parse_km, parse_minutes, parse_timestamp
 from platewise.functions.times import as_date, month_start
+from platewise.operators.joins import key_range
 from platewise.orders.lines import order_summaries
 from platewise.quality.cleaning import clean_deliveries, clean_order_lines, unreadable_deliveries
 from platewise.sources.tables import check_tables, read_table, read_tables
 
+# The name that Spark gives to the partition of nulls.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _replace(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the whole table at ``path`` and return it as stored."""
@@ -55,10 +59,10 @@ def order_facts(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _read_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_orders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     inputs = ("customer_orders", "runner_orders")
     check_tables(spark, data_dir, *inputs)
-    return order_facts(*read_tables(spark, data_dir, *inputs))
+    return read_tables(spark, data_dir, *inputs)
 
 
 def publish_order_facts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -67,7 +71,7 @@ def publish_order_facts(spark: SparkSession, data_dir: str, output_dir: str) ->
     Orders without a time lie in the null partition. Rebalancing splits a large month over many
     tasks and gives a small one a single file.
     """
-    facts = _read_order_facts(spark, data_dir).hint("rebalance", "order_month")
+    facts = order_facts(*_read_orders(spark, data_dir)).hint("rebalance", "order_month")
     return _replace(facts, f"{output_dir}/order_facts", "order_month")
 
 
@@ -79,11 +83,12 @@ def rebuild_order_month(
     ``month`` is any date in it, or ``None`` for the orders without a time. Other months are not
     touched, so if a late line moves an order to an earlier month, rebuild both.
     """
-    facts = _read_order_facts(spark, data_dir)
-    if month is None:
-        rows, partition = facts.where(F.col("order_month").isNull()), "__HIVE_DEFAULT_PARTITION__"
-    else:
-        partition = month.replace(day=1).isoformat()
-        rows = facts.where(F.col("order_month") == as_date(partition))
-    path = f"{output_dir}/order_facts/order_month={partition}"
-    return _replace(rows.drop("order_month").hint("rebalance"), path)
+    first_day = month and month.replace(day=1)
+    order_month = month_start(F.col("order_time"))
+    in_month = order_month == as_date(first_day) if first_day else order_month.isNull()
+
+    lines, deliveries = _read_orders(spark, data_dir)
+    nearby = key_range(lines.where(in_month), "order_id")
+    facts = order_facts(lines.where(nearby), deliveries.where(nearby)).where(in_month)
+    path = f"{output_dir}/order_facts/order_month={first_day or _NULL_PARTITION}"
+    return _replace(facts.drop("order_month").hint("rebalance"), path)

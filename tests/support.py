@@ -18,6 +18,7 @@ from platewise.sources.schemas import SCHEMAS
 
 Rows = Sequence[tuple]
 
+_ROWS_PER_FILE = 200
 _FROM_TEXT = {
     DateType: date.fromisoformat,
     TimestampNTZType: datetime.fromisoformat,
@@ -56,9 +57,11 @@ def add_file(data_dir: Path, table: str, rows: Rows) -> Path:
 
 
 def write_tables(data_dir: Path, tables: Mapping[str, Rows]) -> str:
-    """Write a whole data folder; tables that are not given are empty."""
+    """Write a whole data folder, longer tables as several files. Tables not given are empty."""
     for name in SCHEMAS:
-        add_file(data_dir, name, tables.get(name, []))
+        rows = tables.get(name, [])
+        for start in range(0, max(len(rows), 1), _ROWS_PER_FILE):
+            add_file(data_dir, name, rows[start : start + _ROWS_PER_FILE])
     return str(data_dir)
 
 

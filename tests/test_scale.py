@@ -5,8 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.operators import dimensions
-from platewise.operators.joins import lookup_join
+from platewise.operators import dimensions, joins
 from platewise.operators.ranking import sort_evenly
 from platewise.orders.offers import untried_pizzas
 from platewise.registry import QUERIES, equivalent_sql
@@ -61,6 +60,16 @@ def half_copies(spark):
     return spark.range(16_000, numPartitions=16).selectExpr("id * (id % 2) AS key")
 
 
+@pytest.fixture
+def repeated_keys_are_hot(spark, monkeypatch):
+    """Makes lookups on small tables take the way that they take on large, skewed ones."""
+    monkeypatch.setattr(joins, "_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "_MIN_SAMPLED_ROWS", 3)
+    monkeypatch.setattr(joins, "_SALTS", 2)
+    with settings(spark, NO_BROADCAST):
+        yield
+
+
 def largest_task(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -69,11 +78,17 @@ def largest_task(rows) -> int:
 def test_a_lookup_spreads_a_hot_key_and_loses_nothing(spark, half_copies, how):
     lookup = spark.range(8_000).selectExpr("id AS key", "-id AS value")
     with settings(spark, FIXED_TASKS):
-        joined = lookup_join(half_copies, lookup, "key", how)
+        joined = joins.lookup_join(half_copies, lookup, "key", how)
         assert largest_task(joined) < 3_000
         assert_same_rows(joined, rows_of(half_copies.join(lookup, "key", how)))
 
 
+def test_a_lookup_with_another_key_type_loses_nothing(spark, half_copies):
+    lookup = spark.range(1).selectExpr("int(id) AS key")
+    with settings(spark, NO_BROADCAST):
+        assert joins.lookup_join(half_copies, lookup, "key").count() == 8_000
+
+
 def test_a_sort_spreads_equal_rows(half_copies):
     ordered = sort_evenly(half_copies, [F.asc("key")])
     assert largest_task(ordered) < 4_000
@@ -94,10 +109,11 @@ def test_a_sort_spreads_equal_rows(half_copies):
         "delivery_territories",
     ],
 )
-def test_salted_joins_give_the_same_reports(spark, small_dir, name):
-    with settings(spark, NO_BROADCAST):
-        result = QUERIES[name](spark, small_dir)
-        assert_matches_sql(result, equivalent_sql(QUERIES[name]), small_dir)
+@pytest.mark.usefixtures("repeated_keys_are_hot")
+def test_salted_joins_give_the_same_reports(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert "_salt" in physical_plan(result)
+    assert_matches_sql(result, equivalent_sql(QUERIES[name]), awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -110,6 +126,7 @@ def test_salted_joins_give_the_same_reports(spark, small_dir, name):
         "frequent_extra_sets",
     ],
 )
+@pytest.mark.usefixtures("repeated_keys_are_hot")
 def test_too_many_toppings_to_inline_give_the_same_result(spark, monkeypatch, awkward_dir, name):
     monkeypatch.setattr(dimensions, "MAX_INLINE_ROWS", 3)
     result = QUERIES[name](spark, awkward_dir)
