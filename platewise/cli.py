@@ -123,5 +123,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"platewise {args.command}")
     try:
         args.run(builder.config("spark.ui.enabled", "false").getOrCreate(), args)
-    except InputError as error:
+    except (InputError, FileExistsError) as error:
         raise SystemExit(f"platewise: {error}") from error

@@ -43,10 +43,13 @@ def pizza_demand_forecast(
     """
     history_days = 7 * history_weeks
     day = F.col("day")
+    start, end = (
+        F.date_add(as_date(first_day), days).cast("timestamp_ntz")
+        for days in (-history_days, horizon_days)
+    )
     demand = materialize(
-        lines.select("pizza_id", F.datediff("order_time", as_date(first_day)).alias("day"))
-        .where(day.between(-history_days, horizon_days - 1))
-        .groupBy("pizza_id", "day")
+        lines.where((F.col("order_time") >= start) & (F.col("order_time") < end))
+        .groupBy("pizza_id", F.datediff("order_time", as_date(first_day)).alias("day"))
         .count()
         .join(names, "pizza_id", "left_semi")
     )

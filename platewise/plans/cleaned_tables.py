@@ -10,24 +10,18 @@ from platewise.functions.times import as_date, month_start
 from platewise.operators.joins import key_range
 from platewise.orders.lines import order_summaries
 from platewise.quality.cleaning import clean_deliveries, clean_order_lines, unreadable_deliveries
+from platewise.sources.outputs import publish_table
 from platewise.sources.tables import check_tables, read_table, read_tables
 
 # The name that Spark gives to the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _replace(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the whole table at ``path`` and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def publish_clean_order_lines(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write ``output_dir/clean_order_lines``, with the ids as lists of integers, and return it."""
     check_tables(spark, data_dir, "customer_orders")
     cleaned = clean_order_lines(read_table(spark, data_dir, "customer_orders"))
-    return _replace(cleaned, f"{output_dir}/clean_order_lines")
+    return publish_table(cleaned, output_dir, "clean_order_lines")
 
 
 def publish_clean_deliveries(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -37,8 +31,8 @@ def publish_clean_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     """
     check_tables(spark, data_dir, "runner_orders")
     cleaned = clean_deliveries(read_table(spark, data_dir, "runner_orders"))
-    stored = _replace(cleaned, f"{output_dir}/clean_deliveries")
-    _replace(unreadable_deliveries(stored), f"{output_dir}/clean_deliveries_quarantine")
+    stored = publish_table(cleaned, output_dir, "clean_deliveries")
+    publish_table(unreadable_deliveries(stored), output_dir, "clean_deliveries_quarantine")
     return stored
 
 
@@ -72,7 +66,7 @@ def publish_order_facts(spark: SparkSession, data_dir: str, output_dir: str) ->
     tasks and gives a small one a single file.
     """
     facts = order_facts(*_read_orders(spark, data_dir)).hint("rebalance", "order_month")
-    return _replace(facts, f"{output_dir}/order_facts", "order_month")
+    return publish_table(facts, output_dir, "order_facts", ["order_month"])
 
 
 def rebuild_order_month(
@@ -90,5 +84,5 @@ def rebuild_order_month(
     lines, deliveries = _read_orders(spark, data_dir)
     nearby = key_range(lines.where(in_month), "order_id")
     facts = order_facts(lines.where(nearby), deliveries.where(nearby)).where(in_month)
-    path = f"{output_dir}/order_facts/order_month={first_day or _NULL_PARTITION}"
-    return _replace(facts.drop("order_month").hint("rebalance"), path)
+    partition = f"order_facts/order_month={first_day or _NULL_PARTITION}"
+    return publish_table(facts.drop("order_month").hint("rebalance"), output_dir, partition)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from platewise.delivery.ratings import latest_per_order, screen_submissions
 from platewise.sources.merged_table import MergedTable, TableLayout
+from platewise.sources.outputs import publish_table
 from platewise.sources.schemas import SCHEMAS
 
 _LAYOUT = TableLayout(
@@ -22,7 +23,7 @@ class RatingsTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._quarantine_path = f"{path}/quarantine"
+        self._path = path
         self.table = MergedTable(spark, f"{path}/ratings", _LAYOUT)
 
     def upsert_load(self, load_id: str, submissions: DataFrame, deliveries: DataFrame) -> bool:
@@ -37,8 +38,8 @@ class RatingsTable:
         try:
             is_valid = F.col("reason").isNull()
             # The quarantine is written first: a stop after it leaves the load to be offered again.
-            rejected = screened.where(~is_valid).distinct().write.mode("overwrite")
-            rejected.parquet(f"{self._quarantine_path}/load_id={quote(load_id, safe='')}")
+            partition = f"quarantine/load_id={quote(load_id, safe='')}"
+            publish_table(screened.where(~is_valid).distinct(), self._path, partition)
             return self.table.merge(load_id, screened.where(is_valid))
         finally:
             screened.unpersist()
@@ -51,4 +52,4 @@ class RatingsTable:
         """The rejected submissions, once per load, with their ``reason`` and ``load_id``."""
         schema = StructType(list(SCHEMAS["runner_ratings"]))
         schema = schema.add("reason", "string").add("load_id", "string")
-        return self._spark.read.schema(schema).parquet(self._quarantine_path)
+        return self._spark.read.schema(schema).parquet(f"{self._path}/quarantine")

@@ -14,6 +14,7 @@ from platewise.kitchen import queries as kitchen
 from platewise.loyalty import queries as loyalty
 from platewise.orders import queries as orders
 from platewise.sources.files import Folder
+from platewise.sources.outputs import publish_table
 from platewise.sources.tables import Query, check_tables
 
 _RUN_MARKER = "_RUN_ID"
@@ -100,7 +101,7 @@ def publish_reports(
         marker = f"{report.__name__}/{_RUN_MARKER}"
         if run_id is not None and output.read_text(marker) == run_id:
             return
-        report(spark, data_dir).write.mode("overwrite").parquet(f"{output_dir}/{report.__name__}")
+        publish_table(report(spark, data_dir), output_dir, report.__name__)
         if run_id is not None:
             output.create_text(marker, run_id)
 
