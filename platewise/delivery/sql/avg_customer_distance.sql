@@ -1,4 +1,4 @@
-SELECT customer_id, avg(distance_km) AS avg_distance_km
+SELECT customer_id, sum(metres) / 1000 / count(metres) AS avg_distance_km
 FROM {{assigned_lines}}
 WHERE has_distance
 GROUP BY ALL

@@ -3,8 +3,8 @@ SELECT
     count(*) AS order_count,
     sum(pizzas)::BIGINT AS pizza_count,
     count(distance_km) AS measured_orders,
-    sum(distance_km) AS total_km,
-    avg(distance_km) AS avg_km
+    sum(metres) / 1000 AS total_km,
+    total_km / measured_orders AS avg_km
 FROM (
     SELECT customer_id, order_id, count(*) AS pizzas
     FROM customer_orders

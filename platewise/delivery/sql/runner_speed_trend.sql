@@ -6,7 +6,7 @@ FROM (
         runner_id,
         date_trunc('week', pickup_ts)::DATE AS week_start,
         count(*) AS deliveries,
-        60 * sum(distance_km) / sum(full_minutes) AS km_per_hour
+        60 * sum(metres) / 1000 / sum(full_minutes) AS km_per_hour
     FROM {{typed_deliveries}}
     WHERE runner_id IS NOT NULL
         AND pickup_ts IS NOT NULL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.text import parse_km, parse_minutes, parse_timestamp
+from platewise.functions.text import parse_km, parse_metres, parse_minutes, parse_timestamp
 from platewise.functions.times import iso_week
 from platewise.operators.intervals import daily_peak_overlap
 from platewise.operators.ranking import cumulative_histogram, exact_percentile
@@ -12,9 +12,9 @@ from platewise.quality.cleaning import readable_trips
 
 
 def _distances(deliveries: DataFrame) -> DataFrame:
-    """The orders with a recorded distance; ``km`` is null where it cannot be read."""
+    """The orders with a recorded distance; ``metres`` is null where it cannot be read."""
     recorded = delivered(deliveries, by="distance")
-    return recorded.select("order_id", parse_km(F.col("distance")).alias("km"))
+    return recorded.select("order_id", parse_metres(F.col("distance")).alias("metres"))
 
 
 def avg_customer_distance(
@@ -24,19 +24,21 @@ def avg_customer_distance(
 
     The standing report counts a trip once per pizza; ``grain="order"`` counts it once.
     """
-    measured = F.sum(F.when(F.col("km").isNotNull(), F.col("count")))
+    total_km = F.sum(F.col("metres") * F.col("count")) / 1000
+    measured = F.sum(F.when(F.col("metres").isNotNull(), F.col("count")))
     return (
         at_grain(lines, grain)
         .groupBy("order_id", "customer_id")
         .count()
         .join(_distances(deliveries), "order_id")
         .groupBy("customer_id")
-        .agg((F.sum(F.col("km") * F.col("count")) / measured).alias("avg_distance_km"))
+        .agg((total_km / measured).alias("avg_distance_km"))
     )
 
 
 def customer_delivery_profile(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Orders, pizzas and kilometres of each known customer, counting every trip once."""
+    total_km, measured = F.sum("metres") / 1000, F.count("metres")
     return (
         lines.dropna(subset=["order_id", "customer_id"])
         .groupBy("order_id", "customer_id")
@@ -46,9 +48,9 @@ def customer_delivery_profile(lines: DataFrame, deliveries: DataFrame) -> DataFr
         .agg(
             F.count("*").alias("order_count"),
             F.sum("count").alias("pizza_count"),
-            F.count("km").alias("measured_orders"),
-            F.sum("km").alias("total_km"),
-            F.avg("km").alias("avg_km"),
+            measured.alias("measured_orders"),
+            total_km.alias("total_km"),
+            (total_km / measured).alias("avg_km"),
         )
     )
 
@@ -81,12 +83,12 @@ def runner_speed_trend(deliveries: DataFrame) -> DataFrame:
     known_runner = deliveries.where(F.col("runner_id").isNotNull())
     in_order = Window.partitionBy("runner_id").orderBy("week_start")
     return (
-        readable_trips(known_runner, "pickup_ts", "distance_km", "minutes")
+        readable_trips(known_runner, "pickup_ts", "metres", "minutes")
         .where(F.col("minutes") > 0)
         .groupBy("runner_id", F.trunc("pickup_ts", "week").alias("week_start"))
         .agg(
             F.count("*").alias("deliveries"),
-            (60 * F.sum("distance_km") / F.sum("minutes")).alias("km_per_hour"),
+            (60 * F.sum("metres") / 1000 / F.sum("minutes")).alias("km_per_hour"),
         )
         .withColumn("previous_km_per_hour", F.lag("km_per_hour").over(in_order))
     )

@@ -59,10 +59,19 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
+def _parse_distance(text: Column, exponent: str) -> Column:
+    number = F.trim(F.replace(text, F.lit("km"), F.lit("")))
+    return F.when(number.rlike(_NUMBER), F.concat(number, F.lit(exponent)).cast("double"))
+
+
 def parse_km(text: Column) -> Column:
     """The kilometres in '6.3km', '6.3 km' or '7', else null."""
-    number = F.trim(F.replace(text, F.lit("km"), F.lit("")))
-    return F.when(number.rlike(_NUMBER), number.cast("double"))
+    return _parse_distance(text, "")
+
+
+def parse_metres(text: Column) -> Column:
+    """The same distance in metres: usually a whole number, so sums do not depend on row order."""
+    return _parse_distance(text, "e3")
 
 
 def parse_minutes(text: Column, two_digits: bool = False) -> Column:

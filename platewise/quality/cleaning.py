@@ -6,7 +6,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.text import is_present, parse_ids, parse_km, parse_minutes, parse_timestamp
+from platewise.functions.text import (
+    is_present,
+    parse_ids,
+    parse_km,
+    parse_metres,
+    parse_minutes,
+    parse_timestamp,
+)
 from platewise.operators.columns import with_columns_once
 from platewise.operators.ranking import with_row_numbers
 
@@ -59,11 +66,12 @@ def unreadable_deliveries(cleaned: DataFrame) -> DataFrame:
 def readable_trips(deliveries: DataFrame, *measures: str) -> DataFrame:
     """The delivery records on which all the named measures can be read, with those measures.
 
-    The measures are ``pickup_ts``, ``distance_km`` and ``minutes`` (the full duration).
+    The measures are ``pickup_ts``, ``distance_km``, ``metres`` and ``minutes`` (the full duration).
     """
     readers = {
         "pickup_ts": parse_timestamp(F.col("pickup_time")),
         "distance_km": parse_km(F.col("distance")),
+        "metres": parse_metres(F.col("distance")),
         "minutes": parse_minutes(F.col("duration")),
     }
     typed = with_columns_once(deliveries, **{name: readers[name] for name in measures})

@@ -26,6 +26,7 @@ READINGS = {
         text.parse_km,
         {"6.3km": 6.3, " 7 km ": 7.0, "-1": -1.0, "5 KM": None, "3,4km": None, "1e3": None},
     ),
+    "metres": (text.parse_metres, {"16.1km": 16100.0, "0.0005": 0.5, "7e": None, "km": None}),
     "minutes": (
         text.parse_minutes,
         {"9mins": 9, "105": 105, "00": 0, " 25": None, "1234567890": None, "": None},
