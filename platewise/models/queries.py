@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.models import churn, deliveries, demand, recommendations, segments, uplift
+from platewise.models import churn, demand, durations, failures, recommendations, segments, uplift
 from platewise.sources.tables import read_table, read_tables
 
 
 def delivery_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual minutes of the deliveries from April 2021 on."""
-    return deliveries.delivery_duration_model(read_table(spark, data_dir, "runner_orders"))
+    return durations.delivery_duration_model(read_table(spark, data_dir, "runner_orders"))
 
 
 def failed_pickup_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each order from April 2021 on is never picked up."""
     tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
-    return deliveries.failed_pickup_model(*tables)
+    return failures.failed_pickup_model(*tables)
 
 
 def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

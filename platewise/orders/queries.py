@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.orders import offers, takings, volume
+from platewise.orders import offers, staffing, takings, volume
 from platewise.sources.tables import read_table, read_tables
 
 
@@ -86,7 +86,7 @@ def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_volume_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and pizzas by weekday and hour, with subtotals."""
-    return volume.order_volume_grid(read_table(spark, data_dir, "customer_orders"))
+    return staffing.order_volume_grid(read_table(spark, data_dir, "customer_orders"))
 
 
 def revenue(spark: SparkSession, data_dir: str) -> DataFrame:

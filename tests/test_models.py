@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.models import churn, deliveries, demand, recommendations, segments, uplift
+from platewise.models import churn, demand, durations, failures, recommendations, segments, uplift
 from platewise.quality.cleaning import readable_trips
 from platewise.registry import QUERIES
 from platewise.sources.tables import read_table, read_tables
@@ -35,20 +35,51 @@ def test_durations_beat_the_median_and_ignore_the_scored_minutes(spark, medium_d
     trips = trips[trips.minutes > 0]
     is_later = trips.pickup_ts.dt.date >= SPLIT
 
-    scored = as_pandas(deliveries.delivery_duration_model(records))
+    scored = as_pandas(durations.delivery_duration_model(records))
     assert sorted(scored.order_id) == sorted(trips.order_id[is_later])
     error = (scored.actual_minutes - scored.predicted_minutes).abs().mean()
     assert error <= 0.35 * (scored.actual_minutes - trips.minutes[~is_later].median()).abs().mean()
 
     longer = F.regexp_replace("duration", "^[1-9]", "77")
     altered = F.when(F.col("pickup_time") >= str(SPLIT), longer).otherwise(F.col("duration"))
-    again = deliveries.delivery_duration_model(records.withColumn("duration", altered))
+    again = durations.delivery_duration_model(records.withColumn("duration", altered))
     assert_same_rows(again.drop("actual_minutes"), zip(scored.order_id, scored.predicted_minutes))
 
 
+def test_a_fitted_duration_model_scores_trips_that_are_under_way(spark):
+    slow, quick, new = 1, 2, 3
+    history = [
+        (10 * km + runner, runner, "2021-03-01 12:00:00", f"{km}km", str(km * minutes_per_km))
+        for km in range(1, 31)
+        for runner, minutes_per_km in ((slow, 4), (quick, 2))
+    ]
+    model = durations.fit_duration_model(frame(spark, "runner_orders", history), SPLIT)
+    under_way = frame(
+        spark,
+        "runner_id bigint, pickup_ts timestamp_ntz, distance_km double",
+        [(runner, "2021-04-02 12:00:00", 10.0) for runner in (slow, quick, new, None)],
+    )
+    minutes = {row.runner_id: row.predicted_minutes for row in model.predict(under_way).collect()}
+    assert minutes == pytest.approx({slow: 40, quick: 20, new: 28, None: 28}, rel=0.1)
+
+
+def test_a_fitted_failure_model_scores_open_orders(spark):
+    schema = "runner_id bigint, order_time timestamp_ntz, pizza_count bigint"
+    careless, careful, new = 1, 2, 3
+    history = [
+        (runner, "2021-03-01 12:00:00", 1, attempt < failures_in_200)
+        for attempt in range(200)
+        for runner, failures_in_200 in ((careless, 30), (careful, 10))
+    ]
+    model = failures.fit_failure_model(frame(spark, f"{schema}, failed boolean", history))
+    open_orders = frame(spark, schema, [(r, "2021-04-02 12:00:00", 1) for r in (1, 2, 3)])
+    risk = {row.runner_id: row.failure_probability for row in model.predict(open_orders).collect()}
+    assert risk == pytest.approx({careless: 0.15, careful: 0.05, new: 0.1}, abs=0.02)
+
+
 def test_failures_are_ranked_well_and_ignore_the_scored_outcomes(spark, medium_dir):
     lines, records = read_tables(spark, medium_dir, "customer_orders", "runner_orders")
-    result = deliveries.failed_pickup_model(lines, records)
+    result = failures.failed_pickup_model(lines, records)
     scored = as_pandas(result)
     placed = as_pandas(lines.join(records, "order_id")).groupby("order_id").order_time.min()
     assert sorted(scored.order_id) == sorted(placed.index[placed >= str(SPLIT)])
@@ -57,7 +88,7 @@ def test_failures_are_ranked_well_and_ignore_the_scored_outcomes(spark, medium_d
     all_failed = records.join(result, "order_id", "left").withColumn(
         "pickup_time", F.when(F.col("failed").isNull(), F.col("pickup_time"))
     )
-    again = deliveries.failed_pickup_model(lines, all_failed.select(*records.columns))
+    again = failures.failed_pickup_model(lines, all_failed.select(*records.columns))
     assert_same_rows(again.drop("failed"), zip(scored.order_id, scored.failure_probability))
 
 
