@@ -1,5 +1,6 @@
 """Reading text, and wall-clock arithmetic. The garbled texts are made up for the tests."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -73,6 +74,20 @@ def test_minutes_between_counts_boundaries_of_the_wall_clock(spark, start, end,
     assert rows_of(pair.select(times.minutes_between(F.col("a"), F.col("b")))) == [(minutes,)]
 
 
+def test_id_lists_agree_with_splitting_at_commas(spark):
+    rng = random.Random(6)
+    pieces = ["1", "07", "9" * 17, ",", ",", ",", " ", " ", "\n", "\t", "-", "x", "null", "٣"]
+    texts = {"".join(rng.choices(pieces, k=rng.randrange(10))) for _ in range(5000)}
+
+    def ids(value: str) -> list[int]:
+        tokens = [token.strip(" ") for token in value.split(",")]
+        return [int(t) for t in tokens if t.isascii() and t.isdigit() and len(t) <= 18]
+
+    rows = frame(spark, "text string", [(value,) for value in texts])
+    parsed = dict(rows.select("text", text.parse_ids(F.col("text"))).collect())
+    assert parsed == {value: ids(value) for value in texts}
+
+
 def test_calendar_parts_ignore_the_session_zone(spark):
     time = F.col("time")
     parts = frame(spark, "time timestamp_ntz", [("2021-03-14 02:30:00",)]).select(

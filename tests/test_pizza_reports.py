@@ -125,6 +125,16 @@ def test_text_for_each_line(spark, example_dir, name):
     assert sorted(texts) == sorted(EXPECTED_TEXTS[name])
 
 
+def test_breakdowns_add_up_to_the_same_totals(spark, awkward_dir):
+    def total(name: str) -> int:
+        return sum(row[-1] for row in QUERIES[name](spark, awkward_dir).collect())
+
+    assert total("volume_by_hour") == total("volume_by_weekday") == total("pizzas_ordered")
+    assert total("runner_deliveries") == total("change_breakdown") > total("delivered_by_product")
+    assert total("revenue_rollup") == 3 * total("revenue_per_extra")
+    assert total("daily_ingredient_usage") == total("ingredient_usage_own_recipe")
+
+
 def test_another_price_list(spark, example_dir):
     tables = read_tables(spark, example_dir, "customer_orders", "runner_orders", "pizza_names")
     prices = takings.PriceList({"Vegetarian": 7}, default_price=20, extra_fee=2)

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.delivery.runners import runner_scorecard
 from platewise.operators import dimensions, joins
 from platewise.operators.ranking import sort_evenly
 from platewise.orders.offers import untried_pizzas
 from platewise.registry import QUERIES, equivalent_sql
-from platewise.sources.tables import read_tables
+from platewise.sources.tables import read_catalog_tables, read_tables
 from tests.sql_support import assert_matches_sql
 from tests.support import assert_same_rows, nulls_last, rows_of, settings
 
@@ -54,6 +55,17 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<order_id:bigint>" in deliveries
 
 
+def test_tables_bucketed_by_order_are_joined_without_a_shuffle(spark, small_dir):
+    names = ("customer_orders", "runner_orders")
+    for name, rows in zip(names, read_tables(spark, small_dir, *names)):
+        rows.write.bucketBy(4, "order_id").saveAsTable(name)
+    tables = read_catalog_tables(spark, "spark_catalog.default", *names)
+    with settings(spark, NO_BROADCAST):
+        result = runner_scorecard(*tables)
+        assert "hashpartitioning(order_id" not in physical_plan(result)
+        assert_matches_sql(result, equivalent_sql(QUERIES["runner_scorecard"]), small_dir)
+
+
 @pytest.fixture
 def half_copies(spark):
     """16,000 rows in 16 partitions, every other one with the key 0."""
