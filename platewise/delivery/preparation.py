@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.times import hour_of_day, minutes_between, second_index
 from platewise.operators.ranking import cumulative_histogram, exact_median
-from platewise.orders.lines import order_summaries
+from platewise.orders.lines import join_deliveries, order_summaries
 from platewise.quality.cleaning import readable_trips
 
 
@@ -19,7 +19,7 @@ def order_waits(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (
         order_summaries(lines)
         .where(placed.isNotNull())
-        .join(readable_trips(deliveries, "pickup_ts"), "order_id")
+        .transform(join_deliveries, readable_trips(deliveries, "pickup_ts"))
         .select(
             "order_id",
             "order_time",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded
 from platewise.operators.joins import lookup_join
-from platewise.orders.lines import delivered
+from platewise.orders.lines import delivered, join_deliveries
 from platewise.quality.cleaning import readable_trips
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -54,7 +54,7 @@ def screen_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFra
 def rated_orders(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The rating of each order with a recorded pickup, beside its delivery record."""
     ratings = submissions.where(_is_on_scale()).drop("remark")
-    return latest_per_order(ratings).join(delivered(deliveries, by="pickup_time"), "order_id")
+    return join_deliveries(latest_per_order(ratings), delivered(deliveries, by="pickup_time"))
 
 
 def rating_by_delivery_time(

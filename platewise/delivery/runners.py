@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded, parse_timestamp
 from platewise.functions.times import as_date, iso_week, minutes_between, week_start
-from platewise.orders.lines import Grain, at_grain, delivered, order_summaries
+from platewise.orders.lines import Grain, at_grain, delivered, join_deliveries, order_summaries
 
 
 def _assignments(deliveries: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def active_runners_by_week(
     return (
         lines.select("order_id", week.alias("week"))
         .distinct()
-        .join(deliveries, "order_id")
+        .transform(join_deliveries, deliveries)
         .groupBy("week")
         .agg(F.count_distinct("runner_id").alias("runner_count"))
     )
@@ -88,7 +88,7 @@ def avg_pickup_minutes(lines: DataFrame, deliveries: DataFrame, grain: Grain = "
     waited = F.col("timed_lines") * F.col("minute") - F.col("line_minutes")
     measured = F.when(F.col("minute").isNotNull(), F.col("timed_lines"))
     return (
-        orders.join(pickups, "order_id")
+        join_deliveries(orders, pickups)
         .groupBy("runner_id")
         .agg(F.try_divide(F.sum(waited), F.sum(measured)).alias("avg_minutes"))
     )
@@ -106,7 +106,7 @@ def runner_success_rate(
         at_grain(lines, grain)
         .groupBy("order_id")
         .count()
-        .join(_assignments(deliveries), "order_id")
+        .transform(join_deliveries, _assignments(deliveries))
         .groupBy("runner_id")
         .agg((100 * succeeded / F.sum("count")).alias("success_pct"))
     )
@@ -119,7 +119,7 @@ def runner_scorecard(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     wait = minutes_between(F.col("order_time"), F.col("pickup_ts"))
     return (
         order_summaries(lines)
-        .join(_assignments(deliveries), "order_id")
+        .transform(join_deliveries, _assignments(deliveries))
         .groupBy("runner_id")
         .agg(
             assigned.alias("assigned_orders"),

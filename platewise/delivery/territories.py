@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.components import connected_components
 from platewise.operators.joins import lookup_join
+from platewise.orders.lines import join_deliveries
 from platewise.sources.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def delivery_territories(lines: DataFrame, deliveries: DataFrame, min_orders: in
     links = materialize(
         lines.select("order_id", "customer_id")
         .distinct()
-        .join(deliveries, "order_id")
+        .transform(join_deliveries, deliveries)
         .where(F.col("customer_id").isNotNull() & F.col("runner_id").isNotNull())
         .groupBy("customer_id", "runner_id")
         .count()

@@ -7,7 +7,7 @@ from platewise.functions.text import parse_km, parse_metres, parse_minutes, pars
 from platewise.functions.times import iso_week
 from platewise.operators.intervals import daily_peak_overlap
 from platewise.operators.ranking import cumulative_histogram, exact_percentile
-from platewise.orders.lines import Grain, at_grain, delivered
+from platewise.orders.lines import Grain, at_grain, delivered, join_deliveries
 from platewise.quality.cleaning import readable_trips
 
 
@@ -30,7 +30,7 @@ def avg_customer_distance(
         at_grain(lines, grain)
         .groupBy("order_id", "customer_id")
         .count()
-        .join(_distances(deliveries), "order_id")
+        .transform(join_deliveries, _distances(deliveries))
         .groupBy("customer_id")
         .agg((total_km / measured).alias("avg_distance_km"))
     )
@@ -43,7 +43,7 @@ def customer_delivery_profile(lines: DataFrame, deliveries: DataFrame) -> DataFr
         lines.dropna(subset=["order_id", "customer_id"])
         .groupBy("order_id", "customer_id")
         .count()
-        .join(_distances(deliveries), "order_id", "left")
+        .transform(join_deliveries, _distances(deliveries), "left")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_count"),

@@ -15,7 +15,7 @@ from platewise.functions.text import is_recorded
 from platewise.functions.times import as_date
 from platewise.models.linear import fit_linear_score, probability
 from platewise.operators.joins import lookup_join
-from platewise.orders.lines import order_summaries
+from platewise.orders.lines import join_deliveries, order_summaries
 from platewise.sources.scratch import materialize
 
 # Larger orders are treated as this size, so that a few party orders do not steer the fit.
@@ -47,7 +47,7 @@ def assigned_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (
         order_summaries(lines)
         .where(F.col("order_time").isNotNull())
-        .join(deliveries, "order_id")
+        .transform(join_deliveries, deliveries)
         .select("order_id", "runner_id", "order_time", "pizza_count", failed.alias("failed"))
     )
 

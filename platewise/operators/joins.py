@@ -6,6 +6,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LookupKind = Literal["inner", "left", "left_semi"]
+
 # The most frequent keys of a sample, if it has many rows of them, are spread over _SALTS tasks.
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 30
@@ -14,17 +16,26 @@ _SALTS = 2048
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: Literal["inner", "left", "left_semi"] = "inner",
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: LookupKind = "inner"
 ) -> DataFrame:
     """Join rows that have not been aggregated, however many of them share one key.
 
-    If either side is within the session's broadcast threshold, this is an ordinary join. Otherwise
-    one job samples the key columns, the rows of each hot key are salted with the partition they
-    come from, and that key's lookup row is repeated for every salt. The sample decides only which
-    keys are spread out, never which rows match.
+    A lookup within the session's broadcast threshold is left to Spark, which broadcasts it. A
+    larger one gets a salted join.
+    """
+    if _is_small(lookup):
+        return rows.join(lookup, on if isinstance(on, str) else list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: LookupKind = "inner"
+) -> DataFrame:
+    """Join rows to a lookup with the rows of each hot key spread over many tasks.
+
+    One job samples the key columns. The rows of each hot key are then salted with the partition
+    they come from, and that key's lookup row is repeated for every salt. The sample decides only
+    which keys are spread out, never which rows match.
 
     Adaptive execution alone is not enough: it measures skew in compressed bytes, and copies of one
     row compress to almost nothing.
@@ -33,8 +44,7 @@ def lookup_join(
     key_hash = f"xxhash64({', '.join(keys)})"
     # Equal keys of different types would hash differently, and so get different salts.
     same_types = rows.select(keys).dtypes == lookup.select(keys).dtypes
-    is_large = not (_is_small(lookup) or _is_small(rows))
-    hot_hashes = _hot_values(rows, F.expr(key_hash)) if is_large and same_types else []
+    hot_hashes = _hot_values(rows, F.expr(key_hash)) if same_types and not _is_small(rows) else []
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded
-from platewise.operators.joins import lookup_join
+from platewise.operators.joins import salted_join
 
 Grain = Literal["line", "order"]
 DeliveryTest = Literal["pickup_time", "distance", "duration"]
@@ -38,6 +38,15 @@ def at_grain(lines: DataFrame, grain: Grain) -> DataFrame:
     return units.select("order_id", "customer_id", "order_time")
 
 
+def join_deliveries(per_order: DataFrame, deliveries: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that are already reduced per order with the delivery records.
+
+    Both sides grow with the business, so neither is broadcast. Spark's estimate for a few
+    compressed columns is so low that it would otherwise broadcast millions of orders.
+    """
+    return per_order.join(deliveries.hint("merge"), "order_id", how)
+
+
 def delivered(deliveries: DataFrame, by: DeliveryTest) -> DataFrame:
     """The records that count as delivered because the column ``by`` is neither null nor 'null'.
 
@@ -48,4 +57,5 @@ def delivered(deliveries: DataFrame, by: DeliveryTest) -> DataFrame:
 
 def delivered_lines(lines: DataFrame, deliveries: DataFrame, by: DeliveryTest) -> DataFrame:
     """The lines of delivered orders, for reports that need each pizza and not just the order."""
-    return lookup_join(lines, delivered(deliveries, by).select("order_id"), "order_id", "left_semi")
+    orders = delivered(deliveries, by).select("order_id")
+    return salted_join(lines, orders.hint("merge"), "order_id", "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import is_present, parse_ids
 from platewise.functions.times import month_start
-from platewise.orders.lines import delivered, delivered_lines
+from platewise.orders.lines import delivered, delivered_lines, join_deliveries
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ def _delivered_total(priced_lines: DataFrame, deliveries: DataFrame, amount: Col
     return (
         priced_lines.groupBy("order_id")
         .agg(F.sum(amount).alias("amount"))
-        .join(delivered(deliveries, by="pickup_time"), "order_id")
+        .transform(join_deliveries, delivered(deliveries, by="pickup_time"))
         .agg(F.sum("amount").alias("revenue"))
     )
 

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 from platewise.functions.text import is_present
 from platewise.functions.times import hour_of_day, weekday_name
 from platewise.operators.ranking import top_with_ties
-from platewise.orders.lines import Grain, at_grain, delivered, delivered_lines, order_summaries
+from platewise.orders.lines import (
+    Grain,
+    at_grain,
+    delivered,
+    delivered_lines,
+    join_deliveries,
+    order_summaries,
+)
 
 
 def _only_delivered(per_order: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return per_order.join(delivered(deliveries, by="duration"), "order_id")
+    return join_deliveries(per_order, delivered(deliveries, by="duration"))
 
 
 def pizzas_ordered(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.text import parse_km, parse_minutes, parse_timestamp
 from platewise.functions.times import as_date, month_start
 from platewise.operators.joins import key_range
-from platewise.orders.lines import order_summaries
+from platewise.orders.lines import join_deliveries, order_summaries
 from platewise.quality.cleaning import clean_deliveries, clean_order_lines, unreadable_deliveries
 from platewise.sources.outputs import publish_table
 from platewise.sources.tables import check_tables, read_table, read_tables
@@ -47,7 +47,7 @@ def order_facts(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     return (
         order_summaries(lines)
-        .join(trips, "order_id", "full")
+        .transform(join_deliveries, trips, "full")
         .fillna(0, ["pizza_count"])
         .withColumn("order_month", month_start(F.col("order_time")))
     )

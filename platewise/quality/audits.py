@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import EMPTY_TEXT, NULL_TEXT, is_present, is_recorded
+from platewise.orders.lines import join_deliveries
 
 _LINE_TEXTS = ("exclusions", "extras")
 _DELIVERY_TEXTS = ("pickup_time", "distance", "duration")
@@ -107,8 +108,9 @@ def delivered_test_conflicts(lines: DataFrame, deliveries: DataFrame) -> DataFra
     """Orders and pizzas for each way in which the three tests for "delivered" agree or differ."""
     flags = [is_recorded(F.col(name)).alias(f"by_{name}") for name in _DELIVERY_TEXTS]
     return (
-        deliveries.select("order_id", *flags)
-        .join(lines.groupBy("order_id").count(), "order_id", "left")
+        lines.groupBy("order_id")
+        .count()
+        .transform(join_deliveries, deliveries.select("order_id", *flags), "right")
         .groupBy(*(f"by_{name}" for name in _DELIVERY_TEXTS))
         .agg(F.count("*").alias("order_count"), _rows_where(F.lit(True)).alias("pizza_count"))
     )

@@ -41,6 +41,11 @@ def test_no_report_forces_a_broadcast_a_product_or_python_per_row(spark, empty_d
     assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_orders_are_not_broadcast_even_when_they_look_small(spark, empty_dir, name):
+    assert "BroadcastHashJoin [order_id" not in physical_plan(QUERIES[name](spark, empty_dir))
+
+
 @pytest.mark.parametrize("name", ["order_item_labels", "order_change_tokens", "delivery_speed"])
 def test_row_by_row_reports_do_not_shuffle(spark, small_dir, name):
     assert " Exchange " not in physical_plan(QUERIES[name](spark, small_dir))
