@@ -7,15 +7,20 @@ chain takes a logarithmic number of passes, and no node's neighbours are ever ga
 Letting each task look along all the edges that it happens to hold saves most of those passes.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.chunks import map_chunks
+from platewise.operators import chunks
 from platewise.operators.joins import lookup_join
 from platewise.sources.scratch import materialize
 
+# Both ends of an edge and their hashes, with some room to spare.
+_EDGE_BYTES = 40
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` with its ``component``, the smallest node that it is connected to.
@@ -24,12 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     remaining = materialize(_simplified(edges))
     passes = []
-    while not remaining.isEmpty():
-        leaders = materialize(_leaders(remaining, seed=len(passes)))
+    while edge_count := remaining.count():
+        # Full chunks contract much more of the graph than many small ones.
+        tasks = math.ceil(edge_count * _EDGE_BYTES / chunks.CHUNK_BYTES)
+        leaders = materialize(_leaders(remaining.coalesce(tasks), len(passes)).coalesce(tasks))
         passes.append(leaders)
         for end in ("a", "b"):
             remaining = lookup_join(remaining, leaders.toDF(end, f"leader_{end}"), end)
-        remaining = materialize(_simplified(remaining.select("leader_a", "leader_b")))
+        contracted = _simplified(remaining.select("leader_a", "leader_b"))
+        remaining = materialize(contracted.coalesce(tasks))
     if not passes:
         return remaining.toDF("node", "component")
 
@@ -74,7 +82,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     return (
-        map_chunks(hashed, propose, "node bigint, leader bigint, hash bigint")
+        chunks.map_chunks(hashed, propose, "node bigint, leader bigint, hash bigint")
         .groupBy("node")
         .agg(F.min_by("leader", "hash").alias("leader"))
     )

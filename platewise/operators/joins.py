@@ -1,18 +1,21 @@
 """Joins against tables with one row per key."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.operators.sizes import shuffle_partitions
+
 LookupKind = Literal["inner", "left", "left_semi"]
 
-# The most frequent keys of a sample, if it has many rows of them, are spread over _SALTS tasks.
+# A key is hot if it has enough rows in a sample to tell, and would fill half a task on its own.
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 30
-_MAX_HOT_KEYS = 1000
-_SALTS = 2048
+_HOT_TASK_SHARE = 0.5
 
 
 def lookup_join(
@@ -41,17 +44,15 @@ def salted_join(
     row compress to almost nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"xxhash64({', '.join(keys)})"
     # Equal keys of different types would hash differently, and so get different salts.
     same_types = rows.select(keys).dtypes == lookup.select(keys).dtypes
-    hot_hashes = _hot_values(rows, F.expr(key_hash)) if same_types and not _is_small(rows) else []
-    if not hot_hashes:
+    salts = salt_counts(rows, keys) if same_types else None
+    if salts is None:
         return rows.join(lookup, keys, how)
 
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
     # Unlike a random number, the partition is the same when a task is run again.
-    own_salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+    own_salt = F.spark_partition_id() % salts
+    every_salt = F.sequence(F.lit(0), salts - 1)
     return (
         rows.withColumn("_salt", own_salt)
         .join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
@@ -65,10 +66,29 @@ def _is_small(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list:
-    sample = rows.select(value.alias("value")).sample(_SAMPLE_SHARE, seed=0)
-    hot = sample.groupBy("value").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    return [row.value for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread the rows of each key, or ``None`` if no key is hot.
+
+    Runs one sampling job, unless the rows are few. There can be at most twice as many hot keys as
+    tasks, and each gets salts in proportion to its rows, so the copies they cause are bounded too.
+    """
+    if _is_small(rows):
+        return None
+    key_hash = f"xxhash64({', '.join(keys)})"
+    sample = rows.selectExpr(f"{key_hash} AS hash").sample(_SAMPLE_SHARE, seed=0)
+    counts = sample.groupBy("hash").count()
+    tasks_filled = F.col("count") * shuffle_partitions(rows) / counts.agg(F.sum("count")).scalar()
+    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).withColumn("tasks", tasks_filled)
+
+    # Salts come in powers of 16, so a row is tested against a few sets however many keys are hot.
+    hashes_by_salts = defaultdict(list)
+    for key in frequent.where(F.col("tasks") >= _HOT_TASK_SHARE).collect():
+        hashes_by_salts[16 ** math.ceil(math.log(8 * key.tasks, 16))].append(str(key.hash))
+    cases = [
+        f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}"
+        for salts, hashes in hashes_by_salts.items()
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
 def key_range(rows: DataFrame, key: str) -> Column:

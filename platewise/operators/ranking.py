@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.literals import literal_array
+from platewise.operators.sizes import tasks_for
 from platewise.sources.scratch import materialize
 
 
@@ -14,13 +15,16 @@ def top_with_ties(rows: DataFrame, measure: str) -> DataFrame:
     return rows.where(F.col(measure) == rows.agg(F.max(measure)).scalar())
 
 
-def sort_evenly(rows: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+def sort_evenly(
+    rows: DataFrame, order_by: Sequence[Column], range_bytes: int = 32 * 1024 * 1024
+) -> DataFrame:
     """Sort all rows, into ranges of about equal length even if most of them tie.
 
     ``orderBy`` would send all rows with one key to one task. Here they are divided by the partition
-    they come from, and the number of ranges is fixed so that they are not coalesced again.
+    they come from. There is a range for every ``range_bytes`` of stored input, and that number is
+    fixed so that the ranges are not coalesced again.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = tasks_for(rows, range_bytes)
     divided = rows.repartitionByRange(ranges, *order_by, F.spark_partition_id())
     return divided.sortWithinPartitions(*order_by)
 
