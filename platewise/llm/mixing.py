@@ -130,12 +130,13 @@ def _finish_times(
     sizes: DataFrame, targets: DataFrame, max_epochs: int, seed: int, ranges: int
 ) -> DataFrame:
     """Each document's ``finish`` time in each epoch."""
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "id"), 1)
+    # A lot is a number from 0 to 1, which sets a document's place in its queue for one epoch.
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "id"), 16) / float(1 << 48)
     queued = (
         sizes.where(F.col("size") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("lot", lot)
-        .withColumn("range", F.col("epoch") * ranges + F.col("lot") % ranges)
+        .withColumn("range", F.col("epoch") * ranges + F.floor(F.col("lot") * ranges))
     )
     starts = _range_starts(queued, ["queue"]).join(targets.where(F.col("target") > 0), "queue")
     placed = _with_start(queued, starts, ["queue", "range"], ["lot", "id"])
