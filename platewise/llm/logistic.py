@@ -10,6 +10,7 @@ from platewise.llm.arrays import Ragged, sigmoid
 
 _MAX_STEPS = 200
 _TOLERANCE = 1e-5
+_SLIGHT_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def fit_logistic(
     buckets, columns = np.unique(features.values, return_inverse=True)
     scale = np.ones(len(buckets)) if scales is None else scales[buckets]
     lasso = np.concatenate([l1 / scale, np.zeros(dense.shape[1])])
-    ridge = np.concatenate([l2 / scale**2, np.full(dense.shape[1], 0.05)])
+    ridge = np.concatenate([l2 / scale**2, np.full(dense.shape[1], _SLIGHT_RIDGE)])
     lengths, split = features.lengths, len(buckets)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -39,8 +39,8 @@ class ChainTraining:
     max_examples: int = 12_000
     folds: int = 4
     max_features: int = 2_000
-    l1: float = 0.1
-    l2: float = 0.02
+    l1: float = 0.03
+    l2: float = 0.1
 
 
 @dataclass(frozen=True)
