@@ -8,12 +8,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.sizes import shuffle_partitions
+from platewise.operators.sizes import shuffle_partitions, stored_bytes
 
 LookupKind = Literal["inner", "left", "left_semi"]
 
-# A key is hot if it has enough rows in a sample to tell, and would fill half a task on its own.
+# The sample is a share of the rows, and a larger one if that would stand for too few stored bytes.
 _SAMPLE_SHARE = 0.01
+_MIN_SAMPLED_BYTES = 1024 * 1024
+
+# A key is hot if it has enough rows in the sample to tell, and would fill half a task on its own.
 _MIN_SAMPLED_ROWS = 30
 _HOT_TASK_SHARE = 0.5
 
@@ -47,6 +50,17 @@ def salted_join(
     # Equal keys of different types would hash differently, and so get different salts.
     same_types = rows.select(keys).dtypes == lookup.select(keys).dtypes
     salts = salt_counts(rows, keys) if same_types else None
+    return join_with_salts(rows, lookup, keys, salts, how)
+
+
+def join_with_salts(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    salts: Column | None,
+    how: LookupKind = "inner",
+) -> DataFrame:
+    """``salted_join`` with the ``salt_counts`` of the rows given, for rows that are joined often."""
     if salts is None:
         return rows.join(lookup, keys, how)
 
@@ -75,7 +89,8 @@ def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if _is_small(rows):
         return None
     key_hash = f"xxhash64({', '.join(keys)})"
-    sample = rows.selectExpr(f"{key_hash} AS hash").sample(_SAMPLE_SHARE, seed=0)
+    share = max(_SAMPLE_SHARE, min(1.0, _MIN_SAMPLED_BYTES / (stored_bytes(rows) or math.inf)))
+    sample = rows.selectExpr(f"{key_hash} AS hash").sample(share, seed=0)
     counts = sample.groupBy("hash").count()
     tasks_filled = F.col("count") * shuffle_partitions(rows) / counts.agg(F.sum("count")).scalar()
     frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).withColumn("tasks", tasks_filled)
@@ -83,7 +98,7 @@ def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     # Salts come in powers of 16, so a row is tested against a few sets however many keys are hot.
     hashes_by_salts = defaultdict(list)
     for key in frequent.where(F.col("tasks") >= _HOT_TASK_SHARE).collect():
-        hashes_by_salts[16 ** math.ceil(math.log(8 * key.tasks, 16))].append(str(key.hash))
+        hashes_by_salts[16 ** math.ceil(math.log(1 + 8 * key.tasks, 16))].append(str(key.hash))
     cases = [
         f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}"
         for salts, hashes in hashes_by_salts.items()

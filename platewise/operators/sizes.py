@@ -1,8 +1,9 @@
-"""Choosing numbers of tasks from the session and from the size of the input."""
+"""Dividing work into tasks of bounded size."""
 
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -10,14 +11,34 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored_bytes(rows: DataFrame) -> int | None:
+    """The size of all that the rows are read from, if Spark knows it without running a job."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return stored if stored < unknown else None
+
+
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
-    """How many tasks give each about that much of the stored input, and every core something to do.
+    """Enough tasks to give each about that much of the stored input, and every core one.
 
-    No job is run. If Spark does not know the size of a source, the session's setting is used.
+    If the size is not known, it is the session's number of shuffle partitions.
     """
-    spark = rows.sparkSession
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    stored = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    if stored >= spark._jsparkSession.sessionState().conf().defaultSizeInBytes():
+    stored = stored_bytes(rows)
+    if stored is None:
         return shuffle_partitions(rows)
-    return max(spark.sparkContext.defaultParallelism, math.ceil(stored / bytes_per_task))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(stored / bytes_per_task))
+
+
+def dealt_into_tiles(
+    rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]
+) -> DataFrame:
+    """One side of a comparison in tiles, given as the column and number of parts of both sides.
+
+    Each row goes to one part of its own side, by the hash of its key, and is repeated for every
+    part of the other side. Grouping by the two columns then brings each two parts together once.
+    """
+    part = F.pmod(F.xxhash64(key), F.lit(own[1])).cast("int")
+    every_other = F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1)))
+    return rows.withColumn(own[0], part).withColumn(other[0], every_other)
