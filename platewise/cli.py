@@ -9,14 +9,16 @@ from pyspark.sql import SparkSession
 from platewise.plans import cleaned_tables
 from platewise.plans.balances import PointsBalances
 from platewise.plans.ratings_table import RatingsTable
-from platewise.plans.reports import DELIVERY_REPORTS, LOYALTY_REPORTS, publish_reports
+from platewise.plans.reports import ALL_REPORTS, DELIVERY_REPORTS, LOYALTY_REPORTS, publish_reports
+from platewise.plans.settlement import DOLLARS_PER_KM, publish_settlement
 from platewise.registry import QUERIES
-from platewise.sources.tables import InputError, check_tables, read_load, read_table
+from platewise.sources.merged_table import superseded_folders
+from platewise.sources.tables import Database, InputError, check_tables, read_load, read_table
 from platewise.streaming.deliveries import LatePickups, RunnerShifts
 from platewise.streaming.loyalty import MemberPoints
 from platewise.streaming.orders import DailyRevenue, HourlyVolume, TrendingExtras
 
-REPORT_SETS = {"loyalty": LOYALTY_REPORTS, "delivery": DELIVERY_REPORTS}
+REPORT_SETS = {"loyalty": LOYALTY_REPORTS, "delivery": DELIVERY_REPORTS, "all": ALL_REPORTS}
 CLEANED_TABLES = {
     "order-lines": cleaned_tables.publish_clean_order_lines,
     "deliveries": cleaned_tables.publish_clean_deliveries,
@@ -42,7 +44,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish all standing reports of one business."""
+    """Publish the standing reports of one business, or of both."""
     reports = REPORT_SETS[args.name]
     counts = publish_reports(spark, reports, args.input, args.output, args.run_id)
     counts.orderBy("report").show(len(reports.reports), truncate=False)
@@ -60,6 +62,12 @@ def _rebuild_month(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{stored.count()} rows written")
 
 
+def _settle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the runners' monthly statements and the deliveries to review before paying."""
+    stored = publish_settlement(spark, args.input, args.output, args.dollars_per_km)
+    print(f"{stored.count()} rows written")
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one load of purchases into the points balances, or of submissions into the ratings."""
     if args.name == "points":
@@ -75,11 +83,25 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a result table current from the files that arrive in the input tables."""
-    live = STREAMS[args.name](spark, args.input, args.output, args.files_per_batch)
+    job = STREAMS[args.name]
+    live = job(spark, args.input, args.output, args.files_per_batch, args.keep_versions)
     live.start(args.every).awaitTermination()
     live.read().show()
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a merged or streamed table that only its earlier versions use."""
+    for folder in superseded_folders(spark, args.table):
+        print(folder)
+
+
+def _database(text: str) -> Database:
+    catalog, _, name = text.partition(".")
+    if not (catalog and name):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form catalog.database")
+    return Database(catalog, name)
+
+
 def _month(text: str) -> date | None:
     return None if text == "undated" else date.fromisoformat(f"{text}-01")
 
@@ -94,7 +116,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         if choices:
             added.add_argument("name", choices=list(choices), metavar="NAME", help="%(choices)s")
-        added.add_argument("--input", required=True, help="folder that holds the input tables")
+        source = added.add_mutually_exclusive_group(required=True)
+        source.add_argument("--input", help="folder that holds the input tables")
+        source.add_argument(
+            "--database", dest="input", type=_database, help="catalog.database that holds them"
+        )
         added.add_argument("--output", required=needs_output, help="folder to write to")
         return added
 
@@ -104,12 +130,18 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--run-id", help="a rerun with the same id skips finished reports")
     rebuild = command("rebuild-month", _rebuild_month)
     rebuild.add_argument("month", type=_month, help="yyyy-MM, or 'undated'")
+    settle = command("settle", _settle)
+    settle.add_argument("--dollars-per-km", type=float, default=DOLLARS_PER_KM)
     merge = command("merge", _merge, ("points", "ratings"))
     merge.add_argument("--load", required=True, help="Parquet file or folder with the new rows")
     merge.add_argument("--load-id", required=True, help="a load with a known id is skipped")
     stream = command("stream", _stream, STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
+    stream.add_argument("--keep-versions", type=int, help="remove this run's older versions")
+    superseded = commands.add_parser("superseded", help=_superseded.__doc__)
+    superseded.add_argument("table", help="the folder that holds the table's _log")
+    superseded.set_defaults(run=_superseded)
     return parser
 
 

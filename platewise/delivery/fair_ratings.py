@@ -5,17 +5,12 @@ re-estimates all customers and then all runners. It works on one row per custome
 their number of ``ratings`` and the ``surplus`` of those ratings over the mean.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.delivery.ratings import rated_orders
-from platewise.operators.joins import lookup_join
-from platewise.sources.scratch import checkpoint, materialize
-
-# Up to this many runners, their effects are sent to every task.
-MAX_BROADCAST_RUNNERS = 500_000
-
-_PAIRS_PER_TASK = 2_000_000
+from platewise.operators.joins import join_with_salts, salt_counts
+from platewise.sources.scratch import materialize
 
 
 def adjusted_runner_ratings(
@@ -33,60 +28,28 @@ def adjusted_runner_ratings(
         .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
     )
     average = F.sum("stars") / F.sum("ratings")
-    runner_count, overall = pairs.agg(F.count_distinct("runner_id"), average).first()
-    mean = F.lit(overall).cast("double")
+    mean = F.lit(pairs.agg(average).first()[0]).cast("double")
     centred = pairs.withColumn("surplus", F.col("stars") - F.col("ratings") * mean).drop("stars")
-
-    fit = _fit_small_fleet if runner_count <= MAX_BROADCAST_RUNNERS else _fit_any_fleet
     return (
         pairs.groupBy("runner_id")
         .agg(F.sum("ratings").alias("rating_count"), average.alias("avg_rating"))
-        .join(fit(centred, damping, sweeps), "runner_id")
+        .join(_runner_effects(centred, damping, sweeps), "runner_id")
         .withColumn("adjusted_rating", mean + F.col("effect"))
         .drop("effect")
     )
 
 
-def _unexplained() -> Column:
-    """The surplus that the other party's ``effect`` does not account for."""
-    return F.sum(F.col("surplus") - F.col("ratings") * F.col("effect"))
-
-
-def _effects(rated: DataFrame, party: str, damping: int) -> DataFrame:
-    return rated.groupBy(party).agg((_unexplained() / (F.sum("ratings") + damping)).alias("effect"))
-
+def _runner_effects(pairs: DataFrame, damping: int, sweeps: int) -> DataFrame:
+    """Join the pairs to each side's estimates in turn. Their hot keys are looked for only once."""
+    salts = {party: salt_counts(pairs, [party]) for party in ("customer_id", "runner_id")}
+    unexplained = F.sum(F.col("surplus") - F.col("ratings") * F.col("effect"))
 
-def _no_effects(pairs: DataFrame) -> DataFrame:
-    return pairs.select("runner_id", F.lit(0.0).alias("effect")).distinct()
+    def estimate(party: str, other: str, other_effects: DataFrame) -> DataFrame:
+        rated = join_with_salts(pairs, other_effects, [other], salts[other])
+        return rated.groupBy(party).agg((unexplained / (F.sum("ratings") + damping)).alias("effect"))
 
-
-def _fit_any_fleet(pairs: DataFrame, damping: int, sweeps: int) -> DataFrame:
-    """The runners' effects, joining the pairs to each side's estimates in turn."""
-    runners = _no_effects(pairs)
+    runners = pairs.select("runner_id", F.lit(0.0).alias("effect")).distinct()
     for _ in range(sweeps):
-        customers = _effects(lookup_join(pairs, runners, "runner_id"), "customer_id", damping)
-        rated = lookup_join(pairs, customers, "customer_id")
-        runners = materialize(_effects(rated, "runner_id", damping))
-    return runners
-
-
-def _fit_small_fleet(pairs: DataFrame, damping: int, sweeps: int) -> DataFrame:
-    """The same effects, with the pairs divided by customer once and never moved again.
-
-    No customer has more pairs than there are runners, so the limit on the broadcast also limits
-    the window.
-    """
-    customer = Window.partitionBy("customer_id")
-    customer_effect = _unexplained().over(customer) / (F.sum("ratings").over(customer) + damping)
-    runners = _no_effects(pairs)
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    divided = pairs.repartition(max(cores, pairs.count() // _PAIRS_PER_TASK), "customer_id")
-    by_customer = divided.sortWithinPartitions("customer_id").persist()
-    try:
-        for _ in range(sweeps):
-            rated = by_customer.join(F.broadcast(runners), "runner_id")
-            rated = rated.withColumn("effect", customer_effect)
-            runners = checkpoint(_effects(rated, "runner_id", damping))
-    finally:
-        by_customer.unpersist()
+        customers = estimate("customer_id", "runner_id", runners)
+        runners = materialize(estimate("runner_id", "customer_id", customers))
     return runners

@@ -1,150 +1,150 @@
-"""The delivery reports, each run on the tables of a data folder."""
+"""The delivery reports, each run on a source of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.delivery import fair_ratings, preparation, ratings, runners, territories, trips
-from platewise.sources.tables import read_catalog_tables, read_table, read_tables, register_tables
+from platewise.sources.tables import Source, read_table, read_tables, register_tables
 
 
-def active_runners_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_runners_by_week(spark: SparkSession, source: Source) -> DataFrame:
     """Runners given an order in each week of the year."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return runners.active_runners_by_week(*tables)
 
 
-def active_runners_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_runners_by_period(spark: SparkSession, source: Source) -> DataFrame:
     """Runners given an order in each seven-day period counted from 2021-01-01."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return runners.active_runners_by_week(*tables, week_origin="2021-01-01")
 
 
-def runner_signups_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_signups_by_week(spark: SparkSession, source: Source) -> DataFrame:
     """Sign-ups and active runners in each seven-day period counted from 2021-01-01."""
-    tables = read_tables(spark, data_dir, "runners", "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "runners", "customer_orders", "runner_orders")
     return runners.runner_signups_by_week(*tables)
 
 
-def idle_runners(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_runners(spark: SparkSession, source: Source) -> DataFrame:
     """Runners who signed up but never got an order."""
-    tables = read_tables(spark, data_dir, "runners", "runner_orders")
+    tables = read_tables(spark, source, "runners", "runner_orders")
     return runners.idle_runners(*tables)
 
 
-def avg_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_pickup_minutes(spark: SparkSession, source: Source) -> DataFrame:
     """Each runner's mean minutes from order to pickup, weighted by pizza."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return runners.avg_pickup_minutes(*tables)
 
 
-def avg_pickup_minutes_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_pickup_minutes_by_order(spark: SparkSession, source: Source) -> DataFrame:
     """Each runner's mean minutes from order to pickup, counting an order once."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return runners.avg_pickup_minutes(*tables, grain="order")
 
 
-def runner_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_success_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Percentage of each runner's pizzas that were delivered, read through the catalog."""
     names = ("customer_orders", "runner_orders")
-    namespace = register_tables(spark, data_dir, *names)
-    return runners.runner_success_rate(*read_catalog_tables(spark, namespace, *names))
+    database = register_tables(spark, source, *names)
+    return runners.runner_success_rate(*read_tables(spark, database, *names))
 
 
-def runner_success_rate_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_success_rate_by_order(spark: SparkSession, source: Source) -> DataFrame:
     """Percentage of each runner's orders that were delivered, zeros included."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return runners.runner_success_rate(*tables, grain="order", keep_zero=True)
 
 
-def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, success rate and pickup wait of each runner."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return runners.runner_scorecard(*tables)
 
 
-def avg_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_customer_distance(spark: SparkSession, source: Source) -> DataFrame:
     """Mean distance to each customer, weighted by pizza."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return trips.avg_customer_distance(*tables)
 
 
-def avg_customer_distance_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_customer_distance_by_order(spark: SparkSession, source: Source) -> DataFrame:
     """Mean distance to each customer, counting an order once."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return trips.avg_customer_distance(*tables, grain="order")
 
 
-def customer_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_delivery_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, pizzas and kilometres of each customer."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return trips.customer_delivery_profile(*tables)
 
 
-def duration_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_spread(spark: SparkSession, source: Source) -> DataFrame:
     """Longest minus shortest delivery, reading two digits of each duration."""
-    return trips.duration_spread(read_table(spark, data_dir, "runner_orders"))
+    return trips.duration_spread(read_table(spark, source, "runner_orders"))
 
 
-def full_duration_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_duration_spread(spark: SparkSession, source: Source) -> DataFrame:
     """Longest minus shortest delivery, reading whole durations."""
-    return trips.duration_spread(read_table(spark, data_dir, "runner_orders"), two_digits=False)
+    return trips.duration_spread(read_table(spark, source, "runner_orders"), two_digits=False)
 
 
-def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_speed(spark: SparkSession, source: Source) -> DataFrame:
     """Speed and pickup week of every delivery, reading two digits of its duration."""
-    return trips.delivery_speed(read_table(spark, data_dir, "runner_orders"))
+    return trips.delivery_speed(read_table(spark, source, "runner_orders"))
 
 
-def full_delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_delivery_speed(spark: SparkSession, source: Source) -> DataFrame:
     """Speed and pickup week of every delivery, reading its whole duration."""
-    return trips.delivery_speed(read_table(spark, data_dir, "runner_orders"), two_digits=False)
+    return trips.delivery_speed(read_table(spark, source, "runner_orders"), two_digits=False)
 
 
-def runner_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_speed_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each runner's weekly speed beside their previous active week."""
-    return trips.runner_speed_trend(read_table(spark, data_dir, "runner_orders"))
+    return trips.runner_speed_trend(read_table(spark, source, "runner_orders"))
 
 
-def peak_concurrent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The most deliveries under way at once on each day."""
-    return trips.peak_concurrent_deliveries(read_table(spark, data_dir, "runner_orders"))
+    return trips.peak_concurrent_deliveries(read_table(spark, source, "runner_orders"))
 
 
-def delivery_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_duration_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Range and exact percentiles of delivery times per distance band."""
-    return trips.delivery_duration_stats(read_table(spark, data_dir, "runner_orders"))
+    return trips.delivery_duration_stats(read_table(spark, source, "runner_orders"))
 
 
-def prep_time_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def prep_time_by_order_size(spark: SparkSession, source: Source) -> DataFrame:
     """Mean and median wait for pickup by number of pizzas."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return preparation.prep_time_by_order_size(*tables)
 
 
-def prep_time_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def prep_time_regression(spark: SparkSession, source: Source) -> DataFrame:
     """The minutes that each further pizza adds to the wait for pickup."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return preparation.prep_time_regression(*tables)
 
 
-def approx_pickup_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pickup_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated median and tail of the wait for pickup, by hour."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return preparation.approx_pickup_percentiles(*tables)
 
 
-def rating_by_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_by_delivery_time(spark: SparkSession, source: Source) -> DataFrame:
     """How ratings change with the length of the delivery."""
-    tables = read_tables(spark, data_dir, "runner_ratings", "runner_orders")
+    tables = read_tables(spark, source, "runner_ratings", "runner_orders")
     return ratings.rating_by_delivery_time(*tables)
 
 
-def adjusted_runner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_runner_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Runners' ratings, corrected for harsh or generous customers and for few ratings."""
-    tables = read_tables(spark, data_dir, "runner_ratings", "runner_orders")
+    tables = read_tables(spark, source, "runner_ratings", "runner_orders")
     return fair_ratings.adjusted_runner_ratings(*tables)
 
 
-def delivery_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_territories(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of runners and customers tied together by repeat orders."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return territories.delivery_territories(*tables)

@@ -11,21 +11,27 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded, parse_timestamp
 from platewise.functions.times import as_date, iso_week, minutes_between, week_start
-from platewise.orders.lines import Grain, at_grain, delivered, join_deliveries, order_summaries
+from platewise.orders.lines import (
+    Grain,
+    assigned_lines,
+    at_grain,
+    delivered,
+    join_deliveries,
+    order_summaries,
+    order_totals,
+)
 
 
 def _assignments(deliveries: DataFrame) -> DataFrame:
     """The orders given to a known runner, with whether and when they were picked up."""
-    return deliveries.where(F.col("runner_id").isNotNull()).select(
-        "order_id",
-        "runner_id",
-        is_recorded(F.col("pickup_time")).alias("is_delivered"),
-        parse_timestamp(F.col("pickup_time")).alias("pickup_ts"),
+    pickup = F.col("pickup_time")
+    return deliveries.where(F.col("runner_id").isNotNull()).withColumns(
+        {"is_delivered": is_recorded(pickup), "pickup_ts": parse_timestamp(pickup)}
     )
 
 
 def active_runners_by_week(
-    lines: DataFrame, deliveries: DataFrame, week_origin: date | str | None = None
+    lines: DataFrame, deliveries: DataFrame | None, week_origin: date | str | None = None
 ) -> DataFrame:
     """Distinct runners who were given an order, delivered or not, in each week.
 
@@ -35,9 +41,7 @@ def active_runners_by_week(
     time = F.col("order_time")
     week = iso_week(time) if week_origin is None else week_start(time, week_origin)
     return (
-        lines.select("order_id", week.alias("week"))
-        .distinct()
-        .transform(join_deliveries, deliveries)
+        assigned_lines(lines.withColumn("week", week), deliveries)
         .groupBy("week")
         .agg(F.count_distinct("runner_id").alias("runner_count"))
     )
@@ -65,7 +69,9 @@ def idle_runners(runners: DataFrame, deliveries: DataFrame) -> DataFrame:
     return runners.select("runner_id").subtract(deliveries.select("runner_id").distinct())
 
 
-def avg_pickup_minutes(lines: DataFrame, deliveries: DataFrame, grain: Grain = "line") -> DataFrame:
+def avg_pickup_minutes(
+    lines: DataFrame, deliveries: DataFrame | None, grain: Grain = "line"
+) -> DataFrame:
     """Each runner's mean minutes from order to pickup; null if no wait can be measured.
 
     Seconds are dropped from both times, and negative waits count.
@@ -74,28 +80,25 @@ def avg_pickup_minutes(lines: DataFrame, deliveries: DataFrame, grain: Grain = "
     # An order's waits add up to (its lines x its pickup minute) - (the sum of its lines' minutes).
     # Counting minutes from a recent date keeps those sums far from overflowing.
     def minute(time: Column) -> Column:
-        return minutes_between(as_date("2020-01-01").cast("timestamp_ntz"), time).alias("minute")
+        return minutes_between(as_date("2020-01-01").cast("timestamp_ntz"), time)
 
-    orders = (
-        at_grain(lines, grain)
-        .select("order_id", minute(F.col("order_time")))
-        .groupBy("order_id")
-        .agg(F.count("minute").alias("timed_lines"), F.sum("minute").alias("line_minutes"))
-    )
-    pickups = delivered(deliveries, by="pickup_time").select(
-        "order_id", "runner_id", minute(parse_timestamp(F.col("pickup_time")))
-    )
+    def pickups(records: DataFrame) -> DataFrame:
+        pickup = minute(parse_timestamp(F.col("pickup_time")))
+        return delivered(records, by="pickup_time").withColumn("minute", pickup)
+
+    placed = F.col("order_time")
+    measures = {"timed_lines": placed.isNotNull().cast("int"), "line_minutes": minute(placed)}
     waited = F.col("timed_lines") * F.col("minute") - F.col("line_minutes")
     measured = F.when(F.col("minute").isNotNull(), F.col("timed_lines"))
     return (
-        join_deliveries(orders, pickups)
+        order_totals(at_grain(lines, grain), deliveries, pickups, **measures)
         .groupBy("runner_id")
         .agg(F.try_divide(F.sum(waited), F.sum(measured)).alias("avg_minutes"))
     )
 
 
 def runner_success_rate(
-    lines: DataFrame, deliveries: DataFrame, grain: Grain = "line", keep_zero: bool = False
+    lines: DataFrame, deliveries: DataFrame | None, grain: Grain = "line", keep_zero: bool = False
 ) -> DataFrame:
     """Percentage of each runner's assigned pizzas (or orders) that were delivered.
 
@@ -103,10 +106,7 @@ def runner_success_rate(
     """
     succeeded = F.sum(F.when(F.col("is_delivered"), F.col("count")).otherwise(0))
     rates = (
-        at_grain(lines, grain)
-        .groupBy("order_id")
-        .count()
-        .transform(join_deliveries, _assignments(deliveries))
+        order_totals(at_grain(lines, grain), deliveries, _assignments, count=F.lit(1))
         .groupBy("runner_id")
         .agg((100 * succeeded / F.sum("count")).alias("success_pct"))
     )

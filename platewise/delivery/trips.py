@@ -7,32 +7,27 @@ from platewise.functions.text import parse_km, parse_metres, parse_minutes, pars
 from platewise.functions.times import iso_week
 from platewise.operators.intervals import daily_peak_overlap
 from platewise.operators.ranking import cumulative_histogram, exact_percentile
-from platewise.orders.lines import Grain, at_grain, delivered, join_deliveries
+from platewise.orders.lines import Grain, assigned_lines, at_grain, delivered, join_deliveries
 from platewise.quality.cleaning import readable_trips
 
 
 def _distances(deliveries: DataFrame) -> DataFrame:
     """The orders with a recorded distance; ``metres`` is null where it cannot be read."""
     recorded = delivered(deliveries, by="distance")
-    return recorded.select("order_id", parse_metres(F.col("distance")).alias("metres"))
+    return recorded.withColumn("metres", parse_metres(F.col("distance")))
 
 
 def avg_customer_distance(
-    lines: DataFrame, deliveries: DataFrame, grain: Grain = "line"
+    lines: DataFrame, deliveries: DataFrame | None, grain: Grain = "line"
 ) -> DataFrame:
     """Mean kilometres to each customer, over the orders with a recorded ``distance``.
 
     The standing report counts a trip once per pizza; ``grain="order"`` counts it once.
     """
-    total_km = F.sum(F.col("metres") * F.col("count")) / 1000
-    measured = F.sum(F.when(F.col("metres").isNotNull(), F.col("count")))
     return (
-        at_grain(lines, grain)
-        .groupBy("order_id", "customer_id")
-        .count()
-        .transform(join_deliveries, _distances(deliveries))
+        assigned_lines(at_grain(lines, grain), deliveries, _distances)
         .groupBy("customer_id")
-        .agg((total_km / measured).alias("avg_distance_km"))
+        .agg((F.sum("metres") / 1000 / F.count("metres")).alias("avg_distance_km"))
     )
 
 

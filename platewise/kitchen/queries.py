@@ -1,95 +1,95 @@
-"""The kitchen reports, each run on the tables of a data folder."""
+"""The kitchen reports, each run on a source of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.kitchen import changes, lists, recipes, usage
-from platewise.sources.tables import read_table, read_tables
+from platewise.sources.tables import Source, read_table, read_tables
 
 
-def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_ingredients(spark: SparkSession, source: Source) -> DataFrame:
     """Each pizza's standard toppings as one readable list."""
-    tables = read_tables(spark, data_dir, "pizza_recipes", "pizza_toppings")
+    tables = read_tables(spark, source, "pizza_recipes", "pizza_toppings")
     return recipes.standard_ingredients(*tables)
 
 
-def ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     """The ingredient list of every ordered pizza, starting from all recipes pooled."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_recipes", "pizza_toppings")
+    tables = read_tables(spark, source, "customer_orders", "pizza_recipes", "pizza_toppings")
     return lists.ingredient_lists(*tables)
 
 
-def ingredient_lists_own_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_lists_own_recipe(spark: SparkSession, source: Source) -> DataFrame:
     """The ingredient list of every ordered pizza, starting from its own recipe."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_recipes", "pizza_toppings")
+    tables = read_tables(spark, source, "customer_orders", "pizza_recipes", "pizza_toppings")
     return lists.ingredient_lists(*tables, "own", keep_null_exclusions=True, sort=False)
 
 
-def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Portions of each topping delivered, starting from all recipes pooled."""
     tables = read_tables(
-        spark, data_dir, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"
+        spark, source, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"
     )
     return usage.ingredient_usage(*tables)
 
 
-def ingredient_usage_own_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_usage_own_recipe(spark: SparkSession, source: Source) -> DataFrame:
     """Portions of each topping delivered, starting from each pizza's own recipe."""
     tables = read_tables(
-        spark, data_dir, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"
+        spark, source, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"
     )
     return usage.ingredient_usage(*tables, "own", keep_null_exclusions=True)
 
 
-def daily_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ingredient_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Portions of each topping delivered per day, by each pizza's own recipe."""
     tables = read_tables(
-        spark, data_dir, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"
+        spark, source, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"
     )
     return usage.daily_ingredient_usage(*tables)
 
 
-def top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_extra(spark: SparkSession, source: Source) -> DataFrame:
     """The topping most often added."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_toppings")
+    tables = read_tables(spark, source, "customer_orders", "pizza_toppings")
     return changes.top_extra(*tables)
 
 
-def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_exclusion(spark: SparkSession, source: Source) -> DataFrame:
     """The topping most often left off."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_toppings")
+    tables = read_tables(spark, source, "customer_orders", "pizza_toppings")
     return changes.top_exclusion(*tables)
 
 
-def order_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_item_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A readable label for every ordered pizza whose exclusions are not null."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_names", "pizza_toppings")
+    tables = read_tables(spark, source, "customer_orders", "pizza_names", "pizza_toppings")
     return changes.order_item_labels(*tables)
 
 
-def all_order_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_order_item_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A readable label for every ordered pizza, reading null exclusions as none."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_names", "pizza_toppings")
+    tables = read_tables(spark, source, "customer_orders", "pizza_names", "pizza_toppings")
     return changes.order_item_labels(*tables, keep_null_exclusions=True)
 
 
-def order_change_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_change_tokens(spark: SparkSession, source: Source) -> DataFrame:
     """Every token of every exclusions and extras list, resolved where possible."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_toppings")
+    tables = read_tables(spark, source, "customer_orders", "pizza_toppings")
     return changes.order_change_tokens(*tables)
 
 
-def topping_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topping_swaps(spark: SparkSession, source: Source) -> DataFrame:
     """What customers add when they leave a topping off."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_toppings")
+    tables = read_tables(spark, source, "customer_orders", "pizza_toppings")
     return changes.topping_swaps(*tables)
 
 
-def approx_frequent_customisations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_customisations(spark: SparkSession, source: Source) -> DataFrame:
     """The changed pizzas that are ordered often enough to go on the menu."""
-    return changes.frequent_customisations(read_table(spark, data_dir, "customer_orders"))
+    return changes.frequent_customisations(read_table(spark, source, "customer_orders"))
 
 
-def frequent_extra_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_extra_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of extras that are often ordered together."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_toppings")
+    tables = read_tables(spark, source, "customer_orders", "pizza_toppings")
     return changes.frequent_extra_sets(*tables)

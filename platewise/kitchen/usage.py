@@ -14,7 +14,7 @@ from platewise.orders.lines import delivered_lines
 
 def ingredient_usage(
     lines: DataFrame,
-    deliveries: DataFrame,
+    deliveries: DataFrame | None,
     recipes: DataFrame,
     toppings: DataFrame,
     recipe_scope: RecipeScope = "all",
@@ -57,7 +57,11 @@ def _count_changes(lines: DataFrame, base: BaseToppings, *per: str) -> DataFrame
 
 
 def _delivered_portions(
-    lines: DataFrame, deliveries: DataFrame, base: BaseToppings, toppings: DataFrame, *per: str
+    lines: DataFrame,
+    deliveries: DataFrame | None,
+    base: BaseToppings,
+    toppings: DataFrame,
+    *per: str,
 ) -> DataFrame:
     """The ``quantity`` of each known topping on picked-up pizzas, for each value of ``per``.
 

@@ -1,135 +1,135 @@
-"""The loyalty reports, each run on the tables of a data folder."""
+"""The loyalty reports, each run on a source of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.loyalty import baskets, customers, habits, membership, points
-from platewise.sources.tables import read_table, read_tables
+from platewise.sources.tables import Source, read_table, read_tables
 
 
-def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Total amount each customer has spent."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return habits.customer_spend(*tables)
 
 
-def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_days(spark: SparkSession, source: Source) -> DataFrame:
     """Number of days on which each customer came."""
-    return habits.visit_days(read_table(spark, data_dir, "purchases"))
+    return habits.visit_days(read_table(spark, source, "purchases"))
 
 
-def visit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's visits, numbered, with the days between them."""
-    return habits.visit_history(read_table(spark, data_dir, "purchases"))
+    return habits.visit_history(read_table(spark, source, "purchases"))
 
 
-def first_day_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_day_items(spark: SparkSession, source: Source) -> DataFrame:
     """Everything each customer bought on their first day."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return habits.first_day_items(*tables)
 
 
-def first_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_pick(spark: SparkSession, source: Source) -> DataFrame:
     """One item from each customer's first day of buying from the menu."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return habits.first_pick(*tables)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, source: Source) -> DataFrame:
     """The best-selling product and how often it sold."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return habits.top_products(*tables)
 
 
-def favourite_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def favourite_products(spark: SparkSession, source: Source) -> DataFrame:
     """The product that each customer buys most, with ties."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return habits.favourite_products(*tables)
 
 
-def first_member_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_member_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """What each member bought first after joining."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return membership.first_member_purchase(*tables)
 
 
-def last_premember_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_premember_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """What each member bought last before joining."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return membership.last_premember_purchase(*tables)
 
 
-def premember_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def premember_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct products and spend before joining, one anonymous row per member."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return membership.premember_totals(*tables)
 
 
-def premember_totals_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
+def premember_totals_by_member(spark: SparkSession, source: Source) -> DataFrame:
     """Items and spend before joining, with the member's id."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return membership.premember_totals(*tables, detailed=True)
 
 
-def membership_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def membership_before_after(spark: SparkSession, source: Source) -> DataFrame:
     """Each member's items and spend before and since joining."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return membership.membership_before_after(*tables)
 
 
-def membership_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def membership_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every purchase, flagged by whether its customer was a member that day."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return membership.membership_ledger(*tables)
 
 
-def ranked_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The membership ledger with each member's purchases ranked by date."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return membership.ranked_ledger(*tables)
 
 
-def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each month's new members still buy in later months."""
-    tables = read_tables(spark, data_dir, "purchases", "members")
+    tables = read_tables(spark, source, "purchases", "members")
     return membership.member_cohort_retention(*tables)
 
 
-def monthly_product_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_product_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's product ranking among members and among other customers."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return membership.monthly_product_ranks(*tables)
 
 
-def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_points(spark: SparkSession, source: Source) -> DataFrame:
     """Points per customer: ten a dollar, doubled for the bonus product."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return points.loyalty_points(*tables)
 
 
-def promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_points(spark: SparkSession, source: Source) -> DataFrame:
     """Members' points at the end of January 2021, with the first week doubled."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return points.promo_points(*tables)
 
 
-def points_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_statement(spark: SparkSession, source: Source) -> DataFrame:
     """Each member's points per day and running balance."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return points.points_statement(*tables)
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Recency, frequency and spend scores from 1 to 5 for every customer."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return customers.customer_rfm_scores(*tables)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct customers per month and product, with totals."""
-    return customers.approx_active_customers(read_table(spark, data_dir, "purchases"))
+    return customers.approx_active_customers(read_table(spark, source, "purchases"))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of products that share visits, with their lift."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return baskets.products_bought_together(*tables)

@@ -1,47 +1,47 @@
-"""The models, each run on the tables of a data folder."""
+"""The models, each run on a source of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.models import churn, demand, durations, failures, recommendations, segments, uplift
-from platewise.sources.tables import read_table, read_tables
+from platewise.sources.tables import Source, read_table, read_tables
 
 
-def delivery_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_duration_model(spark: SparkSession, source: Source) -> DataFrame:
     """Predicted and actual minutes of the deliveries from April 2021 on."""
-    return durations.delivery_duration_model(read_table(spark, data_dir, "runner_orders"))
+    return durations.delivery_duration_model(read_table(spark, source, "runner_orders"))
 
 
-def failed_pickup_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_pickup_model(spark: SparkSession, source: Source) -> DataFrame:
     """The risk that each order from April 2021 on is never picked up."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return failures.failed_pickup_model(*tables)
 
 
-def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_churn_model(spark: SparkSession, source: Source) -> DataFrame:
     """The risk that each customer stays away for ninety days from April 2021."""
-    tables = read_tables(spark, data_dir, "purchases", "members")
+    tables = read_tables(spark, source, "purchases", "members")
     return churn.customer_churn_model(*tables)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     """Five products for each customer that they had not bought before April 2021."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return recommendations.product_recommendations(*tables)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Five segments of customers by visits, spend and recency."""
-    tables = read_tables(spark, data_dir, "purchases", "menu")
+    tables = read_tables(spark, source, "purchases", "menu")
     return segments.customer_segments(*tables)
 
 
-def pizza_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def pizza_demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Forecast and actual daily demand per pizza for the first four weeks of June 2021."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_names")
+    tables = read_tables(spark, source, "customer_orders", "pizza_names")
     return demand.pizza_demand_forecast(*tables)
 
 
-def membership_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def membership_uplift_model(spark: SparkSession, source: Source) -> DataFrame:
     """The extra spend that joining causes, against comparable customers who did not join."""
-    tables = read_tables(spark, data_dir, "purchases", "menu", "members")
+    tables = read_tables(spark, source, "purchases", "menu", "members")
     return uplift.membership_uplift_model(*tables)

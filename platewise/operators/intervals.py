@@ -1,9 +1,10 @@
 """Operators on spans of wall-clock time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platewise.functions.times import second_index
+from platewise.operators.joins import lookup_join
 
 
 def event_bursts(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
@@ -72,3 +73,41 @@ def daily_peak_overlap(spans: DataFrame, start: str, end: str) -> DataFrame:
         (open_at_midnight - F.col("best.fall")).alias("peak"),
         F.col("best.instant").alias("peak_at"),
     ).where(F.col("starts") > 0)
+
+
+def overlapping_spans(
+    spans: DataFrame, key: str, start: str, end: str, period: int = 28 * 24 * 60 * 60
+) -> DataFrame:
+    """The spans that share an instant with another span of their key.
+
+    ``start`` and the later, exclusive ``end`` are whole numbers, such as seconds. A span overlaps
+    if another starts with it, an earlier one reaches past its start, or it reaches past the next
+    start. Each ``period`` of a key is swept by itself, and only one row per period carries the
+    reach and the next start across, so no task sees all spans of a busy key.
+    """
+    starts = (
+        spans.where(F.col(key).isNotNull())
+        .groupBy(key, start)
+        .agg(F.count("*").alias("_spans"), F.max(end).alias("_end"))
+        .withColumn("_period", F.floor(F.col(start) / period))
+    )
+
+    def reach_before(order: WindowSpec) -> Column:
+        return F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    across = Window.partitionBy(key).orderBy("_period")
+    periods = (
+        starts.groupBy(key, "_period")
+        .agg(F.min(start).alias("_first"), F.max("_end").alias("_end"))
+        .withColumns({"_reach": reach_before(across), "_next": F.lead("_first").over(across)})
+        .drop("_first", "_end")
+    )
+    within = Window.partitionBy(key, "_period").orderBy(start)
+    overlaps = (
+        (F.col("_spans") > 1)
+        | (F.greatest(reach_before(within), "_reach") > F.col(start))
+        | (F.coalesce(F.lead(start).over(within), "_next") < F.col("_end"))
+    )
+    swept = starts.join(periods, [key, "_period"]).withColumn("_overlaps", overlaps)
+    clashing = swept.where("_overlaps").select(key, start)
+    return lookup_join(spans, clashing, [key, start], "left_semi").select(*spans.columns)

@@ -1,18 +1,24 @@
 """From order lines to orders, and from delivery records to "delivered".
 
 ``lines`` is the ``customer_orders`` table: one row per pizza, without a key. ``deliveries`` is
-``runner_orders``: one row per order. Reports reduce an order's lines before joining the two
-wherever they can, which shrinks the shuffle and makes a huge order as cheap as any other.
+``runner_orders``: one row per order. Either way of joining them shuffles the lines once: reports
+that only add up reduce each order first, and the others spread the lines of a huge order out.
+
+Reports that join through ``order_totals`` or ``assigned_lines`` also accept the result of
+``assigned_lines`` as their lines, with ``None`` for the deliveries, so they can share one join.
 """
 
+from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded
 from platewise.operators.joins import salted_join
 
+# Filters delivery records or adds columns to them, and keeps whatever other columns it finds.
+Preparation = Callable[[DataFrame], DataFrame]
 Grain = Literal["line", "order"]
 DeliveryTest = Literal["pickup_time", "distance", "duration"]
 
@@ -31,11 +37,10 @@ def order_summaries(lines: DataFrame) -> DataFrame:
 
 
 def at_grain(lines: DataFrame, grain: Grain) -> DataFrame:
-    """Order id, customer and time of the things to count: every pizza, or every order once."""
+    """The things to count, with order id, customer and time: every pizza, or every order once."""
     if grain not in ("line", "order"):
         raise ValueError(f"grain must be 'line' or 'order', not {grain!r}")
-    units = lines if grain == "line" else order_summaries(lines)
-    return units.select("order_id", "customer_id", "order_time")
+    return lines if grain == "line" else order_summaries(lines)
 
 
 def join_deliveries(per_order: DataFrame, deliveries: DataFrame, how: str = "inner") -> DataFrame:
@@ -55,7 +60,30 @@ def delivered(deliveries: DataFrame, by: DeliveryTest) -> DataFrame:
     return deliveries.where(is_recorded(F.col(by)))
 
 
-def delivered_lines(lines: DataFrame, deliveries: DataFrame, by: DeliveryTest) -> DataFrame:
+def delivered_by(test: DeliveryTest) -> Preparation:
+    """The preparation that keeps the ``delivered`` records."""
+    return lambda deliveries: delivered(deliveries, test)
+
+
+def order_totals(
+    lines: DataFrame, deliveries: DataFrame | None, prepare: Preparation, **measures: Column
+) -> DataFrame:
+    """Prepared delivery records with the ``measures`` of their order's lines, ready to be summed."""
+    if deliveries is None:
+        return prepare(lines).withColumns(measures)
+    sums = (F.sum(measure).alias(name) for name, measure in measures.items())
+    return join_deliveries(lines.groupBy("order_id").agg(*sums), prepare(deliveries))
+
+
+def assigned_lines(
+    lines: DataFrame, deliveries: DataFrame | None, prepare: Preparation = lambda records: records
+) -> DataFrame:
+    """Each line whose order has a prepared delivery record, with the columns of that record."""
+    if deliveries is None:
+        return prepare(lines)
+    return salted_join(lines, prepare(deliveries).hint("merge"), "order_id")
+
+
+def delivered_lines(lines: DataFrame, deliveries: DataFrame | None, by: DeliveryTest) -> DataFrame:
     """The lines of delivered orders, for reports that need each pizza and not just the order."""
-    orders = delivered(deliveries, by).select("order_id")
-    return salted_join(lines, orders.hint("merge"), "order_id", "left_semi")
+    return assigned_lines(lines, deliveries, delivered_by(by))

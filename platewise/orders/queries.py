@@ -1,125 +1,125 @@
-"""The order and revenue reports, each run on the tables of a data folder."""
+"""The order and revenue reports, each run on a source of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.orders import offers, staffing, takings, volume
-from platewise.sources.tables import read_table, read_tables
+from platewise.sources.tables import Source, read_table, read_tables
 
 
-def pizzas_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+def pizzas_ordered(spark: SparkSession, source: Source) -> DataFrame:
     """Number of pizzas ordered."""
-    return volume.pizzas_ordered(read_table(spark, data_dir, "customer_orders"))
+    return volume.pizzas_ordered(read_table(spark, source, "customer_orders"))
 
 
-def unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Number of distinct orders."""
-    return volume.unique_orders(read_table(spark, data_dir, "customer_orders"))
+    return volume.unique_orders(read_table(spark, source, "customer_orders"))
 
 
-def runner_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Pizzas delivered by each runner."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return volume.runner_deliveries(*tables)
 
 
-def runner_deliveries_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_deliveries_by_order(spark: SparkSession, source: Source) -> DataFrame:
     """Orders delivered by each runner."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return volume.runner_deliveries(*tables, grain="order")
 
 
-def delivered_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_by_product(spark: SparkSession, source: Source) -> DataFrame:
     """Pizzas delivered of each type."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders", "pizza_names")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders", "pizza_names")
     return volume.delivered_by_product(*tables)
 
 
-def customer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_product_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Pizzas of each name ordered by each customer."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_names")
+    tables = read_tables(spark, source, "customer_orders", "pizza_names")
     return volume.customer_product_mix(*tables)
 
 
-def largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_order(spark: SparkSession, source: Source) -> DataFrame:
     """The most pizzas in one order, delivered or not."""
-    return volume.largest_order(read_table(spark, data_dir, "customer_orders"))
+    return volume.largest_order(read_table(spark, source, "customer_orders"))
 
 
-def largest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_delivery(spark: SparkSession, source: Source) -> DataFrame:
     """The most pizzas in one delivered order."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return volume.largest_order(*tables)
 
 
-def largest_delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_delivered_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered orders with the most pizzas, and their runners."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return volume.largest_delivered_orders(*tables)
 
 
-def change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's delivered pizzas with and without changes."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return volume.change_breakdown(*tables)
 
 
-def both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def both_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Number of delivered pizzas with both exclusions and extras."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return volume.both_changes(*tables)
 
 
-def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Pizzas ordered per hour of the day."""
-    return volume.volume_by_hour(read_table(spark, data_dir, "customer_orders"))
+    return volume.volume_by_hour(read_table(spark, source, "customer_orders"))
 
 
-def volume_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
     """Pizzas ordered per weekday."""
-    return volume.volume_by_weekday(read_table(spark, data_dir, "customer_orders"))
+    return volume.volume_by_weekday(read_table(spark, source, "customer_orders"))
 
 
-def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
     """Orders placed per weekday."""
-    return volume.volume_by_weekday(read_table(spark, data_dir, "customer_orders"), grain="order")
+    return volume.volume_by_weekday(read_table(spark, source, "customer_orders"), grain="order")
 
 
-def order_volume_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_volume_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and pizzas by weekday and hour, with subtotals."""
-    return staffing.order_volume_grid(read_table(spark, data_dir, "customer_orders"))
+    return staffing.order_volume_grid(read_table(spark, source, "customer_orders"))
 
 
-def revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Dollars from all delivered pizzas when changes are free."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders", "pizza_names")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders", "pizza_names")
     return takings.revenue(*tables)
 
 
-def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_with_extras(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue when a pizza with any extras costs a dollar more."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders", "pizza_names")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders", "pizza_names")
     return takings.revenue_with_extras(*tables)
 
 
-def revenue_per_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_per_extra(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue when every extra costs a dollar."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders", "pizza_names")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders", "pizza_names")
     return takings.revenue_with_extras(*tables, per_extra=True)
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by month and pizza with subtotals, at a dollar per extra."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders", "pizza_names")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders", "pizza_names")
     return takings.revenue_rollup(*tables)
 
 
-def untried_pizzas(spark: SparkSession, data_dir: str) -> DataFrame:
+def untried_pizzas(spark: SparkSession, source: Source) -> DataFrame:
     """The pizzas that each customer has never ordered."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_names")
+    tables = read_tables(spark, source, "customer_orders", "pizza_names")
     return offers.untried_pizzas(*tables)
 
 
-def usual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def usual_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's usual pizza and usual hour."""
-    tables = read_tables(spark, data_dir, "customer_orders", "pizza_names")
+    tables = read_tables(spark, source, "customer_orders", "pizza_names")
     return offers.usual_orders(*tables)

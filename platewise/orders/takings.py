@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import is_present, parse_ids
 from platewise.functions.times import month_start
-from platewise.orders.lines import delivered, delivered_lines, join_deliveries
+from platewise.orders.lines import delivered_by, delivered_lines, order_totals
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,16 @@ class PriceList:
 STANDARD_PRICES = PriceList()
 
 
-def _delivered_total(priced_lines: DataFrame, deliveries: DataFrame, amount: Column) -> DataFrame:
-    return (
-        priced_lines.groupBy("order_id")
-        .agg(F.sum(amount).alias("amount"))
-        .transform(join_deliveries, delivered(deliveries, by="pickup_time"))
-        .agg(F.sum("amount").alias("revenue"))
-    )
+def _delivered_total(priced: DataFrame, deliveries: DataFrame | None, amount: Column) -> DataFrame:
+    amounts = order_totals(priced, deliveries, delivered_by("pickup_time"), amount=amount)
+    return amounts.agg(F.sum("amount").alias("revenue"))
 
 
 def revenue(
-    lines: DataFrame, deliveries: DataFrame, names: DataFrame, prices: PriceList = STANDARD_PRICES
+    lines: DataFrame,
+    deliveries: DataFrame | None,
+    names: DataFrame,
+    prices: PriceList = STANDARD_PRICES,
 ) -> DataFrame:
     """Dollars from all delivered pizzas when changes are free; null if there are none."""
     priced = lines.join(prices.of_pizzas(names), "pizza_id")
@@ -58,7 +57,7 @@ def revenue(
 
 def revenue_with_extras(
     lines: DataFrame,
-    deliveries: DataFrame,
+    deliveries: DataFrame | None,
     names: DataFrame,
     prices: PriceList = STANDARD_PRICES,
     per_extra: bool = False,

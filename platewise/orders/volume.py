@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 from platewise.functions.text import is_present
 from platewise.functions.times import hour_of_day, weekday_name
 from platewise.operators.ranking import top_with_ties
-from platewise.orders.lines import (
-    Grain,
-    at_grain,
-    delivered,
-    delivered_lines,
-    join_deliveries,
-    order_summaries,
-)
+from platewise.orders.lines import Grain, at_grain, delivered_by, delivered_lines, order_totals
+from platewise.sources.scratch import materialize
 
 
-def _only_delivered(per_order: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return join_deliveries(per_order, delivered(deliveries, by="duration"))
+def _delivered_counts(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+    return order_totals(lines, deliveries, delivered_by("duration"), pizza_count=F.lit(1))
 
 
 def pizzas_ordered(lines: DataFrame) -> DataFrame:
@@ -33,16 +27,20 @@ def unique_orders(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_distinct("order_id").alias("order_count"))
 
 
-def runner_deliveries(lines: DataFrame, deliveries: DataFrame, grain: Grain = "line") -> DataFrame:
+def runner_deliveries(
+    lines: DataFrame, deliveries: DataFrame | None, grain: Grain = "line"
+) -> DataFrame:
     """Deliveries per runner, counted in pizzas, or in orders with ``grain="order"``."""
     return (
-        _only_delivered(at_grain(lines, grain).groupBy("order_id").count(), deliveries)
+        _delivered_counts(at_grain(lines, grain), deliveries)
         .groupBy("runner_id")
-        .agg(F.sum("count").alias("delivered_count"))
+        .agg(F.sum("pizza_count").alias("delivered_count"))
     )
 
 
-def delivered_by_product(lines: DataFrame, deliveries: DataFrame, names: DataFrame) -> DataFrame:
+def delivered_by_product(
+    lines: DataFrame, deliveries: DataFrame | None, names: DataFrame
+) -> DataFrame:
     """Pizzas delivered per pizza id, shown by name; two ids with one name give two rows."""
     return (
         delivered_lines(lines, deliveries, by="duration")
@@ -68,36 +66,36 @@ def largest_order(lines: DataFrame, deliveries: DataFrame | None = None) -> Data
 
     The standing report ignores delivery; pass ``deliveries`` to look at delivered orders only.
     """
-    sizes = lines.groupBy("order_id").count()
-    if deliveries is not None:
-        sizes = _only_delivered(sizes, deliveries)
-    return sizes.agg(F.max("count").alias("max_pizzas"))
+    if deliveries is None:
+        sizes = lines.groupBy("order_id").agg(F.count("*").alias("pizza_count"))
+    else:
+        sizes = _delivered_counts(lines, deliveries)
+    return sizes.agg(F.max("pizza_count").alias("max_pizzas"))
 
 
 def largest_delivered_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The delivered orders with the most pizzas, with all ties, and their runners."""
-    orders = _only_delivered(order_summaries(lines), deliveries)
-    return top_with_ties(orders.select("order_id", "runner_id", "pizza_count"), "pizza_count")
+    orders = _delivered_counts(lines, deliveries).select("order_id", "runner_id", "pizza_count")
+    return top_with_ties(materialize(orders), "pizza_count")
 
 
-def change_breakdown(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def change_breakdown(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
     """Per customer, the delivered pizzas with and without a change. Any typed text is a change."""
     changed = is_present(F.col("exclusions")) | is_present(F.col("extras"))
-    per_order = lines.groupBy("order_id", "customer_id", changed.alias("changed")).count()
     request = F.when(F.col("changed"), "At Least 1 Change").otherwise("No Change")
     return (
-        _only_delivered(per_order, deliveries)
+        delivered_lines(lines.withColumn("changed", changed), deliveries, by="duration")
         .groupBy("customer_id", "changed")
-        .agg(F.sum("count").alias("pizza_count"))
+        .agg(F.count("*").alias("pizza_count"))
         .select("customer_id", request.alias("request"), "pizza_count")
     )
 
 
-def both_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def both_changes(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
     """The number of delivered pizzas that had both exclusions and extras."""
     both = lines.where(is_present(F.col("exclusions")) & is_present(F.col("extras")))
-    return _only_delivered(both.groupBy("order_id").count(), deliveries).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("pizza_count")
+    return _delivered_counts(both, deliveries).agg(
+        F.coalesce(F.sum("pizza_count"), F.lit(0)).alias("pizza_count")
     )
 
 

@@ -11,26 +11,26 @@ from platewise.operators.joins import key_range
 from platewise.orders.lines import join_deliveries, order_summaries
 from platewise.quality.cleaning import clean_deliveries, clean_order_lines, unreadable_deliveries
 from platewise.sources.outputs import publish_table
-from platewise.sources.tables import check_tables, read_table, read_tables
+from platewise.sources.tables import Source, check_tables, read_table, read_tables
 
 # The name that Spark gives to the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def publish_clean_order_lines(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def publish_clean_order_lines(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Write ``output_dir/clean_order_lines``, with the ids as lists of integers, and return it."""
-    check_tables(spark, data_dir, "customer_orders")
-    cleaned = clean_order_lines(read_table(spark, data_dir, "customer_orders"))
+    check_tables(spark, source, "customer_orders")
+    cleaned = clean_order_lines(read_table(spark, source, "customer_orders"))
     return publish_table(cleaned, output_dir, "clean_order_lines")
 
 
-def publish_clean_deliveries(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def publish_clean_deliveries(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Write ``output_dir/clean_deliveries`` and return it.
 
     Rows with an unreadable value stay in it, and are copied to ``clean_deliveries_quarantine``.
     """
-    check_tables(spark, data_dir, "runner_orders")
-    cleaned = clean_deliveries(read_table(spark, data_dir, "runner_orders"))
+    check_tables(spark, source, "runner_orders")
+    cleaned = clean_deliveries(read_table(spark, source, "runner_orders"))
     stored = publish_table(cleaned, output_dir, "clean_deliveries")
     publish_table(unreadable_deliveries(stored), output_dir, "clean_deliveries_quarantine")
     return stored
@@ -53,24 +53,24 @@ def order_facts(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _read_orders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _read_orders(spark: SparkSession, source: Source) -> list[DataFrame]:
     inputs = ("customer_orders", "runner_orders")
-    check_tables(spark, data_dir, *inputs)
-    return read_tables(spark, data_dir, *inputs)
+    check_tables(spark, source, *inputs)
+    return read_tables(spark, source, *inputs)
 
 
-def publish_order_facts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def publish_order_facts(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Write ``output_dir/order_facts``, partitioned by ``order_month``, and return it.
 
     Orders without a time lie in the null partition. Rebalancing splits a large month over many
     tasks and gives a small one a single file.
     """
-    facts = order_facts(*_read_orders(spark, data_dir)).hint("rebalance", "order_month")
+    facts = order_facts(*_read_orders(spark, source)).hint("rebalance", "order_month")
     return publish_table(facts, output_dir, "order_facts", ["order_month"])
 
 
 def rebuild_order_month(
-    spark: SparkSession, data_dir: str, output_dir: str, month: date | None
+    spark: SparkSession, source: Source, output_dir: str, month: date | None
 ) -> DataFrame:
     """Replace one month of ``order_facts``, even if it is now empty, and return its rows.
 
@@ -81,8 +81,9 @@ def rebuild_order_month(
     order_month = month_start(F.col("order_time"))
     in_month = order_month == as_date(first_day) if first_day else order_month.isNull()
 
-    lines, deliveries = _read_orders(spark, data_dir)
-    nearby = key_range(lines.where(in_month), "order_id")
+    lines, deliveries = _read_orders(spark, source)
+    # An order of a month has a line in it. An undated order may have no line at all.
+    nearby = key_range(lines.where(in_month), "order_id") if first_day else F.lit(True)
     facts = order_facts(lines.where(nearby), deliveries.where(nearby)).where(in_month)
     partition = f"order_facts/order_month={first_day or _NULL_PARTITION}"
     return publish_table(facts.drop("order_month").hint("rebalance"), output_dir, partition)

@@ -1,37 +1,52 @@
-"""The publishing jobs, each run on a data folder with a new output folder in the shared folder."""
+"""The publishing jobs, each run with a new output folder in the shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.text import format_ids
 from platewise.plans import cleaned_tables
-from platewise.plans.reports import DELIVERY_REPORTS, LOYALTY_REPORTS, publish_reports
+from platewise.plans.reports import ALL_REPORTS, DELIVERY_REPORTS, LOYALTY_REPORTS, publish_reports
+from platewise.plans.settlement import publish_settlement
 from platewise.sources.scratch import new_folder
+from platewise.sources.tables import Source, check_tables, register_tables
 
 
-def loyalty_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_report_run(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the thirteen loyalty reports and list their row counts."""
-    return publish_reports(spark, LOYALTY_REPORTS, data_dir, new_folder(spark, "loyalty-reports"))
+    return publish_reports(spark, LOYALTY_REPORTS, source, new_folder(spark, "loyalty-reports"))
 
 
-def delivery_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_report_run(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the twenty-four pizza reports and list their row counts."""
-    return publish_reports(spark, DELIVERY_REPORTS, data_dir, new_folder(spark, "delivery-reports"))
+    return publish_reports(spark, DELIVERY_REPORTS, source, new_folder(spark, "delivery-reports"))
 
 
-def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_report_run(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish all thirty-seven reports from tables read by catalog name, and list their row counts."""
+    # A folder's tables enter the catalog with their declared schemas, which would hide any fault.
+    check_tables(spark, source, *ALL_REPORTS.tables)
+    database = register_tables(spark, source, *ALL_REPORTS.tables)
+    return publish_reports(spark, ALL_REPORTS, database, new_folder(spark, "all-reports"))
+
+
+def clean_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the cleaned order lines and show them, with the id lists as text."""
-    stored = cleaned_tables.publish_clean_order_lines(spark, data_dir, new_folder(spark, "cleaned"))
+    stored = cleaned_tables.publish_clean_order_lines(spark, source, new_folder(spark, "cleaned"))
     as_text = {name: format_ids(F.col(name)) for name in ("exclusion_ids", "extra_ids")}
     return stored.withColumns(as_text)
 
 
-def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the cleaned delivery records, and their quarantine, and show the records."""
-    return cleaned_tables.publish_clean_deliveries(spark, data_dir, new_folder(spark, "cleaned"))
+    return cleaned_tables.publish_clean_deliveries(spark, source, new_folder(spark, "cleaned"))
 
 
-def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Publish one typed row per order, partitioned by month, and show the rows."""
-    stored = cleaned_tables.publish_order_facts(spark, data_dir, new_folder(spark, "facts"))
+    stored = cleaned_tables.publish_order_facts(spark, source, new_folder(spark, "facts"))
     return stored.drop("order_month")
+
+
+def runner_settlement(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish each runner's monthly pay, and the deliveries to review, and show the statements."""
+    return publish_settlement(spark, source, new_folder(spark, "settlement"))

@@ -1,6 +1,6 @@
 """Publishing a business's standing reports as one set of Parquet tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,9 +13,11 @@ from platewise.delivery import queries as delivery
 from platewise.kitchen import queries as kitchen
 from platewise.loyalty import queries as loyalty
 from platewise.orders import queries as orders
+from platewise.orders.lines import assigned_lines
 from platewise.sources.files import Folder
 from platewise.sources.outputs import publish_table
-from platewise.sources.tables import Query, check_tables
+from platewise.sources.scratch import materialize
+from platewise.sources.tables import Database, Prepared, Query, Source, check_tables, read_tables
 
 _RUN_MARKER = "_RUN_ID"
 
@@ -47,74 +49,95 @@ LOYALTY_REPORTS = ReportSet(
     ),
 )
 
+# These need only the lines that have a delivery record, and a run joins the two once for them all.
+_ON_ASSIGNED_LINES = (
+    kitchen.ingredient_usage,
+    orders.runner_deliveries,
+    orders.delivered_by_product,
+    orders.change_breakdown,
+    orders.both_changes,
+    orders.revenue,
+    orders.revenue_with_extras,
+    delivery.active_runners_by_week,
+    delivery.avg_pickup_minutes,
+    delivery.avg_customer_distance,
+    delivery.runner_success_rate,
+)
+
 DELIVERY_REPORTS = ReportSet(
     tables=("customer_orders", "runner_orders", "pizza_names", "pizza_recipes", "pizza_toppings"),
     reports=(
         kitchen.ingredient_lists,
         kitchen.order_item_labels,
-        kitchen.ingredient_usage,
         kitchen.standard_ingredients,
         kitchen.top_extra,
         kitchen.top_exclusion,
         orders.pizzas_ordered,
         orders.unique_orders,
-        orders.runner_deliveries,
-        orders.delivered_by_product,
         orders.customer_product_mix,
         orders.largest_order,
-        orders.change_breakdown,
-        orders.both_changes,
         orders.volume_by_hour,
         orders.volume_by_weekday,
-        orders.revenue,
-        orders.revenue_with_extras,
-        delivery.active_runners_by_week,
-        delivery.avg_pickup_minutes,
-        delivery.avg_customer_distance,
         delivery.duration_spread,
         delivery.delivery_speed,
-        delivery.runner_success_rate,
+        *_ON_ASSIGNED_LINES,
     ),
 )
 
+ALL_REPORTS = ReportSet(
+    tables=LOYALTY_REPORTS.tables + DELIVERY_REPORTS.tables,
+    reports=LOYALTY_REPORTS.reports + DELIVERY_REPORTS.reports,
+)
+
 
 def publish_reports(
     spark: SparkSession,
     report_set: ReportSet,
-    data_dir: str,
+    source: str | Database,
     output_dir: str,
     run_id: str | None = None,
     concurrency: int = 6,
 ) -> DataFrame:
     """Write each report to ``output_dir/<report>`` and return the ``row_count`` of each.
 
-    The inputs are checked before anything is written. A report replaces its earlier output, so
-    running again never doubles rows. With a ``run_id``, such as the business date, a rerun after a
-    stop skips the reports which that run had finished.
+    The inputs, in a folder or a catalog's database, are checked before anything is written. A
+    report replaces its earlier output, so running again never doubles rows. With a ``run_id``, such
+    as the business date, a rerun after a stop skips the reports which that run had finished.
 
     Up to ``concurrency`` reports run at once, so the last tasks of one do not idle the cluster.
     """
-    check_tables(spark, data_dir, *report_set.tables)
+    check_tables(spark, source, *report_set.tables)
     output = Folder(spark, output_dir)
 
-    def publish(report: Query) -> None:
-        marker = f"{report.__name__}/{_RUN_MARKER}"
-        if run_id is not None and output.read_text(marker) == run_id:
-            return
-        publish_table(report(spark, data_dir), output_dir, report.__name__)
+    def marker(report: Query) -> str:
+        return f"{report.__name__}/{_RUN_MARKER}"
+
+    def publish(report: Query, tables: Source) -> None:
+        publish_table(report(spark, tables), output_dir, report.__name__)
         if run_id is not None:
-            output.create_text(marker, run_id)
+            output.create_text(marker(report), run_id)
 
+    due = [r for r in report_set.reports if run_id is None or output.read_text(marker(r)) != run_id]
     with ThreadPoolExecutor(concurrency) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(spark)(publish), report)
-            for report in report_set.reports
-        ]
+
+        def start(report: Query, tables: Source) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(publish), report, tables)
+
+        runs = [start(report, source) for report in due if report not in _ON_ASSIGNED_LINES]
+        if sharing := [report for report in due if report in _ON_ASSIGNED_LINES]:
+            joined = _with_lines_assigned(spark, source)
+            runs += [start(report, joined) for report in sharing]
     for run in runs:
         run.result()
     return _row_counts(spark, output_dir, [report.__name__ for report in report_set.reports])
 
 
+def _with_lines_assigned(spark: SparkSession, source: str | Database) -> Prepared:
+    """The source with lines that carry their delivery record, stored in the shared folder."""
+    lines = assigned_lines(*read_tables(spark, source, "customer_orders", "runner_orders"))
+    return Prepared(source, {"customer_orders": materialize(lines), "runner_orders": None})
+
+
 def _row_counts(spark: SparkSession, output_dir: str, names: list[str]) -> DataFrame:
     """Count the written rows. With no column to read, Parquet answers from its footers."""
     written = (

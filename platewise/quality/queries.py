@@ -1,34 +1,40 @@
-"""The cleaning and audit reports, each run on the tables of a data folder."""
+"""The cleaning and audit reports, each run on a source of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.quality import audits, cleaning
-from platewise.sources.tables import read_table, read_tables
+from platewise.quality import audits, cleaning, timelines
+from platewise.sources.tables import Source, read_table, read_tables
 
 
-def recipe_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_items(spark: SparkSession, source: Source) -> DataFrame:
     """The recipes as one row per pizza and topping."""
-    return cleaning.recipe_items(read_table(spark, data_dir, "pizza_recipes"))
+    return cleaning.recipe_items(read_table(spark, source, "pizza_recipes"))
 
 
-def numbered_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def numbered_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines with a gapless row number."""
-    return cleaning.numbered_order_lines(read_table(spark, data_dir, "customer_orders"))
+    return cleaning.numbered_order_lines(read_table(spark, source, "customer_orders"))
 
 
-def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_value_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How each raw text column spells a missing value."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return audits.missing_value_profile(*tables)
 
 
-def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that reports lose because a key is null or points at nothing."""
     names = {name for link in audits.KEY_LINKS for name in (link.child, link.parent)}
-    return audits.orphan_key_audit({name: read_table(spark, data_dir, name) for name in names})
+    return audits.orphan_key_audit({name: read_table(spark, source, name) for name in names})
 
 
-def delivered_test_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_test_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """How far the three tests for a delivered order disagree."""
-    tables = read_tables(spark, data_dir, "customer_orders", "runner_orders")
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
     return audits.delivered_test_conflicts(*tables)
+
+
+def delivery_timeline_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Pickups before the order, empty trips and overlapping trips of one runner."""
+    tables = read_tables(spark, source, "customer_orders", "runner_orders")
+    return timelines.delivery_timeline_audit(*tables)

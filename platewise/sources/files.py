@@ -12,6 +12,7 @@ class Folder:
         self.path = str(path)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._reserved: set[str] = set()
 
     @property
     def uri(self) -> str:
@@ -35,10 +36,6 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._resolve(name))]
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob."""
-        return len(self._fs.globStatus(self._resolve(pattern)) or ())
-
     def size(self, name: str) -> int:
         """The bytes in a file, or in everything under a subfolder."""
         return self._fs.getContentSummary(self._resolve(name)).getLength()
@@ -70,6 +67,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._resolve(draft), target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def reserve(self, parent: str, prefix: str) -> str:
+        """A name in the subfolder ``parent`` that nothing has yet, for the caller to write to."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._reserved.add(f"{parent}/{name}")
+        return name
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that this very object reserved. Any other name raises ``KeyError``."""
+        self._reserved.remove(name)
+        self._fs.delete(self._resolve(name), True)
+
     def make_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes away when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -6,11 +6,11 @@ readers see the previous version, so a job may stop at any point and offer the l
 
 Rewriting a large table for every small load would cost far more than the load itself. Large older
 folders are left as they are until as much has arrived after them; meanwhile a reader combines the
-few folders there are. A table has one writer at a time, and nothing is overwritten or removed.
+few folders there are. A table has one writer at a time, and no data is ever overwritten.
 """
 
+import bisect
 import json
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -48,17 +48,29 @@ class TableLayout:
 
 
 class MergedTable:
-    """The table with the given layout that is stored at ``path``. The first load creates it."""
+    """The table with the given layout that is stored at ``path``. The first load creates it.
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableLayout):
+    By default every version stays. With ``keep_versions``, this object removes the folders that it
+    wrote itself once so many later versions have done without them, which bounds the disk of a
+    long-running job. A reader must then finish within that many loads.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: TableLayout, keep_versions: int | None = None
+    ):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("keep_versions must be at least 1")
         self._spark = spark
         self._root = Folder(spark, path)
         self._layout = layout
         self._schema = StructType.fromDDL(layout.schema)
+        self._keep_versions = keep_versions
+        # The folders that this object wrote and may remove, with the last version that uses each.
+        self._last_used: dict[str, int] = {}
 
     def read(self) -> DataFrame:
         """The current rows. Later loads do not change the returned DataFrame."""
-        folders = self._folders(self._version())
+        folders = self._folders(_version(self._root))
         rows = self._scan(folders)
         return rows if len(folders) <= 1 else self._conform(self._layout.combine(rows))
 
@@ -75,33 +87,13 @@ class MergedTable:
         """
         if self.has_load(load_id):
             return False
-        version = self._version()
+        version = _version(self._root)
         folders = self._folders(version)
         kept = _worth_keeping(folders)
         stored = self._scan({name: size for name, size in folders.items() if name not in kept})
         self._commit(version + 1, load_id, stored.unionByName(self._conform(changes)), kept)
         return True
 
-    def replace(self, load_id: str, rows: DataFrame) -> bool:
-        """Make ``rows`` the whole table. Returns false if the load was taken in before."""
-        if self.has_load(load_id):
-            return False
-        self._commit(self._version() + 1, load_id, self._conform(rows), kept={})
-        return True
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions use, for a retention job to clear."""
-        version = self._version()
-        current = self._folders(version)
-        return [
-            self._data_path(name)
-            for name in sorted(self._root.entries("data"))
-            if name not in current and int(name.split("-")[0]) <= version
-        ]
-
-    def _version(self) -> int:
-        return self._root.count("_log/*.json")
-
     def _folders(self, version: int) -> dict[str, int]:
         """The folders of a version, oldest first, with their sizes."""
         if version == 0:
@@ -124,13 +116,48 @@ class MergedTable:
         return self._spark.read.schema(self._schema).parquet(*map(self._data_path, folders))
 
     def _commit(self, version: int, load_id: str, rows: DataFrame, kept: dict[str, int]) -> None:
-        name = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+        name = self._root.reserve("data", f"{version:012d}")
         self._conform(self._layout.combine(rows)).write.parquet(self._data_path(name))
         folders = kept | {name: self._root.size(f"data/{name}")}
         entry = {"load_id": load_id, "schema": self._layout.schema, "folders": folders}
         # The marker only says which log entry to look at; the entry decides whether a load is in.
         self._root.write_text(_load_marker(load_id), str(version))
         self._root.create_text(_log_entry(version), json.dumps(entry))
+        if self._keep_versions is not None:
+            self._last_used[name] = version
+            self._remove_expired(version, folders)
+
+    def _remove_expired(self, version: int, current: dict[str, int]) -> None:
+        for name, last_used in list(self._last_used.items()):
+            if name in current:
+                self._last_used[name] = version
+            elif version - last_used >= self._keep_versions:
+                self._root.remove(f"data/{name}")
+                del self._last_used[name]
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that only earlier versions use, for a retention job to clear."""
+    root = Folder(spark, path)
+    version = _version(root)
+    current = json.loads(root.read_text(_log_entry(version)))["folders"] if version else {}
+    return [
+        f"{root.path}/data/{name}"
+        for name in sorted(root.entries("data"))
+        if current and name not in current and int(name.split("-")[0]) <= version
+    ]
+
+
+def _version(root: Folder) -> int:
+    """The number of the last log entry. They have no gaps, so a few lookups find it."""
+
+    def is_missing(version: int) -> bool:
+        return not root.exists(_log_entry(version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
 
 def _log_entry(version: int) -> str:

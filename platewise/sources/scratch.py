@@ -29,14 +29,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/platewise-{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a small result with a checkpoint in the shared folder."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table in the shared folder.
 

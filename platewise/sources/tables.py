@@ -1,10 +1,11 @@
-"""Reading the input tables from a folder, as batches or as streams, or from a catalog.
+"""Reading the input tables, as batches or as streams, from a folder or from a catalog.
 
 A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,8 +15,32 @@ from platewise.sources.files import Folder
 from platewise.sources.schemas import SCHEMAS
 from platewise.sources.scratch import new_folder
 
-# Something that runs on the tables of a data folder.
-Query = Callable[[SparkSession, str], DataFrame]
+
+@dataclass(frozen=True)
+class Database:
+    """A database of a catalog that holds the input tables under their own names, in any format."""
+
+    catalog: str
+    name: str
+
+    def qualify(self, *table: str) -> str:
+        """The quoted full name of a table in the database, or without one of the database."""
+        parts = (self.catalog, self.name, *table)
+        return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+@dataclass(frozen=True)
+class Prepared:
+    """A source in which the given tables stand in for the stored ones, to share work on them."""
+
+    source: str | Database
+    tables: Mapping[str, DataFrame | None]
+
+
+# Where the input tables are: a string is the path of a data folder.
+Source = str | Database | Prepared
+
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 class InputError(ValueError):
@@ -27,85 +52,97 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One input table, with its declared columns."""
+    if isinstance(source, Prepared):
+        if name in source.tables:
+            return source.tables[name]
+        source = source.source
+    if isinstance(source, Database):
+        return spark.table(source.qualify(name)).select(*SCHEMAS[name].names)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return [read_table(spark, source, name) for name in names]
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str | Database, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default the source skips files stamped a week before the newest one; late files count too.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default the source skips files stamped a week before the newest one; late files count too.
-    reader = reader.option("maxFileAge", "36500d")
-    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
+    if isinstance(source, Database):
+        return reader.table(source.qualify(name)).select(*SCHEMAS[name].names)
+    reader = reader.schema(SCHEMAS[name])
+    if Folder(spark, source).is_file(f"{name}.parquet"):
         # The source wants a folder, and accepts a single file only as a glob.
-        return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-    return reader.parquet(table_path(data_dir, name))
-
-
-def schema_problems(spark: SparkSession, path: str, name: str) -> list[str]:
-    """How the files at ``path`` fall short of a table's schema. Only their footers are read."""
-    try:
-        stored = spark.read.option("mergeSchema", True).parquet(path)
-    except (PySparkException, Py4JJavaError) as error:
-        cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
-        return [f"{name} cannot be read: {str(cause).splitlines()[0]}"]
-    found = {column.lower(): data_type for column, data_type in stored.dtypes}
-    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
-    return [
-        f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}"
-        for column, data_type in declared.items()
-        if found.get(column) != data_type
-    ]
+        return reader.parquet(table_path(source, f"{{{name}}}"))
+    return reader.parquet(table_path(source, name))
 
 
-def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
+def check_tables(spark: SparkSession, source: str | Database, *names: str) -> None:
     """Raise ``InputError`` listing every missing table and every missing or mistyped column.
 
     A declared schema alone would read a missing column as nulls, so jobs call this before writing.
     """
-    problems = [
-        problem
-        for name in names
-        for problem in schema_problems(spark, table_path(data_dir, name), name)
-    ]
-    if problems:
+
+    def as_stored(name: str) -> DataFrame:
+        if isinstance(source, Database):
+            return spark.table(source.qualify(name))
+        return _files_as_stored(spark, table_path(source, name))
+
+    if problems := [problem for name in names for problem in _schema_problems(as_stored, name)]:
         raise InputError("; ".join(problems))
 
 
 def read_load(spark: SparkSession, path: str, name: str) -> DataFrame:
     """New rows for a table from files of their own, checked against the table's schema."""
-    if problems := schema_problems(spark, path, name):
+    if problems := _schema_problems(lambda _: _files_as_stored(spark, path), name):
         raise InputError("; ".join(problems))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def register_tables(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Enter a folder's tables in the session catalog and return their ``catalog.database``.
+def register_tables(spark: SparkSession, source: Source, *names: str) -> Source:
+    """Enter a folder's tables in the session catalog and return their database.
 
-    The tables are external, so no data is copied, and each folder has a database of its own.
+    The tables are external, so no data is copied, and each folder has a database of its own. A
+    source that is not a folder is returned as it is.
     """
-    namespace = f"spark_catalog.platewise_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]}"
+    if isinstance(source, Database | Prepared):
+        return source
+    folder_hash = hashlib.sha256(str(source).encode()).hexdigest()[:16]
+    database = Database("spark_catalog", f"platewise_{folder_hash}")
     location = new_folder(spark, "database").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database.qualify()} LOCATION '{location}'")
     for name in names:
-        table = f"{namespace}.{name}"
+        table = database.qualify(name)
         if spark.catalog.tableExists(table):
             spark.catalog.refreshTable(table)
         else:
-            spark.catalog.createTable(table, table_path(data_dir, name), "parquet", SCHEMAS[name])
-    return namespace
+            spark.catalog.createTable(table, table_path(source, name), "parquet", SCHEMAS[name])
+    return database
+
 
+def _files_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("mergeSchema", True).parquet(path)
 
-def read_catalog_tables(spark: SparkSession, namespace: str, *names: str) -> list[DataFrame]:
-    """Input tables by three-part name, where ``namespace`` is ``catalog.database``."""
-    return [spark.table(f"{namespace}.{name}").select(*SCHEMAS[name].names) for name in names]
+
+def _schema_problems(as_stored: Callable[[str], DataFrame], name: str) -> list[str]:
+    """How a stored table falls short of its declared schema. No rows are read."""
+    try:
+        stored = as_stored(name).dtypes
+    except (PySparkException, Py4JJavaError) as error:
+        cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+        return [f"{name} cannot be read: {str(cause).splitlines()[0]}"]
+    found = {column.lower(): data_type for column, data_type in stored}
+    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
+    return [
+        f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}"
+        for column, data_type in declared.items()
+        if found.get(column) != data_type
+    ]

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platewise.sources.files import Folder
 from platewise.sources.merged_table import MergedTable, TableLayout
-from platewise.sources.tables import read_table, stream_table
+from platewise.sources.tables import Source, read_table, stream_table
 
 # State that is never dropped would outgrow the default store, which lives on the heap. Not counting
 # the rows in RocksDB saves a read before every write.
@@ -47,11 +47,12 @@ def _load_id(batch_id: int) -> str:
 
 
 class LiveTable(ABC):
-    """A result that follows the files arriving in ``data_dir``.
+    """A result that follows the files arriving in ``source``.
 
     The result and the checkpoint lie together in ``output_dir``, which every executor must reach.
     Starting again with the same folder resumes where the job stopped. A job's business rules are
-    class attributes; to change them, subclass it and start in a new folder.
+    class attributes; to change them, subclass it and start in a new folder. ``keep_versions`` is
+    as for ``MergedTable``.
     """
 
     layout: TableLayout
@@ -59,15 +60,16 @@ class LiveTable(ABC):
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        source: Source,
         output_dir: str,
         files_per_batch: int | None = None,
+        keep_versions: int | None = None,
     ):
         self._spark = spark
-        self._data_dir = data_dir
+        self._source = source
         self._output_dir = output_dir
         self._files_per_batch = files_per_batch
-        self.table = MergedTable(spark, f"{output_dir}/result", self.layout)
+        self.table = MergedTable(spark, f"{output_dir}/result", self.layout, keep_versions)
 
     @abstractmethod
     def _events(self) -> DataFrame:
@@ -108,7 +110,7 @@ class LiveTable(ABC):
             batch.write.format("noop").mode("append").save()
 
     def _stream(self, name: str) -> DataFrame:
-        return stream_table(self._spark, self._data_dir, name, self._files_per_batch)
+        return stream_table(self._spark, self._source, name, self._files_per_batch)
 
     def _fixed(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
+        return read_table(self._spark, self._source, name)

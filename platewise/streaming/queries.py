@@ -1,38 +1,39 @@
-"""The streaming jobs, each run until it has caught up with a data folder."""
+"""The streaming jobs, each run until it has caught up with the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.sources.scratch import new_folder
+from platewise.sources.tables import Source
 from platewise.streaming.deliveries import LatePickups, RunnerShifts
 from platewise.streaming.loyalty import MemberPoints
 from platewise.streaming.orders import DailyRevenue, HourlyVolume, TrendingExtras
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and pizzas per clock hour, from the stream of order lines."""
-    return HourlyVolume(spark, data_dir, new_folder(spark, "hourly-volume")).catch_up()
+    return HourlyVolume(spark, source, new_folder(spark, "hourly-volume")).catch_up()
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per order date, booked as delivery records confirm the lines."""
-    return DailyRevenue(spark, data_dir, new_folder(spark, "daily-revenue")).catch_up()
+    return DailyRevenue(spark, source, new_folder(spark, "daily-revenue")).catch_up()
 
 
-def stream_trending_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_extras(spark: SparkSession, source: Source) -> DataFrame:
     """Demand for each extra topping over every seven days."""
-    return TrendingExtras(spark, data_dir, new_folder(spark, "trending-extras")).catch_up()
+    return TrendingExtras(spark, source, new_folder(spark, "trending-extras")).catch_up()
 
 
-def stream_late_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_pickups(spark: SparkSession, source: Source) -> DataFrame:
     """Orders picked up more than thirty minutes after they were placed."""
-    return LatePickups(spark, data_dir, new_folder(spark, "late-pickups")).catch_up()
+    return LatePickups(spark, source, new_folder(spark, "late-pickups")).catch_up()
 
 
-def stream_runner_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_runner_shifts(spark: SparkSession, source: Source) -> DataFrame:
     """Each runner's pickups, grouped into working shifts."""
-    return RunnerShifts(spark, data_dir, new_folder(spark, "runner-shifts")).catch_up()
+    return RunnerShifts(spark, source, new_folder(spark, "runner-shifts")).catch_up()
 
 
-def stream_member_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_member_points(spark: SparkSession, source: Source) -> DataFrame:
     """Each member's points balance, from the stream of purchases."""
-    return MemberPoints(spark, data_dir, new_folder(spark, "member-points")).catch_up()
+    return MemberPoints(spark, source, new_folder(spark, "member-points")).catch_up()

@@ -5,6 +5,7 @@ import pytest
 from platewise.cli import main
 from platewise.plans.balances import PointsBalances
 from platewise.registry import QUERIES
+from platewise.sources.tables import register_tables
 from tests.support import assert_same_rows, write_tables
 
 
@@ -57,3 +58,30 @@ def test_stream_stops_when_it_has_caught_up(run):
 def test_missing_input_is_explained(spark, tmp_path):
     with pytest.raises(SystemExit, match="purchases cannot be read"):
         main(["publish", "loyalty", "--input", str(tmp_path), "--output", f"{tmp_path}/out"])
+
+
+def test_query_publish_and_stream_read_a_database(spark, tmp_path, capsys):
+    tables = {
+        "purchases": [(1, "2021-01-01", 1)],
+        "menu": [(1, "tea", 2)],
+        "members": [(1, "2021-01-01")],
+    }
+    database = register_tables(spark, write_tables(tmp_path / "in", tables), *tables)
+    source = ["--database", f"{database.catalog}.{database.name}"]
+    main(["query", "customer_spend", *source, "--output", f"{tmp_path}/one"])
+    main(["publish", "loyalty", *source, "--output", f"{tmp_path}/all"])
+    for folder in ("one", "all/customer_spend"):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{folder}"), [(1, 2)])
+    main(["stream", "member-points", *source, "--output", f"{tmp_path}/live"])
+    assert "40.0" in capsys.readouterr().out
+
+
+def test_settle_reports_its_rows(run):
+    assert run("settle", "--dollars-per-km", "0.5") == "0 rows written\n"
+
+
+def test_superseded_lists_the_folders_of_earlier_versions(tmp_path, capsys, run):
+    for load_id in "ab":
+        run("merge", "points", "--load", f"{tmp_path}/in/purchases.parquet", "--load-id", load_id)
+    main(["superseded", f"{tmp_path}/out"])
+    assert capsys.readouterr().out.split() == [str(min((tmp_path / "out" / "data").iterdir()))]

@@ -58,11 +58,10 @@ def kept_ratings(tables) -> list[tuple[int, int, int]]:
     return [row for row in latest.values() if None not in row]
 
 
-@pytest.mark.parametrize("fleet_limit", [fair_ratings.MAX_BROADCAST_RUNNERS, 0])
-def test_adjusted_ratings_equal_ten_plain_sweeps(
-    spark, monkeypatch, awkward, awkward_dir, fleet_limit
-):
-    monkeypatch.setattr(fair_ratings, "MAX_BROADCAST_RUNNERS", fleet_limit)
+@pytest.mark.parametrize("salted", [False, True])
+def test_adjusted_ratings_equal_ten_plain_sweeps(spark, request, awkward, awkward_dir, salted):
+    if salted:
+        request.getfixturevalue("repeated_keys_are_hot")
     kept = kept_ratings(awkward)
     overall = mean(rating for _, _, rating in kept)
 

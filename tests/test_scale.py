@@ -10,7 +10,7 @@ from platewise.operators import dimensions, joins
 from platewise.operators.ranking import sort_evenly
 from platewise.orders.offers import untried_pizzas
 from platewise.registry import QUERIES, equivalent_sql
-from platewise.sources.tables import read_catalog_tables, read_tables
+from platewise.sources.tables import Database, read_tables
 from tests.sql_support import assert_matches_sql
 from tests.support import assert_same_rows, nulls_last, rows_of, settings
 
@@ -51,6 +51,26 @@ def test_row_by_row_reports_do_not_shuffle(spark, small_dir, name):
     assert " Exchange " not in physical_plan(QUERIES[name](spark, small_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "exchanges"),
+    [
+        ("change_breakdown", 3),
+        ("avg_customer_distance", 3),
+        ("active_runners_by_week", 4),
+        ("runner_deliveries", 3),
+        ("avg_pickup_minutes", 3),
+    ],
+)
+def test_lines_are_shuffled_once_on_their_way_to_the_deliveries(spark, small_dir, name, exchanges):
+    plan = physical_plan(QUERIES[name](spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+    assert plan.count(" Exchange ") == exchanges
+
+
+def test_the_largest_orders_are_picked_from_a_join_already_made(spark, small_dir):
+    assert "Join" not in physical_plan(QUERIES["largest_delivered_orders"](spark, small_dir))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         points = physical_plan(QUERIES["promo_points"](spark, small_dir))
@@ -64,7 +84,7 @@ def test_tables_bucketed_by_order_are_joined_without_a_shuffle(spark, small_dir)
     names = ("customer_orders", "runner_orders")
     for name, rows in zip(names, read_tables(spark, small_dir, *names)):
         rows.write.bucketBy(4, "order_id").saveAsTable(name)
-    tables = read_catalog_tables(spark, "spark_catalog.default", *names)
+    tables = read_tables(spark, Database("spark_catalog", "default"), *names)
     with settings(spark, NO_BROADCAST):
         result = runner_scorecard(*tables)
         assert "hashpartitioning(order_id" not in physical_plan(result)
@@ -77,16 +97,6 @@ def half_copies(spark):
     return spark.range(16_000, numPartitions=16).selectExpr("id * (id % 2) AS key")
 
 
-@pytest.fixture
-def repeated_keys_are_hot(spark, monkeypatch):
-    """Makes lookups on small tables take the way that they take on large, skewed ones."""
-    monkeypatch.setattr(joins, "_SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(joins, "_MIN_SAMPLED_ROWS", 3)
-    monkeypatch.setattr(joins, "_SALTS", 2)
-    with settings(spark, NO_BROADCAST):
-        yield
-
-
 def largest_task(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -100,6 +110,16 @@ def test_a_lookup_spreads_a_hot_key_and_loses_nothing(spark, half_copies, how):
         assert_same_rows(joined, rows_of(half_copies.join(lookup, "key", how)))
 
 
+def test_salts_go_only_to_keys_that_would_burden_a_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SAMPLE_SHARE", 1.0)
+    # Key 0 would fill 1,000 of the tasks, keys 1 to 1,500 two each, and the others a quarter.
+    key = "CASE WHEN id < 200000 THEN 0 WHEN id < 800000 THEN 1 + id % 1500 ELSE -1 - id % 4000 END"
+    rows = spark.range(1_000_000).selectExpr(f"{key} AS key")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "5000"}):
+        salts = joins.salt_counts(rows, ["key"])
+    assert_same_rows(rows.distinct().groupBy(salts).count(), [(1, 4000), (256, 1500), (65536, 1)])
+
+
 def test_a_lookup_with_another_key_type_loses_nothing(spark, half_copies):
     lookup = spark.range(1).selectExpr("int(id) AS key")
     with settings(spark, NO_BROADCAST):
@@ -124,6 +144,9 @@ def test_a_sort_spreads_equal_rows(half_copies):
         "daily_ingredient_usage",
         "untried_pizzas",
         "delivery_territories",
+        "change_breakdown",
+        "active_runners_by_week",
+        "avg_customer_distance",
     ],
 )
 @pytest.mark.usefixtures("repeated_keys_are_hot")

@@ -30,9 +30,9 @@ def test_check_names_every_problem(spark, tmp_path):
 
 def test_catalog_tables_follow_their_own_folder(spark, tmp_path):
     def member_ids(folder: Path):
-        namespace = tables.register_tables(spark, str(folder), "members")
-        assert namespace.count(".") == 1
-        return tables.read_catalog_tables(spark, namespace, "members")[0].select("customer_id")
+        database = tables.register_tables(spark, str(folder), "members")
+        assert database.catalog == "spark_catalog"
+        return tables.read_table(spark, database, "members").select("customer_id")
 
     add_file(tmp_path / "a", "members", [(1, None)])
     add_file(tmp_path / "b", "members", [(2, None)])
@@ -73,12 +73,12 @@ def totals(spark, tmp_path):
     return table
 
 
-def test_a_load_updates_and_inserts_without_disturbing_readers(spark, totals):
+def test_a_load_updates_and_inserts_without_disturbing_readers(spark, tmp_path, totals):
     before = totals.read()
     assert totals.merge("second", frame(spark, TOTALS.schema, [(1, 10), (-30, 7)]))
     assert_same_rows(totals.read(), [(1, 12), (25, 5), (-30, 7)])
     assert_same_rows(before, [(1, 2), (25, 5)])
-    (superseded,) = totals.superseded_folders()
+    (superseded,) = merged_table.superseded_folders(spark, str(tmp_path))
     assert all(superseded in path for path in before.inputFiles())
 
 
@@ -118,3 +118,51 @@ def test_a_table_cannot_be_reopened_with_other_columns(spark, tmp_path, totals):
     changed = TableLayout("key bigint, total double", TOTALS.combine)
     with pytest.raises(ValueError, match="other columns"):
         MergedTable(spark, str(tmp_path), changed).read()
+
+
+@pytest.mark.parametrize("versions", [1, 2, 3, 64, 1000])
+def test_the_current_version_is_found_in_a_few_lookups(monkeypatch, tmp_path, totals, versions):
+    log = tmp_path / "_log"
+    (first,) = log.glob("*.json")
+    entry = first.read_text()
+    # Only the last entry is usable; the ones between are made up for the test.
+    for version in range(2, versions + 1):
+        (log / f"{version:012d}.json").write_text(entry if version == versions else "")
+
+    lookups, exists = [], Folder.exists
+    monkeypatch.delattr(Folder, "entries")
+    monkeypatch.setattr(Folder, "exists", lambda *args: lookups.append(args) or exists(*args))
+    assert_same_rows(totals.read(), [(1, 2), (25, 5)])
+    assert len(lookups) <= 2 * versions.bit_length() + 2
+
+
+def test_retention_removes_only_this_writers_own_old_versions(spark, tmp_path, totals):
+    (earlier_writers,) = (tmp_path / "data").iterdir()
+    table = MergedTable(spark, str(tmp_path), TOTALS, keep_versions=2)
+    for load in range(5):
+        previous = table.read()
+        table.merge(str(load), frame(spark, TOTALS.schema, [(1, 1)]))
+
+    folders = sorted((tmp_path / "data").iterdir())
+    assert [int(folder.name.split("-")[0]) for folder in folders] == [1, 5, 6]
+    assert folders[0] == earlier_writers
+    assert_same_rows(previous, [(1, 6), (25, 5)])
+    assert not table.merge("0", frame(spark, TOTALS.schema, [(1, 1)]))
+    assert_same_rows(table.read(), [(1, 7), (25, 5)])
+
+
+def test_retention_spares_an_old_folder_that_is_still_in_use(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(merged_table, "ALWAYS_REWRITE_BYTES", 0)
+    table = MergedTable(spark, str(tmp_path), TOTALS, keep_versions=1)
+    table.merge("history", spark.range(20_000).selectExpr("id AS key", "1 AS total"))
+    for load in range(4):
+        table.merge(str(load), frame(spark, TOTALS.schema, [(1, 10)]))
+    assert table.read().agg(F.sum("total")).first()[0] == 20_040
+    assert merged_table.superseded_folders(spark, str(tmp_path)) == []
+
+
+def test_a_folder_that_was_not_reserved_cannot_be_removed(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(KeyError):
+        Folder(spark, str(tmp_path)).remove("theirs")
+    assert (tmp_path / "theirs").exists()
