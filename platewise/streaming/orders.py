@@ -1,22 +1,23 @@
 """Live volume, revenue and topping demand from the stream of order lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_present, is_recorded, parse_ids
 from platewise.functions.times import hour_start
 from platewise.orders.takings import STANDARD_PRICES
-from platewise.sources.merged_table import MergedTable, TableLayout, combine_by
+from platewise.sources.merged_table import TableLayout, combine_by
 from platewise.streaming.live_table import LiveTable
+from platewise.streaming.pending import confirmed_charges
 
 
 class HourlyVolume(LiveTable):
     """Pizzas and exact distinct orders per clock hour.
 
-    Each micro-batch adds its lines, and the orders that are new to their hour. Spark's state keeps
-    the first and the last micro-batch (by its timestamp) in which each hour and order occurred; the
-    order is new while they are the same. Unlike ``dropDuplicates``, that aggregation is combined
-    before the shuffle, so a huge order is harmless.
+    Each micro-batch adds its lines, and the orders that are new to their hour. Spark's state counts
+    the lines of each hour and order so far; the order is new if all of them are in this batch.
+    Unlike ``dropDuplicates``, both counts are combined before the shuffle, so a huge order is
+    harmless.
     """
 
     layout = TableLayout(
@@ -32,24 +33,26 @@ class HourlyVolume(LiveTable):
         )
         orders = (
             lines.where(F.col("order_id").isNotNull())
-            .withColumn("batch", F.current_timestamp())
             .groupBy("hour_start", "order_id")
-            .agg((F.min("batch") == F.max("batch")).cast("int").alias("order_count"))
-            .withColumn("pizza_count", F.lit(0))
+            .agg(F.count("*").alias("lines_so_far"))
         )
-        pizzas = lines.withColumns({"order_count": F.lit(0), "pizza_count": F.lit(1)})
-        return orders.unionByName(pizzas).drop("order_id")
+        return orders.unionByName(lines, allowMissingColumns=True)
 
     def _store(self, load_id: str, batch: DataFrame) -> bool:
-        return self.table.merge(load_id, batch)
+        new_lines = F.count_if(F.col("lines_so_far").isNull())
+        additions = batch.groupBy("hour_start", "order_id").agg(
+            F.max("lines_so_far").eqNullSafe(new_lines).cast("int").alias("order_count"),
+            new_lines.alias("pizza_count"),
+        )
+        return self.table.merge(load_id, additions)
 
 
 class DailyRevenue(LiveTable):
     """Delivered pizzas and their revenue per order date, with one fee for a pizza with extras.
 
-    Lines and their delivery record may arrive in either order. Spark's state keeps one flag per
-    order: delivered, failed or not yet known. Lines of the last kind wait in a second table and
-    leave it when the record comes, whereas a stream-to-stream join would keep every line for good.
+    Lines and their delivery record may arrive in either order. Spark's state keeps each order's
+    outcome, and its totals only until the outcome is known, whereas a stream-to-stream join would
+    keep every line for good. A micro-batch touches only the state around its own orders.
     """
 
     prices = STANDARD_PRICES
@@ -57,55 +60,21 @@ class DailyRevenue(LiveTable):
         "order_date date, pizza_count bigint, revenue bigint",
         combine_by(["order_date"], pizza_count=F.sum, revenue=F.sum),
     )
-    _waiting_layout = TableLayout(
-        "order_id bigint, order_date date, pizza_count bigint, revenue bigint",
-        combine_by(["order_id", "order_date"], pizza_count=F.sum, revenue=F.sum),
-    )
 
     def _events(self) -> DataFrame:
         lines = self._stream("customer_orders").dropna(subset=["order_id", "order_time"])
-        records = self._stream("runner_orders").select(
-            "order_id", is_recorded(F.col("pickup_time")).alias("delivered")
-        )
-        # A line passes through the aggregation only to make it report its order's outcome again.
-        outcomes = (
-            records.unionByName(lines.select("order_id"), allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(F.max("delivered").alias("delivered"))
-            .where(F.col("delivered").isNotNull())
-        )
         charges = lines.join(self.prices.of_pizzas(self._fixed("pizza_names")), "pizza_id").select(
             "order_id",
             F.col("order_time").cast("date").alias("order_date"),
-            F.lit(1).alias("pizza_count"),
             (F.col("price") + self.prices.extras_charge()).alias("revenue"),
         )
-        return charges.unionByName(outcomes, allowMissingColumns=True)
+        outcomes = self._stream("runner_orders").select(
+            "order_id", is_recorded(F.col("pickup_time")).alias("delivered")
+        )
+        return confirmed_charges(charges, outcomes.dropna())
 
     def _store(self, load_id: str, batch: DataFrame) -> bool:
-        waiting = MergedTable(self._spark, f"{self._output_dir}/waiting", self._waiting_layout)
-        if waiting.has_load(load_id):
-            return False
-        # An outcome is a row without a date; the window hands it to its order's few dated totals.
-        charges = (
-            waiting.read()
-            .unionByName(batch, allowMissingColumns=True)
-            .groupBy("order_id", "order_date")
-            .agg(
-                F.sum("pizza_count").alias("pizza_count"),
-                F.sum("revenue").alias("revenue"),
-                F.max("delivered").alias("delivered"),
-            )
-            .withColumn("delivered", F.max("delivered").over(Window.partitionBy("order_id")))
-            .where(F.col("order_date").isNotNull())
-            .persist()
-        )
-        try:
-            # Booking comes first: after a stop in between, the same lines are still waiting.
-            self.table.merge(load_id, charges.where("delivered"))
-            return waiting.replace(load_id, charges.where(F.col("delivered").isNull()))
-        finally:
-            charges.unpersist()
+        return self.table.merge(load_id, batch)
 
 
 class TrendingExtras(LiveTable):

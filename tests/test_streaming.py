@@ -106,3 +106,40 @@ def test_a_table_may_be_partitioned_by_date(spark, tmp_path):
     purchases.write.partitionBy("order_date").parquet(f"{tmp_path}/purchases.parquet")
     points = MemberPoints(spark, str(tmp_path), f"{tmp_path}/out").catch_up()
     assert_same_rows(points, [(1, 2, 20 + 10)])
+
+
+def test_a_small_batch_leaves_a_large_backlog_of_charges_alone(spark, tmp_path):
+    def run_batch() -> tuple[int, int]:
+        """The state rows that a run updates, and the bytes that it adds to its folder."""
+        before = set((tmp_path / "out").rglob("*"))
+        query = revenue.start()
+        query.awaitTermination()
+        (state,) = query.recentProgress[0].stateOperators
+        added = set((tmp_path / "out").rglob("*")) - before
+        return state.numRowsUpdated, sum(path.stat().st_size for path in added if path.is_file())
+
+    revenue = DailyRevenue(
+        spark, write_tables(tmp_path, {"pizza_names": [(1, "Plain")]}), f"{tmp_path}/out"
+    )
+    backlog = [(10 * order, 1, 1, "", "", "2021-01-01 10:00:00") for order in range(200_000)]
+    add_file(tmp_path, "customer_orders", backlog)
+    backlog_rows, backlog_bytes = run_batch()
+    add_file(tmp_path, "runner_orders", [(50, 1, "", "", ""), (60, 1, "null", "", "")])
+    rows, written = run_batch()
+
+    assert rows == 1 < 400 < backlog_rows
+    assert written < backlog_bytes / 10
+    assert_same_rows(revenue.read().drop("order_date"), [(1, 10)])
+
+
+def test_an_order_counts_once_per_hour_however_its_lines_arrive(spark, tmp_path):
+    def line(order_id, time):
+        return (order_id, 1, 1, "", "", f"2021-01-01 {time}:00")
+
+    add_file(tmp_path, "customer_orders", [line(1, "10:00"), line(None, "10:00")])
+    add_file(tmp_path, "customer_orders", [line(1, "10:00"), line(2, "10:05"), line(2, "10:06")])
+    add_file(tmp_path, "customer_orders", [line(1, "11:00"), line(None, "12:00")])
+    volume = HourlyVolume(spark, str(tmp_path), f"{tmp_path}/out", 1, keep_versions=1).catch_up()
+    by_hour = volume.selectExpr("hour(hour_start)", "order_count", "pizza_count")
+    assert_same_rows(by_hour, [(10, 2, 5), (11, 1, 1), (12, 0, 1)])
+    assert len(list((tmp_path / "out" / "result" / "data").iterdir())) == 1
