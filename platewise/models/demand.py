@@ -10,22 +10,43 @@ from platewise.functions.literals import literal_array
 from platewise.functions.times import as_date
 from platewise.sources.scratch import materialize
 
-_MIN_WEEKS_FOR_TREND = 8
+# A day this old counts a sixteenth as much as today. The weights never reach zero.
+_TREND_MEMORY_DAYS = 730
+_SHARE_MEMORY_DAYS = 365
+
+# With this penalty a quarter of a year of history gets half its trend, and a year nearly all.
+_TREND_PENALTY = 0.5
+
+
+def _recency(age_days, memory_days: int):
+    """The weight of a day, as numbers or as a column."""
+    return (1 + age_days / memory_days) ** -4
 
 
 def _total_forecast(totals: dict[int, int], horizon_days: int) -> list[float]:
-    """Extend the totals per day (-1 is the last) by a linear trend times weekday shares."""
+    """Extend the totals per day (-1 is the last) by a linear trend times weekday factors.
+
+    It is one weighted fit to all days since the first sale. Penalties hold back the trend and the
+    weekly pattern, so a short history gives a nearly level forecast.
+    """
     if not totals:
         return [0.0] * horizon_days
-    weeks = -min(totals) // 7
-    if weeks == 0:
-        return [sum(totals.values()) / -min(totals)] * horizon_days
-    grid = np.array([totals.get(day, 0) for day in range(-7 * weeks, 0)], float).reshape(weeks, 7)
-    weekday_shares = grid.sum(axis=0) / max(grid.sum(), 1)
-    degree = 1 if weeks >= _MIN_WEEKS_FOR_TREND else 0
-    trend = np.polyfit(np.arange(-weeks, 0), grid.sum(axis=1), degree)
-    week, weekday = np.divmod(np.arange(horizon_days), 7)
-    return (np.polyval(trend, week).clip(min=0) * weekday_shares[weekday]).tolist()
+    days = np.arange(min(totals), 0)
+    sold = np.zeros(len(days))
+    sold[list(totals)] = list(totals.values())
+    weights = _recency(-days, _TREND_MEMORY_DAYS)
+
+    # Every weekday starts with one imaginary day of average sales.
+    relative = weights * sold / np.average(sold, weights=weights)
+    factors = (np.bincount(days % 7, relative, 7) + 1) / (np.bincount(days % 7, weights, 7) + 1)
+
+    def level_and_trend(day: np.ndarray) -> np.ndarray:
+        return factors[day % 7] * np.stack([np.ones(len(day)), day / 365])
+
+    past = level_and_trend(days)
+    moments = past * weights @ past.T + np.diag([0, _TREND_PENALTY])
+    fitted = np.linalg.solve(moments, past * weights @ sold)
+    return (fitted @ level_and_trend(np.arange(horizon_days))).clip(min=0).tolist()
 
 
 def pizza_demand_forecast(
@@ -33,22 +54,17 @@ def pizza_demand_forecast(
     names: DataFrame,
     first_day: date | str = "2021-06-01",
     horizon_days: int = 28,
-    history_weeks: int = 52,
 ) -> DataFrame:
     """Forecast each pizza's orders per day from ``first_day`` on, beside what really was ordered.
 
     Single pizzas are too noisy to show a trend or a weekly pattern, so both are fitted to the total
     of all pizzas, which is one number per day of history. Each pizza then gets its share of that
-    total, with recent days weighing most. Nothing from ``first_day`` on influences the forecast.
+    total. All history counts, recent days most, and nothing from ``first_day`` on does.
     """
-    history_days = 7 * history_weeks
     day = F.col("day")
-    start, end = (
-        F.date_add(as_date(first_day), days).cast("timestamp_ntz")
-        for days in (-history_days, horizon_days)
-    )
+    end = F.date_add(as_date(first_day), horizon_days).cast("timestamp_ntz")
     demand = materialize(
-        lines.where((F.col("order_time") >= start) & (F.col("order_time") < end))
+        lines.where(F.col("order_time") < end)
         .groupBy("pizza_id", F.datediff("order_time", as_date(first_day)).alias("day"))
         .count()
         .join(names, "pizza_id", "left_semi")
@@ -57,10 +73,8 @@ def pizza_demand_forecast(
     totals = _total_forecast(dict(history.groupBy("day").sum("count").collect()), horizon_days)
 
     # Whole-number weights keep the sums exact, whatever order the rows come in.
-    freshness = (day + history_days + 1).cast("decimal(5, 0)")
-    weighted = history.groupBy("pizza_id").agg(
-        F.sum(F.col("count") * freshness * freshness * freshness).alias("weight")
-    )
+    freshness = F.ceil(1e15 * _recency(-day, _SHARE_MEMORY_DAYS)).cast("decimal(16, 0)")
+    weighted = history.groupBy("pizza_id").agg(F.sum(F.col("count") * freshness).alias("weight"))
     share = F.col("weight").cast("double") / weighted.agg(F.sum("weight")).scalar()
     each_day = F.posexplode(literal_array(totals, "double"))
     return (

@@ -19,12 +19,6 @@ from platewise.operators.joins import lookup_join
 from platewise.quality.cleaning import readable_trips
 from platewise.sources.scratch import materialize
 
-# Limits that keep mistyped values from steering a fit or a prediction.
-_MAX_KM = 500.0
-_MAX_LOG_MINUTES = math.log(7 * 24 * 60)
-_MAX_LOG_PACE = math.log(2)
-_TREND_MONTHS = (-60.0, 2.0)
-
 # Where the fitted line of log minutes on log distance may change its slope.
 _LOG_KM_BENDS = (0.0, 1.0, 1.5, 2.0, 3.0)
 
@@ -32,6 +26,21 @@ _LOG_KM_BENDS = (0.0, 1.0, 1.5, 2.0, 3.0)
 _PRIOR_TRIPS = 3
 
 
+@dataclass(frozen=True)
+class DurationLimits:
+    """Limits that keep mistyped values from steering a fit or a prediction. No trip is left out.
+
+    A longer distance counts as ``max_km``, and no prediction exceeds ``max_minutes``. One trip
+    tells at most that its runner is ``max_pace`` times slower or faster than others. The trend over
+    time is followed within ``trend_months`` of the training date, and is level beyond them.
+    """
+
+    max_km: float = 500.0
+    max_minutes: float = 7 * 24 * 60
+    max_pace: float = 2.0
+    trend_months: tuple[float, float] = (-60.0, 2.0)
+
+
 @dataclass(frozen=True)
 class DurationModel:
     """A fitted model: the log minutes that all runners share, and each runner's ``pace``."""
@@ -39,20 +48,24 @@ class DurationModel:
     trained_before: date | str
     shared: Column
     paces: DataFrame
+    limits: DurationLimits
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_minutes`` to rows with ``runner_id``, ``pickup_ts``, ``distance_km``."""
-        described = _with_features(trips, self.trained_before)
-        log_minutes = clamp(self.shared + F.coalesce("pace", F.lit(0.0)), 0.0, _MAX_LOG_MINUTES)
+        described = _with_features(trips, self.trained_before, self.limits)
+        longest = math.log(self.limits.max_minutes)
+        log_minutes = clamp(self.shared + F.coalesce("pace", F.lit(0.0)), 0.0, longest)
         return lookup_join(described, self.paces, "runner_id", "left").select(
             *trips.columns, F.exp(log_minutes).alias("predicted_minutes")
         )
 
 
-def fit_duration_model(deliveries: DataFrame, train_before: date | str) -> DurationModel:
+def fit_duration_model(
+    deliveries: DataFrame, train_before: date | str, limits: DurationLimits = DurationLimits()
+) -> DurationModel:
     """Learn from the fully readable trips that were picked up before a date."""
     earlier = deliveries.where(_picked_up_before(train_before))
-    trips = _with_features(_measured_trips(earlier), train_before)
+    trips = _with_features(_measured_trips(earlier), train_before, limits)
 
     # The regression sees one weighted row per band of distance, hour and month.
     cells = trips.groupBy(F.ceil(F.col("log_km") * 4), "hour", "month").agg(
@@ -74,14 +87,17 @@ def fit_duration_model(deliveries: DataFrame, train_before: date | str) -> Durat
         category=(F.col("hour"), 24),
     )
 
-    surprise = clamp(F.log("minutes") - shared, -_MAX_LOG_PACE, _MAX_LOG_PACE)
+    most = math.log(limits.max_pace)
+    surprise = clamp(F.log("minutes") - shared, -most, most)
     pace = F.sum(surprise) / (F.count("*") + _PRIOR_TRIPS)
     paces = trips.groupBy("runner_id").agg(pace.alias("pace"))
-    return DurationModel(train_before, shared, materialize(paces))
+    return DurationModel(train_before, shared, materialize(paces), limits)
 
 
 def delivery_duration_model(
-    deliveries: DataFrame, train_before: date | str = "2021-04-01"
+    deliveries: DataFrame,
+    train_before: date | str = "2021-04-01",
+    limits: DurationLimits = DurationLimits(),
 ) -> DataFrame:
     """Train before a date, and set the prediction beside the minutes of every later trip.
 
@@ -89,7 +105,7 @@ def delivery_duration_model(
     """
     later = _measured_trips(deliveries.where(~_picked_up_before(train_before)))
     return (
-        fit_duration_model(deliveries, train_before)
+        fit_duration_model(deliveries, train_before, limits)
         .predict(later)
         .select("order_id", F.col("minutes").alias("actual_minutes"), "predicted_minutes")
     )
@@ -105,12 +121,12 @@ def _measured_trips(deliveries: DataFrame) -> DataFrame:
     return trips.where(F.col("minutes") > 0)
 
 
-def _with_features(trips: DataFrame, origin: date | str) -> DataFrame:
+def _with_features(trips: DataFrame, origin: date | str, limits: DurationLimits) -> DataFrame:
     months = F.datediff("pickup_ts", as_date(origin)) / 30
     return trips.withColumns(
         {
-            "log_km": F.log1p(clamp(F.col("distance_km"), 0.0, _MAX_KM)),
+            "log_km": F.log1p(clamp(F.col("distance_km"), 0.0, limits.max_km)),
             "hour": F.hour("pickup_ts"),
-            "month": F.floor(clamp(months, *_TREND_MONTHS)),
+            "month": F.floor(clamp(months, *limits.trend_months)),
         }
     )

@@ -18,8 +18,6 @@ from platewise.operators.joins import lookup_join
 from platewise.orders.lines import join_deliveries, order_summaries
 from platewise.sources.scratch import materialize
 
-# Larger orders are treated as this size, so that a few party orders do not steer the fit.
-_LARGE_ORDER = 10
 _HOURS_PER_PERIOD = 2
 
 # Every runner starts with this many imaginary failures, all of them expected.
@@ -32,11 +30,13 @@ class FailureModel:
 
     shared: Column
     runners: DataFrame
+    large_order: int
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``failure_probability``; needs ``runner_id``, ``order_time`` and ``pizza_count``."""
         log_odds = self.shared + F.coalesce("log_ratio", F.lit(0.0))
-        return lookup_join(_with_features(orders), self.runners, "runner_id", "left").select(
+        described = _with_features(orders, self.large_order)
+        return lookup_join(described, self.runners, "runner_id", "left").select(
             *orders.columns, probability(log_odds).alias("failure_probability")
         )
 
@@ -52,9 +52,13 @@ def assigned_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def fit_failure_model(orders: DataFrame) -> FailureModel:
-    """Learn from rows of ``assigned_orders``."""
-    described = _with_features(orders)
+def fit_failure_model(orders: DataFrame, large_order: int = 10) -> FailureModel:
+    """Learn from all rows of ``assigned_orders``.
+
+    An order of more than ``large_order`` pizzas counts as one of that size, here and when it is
+    scored, so that a few party orders do not steer the fit.
+    """
+    described = _with_features(orders, large_order)
     cells = described.groupBy("period", "size", "unassigned").agg(
         F.count("*").alias("orders"), F.avg(F.col("failed").cast("int")).alias("failure_rate")
     )
@@ -70,27 +74,30 @@ def fit_failure_model(orders: DataFrame) -> FailureModel:
     actual, expected = F.count_if("failed"), F.sum(probability(shared))
     ratio = (actual + _PRIOR_FAILURES) / (expected + _PRIOR_FAILURES)
     runners = described.groupBy("runner_id").agg(F.log(ratio).alias("log_ratio"))
-    return FailureModel(shared, materialize(runners))
+    return FailureModel(shared, materialize(runners), large_order)
 
 
 def failed_pickup_model(
-    lines: DataFrame, deliveries: DataFrame, train_before: date | str = "2021-04-01"
+    lines: DataFrame,
+    deliveries: DataFrame,
+    train_before: date | str = "2021-04-01",
+    large_order: int = 10,
 ) -> DataFrame:
     """Train on the orders placed before a date, and set the risk beside each later outcome."""
     orders = materialize(assigned_orders(lines, deliveries))
     is_earlier = F.col("order_time") < as_date(train_before).cast("timestamp_ntz")
     return (
-        fit_failure_model(orders.where(is_earlier))
+        fit_failure_model(orders.where(is_earlier), large_order)
         .predict(orders.where(~is_earlier))
         .select("order_id", "failed", "failure_probability")
     )
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
+def _with_features(orders: DataFrame, large_order: int) -> DataFrame:
     return orders.withColumns(
         {
             "period": (F.hour("order_time") / _HOURS_PER_PERIOD).cast("int"),
-            "size": F.least("pizza_count", F.lit(_LARGE_ORDER)),
+            "size": F.least("pizza_count", F.lit(large_order)),
             "unassigned": F.col("runner_id").isNull(),
         }
     )

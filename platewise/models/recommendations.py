@@ -3,8 +3,13 @@
 Two products are as similar as their sets of buyers (cosine similarity). A candidate's score is the
 sum of its similarities to everything that the customer has bought; ties, including all the
 candidates that score nothing, go to the more popular product. Every candidate is considered.
+
+Customers are dealt into shards and candidates into blocks. A task scores one shard against one
+block and keeps each customer's best few, and the best of those are the result. No row is made for a
+customer and a candidate, and no product is a shuffle key, so a best seller is no burden.
 """
 
+import math
 from datetime import date
 
 import numpy as np
@@ -15,11 +20,12 @@ from pyspark.sql import functions as F
 from platewise.functions.times import as_date
 from platewise.loyalty.customers import identified_purchases
 from platewise.operators.cooccurrence import cooccurrence, with_id_totals
-from platewise.operators.ranking import with_row_numbers
+from platewise.operators.sizes import dealt_into_tiles
 from platewise.sources.scratch import materialize
 
-# Up to this many products, the similarities go to every task as one matrix of at most 8 MB.
-MAX_MATRIX_PRODUCTS = 1000
+# Similarities that a task holds as a matrix, and customers in a shard.
+MATRIX_CELLS = 1_000_000
+_SHARD_CUSTOMERS = 100_000
 
 # Similarities are whole millionths, so scores add up exactly, in any order.
 _SCALE = 1_000_000
@@ -41,78 +47,70 @@ def product_recommendations(
         .groupBy("customer_id")
         .agg(F.collect_set("product_id").alias("bought"))
     )
-    counts = materialize(cooccurrence(customers, F.col("bought"), F.col("bought"), F.lit(1)))
-    cosine = F.col("together") / (F.sqrt("left_total") * F.sqrt("right_total"))
-    similarities = with_id_totals(counts).select(
-        "left_id", "right_id", F.ceil(cosine * _SCALE).alias("similarity")
-    )
-    products = counts.where(F.col("left_id") == F.col("right_id")).select(
-        F.col("left_id").alias("product_id"), F.col("together").alias("buyers")
-    )
-
-    by_popularity = [F.desc("buyers"), F.asc("product_id")]
-    leading = products.orderBy(*by_popularity).limit(MAX_MATRIX_PRODUCTS + 1).collect()
-    if len(leading) <= MAX_MATRIX_PRODUCTS:
-        return _rank_by_matrix(customers, similarities, [row.product_id for row in leading], slots)
-    ranked_products = with_row_numbers(products, by_popularity, "popularity")
-    return _rank_by_join(customers, similarities, ranked_products.drop("buyers"), slots)
-
-
-def _rank_by_matrix(
-    customers: DataFrame, similarities: DataFrame, by_popularity: list[int], slots: int
-) -> DataFrame:
-    """Score each batch of customers with one matrix product; nothing is shuffled."""
-    product_ids = np.array(by_popularity, dtype=np.int64)
-    id_order = np.argsort(product_ids)
-
-    def positions(ids):
-        return id_order[np.searchsorted(product_ids, ids.to_numpy(), sorter=id_order)]
-
-    left, right, values = similarities.toArrow().columns
-    matrix = np.zeros((len(product_ids), len(product_ids)))
-    matrix[positions(left), positions(right)] = values.to_numpy()
-    shared_matrix = customers.sparkSession.sparkContext.broadcast(matrix)
-
-    def rank_in_task(batches):
-        for batch in batches:
-            customer_ids, bought = batch.columns
-            owned = np.zeros((len(batch), len(product_ids)))
-            owned[bought.value_parent_indices().to_numpy(), positions(bought.flatten())] = 1
-            scores = np.where(owned == 1, -1, owned @ shared_matrix.value)
-            for slot in range(1, slots + 1):
-                # Columns are in order of popularity, and argmax takes the first of equal scores.
-                best = scores.argmax(axis=1)
-                (rows,) = np.nonzero(scores.max(axis=1) >= 0)
-                scores[rows, best[rows]] = -1
-                picks = [customer_ids.take(rows), np.full(len(rows), slot), product_ids[best[rows]]]
-                yield pa.record_batch(picks, ["customer_id", "slot", "product_id"])
-
-    return customers.mapInArrow(rank_in_task, "customer_id bigint, slot bigint, product_id bigint")
-
-
-def _rank_by_join(
-    customers: DataFrame, similarities: DataFrame, products: DataFrame, slots: int
-) -> DataFrame:
-    """The same ranking for a menu of any size, from the non-zero similarities alone."""
-    owned = customers.select("customer_id", F.explode("bought").alias("product_id"))
-    similar = owned.join(similarities, F.col("product_id") == F.col("left_id")).select(
-        "customer_id", F.col("right_id").alias("product_id"), "similarity"
+    candidates = materialize(_candidates(customers))
+    blocks = max(1, math.ceil(candidates.count() ** 2 / MATRIX_CELLS))
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    shards = math.ceil(max(customers.count() / _SHARD_CUSTOMERS, cores / blocks))
+
+    tile = ("shard", "block")
+    sharded = dealt_into_tiles(customers, "customer_id", ("shard", shards), ("block", blocks))
+    blocked = dealt_into_tiles(candidates, "product_id", ("block", blocks), ("shard", shards))
+    schema = "customer_id bigint, product_id bigint, score bigint, buyers bigint"
+    best_first = Window.partitionBy("customer_id").orderBy(
+        F.desc("score"), F.desc("buyers"), "product_id"
     )
-    # Whatever a customer owns, this many of the most popular products fill every open slot.
-    enough = F.sequence(F.lit(1), F.size("bought") + slots)
-    popular = (
-        customers.select("customer_id", F.explode(enough).alias("popularity"))
-        .join(products, "popularity")
-        .select("customer_id", "product_id", F.lit(0).alias("similarity"))
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "popularity")
     return (
-        similar.unionByName(popular)
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("similarity").alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .join(products, "product_id")
+        sharded.groupBy(*tile)
+        .cogroup(blocked.groupBy(*tile))
+        .applyInArrow(_tile_ranking(slots, MATRIX_CELLS), schema)
         .withColumn("slot", F.row_number().over(best_first))
         .where(F.col("slot") <= slots)
         .select("customer_id", F.col("slot").cast("bigint"), "product_id")
     )
+
+
+def _candidates(customers: DataFrame) -> DataFrame:
+    """Each product sold, with its ``buyers`` and the products that are ``similar`` to it at all."""
+    counts = materialize(cooccurrence(customers, F.col("bought"), F.col("bought"), F.lit(1)))
+    cosine = F.col("together") / (F.sqrt("left_total") * F.sqrt("right_total"))
+    similar = F.struct("left_id", F.ceil(cosine * _SCALE).alias("similarity"))
+    return (
+        with_id_totals(counts)
+        .groupBy(F.col("right_id").alias("product_id"))
+        .agg(F.max("right_total").alias("buyers"), F.collect_list(similar).alias("similar"))
+    )
+
+
+def _tile_ranking(slots: int, cells: int):
+    """The function that gives each customer of a shard their best candidates of a block."""
+
+    def rank(shard: pa.Table, block: pa.Table) -> pa.Table:
+        picks = [np.empty((4, 0), np.int64)]
+        if len(shard) and len(block):
+            block = block.sort_by([("buyers", "descending"), ("product_id", "ascending")])
+            products, buyers = block["product_id"].to_numpy(), block["buyers"].to_numpy()
+            similar = block["similar"].combine_chunks()
+            others, similarities = (field.to_numpy() for field in similar.flatten().flatten())
+            # One row per product that is similar to a candidate, and a last one for all the rest.
+            known, rows = np.unique(others, return_inverse=True)
+            matrix = np.zeros((len(known) + 1, len(products)))
+            matrix[rows, similar.value_parent_indices().to_numpy()] = similarities
+            matrix[np.searchsorted(known, products), np.arange(len(products))] = -np.inf
+
+            longest = shard["bought"].combine_chunks().value_lengths().to_numpy().max()
+            for part in shard.to_batches(max(1, cells // (int(longest) * len(products)))):
+                customers, bought = part["customer_id"].to_numpy(), part["bought"]
+                owned = bought.flatten().to_numpy()
+                rows = np.where(np.isin(owned, known), np.searchsorted(known, owned), -1)
+                starts = bought.offsets.to_numpy()[:-1]
+                scores = np.add.reduceat(matrix[rows], starts - starts[0])
+                for _ in range(slots):
+                    # Columns are in order of popularity, and argmax takes the first of equal scores.
+                    (open_,) = np.nonzero(scores.max(axis=1) >= 0)
+                    best = scores.argmax(axis=1)[open_]
+                    score = scores[open_, best].astype(np.int64)
+                    picks.append(np.stack([customers[open_], products[best], score, buyers[best]]))
+                    scores[open_, best] = -np.inf
+        return pa.table(list(np.hstack(picks)), ["customer_id", "product_id", "score", "buyers"])
+
+    return rank

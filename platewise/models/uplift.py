@@ -1,19 +1,18 @@
 """Estimating how much more customers spend because they joined the loyalty programme.
 
-Members differ from other customers before they join, so comparing the two outright would credit the
-programme with those differences. This is a matched difference in differences instead:
-
-* Each calendar month is a trial. Those who joined in it are its members; those who have not joined
-  by the end of the follow-up are its controls.
-* Both must have bought in the months before and again after the follow-up. Only people who still
-  come can join, so controls who had quietly left would otherwise flatter the programme.
-* Members are compared only with controls of the same stratum: similar visits, spend and recency in
-  the months before.
-* The outcome is the spend in the follow-up, which starts with the month of joining, less the spend
-  in as many months before.
-
-So the estimate is the extra spend of customers who stay; any effect on staying is not in it. It
-assumes that matched customers would have developed alike without the programme.
+Members differ from other customers before they join, and many sign up during a visit, so comparing
+the two outright would credit the programme with both. This is a matched difference in differences:
+
+* Everyone gets an index day. A member's is the day of joining. A customer who never joins is a
+  control twice: on one of their own visits and on any day of the period, both drawn by hash.
+* Members are compared only with controls of the same stratum: the month of the index day, whether
+  it was a visit, and similar visits, spend and recency in the window before it.
+* The outcome is the spend in the window after the index day, less that in the window before. The
+  index day itself is in neither, and nothing that happens after it decides who takes part.
+
+Those who had not bought in the window before have no past to be matched on, and those whose window
+after is not over have no outcome yet; the estimate is not about them. It assumes that a member's day
+of joining says no more about their future than a control's drawn day does.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,69 +20,70 @@ from pyspark.sql import functions as F
 
 from platewise.functions.times import month_start
 from platewise.loyalty.customers import identified_purchases
+from platewise.sources.scratch import materialize
 
-_STRATUM = ("cohort_month", "visit_band", "spend_band", "idle_months")
+_STRATUM = ("cohort_month", "on_visit", "visit_band", "spend_band", "idle_band")
 
 
-def _customer_months(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's ``spend`` and ``visits`` per ``month``, and their ``last_month`` of all."""
-    days_as_bits = F.bit_or(F.expr("shiftleft(1L, day(order_date))"))
-    return (
-        identified_purchases(purchases, menu)
-        .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
-        .agg(F.sum("price").alias("spend"), F.bit_count(days_as_bits).alias("visits"))
-        .withColumn("last_month", F.max("month").over(Window.partitionBy("customer_id")))
-    )
+def _trial_entries(visits: DataFrame, members: DataFrame, window_days: int) -> DataFrame:
+    """One row per customer and index day on which they serve as a ``member`` or as a control."""
+    period = visits.agg(F.min("order_date"), F.max("order_date")).first()
+    first_day, last_day = (F.lit(day).cast("date") for day in period)
 
+    # A customer has at most one row per day, so the calendar limits this window.
+    lot = F.xxhash64(F.lit("visit"), "customer_id", "order_date")
+    drawn_visit = F.min_by("order_date", lot).over(Window.partitionBy("customer_id"))
+    offset = F.pmod(F.xxhash64(F.lit("day"), "customer_id"), F.datediff(last_day, first_day) + 1)
+    drawn_days = F.array_distinct(F.array("drawn_visit", F.date_add(first_day, offset.cast("int"))))
+    # A member without a join date has a null index day, and so is neither member nor control.
+    index_days = F.when(F.col("member"), F.array("join_date")).otherwise(drawn_days)
 
-def _trial_entries(months: DataFrame, members: DataFrame, window_months: int) -> DataFrame:
-    """One row per customer and trial in which they serve as a ``member`` or as a control."""
-    joined = members.select(
-        "customer_id", month_start(F.col("join_date")).alias("joined"), F.lit(True).alias("listed")
-    )
-    after_follow_up = F.add_months("cohort_month", window_months)
-    # A member without a join date is neither: both tests are then null.
-    is_member = F.col("joined") == F.col("cohort_month")
-    is_control = F.col("listed").isNull() | (F.col("joined") >= after_follow_up)
-    # Each month of purchases counts in every trial that starts near enough before or after it.
-    offsets = F.sequence(F.lit(-window_months), F.lit(window_months - 1))
-    is_before = F.col("offset") < 0
+    since = F.datediff("order_date", "index_day")
+    before, after = since.between(-window_days, -1), since.between(1, window_days)
 
-    def total(measure: str, period: Column) -> Column:
-        return F.coalesce(F.sum(F.when(period, F.col(measure))), F.lit(0))
+    def spend(window: Column) -> Column:
+        return F.coalesce(F.sum(F.when(window, F.col("spend"))), F.lit(0))
 
-    def band(value: Column) -> Column:
-        return F.floor(F.log2(F.greatest(value, F.lit(0)) + 1))
+    def band(value: Column, factor: int) -> Column:
+        return F.floor(F.log(float(factor), F.greatest(value, F.lit(0)) + 0.5))
 
     return (
-        months.join(joined, "customer_id", "left")
-        .withColumn("offset", F.explode(offsets))
-        .withColumn("cohort_month", F.add_months("month", -F.col("offset")))
-        .where((is_member | is_control) & (F.col("last_month") >= after_follow_up))
-        .groupBy("customer_id", "cohort_month", is_member.eqNullSafe(True).alias("member"))
+        visits.join(members.withColumn("member", F.lit(True)), "customer_id", "left")
+        .fillna(False, "member")
+        .withColumn("drawn_visit", drawn_visit)
+        .withColumn("index_day", F.explode(index_days))
+        .where(F.datediff(last_day, "index_day") >= window_days)
+        .groupBy("customer_id", "index_day", "member")
         .agg(
-            band(total("visits", is_before)).alias("visit_band"),
-            band(total("spend", is_before)).alias("spend_band"),
-            F.min(F.when(is_before, -F.col("offset"))).alias("idle_months"),
-            (total("spend", ~is_before) - total("spend", is_before)).cast("double").alias("change"),
+            F.bool_or(since == 0).alias("on_visit"),
+            band(F.count_if(before), 2).alias("visit_band"),
+            band(spend(before), 3).alias("spend_band"),
+            F.floor(F.min(F.when(before, -since)) * 3 / (window_days + 1)).alias("idle_band"),
+            (spend(after) - spend(before)).cast("double").alias("change"),
         )
-        .where(F.col("idle_months").isNotNull())
+        .where(F.col("idle_band").isNotNull())
+        .withColumn("cohort_month", month_start(F.col("index_day")))
     )
 
 
 def membership_uplift_model(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame, window_months: int = 3
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, window_days: int = 90
 ) -> DataFrame:
-    """Extra dollars per member in the ``window_months`` from joining, by cohort and overall.
+    """Extra dollars per member in the ``window_days`` after joining, by cohort and overall.
 
     The overall row has a null ``cohort_month``. ``members`` counts those in the trial, and
     ``matched_members`` those with a control, on whom the estimate rests. ``uplift`` is
     ``member_change`` less ``control_change``. ``standard_error`` treats strata as independent,
-    although a control may serve in several months.
+    although a control may serve in two.
     """
+    visits = materialize(
+        identified_purchases(purchases, menu)
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum("price").alias("spend"))
+    )
     member, change = F.col("member"), F.col("change")
     strata = (
-        _trial_entries(_customer_months(purchases, menu), members, window_months)
+        _trial_entries(visits, members, window_days)
         .groupBy(*_STRATUM)
         .agg(
             F.count_if(member).alias("joiners"),

@@ -131,7 +131,7 @@ def test_recommendations_beat_the_most_popular_products(spark, medium_dir):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_both_ways_of_recommending_fill_the_same_slots(spark, request, monkeypatch, folder):
+def test_blocks_of_any_width_fill_the_same_slots(spark, request, monkeypatch, folder):
     data_dir = request.getfixturevalue(folder)
     history = products_by_customer(spark, data_dir, in_history=True)
     on_offer = set().union(*history.values())
@@ -142,10 +142,31 @@ def test_both_ways_of_recommending_fill_the_same_slots(spark, request, monkeypat
         assert [slot for slot, _ in picks] == [1, 2, 3, 4, 5][: len(on_offer - bought)]
         assert len({product for _, product in picks} & (on_offer - bought)) == len(picks)
 
-    monkeypatch.setattr(recommendations, "MAX_MATRIX_PRODUCTS", 2)
+    monkeypatch.setattr(recommendations, "MATRIX_CELLS", 2 * len(on_offer))
     assert_same_rows(QUERIES["product_recommendations"](spark, data_dir), rows)
 
 
+def test_a_large_menu_with_a_product_that_everyone_buys_matches_brute_force(spark):
+    rng, products, customers = random.Random(3), 1500, 1200
+    owned = np.zeros((customers, products))
+    for customer in range(customers):
+        owned[customer, [0, *rng.sample(range(products), rng.randrange(8))]] = 1
+    together, buyers = owned.T @ owned, owned.sum(axis=0)
+    assert np.count_nonzero(buyers) > 1000
+    root = np.sqrt(np.maximum(buyers, 1))
+    scores = owned @ np.ceil(together / np.outer(root, root) * 1_000_000)
+    expected = []
+    for customer in range(customers):
+        ranked = np.lexsort((-buyers, -scores[customer]))
+        offered = ranked[(owned[customer, ranked] == 0) & (buyers[ranked] > 0)]
+        expected += [(customer, slot, int(product)) for slot, product in enumerate(offered[:5], 1)]
+
+    purchases = [(int(customer), "2021-01-01", int(p)) for customer, p in zip(*np.nonzero(owned))]
+    menu = frame(spark, "menu", [(product, "dish", 1) for product in range(products)])
+    result = recommendations.product_recommendations(frame(spark, "purchases", purchases), menu)
+    assert_same_rows(result, expected)
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, medium_dir):
     customers = as_pandas(QUERIES["customer_segments"](spark, medium_dir))
     points = np.log1p(customers[["visit_count", "spend", "idle_days"]].clip(lower=0))
@@ -183,30 +204,79 @@ def test_forecast_beats_last_week_and_ignores_later_rows(spark, medium_dir):
     assert_same_rows(again, [(pizza, day, 0, forecast) for pizza, day, _, forecast in rows])
 
 
-@pytest.mark.parametrize("extra_items", [0, 2])
-def test_uplift_recovers_a_planted_effect_although_big_spenders_join_more(spark, extra_items):
-    rng = random.Random(5)
+def test_forecast_learns_from_lines_of_any_age(spark):
+    def forecast(*older: tuple) -> dict[int, float]:
+        recent = [(1, f"2021-05-{day:02d}") for day in range(1, 32)]
+        lines = [(1, 1, pizza, "", "", time) for pizza, time in [*recent, *older]]
+        names = frame(spark, "pizza_names", [(1, "Plain"), (2, "Seasonal")])
+        result = demand.pizza_demand_forecast(frame(spark, "customer_orders", lines), names)
+        return dict(rows_of(result.groupBy("pizza_id").sum("forecast_pizzas")))
+
+    assert forecast() == pytest.approx({1: 28, 2: 0})
+    assert forecast((2, "2020-01-15"))[2] > forecast((2, "1900-01-01"))[2] > 0
+
+
+def test_the_limits_of_the_delivery_models_are_parameters(spark):
+    history = [(km, 1, "2021-03-01 12:00:00", f"{km}km", str(3 * km)) for km in range(1, 60)]
+    schema = "runner_id bigint, pickup_ts timestamp_ntz, distance_km double"
+    far = frame(spark, schema, [(1, "2021-04-02 12:00:00", 50.0)])
+    limits = durations.DurationLimits(max_minutes=100)
+    model = durations.fit_duration_model(frame(spark, "runner_orders", history), SPLIT, limits)
+    assert model.predict(far).first().predicted_minutes == pytest.approx(100)
+
+    schema = "runner_id bigint, order_time timestamp_ntz, pizza_count bigint, failed boolean"
+    rows = [(1, "2021-03-01 12:00:00", size, n < size) for size in (12, 40) for n in range(100)]
+    orders = frame(spark, schema, rows)
+    for large_order, different_risks in ((10, 1), (50, 2)):
+        risks = failures.fit_failure_model(orders, large_order).predict(orders)
+        assert risks.select("failure_probability").distinct().count() == different_risks
+
+
+def overall_uplift(purchases, menu, members):
+    return uplift.membership_uplift_model(purchases, menu, members).where("cohort_month IS NULL").first()
+
+
+@pytest.mark.parametrize("on_a_visit", [True, False])
+def test_uplift_finds_nothing_in_a_placebo(spark, large_dir, on_a_visit):
+    purchases, menu, members = read_tables(spark, large_dir, "purchases", "menu", "members")
+    untouched = purchases.join(members, "customer_id", "left_anti")
+    visits = untouched.dropna().groupBy("customer_id").agg(F.sort_array(F.collect_set("order_date")))
+
+    # These memberships are made up for the test, and change no purchase.
+    rng, any_day = random.Random(1), [date(2020, 1, 1) + timedelta(n) for n in range(547)]
+    fake = [
+        (customer, rng.choice(days if on_a_visit else any_day))
+        for customer, days in sorted(rows_of(visits))
+        if rng.random() < 0.25
+    ]
+    overall = overall_uplift(untouched, menu, frame(spark, "members", fake))
+    assert overall.matched_members > 300
+    assert abs(overall.uplift) < 2 * overall.standard_error
+
+
+@pytest.mark.parametrize("extra_visits", [0, 2])
+def test_uplift_recovers_a_planted_effect_although_big_spenders_join_more(spark, extra_visits):
+    rng, start = random.Random(5), date(2020, 1, 1)
     purchases, members = [], []
-    for customer in range(900):
-        appetite, last_month = rng.choice([1, 3, 8]), rng.choice([4, 7, 12, 12])
-        joins = rng.randint(4, min(8, last_month)) if rng.random() < appetite / 12 else None
-        if joins:
-            members.append((customer, date(2020, joins, 1)))
-        for month in range(1, last_month + 1):
-            growth = month // 4 if appetite == 8 else 0
-            effect = extra_items if joins and month >= joins else 0
-            for _ in range(appetite + growth + effect + rng.randrange(2)):
-                purchases.append((customer, date(2020, month, rng.randint(1, 28)), 1))
-
-    result = uplift.membership_uplift_model(
+    for customer in range(20_000):
+        # Customers come about once a month, sign up during a visit, and at some time stay away.
+        appetite, leaves = rng.choice([1, 4]), rng.choice([150, 250, 400, 400])
+        days = [day for day in range(leaves) if rng.random() < 1 / 30]
+        items = [day for day in days for _ in range(appetite + (appetite > 1 and day > 200))]
+        if days and rng.random() < appetite / 8:
+            joins = rng.choice(days)
+            members.append((customer, start + timedelta(joins)))
+            items += [joins + rng.randint(1, 90) for _ in range(extra_visits)]
+        purchases += [(customer, start + timedelta(day), 1) for day in items if day < 400]
+
+    overall = overall_uplift(
         frame(spark, "purchases", purchases),
         frame(spark, "menu", [(1, "tea", 10)]),
         frame(spark, "members", members),
     )
-    overall = result.where("cohort_month IS NULL").first()
-    assert overall.uplift == pytest.approx(3 * 10 * extra_items, abs=4)
+    assert overall.uplift == pytest.approx(10 * extra_visits, abs=4)
     assert 0 < overall.standard_error < 2
-    assert overall.matched_members > 100
+    assert overall.matched_members > 1000
 
 
 def assert_usable_predictions(result) -> None:
