@@ -17,6 +17,7 @@ from platewise.llm.arrays import Ragged, changes
 from platewise.llm.bit_codes import Codes, code_bits, encode, rotate
 from platewise.llm.frames import map_groups, one_per_id, with_computed
 from platewise.llm.vectors import by_length, matrix_of, norms_of, unit, usable_vector
+from platewise.operators.sizes import dealt_into_tiles
 from platewise.sources.scratch import materialize
 
 # Estimates, or components of differences, that a task works on at a time.
@@ -115,11 +116,13 @@ def nearest_neighbours(
                 part = asking.slice(start, step)
                 yield shard.search(part["id"].to_numpy(), matrix_of(part["vector"]), quantizer)
 
-    tiles = _dealt(index.rows, "shard", shards, "batch", batches).unionByName(
-        _dealt(queries, "batch", batches, "shard", shards), allowMissingColumns=True
-    )
+    sharded = dealt_into_tiles(index.rows, "id", ("shard", shards), ("batch", batches))
+    batched = dealt_into_tiles(queries, "id", ("batch", batches), ("shard", shards))
+    tiles = sharded.unionByName(batched, allowMissingColumns=True)
     schema = "query_id bigint, id bigint, score double"
-    found = map_groups(tiles, ["dims", "shard", "batch"], search, schema)
+    found = map_groups(
+        tiles.withColumn("dims", F.size("vector")), ["dims", "shard", "batch"], search, schema
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
     return ranked.where(F.col("rank") <= k)
@@ -185,10 +188,3 @@ def _blocks(vectors: DataFrame, block_values: int) -> int:
     # A row counts for a few components more than it has, for its code and its scalars.
     values = vectors.agg(F.sum(F.size("vector") + 16)).first()[0]
     return math.ceil((values or 1) / block_values)
-
-
-def _dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-    """Each row in one block of its own side, repeated for every block of the other side."""
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    repeated = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-    return repeated.withColumns({own: block, "dims": F.size("vector")})
