@@ -57,17 +57,17 @@ class AdditiveModel:
 
 
 def fit_additive(
-    features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, boosting: Boosting = Boosting()
 ) -> AdditiveModel:
-    """Fit tables to 0/1 labels. Without rows, every probability is 0.5."""
-    prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    """Fit tables to 0/1 labels, each row counting so many times. No rows give chances of 0.5."""
+    prior = float(np.log((counts @ labels + 1) / (counts @ (1 - labels) + 1)))
     model = AdditiveModel([_edges(column, boosting.bins) for column in features.T], prior, {})
     bins, log_odds = model.bins(features), np.full(len(labels), prior)
 
     def histograms(cells: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
         """The sums of the loss's negative gradient and of its curvature in each cell."""
         chance = sigmoid(log_odds)
-        parts = labels - chance, chance * (1 - chance)
+        parts = counts * (labels - chance), counts * chance * (1 - chance)
         return np.stack([np.bincount(cells, part, np.prod(shape)).reshape(shape) for part in parts])
 
     def boost(terms: list[Term]) -> None:
@@ -104,7 +104,7 @@ def _edges(values: np.ndarray, bins: int) -> np.ndarray:
 def _best_tree(sums: np.ndarray) -> tuple[float, np.ndarray]:
     """The gain and the table of Newton steps of the best tree that cuts each axis once.
 
-    That is a stump for one feature and four quadrants for a pair. Running sums score all cuts at once.
+    That is a stump for a feature and four quadrants for a pair. Running sums score all cuts.
     """
     leaves = [sums]
     for axis in range(1, sums.ndim):

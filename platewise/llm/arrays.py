@@ -165,7 +165,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def hash_windows(sequences: Ragged, width: int) -> Ragged:
-    """A hash of every run of ``width`` values in each row. A shorter row is one run, if not empty."""
+    """A hash of every run of ``width`` values in each row. A shorter, non-empty row is one run."""
     lengths = sequences.lengths
     # Zeros after each row keep its windows from reaching into the next.
     places = np.arange(len(sequences.values)) + sequences.rows() * (width - 1)

@@ -1,8 +1,8 @@
 """One-bit codes of randomly rotated vectors (RaBitQ; Gao and Long, 2024).
 
 A unit vector is rotated at random and only the signs of its coordinates are kept. Its inner product
-with a query is estimated, without bias, from those bits and from one scalar: how well the signs line
-up with the vector. The same scalar bounds the error.
+with a query is estimated, without bias, from those bits and from one scalar: how well the signs
+line up with the vector. The same scalar bounds the error.
 """
 
 import math
@@ -10,17 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A query's coordinates are rounded to this many bits, so that it too is a few planes of packed bits.
+# A query's coordinates are cut to this many bits, so that it too is a few planes of packed bits.
 _QUERY_BITS = 4
 
 
 def code_bits(dims: int, min_bits: int) -> int:
-    """The length of a code: a power of two. Padding a vector with zeros makes its code more exact."""
+    """The length of a code: a power of two. Padding with zeros makes a code more exact."""
     return 1 << (max(dims, min_bits, 64) - 1).bit_length()
 
 
 def rotate(rows: np.ndarray, bits: int, seed: int) -> np.ndarray:
-    """A random rotation into ``bits`` dimensions: three times random signs and a Hadamard transform."""
+    """A random rotation into ``bits`` dimensions: random signs and a Hadamard transform, thrice."""
     result = np.zeros((bits, len(rows)), np.float32)
     result[: rows.shape[1]] = rows.T
     for signs in np.random.default_rng([seed, bits]).choice([-1, 1], (3, bits, 1)):
@@ -32,7 +32,7 @@ def rotate(rows: np.ndarray, bits: int, seed: int) -> np.ndarray:
 
 
 def encode(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The packed signs of rotated unit vectors, and the cosine between each vector and its signs."""
+    """The packed signs of rotated unit vectors, and each vector's cosine with its signs."""
     alignment = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
     return np.packbits(rotated > 0, axis=1), np.where(alignment > 0, np.minimum(alignment, 1), 1)
 

@@ -26,7 +26,7 @@ _TRIAL_CODES, _TRIAL_PAIRS = 16, 500
 
 @dataclass(frozen=True)
 class CapFilters:
-    """Independent codes of ``words ** 3`` filters each. All that is random follows from the seed."""
+    """Independent codes of ``words ** 3`` filters each, all derived from the seed."""
 
     words: int
     height: float

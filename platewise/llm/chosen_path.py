@@ -57,7 +57,7 @@ class ChosenPath:
 
     @property
     def trees(self) -> int:
-        """Enough trees that, however deep they grow, they cause at most half of the allowed misses."""
+        """Enough trees to cause at most half of the allowed misses, however deep they grow."""
         together, dies_out = self.threshold**_TOKENS_PER_STEP, 0.0
         for _ in range(100):
             dies_out = (1 - together + together * dies_out) ** self.branches

@@ -2,8 +2,8 @@
 
 Equal vectors are reduced to one. The others are joined on the filters that they pass, and those
 that meet are verified in double precision. A close pair shares many filters but is counted in only
-one: the most crowded of them. Most members of a dense group have the same most crowded filter, their
-*home*, so the group is compared once there and is skipped in all its other filters.
+one: the most crowded of them. Most members of a dense group have the same most crowded filter,
+their *home*, so the group is compared once there and is skipped in all its other filters.
 """
 
 import numpy as np
@@ -58,7 +58,8 @@ def embedding_duplicates(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
     filters = CapFilters.design(distinct.count(), threshold, recall, seed)
-    suspects = materialize(_shared_filters(distinct, filters).join(distinct.drop("fingerprint"), "id"))
+    shared = _shared_filters(distinct, filters)
+    suspects = materialize(shared.join(distinct.drop("fingerprint"), "id"))
     found = materialize(_verify(suspects, threshold, block_rows))
 
     components = connected_components(found.select("id", "anchor")).toDF("id", "component")
@@ -82,7 +83,7 @@ def embedding_duplicates(
 
 
 def _shared_filters(vectors: DataFrame, filters: CapFilters) -> DataFrame:
-    """For each vector that shares filters with others, those ``buckets``, the most crowded first."""
+    """For each vector that shares filters with others, those ``buckets``, most crowded first."""
 
     def decode(batch: pa.Array):
         owners, numbers = [], []
@@ -101,7 +102,8 @@ def _shared_filters(vectors: DataFrame, filters: CapFilters) -> DataFrame:
     )
     sizes = postings.groupBy("bucket").count().where(F.col("count") > 1)
     ranked = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
-    return lookup_join(postings, sizes, "bucket").groupBy("id").agg(ranked["bucket"].alias("buckets"))
+    shared = lookup_join(postings, sizes, "bucket")
+    return shared.groupBy("id").agg(ranked["bucket"].alias("buckets"))
 
 
 def _verify(suspects: DataFrame, threshold: float, block_rows: int) -> DataFrame:
@@ -118,7 +120,8 @@ def _verify(suspects: DataFrame, threshold: float, block_rows: int) -> DataFrame
             for group in connected_groups(linked):
                 yield ids[group], linked[group] @ copies, np.full(len(group), ids[group].min())
 
-    members = suspects.select("id", "buckets", F.posexplode("buckets").alias("rank", "bucket")).select(
+    ranked = suspects.select("*", F.posexplode("buckets").alias("rank", "bucket"))
+    members = ranked.select(
         "bucket",
         "id",
         "rank",

@@ -43,7 +43,8 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for span in spans(lengths_of(batch) + _ROW_OVERHEAD, slice_size):
-                yield pa.StructArray.from_arrays(_typed(compute(batch[span]), fields), fields=fields)
+                columns = _typed(compute(batch[span]), fields)
+                yield pa.StructArray.from_arrays(columns, fields=fields)
 
     # Behind a generator the function runs once, however many columns and filters use its result.
     result = f"computed_{uuid.uuid4().hex}"
@@ -98,7 +99,7 @@ def one_per_id(rows: DataFrame, id_col: str, version: Column) -> DataFrame:
 
 
 def _typed(columns: Columns, fields: Iterable[pa.Field]) -> list[pa.Array]:
-    return [pa.array(column).cast(field.type) for column, field in zip(columns, fields, strict=True)]
+    return [pa.array(part).cast(field.type) for part, field in zip(columns, fields, strict=True)]
 
 
 def _runs_of_equal_keys(

@@ -23,7 +23,7 @@ class LinearModel:
     intercept: float
 
     def probability(self, features: Ragged, inputs: np.ndarray | None = None) -> np.ndarray:
-        """For each row of buckets, and of ``inputs`` if the model has any, the chance of label 1."""
+        """The chance of label 1 for each row of buckets, and of ``inputs`` if there are any."""
         weighted = np.zeros(max(features.values.max(initial=0), *self.buckets[-1:], 0) + 1, bool)
         weighted[self.buckets] = True
         present = features.where(weighted[features.values])
@@ -37,6 +37,7 @@ class LinearModel:
 def fit_logistic(
     features: Ragged,
     labels: np.ndarray,
+    counts: np.ndarray,
     inputs: np.ndarray | None = None,
     scales: np.ndarray | None = None,
     l1: float = 0.0,
@@ -44,9 +45,10 @@ def fit_logistic(
 ) -> LinearModel:
     """Minimise the summed log loss plus an elastic-net penalty on the bucket weights.
 
-    A row of ``features`` lists the buckets present. ``scales``, indexed by bucket, gives a feature
-    another value than 1; the larger it is, the less its weight is held back. The intercept and the
-    weights of ``inputs`` bear only a slight penalty, which keeps them finite if all labels agree.
+    A row of ``features`` lists the buckets present, and its loss counts ``counts`` times.
+    ``scales``, indexed by bucket, gives a feature another value than 1; the larger it is, the less
+    its weight is held back. The intercept and the weights of ``inputs`` bear only a slight penalty,
+    which keeps them finite if all labels agree.
     """
     inputs = np.empty((len(labels), 0)) if inputs is None else inputs
     dense = np.column_stack([inputs, np.ones(len(labels))])
@@ -58,9 +60,9 @@ def fit_logistic(
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = features.with_values(weights[columns]).reduce(np.add) + dense @ weights[split:]
-        errors = sigmoid(log_odds) - labels
+        errors = counts * (sigmoid(log_odds) - labels)
         slope = np.append(np.bincount(columns, np.repeat(errors, lengths), split), errors @ dense)
-        loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + ridge @ weights**2 / 2
+        loss = counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + ridge @ weights**2 / 2
         return loss, slope + ridge * weights
 
     support = np.append(np.bincount(columns, minlength=split), (dense**2).sum(axis=0))

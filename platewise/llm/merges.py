@@ -35,7 +35,7 @@ class MergeTable:
         self._ranks, self._products = np.array([*merges.values(), (_NO_PAIR, -1)]).T.copy()
 
     def apply(self, words: Ragged) -> np.ndarray:
-        """Merge until no pair remains. Each result stands where its first symbol did; the rest is -1."""
+        """Merge until no pair remains. A result stands where its first symbol did, -1 elsewhere."""
         result = np.full(len(words.values), -1, np.int32)
         is_long = words.lengths > LONGEST_ARRAY_WORD
         for word in np.flatnonzero(is_long):

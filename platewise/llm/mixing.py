@@ -45,7 +45,7 @@ class Mix:
     id_col: str
 
     def report(self) -> DataFrame:
-        """Every document's ``size``, ``source_size``, ``target``, tokens ``taken`` and ``source``."""
+        """Every document's ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
         copies = self.schedule.groupBy("id").count()
         counted = lookup_join(self.sizes, self.targets, "queue").join(copies, "id", "left")
         return counted.select(
@@ -58,7 +58,10 @@ class Mix:
         )
 
     def take(self, documents: DataFrame) -> DataFrame:
-        """The mix itself: the documents with their own columns, in order, repeated as scheduled."""
+        """The mix itself: the documents with their own columns, in order, repeated as scheduled.
+
+        Of rows that repeat an id, the one that hashes lowest stands for the document.
+        """
         keyed = documents.select(F.col(self.id_col).alias("id"), F.struct("*").alias("document"))
         single = one_per_id(keyed, "id", F.xxhash64(F.col("document").cast("string")))
         return sort_evenly(single.join(self.schedule, "id"), [F.col("start")]).select("document.*")
@@ -87,8 +90,7 @@ def mix_sources(
     """
     if max_epochs < 1 or (budget or 0) < 0:
         raise ValueError("max_epochs must be at least 1, and the budget not negative")
-    source_type = documents.select(source_col).schema[0].dataType
-    queue = F.struct(F.col(source_col).cast(source_type).alias("source")).alias("queue")
+    queue = F.struct(F.col(source_col).cast("string").alias("source")).alias("queue")
     tokens = F.greatest(size.cast("bigint"), F.lit(0)).alias("size")
     sized = documents.select(F.col(id_col).alias("id"), queue, tokens)
     sizes = materialize(one_per_id(sized, "id", F.struct("size", "queue")))
@@ -119,7 +121,7 @@ def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame
     """
     room, weight = F.col("source_size") * max_epochs, F.col("weight")
     filling = Window.orderBy(F.try_divide(room, weight).asc_nulls_last(), "queue")
-    full = F.coalesce(F.sum(room).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    full = F.sum(room).over(filling) - room
     emptying = Window.orderBy(F.try_divide(room, weight).desc_nulls_first(), F.desc("queue"))
     levels = sources.withColumn("level", F.try_divide(budget - full, F.sum(weight).over(emptying)))
     level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
@@ -156,4 +158,5 @@ def _with_start(
 ) -> DataFrame:
     """Sort each range, and add ``start``: the tokens before each row."""
     running = F.sum("size").over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.join(starts, keys).withColumn("start", F.col("range_start") + running - F.col("size"))
+    start = F.col("range_start") + running - F.col("size")
+    return rows.join(starts, keys).withColumn("start", start)

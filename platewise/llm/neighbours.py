@@ -128,6 +128,17 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= k)
 
 
+def measured_recall(index: BitIndex, queries: DataFrame, **options) -> float | None:
+    """The share of the true neighbours that a search with these options finds, if there are any.
+
+    The truth comes from a search that rules nothing out, so a few queries are all it should get.
+    """
+    found = nearest_neighbours(index, queries, **options).drop("rank", "score")
+    exact = nearest_neighbours(index, queries, **options | {"confidence": 1e30})
+    marked = exact.join(found.withColumn("hit", F.lit(1)), found.columns, "left")
+    return marked.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
+
+
 class _Shard:
     """The stored side of a tile."""
 
@@ -161,7 +172,8 @@ class _Shard:
         asked = np.repeat(np.arange(len(ids)), count)
         likeliest = np.argpartition(squares, count - 1, axis=1)[:, :count].ravel()
         to_beat = self._distances(queries, asked, likeliest).reshape(-1, count).max(axis=1)
-        ruled_out = squares - self._confidence * weight * errors > to_beat[:, None] ** 2 * (1 + 1e-9)
+        at_least = squares - self._confidence * weight * errors
+        ruled_out = at_least > to_beat[:, None] ** 2 * (1 + 1e-9)
         ruled_out[asked, likeliest] = False
         return np.nonzero(allowed & ~ruled_out)
 
@@ -175,7 +187,8 @@ class _Shard:
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vectors = rows.select(F.col(id_col).cast("bigint"), vector_col).toDF("id", "vector")
-    return one_per_id(vectors.where(usable_vector("vector").isNotNull()), "id", F.xxhash64("vector"))
+    usable = vectors.where(usable_vector("vector").isNotNull())
+    return one_per_id(usable, "id", F.xxhash64("vector"))
 
 
 def _leading_bits(values: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ _PLANE_COUNTS = {"byte": 4, "bit": 32}
 
 @dataclass(frozen=True)
 class PlaneLayout:
-    """The ids in a chunk, which is the least that a reader unpacks; the planes; the zstandard level."""
+    """The ids per chunk, the least that a reader unpacks; the kind of planes; the zstd level."""
 
     chunk_ids: int = 1 << 16
     planes: Literal["byte", "bit"] = "byte"

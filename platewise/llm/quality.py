@@ -26,14 +26,14 @@ def fit_quality_model(
     Only the text is an input. Null labels are ignored, and with no label every text scores 0.5.
     """
 
-    def measure(texts: pa.Array):
+    def measure(texts: pa.Array) -> Ragged:
         widths = np.full(len(texts), len(STATISTICS))
-        return [Ragged.of_lengths(text_statistics(texts).ravel(), widths).to_lists()]
+        return Ragged.of_lengths(text_statistics(texts).ravel(), widths)
 
     sample = labelled_sample(documents, labels, [label_col], max_examples, id_col, text_col)
-    measured = with_computed(sample, F.col("text"), measure, "features array<float>")
-    features, targets = collect_examples(measured, 1)
-    return fit_additive(features.values.reshape(-1, len(STATISTICS)), targets[:, 0], boosting)
+    examples = collect_examples(sample, measure, "float", label_count=1)
+    features = examples.features.values.reshape(-1, len(STATISTICS))
+    return fit_additive(features, examples.labels[:, 0], examples.counts, boosting)
 
 
 def score_quality(

@@ -13,6 +13,7 @@ from platewise.llm.sentence_pieces import PieceModel, round_trip
 from platewise.llm.tables import (
     BYTE_PAIR_MODEL,
     SENTENCE_PIECE_MODEL,
+    labelled_corpus,
     read_corpus_table,
     tokenizer_file,
 )
@@ -32,14 +33,14 @@ def is_held_out() -> Column:
 
 def standard_toxicity_chain(spark: SparkSession, data_dir: str) -> ToxicityChain:
     """A chain that predicts spam (labelled as low quality) and then toxicity."""
-    documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
+    documents, labels = labelled_corpus(spark, data_dir)
     categories = labels.withColumn("spam", F.col("quality") == 0)
     return fit_toxicity_chain(documents, categories, ["spam", "toxic"])
 
 
 def standard_quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
     """A quality model fitted on the labels that are not held out."""
-    documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
+    documents, labels = labelled_corpus(spark, data_dir)
     return fit_quality_model(documents, labels.where(~is_held_out()))
 
 
@@ -51,7 +52,7 @@ def standard_mix(documents: DataFrame) -> Mix:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words, its source's size and target, and the words that the mix takes of it."""
+    """Each document's words, its source's size and target, and the words that the mix takes."""
     return standard_mix(read_corpus_table(spark, data_dir, "documents")).report()
 
 
@@ -63,7 +64,8 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is rejected as toxic, with its scores."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    scored = score_toxicity(documents, standard_toxicity_chain(spark, data_dir), REJECTED_CATEGORIES)
+    chain = standard_toxicity_chain(spark, data_dir)
+    scored = score_toxicity(documents, chain, REJECTED_CATEGORIES)
     return scored.select("doc_id", F.col("rejected").alias("toxic"), "toxic_score", "spam_score")
 
 
@@ -91,7 +93,7 @@ def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_store_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents to a token store, and return each one's place and checksum as read back."""
+    """Write all documents to a token store, and read back each one's place and checksum."""
     documents, path = read_corpus_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
     write_token_store(documents, path, BytePairEncoder(tokenizer_file(BYTE_PAIR_MODEL)), end_id=0)
     stored = read_token_store(spark, path, packed=True)
@@ -101,5 +103,6 @@ def token_store_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors for each vector whose id is divisible by 100."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    found = nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
+    asking = embeddings.where(F.col("vec_id") % 100 == 0)
+    found = nearest_neighbours(build_index(embeddings), asking)
     return found.sortWithinPartitions("query_id", "rank")

@@ -1,6 +1,7 @@
 """Bounded samples of labelled documents, on which the classifiers are fitted."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import Ragged
-from platewise.llm.frames import one_per_id, whole_text
+from platewise.llm.frames import one_per_id, whole_text, with_computed
+from platewise.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Features, a column per label with NaN for unknown, and what each example counts for."""
+
+    features: Ragged
+    labels: np.ndarray
+    counts: np.ndarray
 
 
 def labelled_sample(
@@ -19,30 +30,51 @@ def labelled_sample(
     id_col: str,
     text_col: str,
 ) -> DataFrame:
-    """The ``id``, ``text`` and array of ``labels`` of at most ``max_examples`` labelled documents.
+    """At most ``max_examples`` labelled documents: ``id``, ``text``, ``labels`` and ``stands_for``.
+
+    Documents with a positive label and those without each get half of the places, or what the
+    others leave, so a rare class is not crowded out; ``stands_for`` undoes that in the fit. Within
+    a class the ids that hash lowest are taken, however the tables are laid out.
 
-    They are those whose ids hash lowest, so the choice does not depend on how the tables are laid
-    out. A label is 1 if any row of its id has it above zero, and null if it is null in all of them.
+    A label is 1 if any row of its id has it above zero, and null if it is null in all of them.
     Documents with no label at all are left out, and an id that repeats is one example.
     """
+    if max_examples < 2:
+        raise ValueError("a sample needs room for both classes")
     flags = [F.max(F.col(name).cast("double") > 0).cast("double") for name in label_cols]
-    known = labels.groupBy(F.col(id_col).alias("id")).agg(F.array(*flags).alias("labels"))
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    chosen = (
-        known.where(F.exists("labels", F.isnotnull))
+    known = materialize(
+        labels.groupBy(F.col(id_col).alias("id"))
+        .agg(F.array(*flags).alias("labels"))
+        .where(F.exists("labels", F.isnotnull))
         .join(texts.select("id").distinct(), "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_examples)
+    )
+    is_positive = F.array_max("labels") > 0
+    positives, negatives = known.agg(F.count_if(is_positive), F.count_if(~is_positive)).first()
+
+    def drawn(rows: DataFrame, own: int, others: int) -> DataFrame:
+        places = max(max_examples // 2, max_examples - others)
+        lowest = rows.orderBy(F.xxhash64("id"), "id").limit(places)
+        return lowest.withColumn("stands_for", F.lit(max(own / places, 1.0)))
+
+    chosen = drawn(known.where(is_positive), positives, negatives).union(
+        drawn(known.where(~is_positive), negatives, positives)
     )
     examples = one_per_id(texts.join(F.broadcast(chosen), "id"), "id", F.xxhash64("text"))
     return examples.withColumn("text", whole_text("text"))
 
 
-def collect_examples(sample: DataFrame, label_count: int) -> tuple[Ragged, np.ndarray]:
-    """A sample's ``features`` and its labels, NaN where unknown, in order of id."""
-    table = sample.select("id", "features", "labels").toArrow().sort_by("id")
+def collect_examples(
+    sample: DataFrame, describe: Callable[[pa.Array], Ragged], feature_type: str, label_count: int
+) -> Examples:
+    """Have tasks turn a sample's texts into features, and gather only those, in order of id."""
+    schema = f"features array<{feature_type}>"
+    described = with_computed(sample, F.col("text"), lambda t: [describe(t).to_lists()], schema)
+    table = described.drop("text").toArrow().sort_by("id")
     features, labels = (Ragged.of_lists(_joined(table[name])) for name in ("features", "labels"))
-    return features, labels.values.reshape(len(table), label_count)
+    counts = table["stands_for"].to_numpy()
+    shaped = labels.values.reshape(len(table), label_count)
+    return Examples(features, shaped, counts / counts.min(initial=np.inf))
 
 
 def _joined(column: pa.ChunkedArray) -> pa.Array:

@@ -41,7 +41,8 @@ def encode_texts(
     def encode(texts: pa.Array):
         return [model.marked(model.encode(texts), add_start, add_end).to_lists()]
 
-    return with_computed(documents, whole_text(text_col), encode, "ids array<int>", TEXT_SLICE_BYTES)
+    text = whole_text(text_col)
+    return with_computed(documents, text, encode, "ids array<int>", TEXT_SLICE_BYTES)
 
 
 def decode_ids(rows: DataFrame, model: "PieceModel", ids_col: str = "ids") -> DataFrame:

@@ -22,6 +22,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def labelled_corpus(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The documents and their labels."""
+    return [read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

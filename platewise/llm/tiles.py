@@ -26,7 +26,8 @@ def into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     meets exactly once: on sides -1 and 1 of a tile, or in a tile where all sides are 0.
     """
     # Kin numerous enough to fill blocks get a cell of their own; the others share one.
-    own_cell = F.xxhash64("bucket", "passive", F.when(F.col("count") * 4 > block_rows, F.col("kin")))
+    numerous_kin = F.when(F.col("count") * 4 > block_rows, F.col("kin"))
+    own_cell = F.xxhash64("bucket", "passive", numerous_kin)
     cells = (
         members.groupBy("bucket", "passive", "kin")
         .count()
@@ -40,15 +41,16 @@ def into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
         .where((F.size("cells") > 1) | _must_meet(F.col("cells")[0], F.col("cells")[0]))
     )
 
-    def cell_of(*keys: str) -> Column:
-        return F.get(F.filter("cells", lambda cell: cell["cell"] == F.xxhash64(*keys)), 0)
+    def cell_of(*kin: str) -> Column:
+        wanted = F.xxhash64("bucket", "passive", *kin)
+        return F.get(F.filter("cells", lambda cell: cell["cell"] == wanted), 0)
 
     own, other = F.col("own"), F.col("other")
     here = F.xxhash64(own["cell"], F.pmod(F.xxhash64("id", "bucket"), own["blocks"]))
     there = F.xxhash64(other["cell"], "other_block")
     return (
         lookup_join(members, cells, "bucket")
-        .withColumn("own", F.coalesce(cell_of("bucket", "passive", "kin"), cell_of("bucket", "passive")))
+        .withColumn("own", F.coalesce(cell_of("kin"), cell_of()))
         .withColumn("other", F.explode(F.filter("cells", lambda cell: _must_meet(own, cell))))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), other["blocks"] - 1)))
         .select(

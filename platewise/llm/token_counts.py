@@ -27,12 +27,13 @@ def count_tokens(documents: DataFrame, encoder: Encoder, text_col: str = "text")
     def count(texts: pa.Array):
         return [encoder.encode(texts).lengths]
 
-    counted = with_computed(documents, whole_text(text_col), count, "n_tokens long", TEXT_SLICE_BYTES)
+    text = whole_text(text_col)
+    counted = with_computed(documents, text, count, "n_tokens bigint", TEXT_SLICE_BYTES)
     return counted.withColumn("tokenizer", F.lit(encoder.version))
 
 
 def inserted(counts: DataFrame) -> DataFrame:
-    """The changes for new documents, given with ``source``, ``lang``, ``tokenizer`` and ``n_tokens``.
+    """The changes for new documents, with ``source``, ``lang``, ``tokenizer`` and ``n_tokens``.
 
     Every row is a document, repeats too, and a null count is 0. Other columns are ignored.
     """
@@ -50,7 +51,7 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class TokenRollup:
-    """The totals stored at ``path``. The first commit creates them; there is one writer at a time."""
+    """The totals stored at ``path``, which the first commit creates. It has one writer at most."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
@@ -65,11 +66,11 @@ class TokenRollup:
         return self.table.merge(batch_id, reduce(DataFrame.union, more_changes, changes))
 
     def totals(self) -> DataFrame:
-        """``documents`` and ``tokens`` for each group that has any. Null is a source or language too."""
+        """``documents`` and ``tokens`` of each group that has any; null keys form groups too."""
         return self.table.read()
 
     def totals_by(self, *keys: str) -> DataFrame:
-        """Coarser totals, such as by ``"source"``. Different tokenizers are never added together."""
+        """Coarser totals, such as by ``"source"``. Different tokenizers are never added up."""
         return combine_by(["tokenizer", *keys], documents=F.sum, tokens=F.sum)(self.totals())
 
 

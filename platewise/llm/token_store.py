@@ -8,9 +8,11 @@ A store is a folder with three parts::
 
 Every attempt of a task writes a file of a new name, and only the attempt that Spark commits is
 named in the tables. A lost executor therefore leaves at most a file that nobody reads.
+Tasks reach these files through Arrow, which knows shared mounts, HDFS, S3, GCS and Azure.
 """
 
 import itertools
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -53,7 +55,7 @@ def write_token_store(
     store = Folder(spark, path)
     if store.entries("."):
         raise FileExistsError(f"{path} is not empty")
-    planes_uri = f"{store.uri}/planes"
+    planes_uri = _planes_uri(store)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -97,11 +99,12 @@ def read_token_store(spark: SparkSession, path: str, packed: bool = False) -> Da
     ``ids`` is an array or, if ``packed``, the bytes of little-endian unsigned 32-bit numbers. A
     store whose writing was not finished cannot be read.
     """
-    planes_uri = f"{Folder(spark, path).uri}/planes"
+    planes_uri = _planes_uri(Folder(spark, path))
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = FileSystem.from_uri(planes_uri)
-        for name, parts in itertools.groupby(_by_file(batches), lambda part: part["file"][0].as_py()):
+        runs = itertools.groupby(_by_file(batches), lambda part: part["file"][0].as_py())
+        for name, parts in runs:
             with files.open_input_file(f"{folder}/{name}") as file:
                 reader = PlaneReader(file)
                 for part in parts:
@@ -120,7 +123,13 @@ def read_token_store(spark: SparkSession, path: str, packed: bool = False) -> Da
         .sortWithinPartitions("shard", "offset")
     )
     ids_type = "binary" if packed else "array<int>"
-    return located.mapInArrow(read_shards, f"doc_id long, start long, n_tokens long, ids {ids_type}")
+    schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}"
+    return located.mapInArrow(read_shards, schema)
+
+
+def _planes_uri(store: Folder) -> str:
+    """Where the files of ids are, as Arrow names it: only Hadoop calls S3 ``s3a``."""
+    return re.sub("^s3[an]:", "s3:", f"{store.uri}/planes")
 
 
 def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

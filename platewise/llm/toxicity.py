@@ -24,6 +24,9 @@ _BUCKETS = 1 << 22
 _STEM_LENGTHS = (4, 6)
 _STUTTER_BUCKET = 0
 
+# The log odds of a category that no example has.
+_NEVER = -20.0
+
 _TYPOGRAPHIC_MARKS = "¡¿«»‘’‚“”„–—…"
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
@@ -72,11 +75,8 @@ def fit_toxicity_chain(
     predicts a probability near 0 for every text.
     """
     sample = labelled_sample(documents, labels, categories, training.max_examples, id_col, text_col)
-    hashed = with_computed(
-        sample, F.col("text"), lambda texts: [text_features(texts).to_lists()], "features array<int>"
-    )
-    features, targets = collect_examples(hashed, len(categories))
-    return ToxicityChain(tuple(categories), fit_links(features, targets, training))
+    examples = collect_examples(sample, text_features, "int", len(categories))
+    return ToxicityChain(tuple(categories), fit_links(examples, training))
 
 
 def score_toxicity(
@@ -147,33 +147,38 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes % _BUCKETS).astype(np.int32)
 
 
-def fit_links(
-    features: Ragged, targets: np.ndarray, training: ChainTraining
-) -> tuple[LinearModel, ...]:
-    """A model for each column of ``targets``, which holds 0, 1 or NaN for unknown."""
+def fit_links(examples: Examples, training: ChainTraining) -> tuple[LinearModel, ...]:
+    """A model for each column of labels."""
+    features, links, out_of_fold = examples.features, [], np.empty(examples.labels.shape)
     # Copies of a text share a fold, or one would give away the other's label.
-    fold = scramble(features.reduce(np.add).astype(np.uint64)) % training.folds
-    links, out_of_fold = [], np.empty(targets.shape)
-    for index, labels in enumerate(targets.T):
+    fold = scramble(features.reduce(np.bitwise_xor).astype(np.uint64)) % training.folds
+    for index, labels in enumerate(examples.labels.T):
         earlier = out_of_fold[:, :index]
-        links.append(_fit_link(features, earlier, labels, training))
-        if index + 1 < targets.shape[1]:
+        links.append(_fit_link(examples, earlier, labels, training))
+        if index + 1 < out_of_fold.shape[1]:
             for held_out in (fold == number for number in range(training.folds)):
-                model = _fit_link(features, earlier, np.where(held_out, np.nan, labels), training)
+                model = _fit_link(examples, earlier, np.where(held_out, np.nan, labels), training)
                 out_of_fold[held_out, index] = model.probability(features, earlier)[held_out]
     return tuple(links)
 
 
 def _fit_link(
-    features: Ragged, earlier: np.ndarray, labels: np.ndarray, training: ChainTraining
+    examples: Examples, earlier: np.ndarray, labels: np.ndarray, training: ChainTraining
 ) -> LinearModel:
     if not np.any(labels == 1):
-        return LinearModel(np.empty(0, int), np.empty(0), np.zeros(earlier.shape[1]), -20.0)
-    known = ~np.isnan(labels)
+        return LinearModel(np.empty(0, int), np.empty(0), np.zeros(earlier.shape[1]), _NEVER)
+    features, known = examples.features, ~np.isnan(labels)
     scales = _evidence(features, labels, training.max_features)
     telling = features.where((scales > 0)[features.values] & np.repeat(known, features.lengths))
-    examples = Ragged.of_lengths(telling.values, telling.lengths[known])
-    return fit_logistic(examples, labels[known], earlier[known], scales, training.l1, training.l2)
+    return fit_logistic(
+        Ragged.of_lengths(telling.values, telling.lengths[known]),
+        labels[known],
+        examples.counts[known],
+        earlier[known],
+        scales,
+        training.l1,
+        training.l2,
+    )
 
 
 def _evidence(features: Ragged, labels: np.ndarray, max_features: int) -> np.ndarray:
@@ -188,7 +193,7 @@ def _evidence(features: Ragged, labels: np.ndarray, max_features: int) -> np.nda
     np.add.at(elsewhere, negative, np.int32(1))
     misses = elsewhere[buckets]
     share = (np.sum(labels == 1) + 1) / (np.sum(labels >= 0) + 2)
-    # Every bucket starts with a few texts at the overall rate, so single sightings count for little.
+    # Every bucket starts with a few texts at the overall rate, so rare sightings count for little.
     ratio = np.log((hits / share + 4) / (misses / (1 - share) + 4))
     best = np.argsort(-ratio * np.sqrt(hits - 1), kind="stable")[:max_features]
     best = best[(hits[best] > 1) & (ratio[best] > 0)]

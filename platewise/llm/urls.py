@@ -52,12 +52,10 @@ def fit_url_model(
         .agg(F.array(F.max("bad").cast("double")).alias("labels"))
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_examples)
+        .withColumns({"text": F.col("id"), "stands_for": F.lit(1.0)})
     )
-    hashed = with_computed(
-        sample, F.col("id"), lambda urls: [gram_features(urls).to_lists()], "features array<int>"
-    )
-    features, labels = collect_examples(hashed, 1)
-    return fit_logistic(features, labels[:, 0], l1=l1, l2=l2)
+    examples = collect_examples(sample, gram_features, "int", label_count=1)
+    return fit_logistic(examples.features, examples.labels[:, 0], examples.counts, l1=l1, l2=l2)
 
 
 def judge_urls(
@@ -84,7 +82,8 @@ def judge_urls(
     )
     rule = _best_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
-    return scored.withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], learned)})
+    verdict = F.coalesce(rule["verdict"], learned)
+    return scored.withColumns({"rule": rule["name"], "verdict": verdict})
 
 
 def gram_features(addresses: pa.Array) -> Ragged:

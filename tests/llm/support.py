@@ -47,7 +47,7 @@ def prose(rng: random.Random, word_count: int) -> str:
 
 def documents_of(spark: SparkSession, texts: Sequence[str | None], tasks: int = 3) -> DataFrame:
     """A documents table whose ids are the texts' positions."""
-    rows = [(number, text, "en", "web", text and len(text) or 0) for number, text in enumerate(texts)]
+    rows = [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)]
     return frame(spark, SCHEMAS["documents"], rows).repartition(tasks)
 
 

@@ -82,7 +82,7 @@ def test_a_computed_column_is_sliced_run_once_and_sees_only_its_source(spark):
     def measure(texts: pa.Array):
         return arrays.lengths_of(texts), np.full(len(texts), len(texts))
 
-    rows = spark.range(100, numPartitions=1).selectExpr("id", "repeat('x', 968) AS text", "1 AS size")
+    rows = spark.range(100, numPartitions=1).selectExpr("id", "repeat('x', 968) text", "1 size")
     result = frames.with_computed(rows, F.col("text"), measure, "size long, seen long", 10_000)
     filtered = result.where("size > 0 AND seen > 0").select("size", "seen")
     assert physical_plan(filtered).count("ArrowEvalPython") == 1

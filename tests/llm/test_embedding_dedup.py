@@ -44,7 +44,8 @@ def test_the_sample_embeddings_match_brute_force(spark, medium_dir):
 def test_borderline_pairs_a_dense_group_and_copies_match_brute_force(spark):
     rng = np.random.default_rng(1)
     singles = unit(rng.standard_normal((300, 48)))
-    close, almost = at_cosine(rng, singles[:100], 0.980001), at_cosine(rng, singles[100:200], 0.979999)
+    close = at_cosine(rng, singles[:100], 0.980001)
+    almost = at_cosine(rng, singles[100:200], 0.979999)
     dense = at_cosine(rng, np.repeat(singles[:1], 400, axis=0), 0.99)
     vectors = np.vstack([singles, 7 * close, almost, dense, dense[:3], [dense[0]] * 200])
     ids = rng.permutation(len(vectors) + 50).tolist()
@@ -58,12 +59,13 @@ def test_borderline_pairs_a_dense_group_and_copies_match_brute_force(spark):
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(100 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1), (23, [-1.0], 1)]
+    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]
+    rows += [(22, [1.0, 2.0, 0.0], 1), (23, [-1.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(1, [1.0, 2.0], 1), (1, [1.0, 2.0], 1), (2, [1e300, 2e300], 1), (3, [1e-300, 2e-300], 1)]
+    rows += [(1, [1.0, 2.0], 1)] * 2 + [(2, [1e300, 2e300], 1), (3, [1e-300, 2e-300], 1)]
     rows += [(4, [3.0], 1), (5, [0.5], 1), (None, [1.0, 2.0], 1)]
     embeddings = with_clashes(frame(spark, DOUBLES, rows), "id vector space bucket kept copies")
-    linked = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 1, 4, True), (5, 1, 4, False)]
+    linked = [(n, 2, 1, n == 1) for n in (1, 2, 3)] + [(n, 1, 4, n == 4) for n in (4, 5)]
     assert_same_rows(embedding_duplicates(embeddings), alone + linked)
 
 
@@ -79,7 +81,8 @@ def test_an_empty_table_has_no_duplicates(spark):
 
 def test_list_decoding_finds_exactly_the_filters_that_a_point_passes():
     filters = CapFilters(words=12, height=0.3, codes=1, seed=0)
-    directions = np.array([np.concatenate(words) for words in itertools.product(*filters.codebook(0))])
+    choices = itertools.product(*filters.codebook(0))
+    directions = np.array([np.concatenate(words) for words in choices])
     assert np.linalg.norm(directions, axis=1) == pytest.approx(1, abs=1e-6)
     points = np.random.default_rng(2).standard_normal((200, directions.shape[1]))
     expected = set(zip(*np.nonzero(unit(points) @ directions.T >= filters.height)))

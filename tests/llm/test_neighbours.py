@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from platewise.llm import bit_codes, neighbours, queries
-from platewise.llm.neighbours import build_index, nearest_neighbours
+from platewise.llm.neighbours import build_index, measured_recall, nearest_neighbours
 from platewise.llm.tables import read_corpus_table
 from platewise.llm.vectors import unit
 from tests.llm.support import with_clashes
@@ -19,12 +19,12 @@ DOUBLES = "vec_id long, embedding array<double>"
 def assert_good_neighbours(result, vectors: dict[int, list], query_ids: list[int]) -> None:
     """Scores are exact, ranks follow them, and nearly all true neighbours are there."""
     rows, hits = sorted(rows_of(result)), 0
-    assert [row[:2] for row in rows] == [(q, rank) for q in sorted(query_ids) for rank in range(1, 11)]
+    assert [row[:2] for row in rows] == [(q, n) for q in sorted(query_ids) for n in range(1, 11)]
     for query in query_ids:
-        exact = {n: math.dist(vectors[query], vector) for n, vector in vectors.items() if n != query}
+        exact = {n: math.dist(vectors[query], vectors[n]) for n in vectors if n != query}
         found = [(score, number) for asked, _, number, score in rows if asked == query]
         assert found == sorted(found)
-        assert [score for score, _ in found] == pytest.approx([exact[n] for _, n in found], rel=1e-12)
+        assert all(score == pytest.approx(exact[n], rel=1e-12) for score, n in found)
         hits += len({n for _, n in found} & set(sorted(exact, key=lambda n: (exact[n], n))[:10]))
     assert hits >= 0.99 * len(rows)
 
@@ -32,14 +32,24 @@ def assert_good_neighbours(result, vectors: dict[int, list], query_ids: list[int
 def test_the_sample_embeddings_match_brute_force(spark, large_dir):
     vectors = dict(rows_of(read_corpus_table(spark, large_dir, "embeddings").drop("label")))
     result = queries.embedding_neighbours(spark, large_dir)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.schema.simpleString() == (
+        "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    )
     assert_good_neighbours(result, vectors, [number for number in vectors if number % 100 == 0])
 
 
+def test_the_error_bounds_are_what_keeps_the_recall(spark, large_dir):
+    embeddings = read_corpus_table(spark, large_dir, "embeddings")
+    index, asking = build_index(embeddings), embeddings.where("vec_id < 100")
+    assert measured_recall(index, asking, confidence=-3.0) < 0.8
+    assert measured_recall(index, asking) > 0.99
+
+
 def test_clusters_far_from_the_origin_are_searched_across_many_tiles(spark):
     rng = np.random.default_rng(1)
     centres = 50 + 5 * rng.standard_normal((6, 300))
-    points = centres[rng.integers(6, size=900)] + rng.standard_normal((900, 300)) * rng.random((900, 1))
+    scatter = rng.standard_normal((900, 300)) * rng.random((900, 1))
+    points = centres[rng.integers(6, size=900)] + scatter
     points[300:600] = points[0]
     vectors = dict(enumerate(points.tolist()))
     embeddings = frame(spark, DOUBLES, list(vectors.items()))
@@ -71,7 +81,8 @@ def test_an_empty_index_or_no_queries_give_no_rows(spark):
 def test_estimates_are_unbiased_and_within_their_bounds():
     rng = np.random.default_rng(2)
     stored, asking = unit(rng.standard_normal((2000, 100)) + 0.5), unit(np.eye(100)[:50] + 0.05)
-    rotated = [bit_codes.rotate(rows, bit_codes.code_bits(100, 64), seed=0) for rows in (stored, asking)]
+    bits = bit_codes.code_bits(100, 64)
+    rotated = [bit_codes.rotate(rows, bits, seed=0) for rows in (stored, asking)]
     assert rotated[1] @ rotated[0].T == pytest.approx(asking @ stored.T, abs=1e-5)
 
     packed, alignment = bit_codes.encode(rotated[0])

@@ -30,7 +30,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, medium_di
     odd = documents_of(spark, [*ODD_TEXTS, long_text]).withColumns(
         {"doc_id": -1 - F.col("doc_id"), "source": F.lit(None), "lang": F.lit(None)}
     )
-    docs = with_clashes(sample.union(odd).union(odd), "id score predicted rejected kept document ids")
+    clashing = "id score predicted rejected kept document ids"
+    docs = with_clashes(sample.union(odd).union(odd), clashing)
     given, harmless, good, single, mixed, encoded = stage_results(spark, docs, medium_dir, tmp_path)
     assert set(given) > set(harmless) > set(good) > set(single) > set(mixed)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from platewise.llm import queries
 from platewise.llm.additive import Boosting, fit_additive
 from platewise.llm.quality import fit_quality_model, score_quality, term_effects
-from platewise.llm.tables import SCHEMAS, read_corpus_table
+from platewise.llm.tables import SCHEMAS, labelled_corpus, read_corpus_table
 from platewise.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.support import ODD_TEXTS, documents_of, physical_plan, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
@@ -35,7 +35,7 @@ def test_held_out_documents_are_scored_well(spark, large_dir):
 
 
 def test_only_texts_and_training_labels_shape_a_score(spark, tmp_path, small_dir):
-    documents, labels = (read_corpus_table(spark, small_dir, name) for name in ("documents", "labels"))
+    documents, labels = labelled_corpus(spark, small_dir)
     blank = {"lang": F.lit("xx"), "source": F.lit("unknown"), "n_chars": F.lit(0).cast("long")}
     documents.withColumns(blank).repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
@@ -47,7 +47,8 @@ def test_only_texts_and_training_labels_shape_a_score(spark, tmp_path, small_dir
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     rng = random.Random(1)
     # The junk is deliberately corrupted prose, made up for the test.
-    examples = [prose(rng, rng.randint(20, 900)).replace(" ", " " if n % 3 else "#### ") for n in range(150)]
+    clean = [prose(rng, rng.randint(20, 900)) for _ in range(150)]
+    examples = [text if n % 3 else text.replace(" ", "#### ") for n, text in enumerate(clean)]
     labels = [(n, int(n % 3 > 0), None) for n in range(150)] * 2 + [(150, None, 1)]
     training = with_clashes(documents_of(spark, [*examples, None]), "id labels features quality")
     model = fit_quality_model(training.union(training), frame(spark, SCHEMAS["labels"], labels))
@@ -67,7 +68,8 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
 def test_without_labels_every_score_is_a_half(spark):
     model = fit_quality_model(documents_of(spark, []), frame(spark, SCHEMAS["labels"], []))
     assert score_quality(documents_of(spark, []), model).collect() == []
-    assert {row.score for row in score_quality(documents_of(spark, ODD_TEXTS), model).collect()} == {0.5}
+    scored = score_quality(documents_of(spark, ODD_TEXTS), model)
+    assert {row.score for row in scored.collect()} == {0.5}
 
 
 def test_the_measures_of_a_short_text_and_of_an_empty_one():
@@ -109,7 +111,8 @@ def test_tables_learn_a_bump_and_only_a_pair_learns_an_interaction():
     features = np.random.default_rng(2).uniform(-1, 1, (6000, 5))
 
     def fitted(labels: np.ndarray, pairs: int):
-        model = fit_additive(features[:4000], labels[:4000] * 1.0, Boosting(pairs=pairs))
+        training = features[:4000], labels[:4000] * 1.0, np.ones(4000)
+        model = fit_additive(*training, Boosting(pairs=pairs))
         return model, np.mean((model.probability(features[4000:]) > 0.5) == labels[4000:])
 
     assert fitted(np.abs(features[:, 0]) < 0.4, pairs=0)[1] > 0.97

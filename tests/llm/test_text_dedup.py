@@ -5,7 +5,6 @@ import random
 import string
 from collections import defaultdict
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -37,8 +36,9 @@ def brute_force(texts: dict[int, str | None]) -> list[tuple]:
     for number, members in sets.items():
         for shingle in members:
             holders[shingle].append(number)
-    touching = {pair for ids in set(map(tuple, holders.values())) for pair in itertools.combinations(ids, 2)}
-    links = [(a, b) for a, b in touching if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    groups = set(map(tuple, holders.values()))
+    pairs = {pair for ids in groups for pair in itertools.combinations(ids, 2)}
+    links = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
     smallest = smallest_reachable(sets, links)
     return [(n, len(sets[n]), smallest[n], smallest[n] == n) for n in sets]
 
@@ -55,7 +55,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def test_the_sample_corpus_matches_brute_force(spark, medium_dir):
-    texts = dict(rows_of(read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text")))
+    documents = read_corpus_table(spark, medium_dir, "documents")
+    texts = dict(rows_of(documents.select("doc_id", "text")))
     result = queries.duplicate_documents(spark, medium_dir)
     assert result.schema.simpleString() == (
         "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean>"
@@ -84,7 +85,8 @@ def test_loose_groups_and_shared_passages_match_brute_force_with_tiny_leaves(spa
     rng.shuffle(texts)
     expected = brute_force(dict(enumerate(texts)))
     assert 200 < sum(kept for *_, kept in expected) < 330
-    assert_same_rows(near_duplicates(documents_of(spark, texts), ChosenPath(leaf_size=16)), expected)
+    result = near_duplicates(documents_of(spark, texts), ChosenPath(leaf_size=16))
+    assert_same_rows(result, expected)
 
 
 def test_huge_groups_of_copies_take_a_few_checks_per_document(spark, monkeypatch):
@@ -119,10 +121,8 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
 
 def test_an_id_with_two_texts_counts_once_whichever_comes_first(spark):
     rows = [(-5, "alpha"), (2**62, "beta"), (7, "alpha"), (7, "beta")]
-    results = [
-        sorted(rows_of(near_duplicates(frame(spark, "key long, body string", order), ChosenPath(), "key", "body")))
-        for order in (rows, rows[::-1])
-    ]
+    tables = [frame(spark, "key long, body string", order) for order in (rows, rows[::-1])]
+    results = [sorted(rows_of(near_duplicates(t, id_col="key", text_col="body"))) for t in tables]
     assert results[0] == results[1]
     assert [kept for *_, kept in results[0]] in ([True, False, True], [True, True, False])
 

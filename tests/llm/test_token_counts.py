@@ -46,11 +46,12 @@ def test_totals_follow_a_random_history(spark, tmp_path, counts):
         gone, before, corpus = corpus[:20], corpus[20:35], corpus[35:]
         new, after = documents(50), documents(len(before))
         corpus += new + after
-        changes = inserted(counts(*new)), deleted(counts(*gone)), revised(counts(*before), counts(*after))
-        assert rollup.commit(f"day {batch}", *changes)
+        revision = revised(counts(*before), counts(*after))
+        assert rollup.commit(str(batch), inserted(counts(*new)), deleted(counts(*gone)), revision)
 
         sizes = Counter(row[:3] for row in corpus)
-        expected = [(*key, n, sum(r[3] or 0 for r in corpus if r[:3] == key)) for key, n in sizes.items()]
+        tokens = {key: sum(row[3] or 0 for row in corpus if row[:3] == key) for key in sizes}
+        expected = [(*key, sizes[key], tokens[key]) for key in sizes]
         assert_same_rows(rollup.totals(), expected)
     by_version = Counter(row[2] for row in corpus)
     assert_same_rows(rollup.totals_by().drop("tokens"), by_version.items())

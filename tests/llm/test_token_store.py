@@ -69,11 +69,12 @@ def test_a_damaged_file_is_noticed():
         PlaneReader(io.BytesIO(stored)).read(0, 1)
 
 
-def test_the_sample_corpus_reads_back_with_the_ids_of_the_library(spark, medium_dir, byte_pair_file):
-    rows = sorted(rows_of(read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text")))
+def test_the_sample_corpus_reads_back_with_the_right_ids(spark, medium_dir, byte_pair_file):
+    texts = read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text")
+    expected = in_sequence(byte_pair_file, sorted(rows_of(texts)))
     assert_same_rows(
         queries.token_store_digests(spark, medium_dir),
-        [(*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in in_sequence(byte_pair_file, rows)],
+        [(*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in expected],
     )
 
 

@@ -18,7 +18,8 @@ from platewise.llm.tables import read_corpus_table
 from tests.llm.support import ODD_TEXTS, documents_of, physical_plan, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
-FRAGMENTS = [*"ab \n\t\r'.,1é▁日😀\x00\u00a0\u2003\U0001f9ff", "  ", " the", "ing", "'ll", "<|endoftext|>"]
+CHARACTERS = "ab \n\t\r'.,1é×Ωж▁日😀\x00\x01  \U0001f9ff"
+FRAGMENTS = [*CHARACTERS, "  ", " the", "ing", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +106,8 @@ def test_bytes_that_are_no_text_and_ids_that_are_no_pieces(spark, model, library
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     assert round_trip(broken, model).first().decoded == "a\ufffdb"
     lists = frame(spark, "ids array<long>", [(None,), ([],), ([None, -7, 2**40],)])
-    assert rows_of(decode_ids(lists, model).select("decoded")) == [("",), ("",), (library.decode([0] * 3),)]
+    decoded = [row.decoded for row in decode_ids(lists, model).collect()]
+    assert decoded == ["", "", library.decode([library.unk_id()] * 3)]
     assert round_trip(documents_of(spark, []), model).collect() == []
 
 

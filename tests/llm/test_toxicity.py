@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from platewise.llm import queries, toxicity
 from platewise.llm.arrays import Ragged
 from platewise.llm.logistic import fit_logistic
-from platewise.llm.samples import labelled_sample
-from platewise.llm.tables import read_corpus_table
+from platewise.llm.samples import Examples, labelled_sample
+from platewise.llm.tables import labelled_corpus
 from platewise.llm.toxicity import ChainTraining, fit_toxicity_chain, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents_of, physical_plan, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
@@ -25,10 +25,11 @@ CATEGORIES = ["insult", "threat", "abuse"]
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    """Abuse is an insult or a threat, but it is labelled only on texts without the word 'zorgle'."""
+    """Abuse is an insult or a threat, but is labelled only on texts without the word 'zorgle'."""
     rng, texts, labels = random.Random(1), [], []
     for number in range(900):
-        insult, threat = rng.choice(["", "", "", "", "grumf", "zorgle"]), rng.choice(["", "", "", "xyzzy"])
+        insult = rng.choice(["", "", "", "", "grumf", "zorgle"])
+        threat = rng.choice(["", "", "", "xyzzy"])
         texts.append(f"{prose(rng, 30)} {insult} {prose(rng, 30)} {threat}")
         abuse = None if insult == "zorgle" else int(bool(insult or threat))
         labels.append((number, int(bool(insult)), int(bool(threat)), abuse))
@@ -36,10 +37,11 @@ def chain(spark):
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_kept(spark, large_dir):
-    documents, labels = (read_corpus_table(spark, large_dir, name) for name in ("documents", "labels"))
+    documents, labels = labelled_corpus(spark, large_dir)
     training = labels.where(~queries.is_held_out()).withColumn("spam", F.col("quality") == 0)
     chain = fit_toxicity_chain(documents, training, ["spam", "toxic"])
-    scored = score_toxicity(documents.join(labels.where(queries.is_held_out()), "doc_id"), chain, ["toxic"])
+    held_out = documents.join(labels.where(queries.is_held_out()), "doc_id")
+    scored = score_toxicity(held_out, chain, ["toxic"])
     rejected = dict(rows_of(scored.groupBy("toxic").agg(F.avg(F.col("rejected").cast("int")))))
     assert rejected[1] >= 0.9 and rejected[0] <= 0.01
 
@@ -69,7 +71,8 @@ def test_a_link_does_not_trust_what_an_earlier_one_only_memorised():
     rng = random.Random(2)
     features = toxicity.text_features(pa.array([prose(rng, 80) for _ in range(400)]))
     coin = np.array([rng.random() < 0.5 for _ in range(400)], float)
-    links = toxicity.fit_links(features, np.column_stack([coin, coin]), ChainTraining())
+    examples = Examples(features, np.column_stack([coin, coin]), np.ones(400))
+    links = toxicity.fit_links(examples, ChainTraining())
     assert np.mean((links[0].probability(features) > 0.5) == coin) > 0.9
     assert links[1].input_weights[0] < 1
 
@@ -94,21 +97,23 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark, chain):
 def test_missing_and_unanimous_labels_give_constant_answers(spark, labels, expected):
     documents = documents_of(spark, ODD_TEXTS)
     chain = fit_toxicity_chain(documents, frame(spark, LABELS, labels), CATEGORIES)
-    flags = score_toxicity(documents, chain).select(*(F.col(f"{c}_score") > 0.5 for c in CATEGORIES))
+    scored = score_toxicity(documents, chain)
+    flags = scored.select(*(F.col(f"{name}_score") > 0.5 for name in CATEGORIES))
     assert set(rows_of(flags)) == {expected}
 
 
-def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
+def test_a_sample_is_bounded_keeps_a_rare_class_and_ignores_the_layout(spark):
     documents = with_clashes(documents_of(spark, [None, *map(str, range(1, 60))]), "id labels")
-    rows = [(0, 0, None, None), (0, 1, 0, None), (1, None, None, None), (None, 1, 1, 1), (99, 1, 1, 1)]
+    rows = [(0, 0, None, None), (0, 1, 0, None), (1, None, None, None)]
+    rows += [(None, 1, 1, 1), (99, 1, 1, 1)]
     labels = frame(spark, LABELS, rows + [(number, 0, 0, 0) for number in range(2, 50)])
 
     def sample(rows, bound: int) -> list[tuple]:
         return sorted(rows_of(labelled_sample(rows, labels, CATEGORIES, bound, "doc_id", "text")))
 
     everything = sample(documents.union(documents), 100)
-    assert len(everything) == 49 and everything[0] == (0, "", [1, 0, None])
-    assert len(sample(documents, 10)) == 10
+    assert len(everything) == 49 and everything[0] == (0, "", [1, 0, None], 1)
+    assert [row[-1] for row in sample(documents, 10)] == [1] + [48 / 9] * 9
     assert sample(documents, 10) == sample(documents.repartition(7), 10)
 
 
@@ -117,11 +122,12 @@ def test_the_logistic_fit_reaches_the_optimum_of_its_penalised_loss():
     present, extra = rng.random((600, 40)) < rng.random(40) / 2, rng.random((600, 1))
     labels = (present[:, :4] @ [3, -3, 2, 1] + 2 * extra[:, 0] + rng.logistic(size=600) > 2) * 1.0
     features = Ragged.of_lengths(np.nonzero(present)[1], present.sum(axis=1))
-    model = fit_logistic(features, labels, extra, l1=4.0, l2=0.5)
+    counts = rng.choice([0.5, 1.5], 600)
+    model = fit_logistic(features, labels, counts, extra, l1=4.0, l2=0.5)
 
     weights = np.zeros(40)
     weights[model.buckets] = model.weights
-    slopes = (model.probability(features, extra) - labels) @ present + 0.5 * weights
+    slopes = counts * (model.probability(features, extra) - labels) @ present + 0.5 * weights
     assert 3 <= len(model.buckets) < 25
     assert slopes[model.buckets] == pytest.approx(-4 * np.sign(model.weights), abs=0.3)
     assert np.abs(slopes).max() < 4.3

@@ -24,7 +24,8 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
         site = rng.choice(["casino", "poker", "daily", "museum", "garden", "forum"])
         page = rng.choice(["casino", "warez", "about", "photos", "story", "index"])
         noise = "".join(rng.choices("bcdfghjklm", k=4))
-        url = f"https://{noise}{site}{rng.randrange(99)}.example/{page}-{rng.randrange(9999)}?q=poker"
+        host = f"{noise}{site}{rng.randrange(99)}.example"
+        url = f"https://{host}/{page}-{rng.randrange(9999)}?q=poker"
         rows.append((url, site in ("casino", "poker") or page == "warez"))
     return rows
 
@@ -76,7 +77,8 @@ def test_the_training_sample_is_bounded(spark):
 def test_empty_tables_and_a_mistyped_rule(spark):
     untrained = fit_url_model(frame(spark, LABELLED, []))
     pages = frame(spark, "url string", [("http://poker.example/",)])
-    assert rows_of(judge_urls(pages, untrained).select("block_score", "verdict")) == [(0.5, "allow")]
+    judged = judge_urls(pages, untrained)
+    assert rows_of(judged.select("block_score", "verdict")) == [(0.5, "allow")]
     assert judge_urls(pages.limit(0), untrained, RULES).collect() == []
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages, untrained, [UrlRule("deny", "net")])
