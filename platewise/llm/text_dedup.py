@@ -162,6 +162,7 @@ def _confirm(groups: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame
         shared = overlaps(sets)
         either = sets.lengths + sets.lengths[:, None] - shared
         for linked in connected_groups(shared * threshold.denominator >= either * threshold.numerator):
-            yield ids[linked[1:]], ids[linked[:-1]]
+            # These edges do not depend on the order of the rows, so a retried task repeats them.
+            yield ids[linked], np.full(len(linked), ids[linked].min())
 
     return map_groups(groups.distinct().join(texts, "id"), ["group"], compare, "a bigint, b bigint")
