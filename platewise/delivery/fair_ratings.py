@@ -46,7 +46,8 @@ def _runner_effects(pairs: DataFrame, damping: int, sweeps: int) -> DataFrame:
 
     def estimate(party: str, other: str, other_effects: DataFrame) -> DataFrame:
         rated = join_with_salts(pairs, other_effects, [other], salts[other])
-        return rated.groupBy(party).agg((unexplained / (F.sum("ratings") + damping)).alias("effect"))
+        effect = unexplained / (F.sum("ratings") + damping)
+        return rated.groupBy(party).agg(effect.alias("effect"))
 
     runners = pairs.select("runner_id", F.lit(0.0).alias("effect")).distinct()
     for _ in range(sweeps):

@@ -105,7 +105,7 @@ def _tile_ranking(slots: int, cells: int):
                 starts = bought.offsets.to_numpy()[:-1]
                 scores = np.add.reduceat(matrix[rows], starts - starts[0])
                 for _ in range(slots):
-                    # Columns are in order of popularity, and argmax takes the first of equal scores.
+                    # Columns are in order of popularity, and argmax takes the first of equals.
                     (open_,) = np.nonzero(scores.max(axis=1) >= 0)
                     best = scores.argmax(axis=1)[open_]
                     score = scores[open_, best].astype(np.int64)

@@ -11,8 +11,8 @@ the two outright would credit the programme with both. This is a matched differe
   index day itself is in neither, and nothing that happens after it decides who takes part.
 
 Those who had not bought in the window before have no past to be matched on, and those whose window
-after is not over have no outcome yet; the estimate is not about them. It assumes that a member's day
-of joining says no more about their future than a control's drawn day does.
+after is not over have no outcome yet; the estimate is not about them. It assumes that a member's
+day of joining says no more about their future than a control's drawn day does.
 """
 
 from pyspark.sql import Column, DataFrame, Window

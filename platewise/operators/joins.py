@@ -60,7 +60,7 @@ def join_with_salts(
     salts: Column | None,
     how: LookupKind = "inner",
 ) -> DataFrame:
-    """``salted_join`` with the ``salt_counts`` of the rows given, for rows that are joined often."""
+    """``salted_join`` with the rows' ``salt_counts`` given, for rows that are joined often."""
     if salts is None:
         return rows.join(lookup, keys, how)
 

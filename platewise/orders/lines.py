@@ -68,7 +68,7 @@ def delivered_by(test: DeliveryTest) -> Preparation:
 def order_totals(
     lines: DataFrame, deliveries: DataFrame | None, prepare: Preparation, **measures: Column
 ) -> DataFrame:
-    """Prepared delivery records with the ``measures`` of their order's lines, ready to be summed."""
+    """Prepared delivery records with the ``measures`` of their order's lines, ready to sum."""
     if deliveries is None:
         return prepare(lines).withColumns(measures)
     sums = (F.sum(measure).alias(name) for name, measure in measures.items())

@@ -22,7 +22,7 @@ def delivery_report_run(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def catalog_report_run(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish all thirty-seven reports from tables read by catalog name, and list their row counts."""
+    """Publish all thirty-seven reports from catalog tables and list their row counts."""
     # A folder's tables enter the catalog with their declared schemas, which would hide any fault.
     check_tables(spark, source, *ALL_REPORTS.tables)
     database = register_tables(spark, source, *ALL_REPORTS.tables)

@@ -52,8 +52,9 @@ def runner_statements(
 def deliveries_to_review(deliveries: DataFrame) -> DataFrame:
     """The deliveries that cannot be paid as they stand, as recorded, with every ``reason``."""
     needs = {"metres": "unmeasured", "runner_id": "no runner", "pickup_month": "no month"}
-    reason = F.concat_ws(", ", *(F.when(F.col(name).isNull(), text) for name, text in needs.items()))
-    return _payable(deliveries).where(reason != "").select(*deliveries.columns, reason.alias("reason"))
+    lacking = (F.when(F.col(name).isNull(), text) for name, text in needs.items())
+    reason = F.concat_ws(", ", *lacking).alias("reason")
+    return _payable(deliveries).select(*deliveries.columns, reason).where(F.col("reason") != "")
 
 
 def publish_settlement(

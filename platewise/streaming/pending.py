@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from platewise.operators.chunks import map_chunks
 
@@ -63,6 +63,6 @@ def confirmed_charges(charges: DataFrame, outcomes: DataFrame) -> DataFrame:
         map_chunks(numbers, add_up, schema)
         .withColumn("block", F.expr(f"order_id div {ORDERS_PER_BLOCK}"))
         .groupBy("block")
-        .applyInPandasWithState(settle, schema, "rows binary", "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(settle, schema, "rows binary", "update", timeoutConf="NoTimeout")
         .select(F.date_from_unix_date(F.col("day").cast("int")).alias("order_date"), *_MEASURES)
     )

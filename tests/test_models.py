@@ -233,14 +233,16 @@ def test_the_limits_of_the_delivery_models_are_parameters(spark):
 
 
 def overall_uplift(purchases, menu, members):
-    return uplift.membership_uplift_model(purchases, menu, members).where("cohort_month IS NULL").first()
+    by_cohort = uplift.membership_uplift_model(purchases, menu, members)
+    return by_cohort.where("cohort_month IS NULL").first()
 
 
 @pytest.mark.parametrize("on_a_visit", [True, False])
 def test_uplift_finds_nothing_in_a_placebo(spark, large_dir, on_a_visit):
     purchases, menu, members = read_tables(spark, large_dir, "purchases", "menu", "members")
     untouched = purchases.join(members, "customer_id", "left_anti")
-    visits = untouched.dropna().groupBy("customer_id").agg(F.sort_array(F.collect_set("order_date")))
+    days_of_visits = F.sort_array(F.collect_set("order_date"))
+    visits = untouched.dropna().groupBy("customer_id").agg(days_of_visits)
 
     # These memberships are made up for the test, and change no purchase.
     rng, any_day = random.Random(1), [date(2020, 1, 1) + timedelta(n) for n in range(547)]

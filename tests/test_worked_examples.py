@@ -94,7 +94,8 @@ def test_customer_product_mix(report):
     ordered = [(None, 1), (2, 1), (2, 1), (2, 2), (2, 3), (1, 3), (1, 9), (3, None)]
     lines = [line(None, customer, pizza) for customer, pizza in ordered]
     result = report("customer_product_mix", customer_orders=lines, pizza_names=PIZZAS)
-    assert result.collect() == [(1, "plain", 1), (2, "Plain", 3), (2, "plain", 1), (None, "Plain", 1)]
+    in_order = [(1, "plain", 1), (2, "Plain", 3), (2, "plain", 1), (None, "Plain", 1)]
+    assert result.collect() == in_order
 
 
 def test_largest_delivered_orders(report):
@@ -137,14 +138,16 @@ def test_usual_orders(report):
 
 def test_idle_runners(report):
     records = [record(1, 1, "null"), record(2, None), record(3, 9)]
-    result = report("idle_runners", runners=[(1, None), (2, jan(1)), (3, None)], runner_orders=records)
+    runners = [(1, None), (2, jan(1)), (3, None)]
+    result = report("idle_runners", runners=runners, runner_orders=records)
     assert_same_rows(result, [(2,), (3,)])
 
 
 def test_runner_signups_by_week(report):
+    placed = [(1, 7), (1, 8), (2, 8), (3, 14), (4, 20)]
     tables = {
         "runners": [(1, "2020-12-31"), (2, jan(1)), (3, jan(7)), (4, None)],
-        "customer_orders": [line(o, time=jan(d)) for o, d in [(1, 7), (1, 8), (2, 8), (3, 14), (4, 20)]],
+        "customer_orders": [line(order, time=jan(day)) for order, day in placed],
         "runner_orders": [record(1, 1), record(2, 1), record(3, 9), record(4, None)],
     }
     assert_same_rows(
@@ -173,9 +176,10 @@ def test_runner_scorecard(report):
 
 def test_customer_delivery_profile(report):
     ordered = [(1, 1), (1, 1), (1, 2), (2, 1), (3, 1), (4, 3), (None, 1), (2, None)]
+    distances = [(1, "4km"), (2, " 1.5 km"), (3, "3,4km")]
     tables = {
         "customer_orders": [line(order, customer) for order, customer in ordered],
-        "runner_orders": [record(o, distance=d) for o, d in [(1, "4km"), (2, " 1.5 km"), (3, "3,4km")]],
+        "runner_orders": [record(order, distance=text) for order, text in distances],
     }
     assert_same_rows(
         report("customer_delivery_profile", **tables),
@@ -200,14 +204,13 @@ def test_runner_speed_trend(report):
 
 def test_rating_by_delivery_time(report):
     durations = [(1, "", "9"), (2, "", "10"), (3, "", "19 mins"), (4, "null", "10"), (5, "", "ten")]
-    submissions = [
-        *[(1, 1, 1, jan(1)), (2, 1, 5, jan(2)), (2, 1, 5, jan(2)), (3, 1, 2, None), (4, 1, 6, jan(3))],
-        *[(5, 2, 4, jan(1)), (6, 2, 2, jan(1))],
-        *[(7, 3, 3, None), (8, 4, 1, jan(1)), (9, 5, 1, jan(1))],
-    ]
+    revised = [(1, 1, 1, jan(1)), (2, 1, 5, jan(2)), (2, 1, 5, jan(2)), (3, 1, 2, None)]
+    tied = [(5, 2, 4, jan(1)), (6, 2, 2, jan(1))]
+    others = [(4, 1, 6, jan(3)), (7, 3, 3, None), (8, 4, 1, jan(1)), (9, 5, 1, jan(1))]
+    submissions = revised + tied + others
     tables = {
-        "runner_orders": [record(order, 1, pickup, None, text) for order, pickup, text in durations],
-        "runner_ratings": [(id_, order, 1, stars, at, None) for id_, order, stars, at in submissions],
+        "runner_orders": [record(n, 1, pickup, None, text) for n, pickup, text in durations],
+        "runner_ratings": [(n, order, 1, stars, at, None) for n, order, stars, at in submissions],
     }
     assert_same_rows(report("rating_by_delivery_time", **tables), [(0, 1, 5, 0), (10, 2, 2.5, 1)])
 
@@ -304,6 +307,8 @@ def test_delivery_timeline_audit(report):
         [
             (2, "early_pickup", 1),
             *((order, "empty_trip", r) for order, r in [(3, 1), (4, 1), (10, None), (11, None)]),
-            *((order, "overlap", r) for order, r in [(2, 1), (3, 1), (5, 2), (6, 2), (8, 3), (9, 3)]),
+            *((order, "overlap", 1) for order in (2, 3)),
+            *((order, "overlap", 2) for order in (5, 6)),
+            *((order, "overlap", 3) for order in (8, 9)),
         ],
     )
