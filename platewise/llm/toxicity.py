@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from platewise.llm.arrays import Ragged, changes, hash_strings, scramble, side_by_side, split_words
 from platewise.llm.frames import whole_text, with_computed
 from platewise.llm.logistic import LinearModel, fit_logistic
-from platewise.llm.samples import collect_examples, labelled_sample
+from platewise.llm.samples import Examples, collect_examples, labelled_sample
 
 _BUCKETS = 1 << 22
 _STEM_LENGTHS = (4, 6)
