@@ -5,6 +5,8 @@ labelled documents train the classifiers. All stages but the last return the col
 given. Each result is written as Parquet and read again, so lost executors cost one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The text, with the whole row in a struct where no score can replace one of its columns."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line; all tuning comes from the Spark configuration."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    run(builder.getOrCreate(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
