@@ -31,6 +31,7 @@ from platewise.sources.scratch import materialize
 
 # Shingles whose sets are compared at a time, unless single documents have more.
 CHECK_SHINGLES = 1 << 20
+_LEAVES_PER_BLOCK = 4
 
 
 def near_duplicates(
@@ -88,7 +89,8 @@ def _sketched(texts: DataFrame, join: ChosenPath) -> DataFrame:
     def sketch(batch: pa.Array):
         sets = shingle_sets(batch, shingle_words)
         fingerprints = [xxhash.xxh3_128_digest(members) for members in sets]
-        return sets.lengths, fingerprints, [row.tobytes() for row in minwise_tokens(sets, tokens, seed)]
+        sketches = [row.tobytes() for row in minwise_tokens(sets, tokens, seed)]
+        return sets.lengths, fingerprints, sketches
 
     versioned = texts.withColumn("version", F.xxhash64("text"))
     schema = "n_shingles bigint, fingerprint binary, sketch binary"
@@ -108,7 +110,7 @@ def _components(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFram
 
 
 def _likeliest_pairs(places: DataFrame) -> DataFrame:
-    """Each document with its closest partner, and with its closest earlier one, as groups of two."""
+    """Each document with its closest partner and its closest earlier one, as groups of two."""
     choices = []
     for partner in ("closest", "earlier"):
         agreement = F.col(f"{partner}_agreement")
@@ -122,7 +124,9 @@ def _likeliest_pairs(places: DataFrame) -> DataFrame:
     )
 
 
-def _open_groups(places: DataFrame, known: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
+def _open_groups(
+    places: DataFrame, known: DataFrame, sets: DataFrame, join: ChosenPath
+) -> DataFrame:
     """Bounded groups that hold every plausible pair not yet in one of the ``known`` components."""
     min_agreement, budget = join.min_agreement, CHECK_SHINGLES
 
@@ -136,17 +140,36 @@ def _open_groups(places: DataFrame, known: DataFrame, sets: DataFrame, join: Cho
                 name = scramble(~ids[members].view(np.uint64)).sum().view(np.int64)
                 yield np.full(len(members), name), ids[members]
 
-    members = places.join(known.toDF("id", "kin"), "id", "left").select(
-        F.col("node").alias("bucket"),
-        "id",
-        F.coalesce("kin", "id").alias("kin"),
-        F.col("branching").alias("passive"),
-    )
-    tiles = into_tiles(materialize(members), join.leaf_size).select("tile", "side", "id", "kin")
-    sketched = tiles.join(sets.select("id", "n_shingles", "sketch"), "id")
+    tiles = into_tiles(_buckets(places, known, join.leaf_size), _LEAVES_PER_BLOCK * join.leaf_size)
+    sketched = tiles.join(sets, "id").select("tile", "side", "id", "kin", "n_shingles", "sketch")
     return map_groups(sketched, ["tile"], compare, "group bigint, id bigint")
 
 
+def _buckets(places: DataFrame, known: DataFrame, leaf_size: int) -> DataFrame:
+    """The nodes as buckets for ``into_tiles``, in which a document's kin is its known component.
+
+    A large group of copies fills a node in every tree, each time beside much the same outsiders.
+    Those nodes become one bucket, so that the group meets each outsider once and not once per tree.
+    """
+    members = materialize(
+        places.join(known.toDF("id", "kin"), "id", "left").select(
+            "node", "id", F.coalesce("kin", "id").alias("kin"), "branching"
+        )
+    )
+    filled = (
+        members.groupBy("node", "kin")
+        .count()
+        .where(2 * F.col("count") > leaf_size)
+        .groupBy("node")
+        .agg(F.xxhash64(F.max(F.struct("count", "kin"))["kin"]).alias("united"))
+    )
+    return materialize(
+        lookup_join(members, filled, "node", "left")
+        .groupBy(F.coalesce("united", "node").alias("bucket"), "id", "kin")
+        .agg(F.bool_and("branching").alias("passive"))
+    )
+
+
 def _within_budget(group: np.ndarray, sizes: np.ndarray, budget: int) -> Iterator[np.ndarray]:
     """The group, or if its sets are too large together, parts of it that cover all its pairs."""
     halves = [group[span] for span in spans(sizes[group], budget // 2)]
@@ -154,14 +177,15 @@ def _within_budget(group: np.ndarray, sizes: np.ndarray, budget: int) -> Iterato
 
 
 def _confirm(groups: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
-    """Compare the full sets in each group, and return just enough edges to connect what is linked."""
+    """Compare the full sets in each group; return just enough edges to connect what is linked."""
     shingle_words, threshold = join.shingle_words, Fraction(join.threshold).limit_denominator(10**6)
 
     def compare(group: pa.RecordBatch):
         ids, sets = group["id"].to_numpy(), shingle_sets(group["text"], shingle_words)
         shared = overlaps(sets)
         either = sets.lengths + sets.lengths[:, None] - shared
-        for linked in connected_groups(shared * threshold.denominator >= either * threshold.numerator):
+        similar = shared * threshold.denominator >= either * threshold.numerator
+        for linked in connected_groups(similar):
             # These edges do not depend on the order of the rows, so a retried task repeats them.
             yield ids[linked], np.full(len(linked), ids[linked].min())
 
