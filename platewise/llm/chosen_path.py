@@ -67,7 +67,7 @@ class ChosenPath:
     @property
     def tokens(self) -> int:
         """The length of a sketch. Every root has positions of its own."""
-        return max(128, self.trees * _TOKENS_PER_STEP)
+        return 128 * math.ceil(self.trees * _TOKENS_PER_STEP / 128)
 
     @property
     def min_agreement(self) -> int:

@@ -39,5 +39,6 @@ def tokens_of(sketches: pa.Array) -> np.ndarray:
 
 
 def agreements(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """In how many tokens each left sketch agrees with each right one."""
-    return (left[:, None, :] == right[None, :, :]).sum(axis=2, dtype=np.int16)
+    """In how many tokens each left sketch agrees with each right one, of a multiple of 8."""
+    eight_at_a_time = (left[:, None, :] == right[None, :, :]).view(np.uint64)
+    return np.bitwise_count(eight_at_a_time).sum(axis=2, dtype=np.int16)

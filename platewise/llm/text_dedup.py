@@ -5,7 +5,7 @@
 3. Each document is checked against its one or two likeliest partners. That takes linear work, and
    already connects dense groups of copies of any size.
 4. Leaves, and crowding documents against their nodes, are compared exhaustively, leaving out only
-   documents that step 3 connected: a link between those could change no group.
+   pairs that step 3 connected, and documents that provably have no further partner (``crowds``).
 
 Sketches only choose what to check. Every link is confirmed on the full shingle sets.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import scramble, spans
 from platewise.llm.chosen_path import ChosenPath, grow_trees
+from platewise.llm.crowds import buckets_to_compare
 from platewise.llm.frames import map_groups, one_per_id, whole_text, with_computed
 from platewise.llm.shingles import agreements, minwise_tokens, shingle_sets, tokens_of
 from platewise.llm.tiles import connected_groups, facing, into_tiles, overlaps
@@ -105,7 +106,8 @@ def _components(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFram
     texts = materialize(one_per_id(texts.join(suspects, "id"), "id", F.xxhash64("text")))
 
     likely = materialize(connected_components(_confirm(_likeliest_pairs(places), texts, join)))
-    remaining = _confirm(_open_groups(places, likely, sets, join), texts, join)
+    buckets = buckets_to_compare(places, likely, texts, join)
+    remaining = _confirm(_open_groups(buckets, sets, join), texts, join)
     return connected_components(likely.union(remaining))
 
 
@@ -124,10 +126,8 @@ def _likeliest_pairs(places: DataFrame) -> DataFrame:
     )
 
 
-def _open_groups(
-    places: DataFrame, known: DataFrame, sets: DataFrame, join: ChosenPath
-) -> DataFrame:
-    """Bounded groups that hold every plausible pair not yet in one of the ``known`` components."""
+def _open_groups(buckets: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
+    """Bounded groups that hold every plausible pair of a bucket that is not yet connected."""
     min_agreement, budget = join.min_agreement, CHECK_SHINGLES
 
     def compare(tile: pa.RecordBatch):
@@ -140,36 +140,11 @@ def _open_groups(
                 name = scramble(~ids[members].view(np.uint64)).sum().view(np.int64)
                 yield np.full(len(members), name), ids[members]
 
-    tiles = into_tiles(_buckets(places, known, join.leaf_size), _LEAVES_PER_BLOCK * join.leaf_size)
+    tiles = into_tiles(buckets, _LEAVES_PER_BLOCK * join.leaf_size)
     sketched = tiles.join(sets, "id").select("tile", "side", "id", "kin", "n_shingles", "sketch")
     return map_groups(sketched, ["tile"], compare, "group bigint, id bigint")
 
 
-def _buckets(places: DataFrame, known: DataFrame, leaf_size: int) -> DataFrame:
-    """The nodes as buckets for ``into_tiles``, in which a document's kin is its known component.
-
-    A large group of copies fills a node in every tree, each time beside much the same outsiders.
-    Those nodes become one bucket, so that the group meets each outsider once and not once per tree.
-    """
-    members = materialize(
-        places.join(known.toDF("id", "kin"), "id", "left").select(
-            "node", "id", F.coalesce("kin", "id").alias("kin"), "branching"
-        )
-    )
-    filled = (
-        members.groupBy("node", "kin")
-        .count()
-        .where(2 * F.col("count") > leaf_size)
-        .groupBy("node")
-        .agg(F.xxhash64(F.max(F.struct("count", "kin"))["kin"]).alias("united"))
-    )
-    return materialize(
-        lookup_join(members, filled, "node", "left")
-        .groupBy(F.coalesce("united", "node").alias("bucket"), "id", "kin")
-        .agg(F.bool_and("branching").alias("passive"))
-    )
-
-
 def _within_budget(group: np.ndarray, sizes: np.ndarray, budget: int) -> Iterator[np.ndarray]:
     """The group, or if its sets are too large together, parts of it that cover all its pairs."""
     halves = [group[span] for span in spans(sizes[group], budget // 2)]

@@ -104,6 +104,23 @@ def test_huge_groups_of_copies_take_a_few_checks_per_document(spark, monkeypatch
     assert sum(checked) <= 4 * 2000
 
 
+def test_crowds_that_only_share_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, into_tiles = [], text_dedup.into_tiles
+    monkeypatch.setattr(
+        text_dedup,
+        "into_tiles",
+        lambda *given: compared.append(into_tiles(*given).count()) or into_tiles(*given),
+    )
+    rng, template = random.Random(5), numbered("t", 0, 104)
+    pages = [f"{template} {numbered(f'p{page}w', 0, 35)}" for page in range(1500)]
+    two_families = [edited(rng, pages[number % 2], 1) for number in range(1000)]
+    twins = [f"{page} again" for page in pages[2:12]]
+    documents = documents_of(spark, pages + two_families + twins)
+    result = near_duplicates(documents, ChosenPath(leaf_size=8)).select("doc_id", "component_id")
+    assert_same_rows(result, enumerate([*range(1500), *[0, 1] * 500, *range(2, 12)]))
+    assert compared[0] < ChosenPath().trees * documents.count()
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     long = numbered("w", 0, 300_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two\nWORDS", "É a", "é a", long, long + " and more"]
