@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import re
 import string
 from pathlib import Path
 
@@ -9,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from platewise.llm.arrays import Ragged
-from platewise.llm.encoders import WordMemo, file_version
+from platewise.llm.encoders import WordMemo, file_version, with_marks
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -19,42 +21,53 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _IS_LETTER = _byte_set(string.ascii_letters.encode())
-_IS_VISIBLE = _byte_set(bytes(range(0x21, 0x7F)))
-# These bytes begin characters of several bytes, none of which is white space.
-_BEGINS_VISIBLE = _IS_VISIBLE | _byte_set(bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+# Visible ASCII, and first bytes of longer characters of which none is white space.
+_BEGINS_VISIBLE = _byte_set(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+
+# A word of Latin, Greek or Cyrillic letters, which the byte-level pattern never splits.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+_WORDS_PER_TEXT = 100
 
 
 class BytePairEncoder:
     """The tokenizer in a ``tokenizers`` JSON file. Texts are never truncated or padded.
 
     Strings of special tokens in a text get their special ids, as the package does by default,
-    unless ``special_as_text`` is set.
+    unless ``special_as_text`` is set. A tokenizer that is not byte-level is given whole texts.
     """
 
     def __init__(self, path: str, special_as_text: bool = False):
         self.version = file_version(path)
         self._definition = Path(path).read_text(encoding="utf-8")
         self._special_as_text = special_as_text
-        self._tokenizer = None
         self._memo = WordMemo()
+        self._whole = self._unsplit = None
 
         settings = json.loads(self._definition)
         splitter = settings["pre_tokenizer"] or {}
         self._added = [token["content"] for token in settings["added_tokens"]]
+        self._separator = _unmergeable_character(settings["model"])
         self._splits_at_words = (
-            settings["normalizer"] is None
+            self._separator is not None
+            and settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
+            and not any(re.match(_PLAIN_WORD, token + "a") for token in self._added)
         )
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_tokenizer": None}
+        return vars(self) | {"_whole": None, "_unsplit": None}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text, without start or end ids."""
+        if self._whole is None:
+            self._load()
+        if not self._splits_at_words:
+            return _encode_each(self._whole, texts)
+
         raw = Ragged.of_bytes(texts)
-        cuts = _word_starts(raw.values) if self._splits_at_words else np.zeros(len(raw.values), bool)
+        cuts = _word_starts(raw.values)
         for token in self._added:
             for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                 cuts[raw.offsets[row] : raw.offsets[row + 1]] = False
@@ -62,17 +75,46 @@ class BytePairEncoder:
         cuts[raw.starts - 1] = False
         return self._memo.encode(raw, cuts, self._encode_words)
 
+    def _load(self) -> None:
+        self._whole = Tokenizer.from_str(self._definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._whole.encode_special_tokens = self._special_as_text
+        self._unsplit = Tokenizer(self._whole.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
     def _encode_words(self, words: pa.Array) -> Ragged:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            self._tokenizer.encode_special_tokens = self._special_as_text
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [word.ids for word in encoded]
-        flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32)
-        return Ragged.of_lengths(flat, np.fromiter(map(len, ids), np.int64, len(ids)))
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = _encode_each(self._whole, words.filter(~is_plain))
+        plain = self._encode_plain(words.filter(is_plain))
+        both = pa.concat_arrays([others.to_lists(), plain.to_lists()])
+        return Ragged.of_lists(both.take(np.argsort(np.argsort(is_plain, kind="stable"))))
+
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        """These words skip the pattern and many share one text, which halves the work."""
+        joined = with_marks(Ragged.of_bytes(words), None, ord(self._separator))
+        bounds = np.append(joined.offsets[:-1:_WORDS_PER_TEXT], len(joined.values))
+        ids = _encode_each(self._unsplit, Ragged(joined.values, bounds).to_strings()).values
+        is_separator = ids == self._unsplit.encode(self._separator).ids[0]
+        return Ragged(ids, np.append(0, np.flatnonzero(is_separator) + 1)).where(~is_separator)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    strings = texts.to_numpy(zero_copy_only=False).tolist()
+    ids = [text.ids for text in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32)
+    return Ragged.of_lengths(flat, np.fromiter(map(len, ids), np.int64, len(ids)))
+
+
+def _unmergeable_character(model: dict) -> str | None:
+    """A control character that keeps the words on either side from affecting each other, if any."""
+    marks_words = ("ignore_merges", "continuing_subword_prefix", "end_of_word_suffix", "dropout")
+    if model.get("type") != "BPE" or any(map(model.get, marks_words)):
+        return None
+    merged = set("".join(token for token in model["vocab"] if len(token) > 1))
+    # A byte-level vocabulary writes the control character n as the character 256 + n.
+    alone = (code for code in range(9) if chr(256 + code) in model["vocab"].keys() - merged)
+    return next(map(chr, alone), None)
 
 
 def _word_starts(text: np.ndarray) -> np.ndarray:
@@ -83,7 +125,7 @@ def _word_starts(text: np.ndarray) -> np.ndarray:
     """
     cuts = np.zeros(len(text), bool)
     before, after = text[:-1], text[1:]
-    visible_next, is_letter = _BEGINS_VISIBLE[after], _IS_LETTER[text]
+    visible_next, is_letter = _BEGINS_VISIBLE.take(after), _IS_LETTER.take(text)
     line_break = (before == ord("\n")) & visible_next
     cuts[:-1] = line_break | (before == ord(" ")) & visible_next
     cuts[1:] |= line_break | is_letter[:-1] & ~is_letter[1:] & (after < 0x80)
