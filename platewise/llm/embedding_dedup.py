@@ -3,9 +3,12 @@
 Equal vectors are reduced to one. The others are joined on the filters that they pass, and those
 that meet are verified in double precision. A close pair shares many filters but is counted in only
 one: the most crowded of them. Most members of a dense group have the same most crowded filter,
-their *home*, so the group is compared once there and is skipped in all its other filters.
+their *home*, so the group is compared once there and is skipped in all its other filters. Even
+there its *core* is not compared: vectors within half the linking angle of one point are all linked.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,11 +18,13 @@ from platewise.llm.arrays import Ragged
 from platewise.llm.cap_filters import CapFilters
 from platewise.llm.frames import map_groups, one_per_id, with_computed
 from platewise.llm.tiles import connected_groups, facing, into_tiles, overlaps
-from platewise.llm.vectors import by_length, matrix_of, unit, usable_vector
+from platewise.llm.vectors import by_length, direction, matrix_of, unit, usable_vector
 from platewise.operators.components import connected_components
 from platewise.operators.joins import lookup_join
 from platewise.sources.scratch import materialize
 
+_ROUNDING_MARGIN = 1e-9
+
 
 def embedding_duplicates(
     embeddings: DataFrame,
@@ -60,7 +65,8 @@ def embedding_duplicates(
     filters = CapFilters.design(distinct.count(), threshold, recall, seed)
     shared = _shared_filters(distinct, filters)
     suspects = materialize(shared.join(distinct.drop("fingerprint"), "id"))
-    found = materialize(_verify(suspects, threshold, block_rows))
+    cores = _cores(suspects.where(4 * F.col("crowd") > block_rows), threshold)
+    found = materialize(_verify(suspects, cores, threshold, block_rows).union(cores))
 
     components = connected_components(found.select("id", "anchor")).toDF("id", "component")
     linked = (
@@ -83,7 +89,7 @@ def embedding_duplicates(
 
 
 def _shared_filters(vectors: DataFrame, filters: CapFilters) -> DataFrame:
-    """For each vector that shares filters with others, those ``buckets``, most crowded first."""
+    """Each vector's shared filters as ``buckets``, most crowded first, and its home's ``crowd``."""
 
     def decode(batch: pa.Array):
         owners, numbers = [], []
@@ -103,10 +109,35 @@ def _shared_filters(vectors: DataFrame, filters: CapFilters) -> DataFrame:
     sizes = postings.groupBy("bucket").count().where(F.col("count") > 1)
     ranked = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
     shared = lookup_join(postings, sizes, "bucket")
-    return shared.groupBy("id").agg(ranked["bucket"].alias("buckets"))
+    crowd = F.max("count").alias("crowd")
+    return shared.groupBy("id").agg(ranked["bucket"].alias("buckets"), crowd)
+
+
+def _cores(crowded: DataFrame, threshold: float) -> DataFrame:
+    """The vectors near their home's mean, with their ``links`` to each other and an ``anchor``."""
+    homed = crowded.withColumns({"home": F.col("buckets")[0], "vector": direction("vector")})
+    centres = (
+        homed.select("home", F.posexplode("vector"))
+        .groupBy("home", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("home")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("totals"))
+        .select("home", direction("totals").alias("centre"))
+    )
+    products = F.zip_with("vector", "centre", lambda x, y: x * y)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    members = materialize(
+        lookup_join(homed, centres, "home")
+        .where(cosine >= half_angle_cosine)
+        .select("home", "id", "copies")
+    )
+    totals = members.groupBy("home").agg(F.sum("copies").alias("all"), F.min("id").alias("anchor"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return lookup_join(members, totals, "home").select("id", links, "anchor")
 
 
-def _verify(suspects: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _verify(suspects: DataFrame, cores: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Per tile and vector, its ``links`` there and an ``anchor`` that it is connected to."""
 
     def compare(tile: pa.RecordBatch):
@@ -116,22 +147,27 @@ def _verify(suspects: DataFrame, threshold: float, block_rows: int) -> DataFrame
         linked[np.ix_(left, right)] = directions[left] @ directions[right].T >= threshold
         np.fill_diagonal(linked, False)
         if linked.any():
-            linked = (linked | linked.T) & (overlaps(Ragged.of_lists(tile["more_crowded"])) == 0)
+            linked = (linked | linked.T) & (overlaps(Ragged.of_lists(tile["elsewhere"])) == 0)
             for group in connected_groups(linked):
                 yield ids[group], linked[group] @ copies, np.full(len(group), ids[group].min())
 
-    ranked = suspects.select("*", F.posexplode("buckets").alias("rank", "bucket"))
-    members = ranked.select(
-        "bucket",
-        "id",
-        "rank",
-        F.when(F.col("rank") > 0, F.col("buckets")[0]).alias("kin"),
-        F.lit(False).alias("passive"),
+    # Pairs that share one of a vector's first ``settled`` buckets are counted elsewhere.
+    settled = F.greatest("rank", F.col("anchor").isNotNull().cast("int"))
+    members = materialize(
+        suspects.join(cores, "id", "left")
+        .select("*", F.posexplode("buckets").alias("rank", "bucket"))
+        .select(
+            "bucket",
+            "id",
+            settled.alias("settled"),
+            F.when(settled > 0, F.col("buckets")[0]).alias("kin"),
+            F.lit(False).alias("passive"),
+        )
     )
     tiles = (
         into_tiles(members, block_rows)
         .join(suspects, "id")
-        .withColumn("more_crowded", F.slice("buckets", 1, F.col("rank")))
-        .select("tile", "space", "side", "id", "copies", "vector", "more_crowded")
+        .withColumn("elsewhere", F.slice("buckets", 1, F.col("settled")))
+        .select("tile", "space", "side", "id", "copies", "vector", "elsewhere")
     )
     return map_groups(tiles, ["tile", "space"], compare, "id bigint, links bigint, anchor bigint")

@@ -15,6 +15,15 @@ def usable_vector(name: str) -> Column:
     return F.when((largest > 0) & (largest < float("inf")) & complete, vector)
 
 
+def direction(name: str) -> Column:
+    """The vector scaled to length 1, in double precision; its components are null if it is zero."""
+
+    def scaled(norm: Column) -> Column:
+        return F.transform(name, lambda component: F.try_divide(component, norm))
+
+    return F.aggregate(name, F.lit(0.0), F.hypot, scaled)
+
+
 def matrix_of(vectors: pa.Array) -> np.ndarray:
     """One or more vectors of one length as the rows of a matrix, in double precision."""
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from platewise.llm import queries
+from platewise.llm import embedding_dedup, queries
 from platewise.llm.cap_filters import CapFilters
 from platewise.llm.embedding_dedup import embedding_duplicates
 from platewise.llm.tables import SCHEMAS, read_corpus_table
@@ -56,6 +56,20 @@ def test_borderline_pairs_a_dense_group_and_copies_match_brute_force(spark):
     assert_same_rows(embedding_duplicates(frame(spark, DOUBLES, rows), block_rows=64), expected)
 
 
+def test_a_huge_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    shipped, map_groups = [], embedding_dedup.map_groups
+    monkeypatch.setattr(
+        embedding_dedup,
+        "map_groups",
+        lambda tiles, *rest: shipped.append(tiles.count()) or map_groups(tiles, *rest),
+    )
+    group = at_cosine(np.random.default_rng(4), unit(np.ones((3000, 32))), 0.9999)
+    embeddings = frame(spark, DOUBLES, [(n, vector.tolist(), 1) for n, vector in enumerate(group)])
+    result = embedding_duplicates(embeddings, block_rows=32)
+    assert_same_rows(result, [(number, 2999, 0, number == 0) for number in range(3000)])
+    assert shipped[0] < 10 * 3000
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(100 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
