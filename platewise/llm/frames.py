@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,12 +18,22 @@ Columns = Sequence[np.ndarray | pa.Array]
 _ROW_OVERHEAD = 32
 _OUTPUT_BATCH_ROWS = 20_000
 
+# By default Spark sends Python tens of megabytes at once, and both sides hold several copies.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 
 def whole_text(name: str) -> Column:
     """A text column with null read as empty, and bytes that are not UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes in an Arrow batch from now on, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -37,6 +47,7 @@ def with_computed(
     time, a larger value on its own, and returns one array per column. Only ``source`` is sent to
     Python, so Spark still prunes and filters the other columns.
     """
+    prefer_small_batches(rows.sparkSession)
     fields = list(to_arrow_schema(StructType.fromDDL(schema)))
 
     @F.arrow_udf(StructType.fromDDL(schema))
@@ -45,6 +56,8 @@ def with_computed(
             for span in spans(lengths_of(batch) + _ROW_OVERHEAD, slice_size):
                 columns = _typed(compute(batch[span]), fields)
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        # The worker lives on, and would keep what Arrow has freed while the JVM needs the memory.
+        pa.default_memory_pool().release_unused()
 
     # Behind a generator the function runs once, however many columns and filters use its result.
     result = f"computed_{uuid.uuid4().hex}"
@@ -65,6 +78,7 @@ def map_groups(
 
     The keys are non-null numbers, and the caller makes sure that every group is of bounded size.
     """
+    prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(results: list) -> pa.RecordBatch:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import Ragged, lengths_of, spans
 from platewise.llm.encoders import TEXT_SLICE_BYTES, Encoder, with_marks
-from platewise.llm.frames import whole_text
+from platewise.llm.frames import prefer_small_batches, whole_text
 from platewise.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from platewise.operators.ranking import sort_evenly
 from platewise.sources.files import Folder
@@ -56,6 +56,7 @@ def write_token_store(
     if store.entries("."):
         raise FileExistsError(f"{path} is not empty")
     planes_uri = _planes_uri(store)
+    prefer_small_batches(spark)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
