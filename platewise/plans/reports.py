@@ -16,7 +16,7 @@ from platewise.orders import queries as orders
 from platewise.orders.lines import assigned_lines
 from platewise.sources.files import Folder
 from platewise.sources.outputs import publish_table
-from platewise.sources.scratch import materialize
+from platewise.sources.scratch import materialize, scratch_scope
 from platewise.sources.tables import Database, Prepared, Query, Source, check_tables, read_tables
 
 _RUN_MARKER = "_RUN_ID"
@@ -118,7 +118,7 @@ def publish_reports(
             output.create_text(marker(report), run_id)
 
     due = [r for r in report_set.reports if run_id is None or output.read_text(marker(r)) != run_id]
-    with ThreadPoolExecutor(concurrency) as pool:
+    with scratch_scope(), ThreadPoolExecutor(concurrency) as pool:
 
         def start(report: Query, tables: Source) -> Future:
             return pool.submit(inheritable_thread_target(spark)(publish), report, tables)

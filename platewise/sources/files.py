@@ -74,13 +74,15 @@ class Folder:
         return name
 
     def remove(self, name: str) -> None:
-        """Remove a subfolder that this very object reserved. Any other name raises ``KeyError``."""
+        """Remove a subfolder that this very object reserved or made; others raise ``KeyError``."""
         self._reserved.remove(name)
+        self._fs.cancelDeleteOnExit(self._resolve(name))
         self._fs.delete(self._resolve(name), True)
 
     def make_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
+        """Make a new subfolder that goes away when the application ends, and return its name."""
         name = f"{prefix}-{uuid.uuid4().hex}"
+        self._reserved.add(name)
         self._fs.mkdirs(self._resolve(name))
         self._fs.deleteOnExit(self._resolve(name))
-        return f"{self.path}/{name}"
+        return name

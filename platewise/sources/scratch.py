@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.sources.files import Folder
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -29,14 +34,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/platewise-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one, kept until the application or ``scratch_scope`` ends."""
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.make_temporary(f"platewise-{purpose}")
+    if (removals := _removals.get()) is not None:
+        removals.callback(shared.remove, name)
+    return f"{shared.path}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the intermediate tables that this thread made inside it.
+
+    Whatever is computed from them must have been written elsewhere by then.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table in the shared folder.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table is
     columnar and has a known size, so Spark broadcasts it only when it really is small. It lasts
-    until the application ends.
+    until the application or the enclosing ``scratch_scope`` ends.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).make_temporary("platewise-step") + "/rows"
+    path = f"{temporary_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
