@@ -36,13 +36,15 @@ class Mix:
 
     ``sizes`` has each document's ``id``, ``queue`` and ``size``, and ``targets`` each queue's
     ``source_size`` and ``target``. ``schedule`` has a row for each time that a document is taken:
-    its ``id``, the ``epoch`` from 0, and ``start``, the tokens of the mix before it.
+    its ``id``, the ``epoch`` from 0, and ``start``, the tokens of the mix before it. ``measure``
+    gives an input row's size and queue; a document is ``ambiguous`` if its rows differ in that.
     """
 
     sizes: DataFrame
     targets: DataFrame
     schedule: DataFrame
     id_col: str
+    measure: Column
 
     def report(self) -> DataFrame:
         """Every document's ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
@@ -60,10 +62,14 @@ class Mix:
     def take(self, documents: DataFrame) -> DataFrame:
         """The mix itself: the documents with their own columns, in order, repeated as scheduled.
 
-        Of rows that repeat an id, the one that hashes lowest stands for the document.
+        Of rows that repeat an id, the one that was planned with stands for the document, and of
+        several such rows the one that hashes lowest.
         """
-        keyed = documents.select(F.col(self.id_col).alias("id"), F.struct("*").alias("document"))
-        single = one_per_id(keyed, "id", F.xxhash64(F.col("document").cast("string")))
+        # Measuring the texts again is needed only to tell differing rows of one id apart.
+        measure = F.lit(0) if self.sizes.where("ambiguous").isEmpty() else self.measure
+        keyed = documents.select(self.id_col, measure, F.struct("*"))
+        version = F.struct("measure", F.xxhash64(F.col("document").cast("string")))
+        single = one_per_id(keyed.toDF("id", "measure", "document"), "id", version)
         return sort_evenly(single.join(self.schedule, "id"), [F.col("start")]).select("document.*")
 
 
@@ -91,9 +97,14 @@ def mix_sources(
     if max_epochs < 1 or (budget or 0) < 0:
         raise ValueError("max_epochs must be at least 1, and the budget not negative")
     queue = F.struct(F.col(source_col).cast("string").alias("source")).alias("queue")
-    tokens = F.greatest(size.cast("bigint"), F.lit(0)).alias("size")
-    sized = documents.select(F.col(id_col).alias("id"), queue, tokens)
-    sizes = materialize(one_per_id(sized, "id", F.struct("size", "queue")))
+    measure = F.struct(F.greatest(size.cast("bigint"), F.lit(0)).alias("size"), queue)
+    sizes = materialize(
+        documents.select(F.col(id_col).alias("id"), measure.alias("measure"))
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.min("measure").alias("least"), F.max("measure").alias("most"))
+        .select("id", "least.*", (F.col("least") != F.col("most")).alias("ambiguous"))
+    )
     if budget is None:
         budget = sizes.agg(F.sum("size")).first()[0] or 0
 
@@ -109,7 +120,7 @@ def mix_sources(
     reached = _range_starts(timed, []).where(F.col("range_start") < budget)
     schedule = _with_start(timed, reached, ["range"], ["finish", "id", "epoch"])
     within_budget = schedule.where(F.col("start") + F.col("size") <= budget)
-    return Mix(sizes, targets, within_budget.select("id", "epoch", "start"), id_col)
+    return Mix(sizes, targets, within_budget.select("id", "epoch", "start"), id_col, measure)
 
 
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
