@@ -78,9 +78,13 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, each once and with all its columns."""
+    """The documents that ``near_duplicates`` keeps, each once and with all its columns.
+
+    Of rows with the same id and text, the one that hashes lowest as a whole stays.
+    """
     kept = near_duplicates(documents, join, id_col, text_col).where("kept").select(id_col)
-    single = one_per_id(documents, id_col, F.xxhash64(whole_text(text_col)))
+    version = F.array(F.xxhash64(whole_text(text_col)), F.xxhash64(F.struct("*").cast("string")))
+    single = one_per_id(documents, id_col, version)
     return single.join(kept, id_col, "left_semi").to(documents.schema)
 
 

@@ -144,6 +144,13 @@ def test_an_id_with_two_texts_counts_once_whichever_comes_first(spark):
     assert [kept for *_, kept in results[0]] in ([True, False, True], [True, True, False])
 
 
+def test_the_row_kept_of_one_id_and_text_does_not_depend_on_their_order(spark):
+    rows = [(1, "alpha", source) for source in ("web", "books", None)]
+    schema = "doc_id long, text string, source string"
+    kept = [rows_of(drop_near_duplicates(frame(spark, schema, r))) for r in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and len(kept[0]) == 1
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert near_duplicates(documents_of(spark, [])).collect() == []
 
