@@ -5,12 +5,13 @@ of a tile from the codes, and measures a vector exactly only if its error bound
 is among the nearest. Each tile returns ``k`` rows per query, and the best of those are the result.
 """
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import Ragged, changes
@@ -18,10 +19,12 @@ from platewise.llm.bit_codes import Codes, code_bits, encode, rotate
 from platewise.llm.frames import map_groups, one_per_id, with_computed
 from platewise.llm.vectors import by_length, matrix_of, norms_of, unit, usable_vector
 from platewise.operators.sizes import dealt_into_tiles
+from platewise.sources.files import Folder
 from platewise.sources.scratch import materialize
 
 # Estimates, or components of differences, that a task works on at a time.
 _WORKING_CELLS = 1 << 18
+_QUANTIZER_FILE = "quantizer.json"
 
 
 @dataclass(frozen=True)
@@ -83,6 +86,23 @@ def build_index(
     return BitIndex(materialize(coded), quantizer)
 
 
+def write_index(index: BitIndex, path: str) -> None:
+    """Store the index in a new folder, so that later applications search it without building it."""
+    index.rows.write.parquet(f"{path}/rows")
+    quantizer = json.dumps(asdict(index.quantizer), default=np.ndarray.tolist)
+    Folder(index.rows.sparkSession, path).create_text(_QUANTIZER_FILE, quantizer)
+
+
+def read_index(spark: SparkSession, path: str) -> BitIndex:
+    """A stored index. One whose writing was not finished raises ``FileNotFoundError``."""
+    text = Folder(spark, path).read_text(_QUANTIZER_FILE)
+    if text is None:
+        raise FileNotFoundError(f"{path} holds no complete index")
+    stored = json.loads(text)
+    centres = {int(dims): np.array(centre) for dims, centre in stored.pop("centres").items()}
+    return BitIndex(spark.read.parquet(f"{path}/rows"), Quantizer(centres, **stored))
+
+
 def nearest_neighbours(
     index: BitIndex,
     queries: DataFrame,

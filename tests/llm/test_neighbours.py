@@ -101,3 +101,14 @@ def test_error_bounds_leave_few_vectors_to_rerank(spark):
     shard = neighbours._Shard(stored, k=10, confidence=3.0, exclude_own_id=True)
     asked, _ = shard.contenders(np.arange(20), points[:20], index.quantizer)
     assert len(asked) < 0.1 * 20 * len(points)
+
+
+def test_a_stored_index_is_searched_like_a_new_one(spark, tmp_path):
+    vectors = dict(enumerate((np.random.default_rng(5).standard_normal((80, 12)) + 3).tolist()))
+    table = frame(spark, DOUBLES, list(vectors.items()))
+    with pytest.raises(FileNotFoundError):
+        neighbours.read_index(spark, str(tmp_path))
+    neighbours.write_index(build_index(table, min_bits=512, seed=9), str(tmp_path))
+    stored = neighbours.read_index(spark, str(tmp_path))
+    found = nearest_neighbours(stored, table.where("vec_id < 4"))
+    assert_good_neighbours(found, vectors, [0, 1, 2, 3])
