@@ -6,6 +6,7 @@ given. Each result is written as Parquet and read again, so lost executors cost
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from platewise.llm import queries
 from platewise.llm.quality import score_quality
 from platewise.llm.sentence_pieces import PieceModel, encode_texts
+from platewise.llm.stage_results import StageResults
 from platewise.llm.tables import SENTENCE_PIECE_MODEL, read_corpus_table, tokenizer_file
 from platewise.llm.text_dedup import drop_near_duplicates
 from platewise.llm.toxicity import score_toxicity
-from platewise.sources.scratch import materialize
+from platewise.sources.scratch import temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +60,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder.
+
+    The stages' results stay in ``work_dir``, and a run with the same one skips those that are
+    finished; take a new one if the tables have changed. Without it, they go with the application.
+    """
+    results = StageResults(spark, work_dir or temporary_folder(spark, "pipeline"), str(sf_dir))
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = results.result(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -76,9 +83,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the token ids")
+    parser.add_argument("--work-dir", help="folder that keeps finished stages for a rerun")
     args = parser.parse_args()
     builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
-    run(builder.getOrCreate(), args.input).write.parquet(args.output)
+    run(builder.getOrCreate(), args.input, args.work_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":
