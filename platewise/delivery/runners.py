@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.text import is_recorded, parse_timestamp
 from platewise.functions.times import as_date, iso_week, minutes_between, week_start
 from platewise.orders.lines import (
     Grain,
@@ -19,14 +18,16 @@ from platewise.orders.lines import (
     join_deliveries,
     order_summaries,
     order_totals,
+    reading,
 )
 
 
 def _assignments(deliveries: DataFrame) -> DataFrame:
     """The orders given to a known runner, with whether and when they were picked up."""
-    pickup = F.col("pickup_time")
-    return deliveries.where(F.col("runner_id").isNotNull()).withColumns(
-        {"is_delivered": is_recorded(pickup), "pickup_ts": parse_timestamp(pickup)}
+    return (
+        deliveries.where(F.col("runner_id").isNotNull())
+        .withColumn("is_delivered", reading(deliveries, "has_pickup_time"))
+        .withColumn("pickup_ts", reading(deliveries, "pickup_ts"))
     )
 
 
@@ -83,7 +84,7 @@ def avg_pickup_minutes(
         return minutes_between(as_date("2020-01-01").cast("timestamp_ntz"), time)
 
     def pickups(records: DataFrame) -> DataFrame:
-        pickup = minute(parse_timestamp(F.col("pickup_time")))
+        pickup = minute(reading(records, "pickup_ts"))
         return delivered(records, by="pickup_time").withColumn("minute", pickup)
 
     placed = F.col("order_time")

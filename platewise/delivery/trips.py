@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.text import parse_km, parse_metres, parse_minutes, parse_timestamp
+from platewise.functions.text import parse_km, parse_minutes, parse_timestamp
 from platewise.functions.times import iso_week
 from platewise.operators.intervals import daily_peak_overlap
 from platewise.operators.ranking import cumulative_histogram, exact_percentile
-from platewise.orders.lines import Grain, assigned_lines, at_grain, delivered, join_deliveries
+from platewise.orders.lines import (
+    Grain,
+    assigned_lines,
+    at_grain,
+    delivered,
+    join_deliveries,
+    reading,
+)
 from platewise.quality.cleaning import readable_trips
 
 
 def _distances(deliveries: DataFrame) -> DataFrame:
     """The orders with a recorded distance; ``metres`` is null where it cannot be read."""
     recorded = delivered(deliveries, by="distance")
-    return recorded.withColumn("metres", parse_metres(F.col("distance")))
+    return recorded.withColumn("metres", reading(deliveries, "metres"))
 
 
 def avg_customer_distance(

@@ -12,7 +12,7 @@ NULL_TEXT = "null"
 EMPTY_TEXT = ""
 
 # Readable forms. Eighteen digits always fit a bigint, and nine digits of minutes a timestamp.
-_ID = r"^[0-9]{1,18}\z"
+ID_PATTERN = r"^[0-9]{1,18}\z"
 _ID_IN_LIST = r"(?:^|,) *+([0-9]{1,18}+) *+(?=,|\z)"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _NUMBER = r"^-?[0-9]++(?:[.][0-9]++)?\z"
@@ -37,7 +37,7 @@ def no_ids() -> Column:
 
 def parse_id(token: Column) -> Column:
     """The value of a token of 1 to 18 ASCII digits, else null."""
-    return F.when(token.rlike(_ID), token.cast("bigint"))
+    return F.when(token.rlike(ID_PATTERN), token.cast("bigint"))
 
 
 def parse_ids(text: Column) -> Column:

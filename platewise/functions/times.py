@@ -28,7 +28,13 @@ def second_index(time: Column) -> Column:
 
 
 def _minute_index(time: Column) -> Column:
-    return _elapsed(time).cast("interval minute").cast("bigint")
+    def by_calendar(moment: Column) -> Column:
+        return _elapsed(moment).cast("interval minute").cast("bigint")
+
+    # The seconds of a time without a zone need no calendar, but they are cut towards 1970.
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    by_seconds = by_calendar(epoch) + F.floor(F.unix_timestamp(time) / 60)
+    return F.when(time >= epoch, by_seconds).otherwise(by_calendar(time))
 
 
 def minutes_between(start: Column, end: Column) -> Column:

@@ -31,9 +31,11 @@ def _most_listed(lines: DataFrame, toppings: DataFrame, text: str, measure: str)
     """The most listed id, if it is a known topping. Ties go to known ids, then to the lowest."""
     return (
         lines.where(is_present(F.col(text)))
-        .select(F.explode(parse_ids(F.col(text))).alias("topping_id"))
+        .groupBy(text)
+        .count()
+        .select(F.explode(parse_ids(F.col(text))).alias("topping_id"), "count")
         .groupBy("topping_id")
-        .agg(F.count("*").alias(measure))
+        .agg(F.sum("count").alias(measure))
         .join(toppings.withColumn("known", F.lit(True)), "topping_id", "left")
         .orderBy(F.desc(measure), F.asc_nulls_last("known"), "topping_id")
         .limit(1)

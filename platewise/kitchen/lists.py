@@ -3,17 +3,23 @@
 See ``platewise.kitchen.recipes`` for ``recipe_scope`` and ``keep_null_exclusions``.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from platewise.functions.text import no_ids, parse_ids
+from platewise.functions.literals import literal_array
+from platewise.functions.text import ID_PATTERN, format_ids, parse_ids
 from platewise.kitchen.recipes import SEPARATOR, BaseToppings, RecipeScope
-from platewise.operators.columns import with_columns_once
-from platewise.operators.dimensions import InlineDimension, inline_dimension
+from platewise.operators.dimensions import dimension_rows
 from platewise.operators.joins import lookup_join
 from platewise.operators.ranking import sort_evenly
 
 _LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "order_time")
+_TEXT_BYTES_AT_ONCE = 8_000_000
 
 
 def ingredient_lists(
@@ -32,7 +38,7 @@ def ingredient_lists(
     base = BaseToppings(recipes, recipe_scope, keep_null_exclusions)
     named = toppings.select("topping_id", "topping_name").dropna()
     order = [F.asc_nulls_last(name) for name in _LINE_COLUMNS]
-    inline = inline_dimension(named)
+    inline = dimension_rows(named)
     if inline and sort and recipe_scope == "all":
         # No join follows, so the short raw lines can be sorted instead of the long finished lists.
         return _lists_in_place(sort_evenly(lines, order), base, inline)
@@ -44,52 +50,68 @@ def _multiple(portions: Column, name: Column) -> Column:
     return F.concat(portions.cast("string"), F.lit("x"), name)
 
 
-def _lists_in_place(lines: DataFrame, base: BaseToppings, toppings: InlineDimension) -> DataFrame:
-    """Build each list inside its row, so lines need no row id and no shuffle.
+def _lists_in_place(lines: DataFrame, base: BaseToppings, toppings: list[Row]) -> DataFrame:
+    """Build the lists batch by batch, so lines need no row id and no shuffle, and keep their order.
 
-    A topping is represented by its place in name order. Sorting those numbers orders the list and
-    brings repeats together. A line without changes reuses the text made once for its base.
+    The distinct pizzas of a batch form a matrix of portions, with a column per topping in name
+    order. Arrow makes text of it at once, where Spark would interpret a lambda for every entry.
     """
-
-    def places(ids: Column) -> Column:
-        found = F.transform(ids, lambda topping: F.array_position(toppings.ids, topping))
-        return F.array_remove(found, 0)
-
-    def text(bag: Column) -> Column:
-        # A run of equal places is written once, at its end.
-        def entry(place: Column, index: Column) -> Column:
-            name = F.element_at(toppings.names, place.cast("int"))
-            portions = index + 2 - F.array_position(bag, place)
-            return (
-                F.when(F.get(bag, index + 1) == place, None)
-                .when(F.get(bag, index - 1) == place, _multiple(portions, name))
-                .otherwise(name)
-            )
-
-        return F.array_join(F.transform(bag, entry), SEPARATOR)
-
-    known = F.when(F.array_contains(toppings.ids, F.col("topping_id")), F.col("topping_id"))
-    base_ids = F.array_intersect(toppings.ids, F.collect_set(known))
-    summary = F.struct(
-        base_ids.alias("ids"), places(base_ids).alias("bag"), text(places(base_ids)).alias("text")
-    )
-    parsed = with_columns_once(
-        lines, excluded=parse_ids(F.col("exclusions")), added=parse_ids(F.col("extras"))
-    )
-    # The first test is only a shortcut that spares most lines the second.
-    has_ingredient = (
-        (F.array_size("base.ids") > F.size("excluded"))
-        | (F.array_size(F.array_except("base.ids", "excluded")) > 0)
-        | F.arrays_overlap("added", toppings.ids)
-    )
-    kept = F.array_except(F.coalesce("base.bag", no_ids()), places(F.col("excluded")))
-    bag = F.sort_array(F.concat(kept, places(F.col("added"))))
+    names_by_id = {}
+    for topping in toppings:
+        names_by_id.setdefault(topping.id, topping.name)
+    ids, names = pa.array(names_by_id, pa.int64()), pa.array(names_by_id.values(), pa.string())
+
+    def occurrences(texts: pa.Array) -> np.ndarray:
+        """How often each text lists each topping, read as ``parse_ids`` reads it."""
+        distinct = texts.dictionary_encode()
+        lists = pc.split_pattern(distinct.dictionary, ",")
+        tokens = pc.ascii_trim(lists.flatten(), " ")
+        listed = pc.if_else(pc.match_substring_regex(tokens, ID_PATTERN), tokens, None)
+        places = pc.index_in(listed.cast(pa.int64()), ids)
+        owners = pc.list_parent_indices(lists).filter(places.is_valid())
+        counts = np.zeros((len(lists), len(ids)), np.int32)
+        np.add.at(counts, (owners.to_numpy(), places.drop_null().to_numpy()), 1)
+        return counts[distinct.indices.to_numpy()]
+
+    def as_text(portions: np.ndarray) -> pa.Array:
+        """The list for each row of portions, or null if it has none."""
+        is_used = portions > 0
+        places, counts = np.nonzero(is_used)[1], portions[is_used]
+        repeated = np.flatnonzero(counts > 1)
+        multiples = pc.binary_join_element_wise(
+            pa.array(counts[repeated]).cast(pa.string()), names.take(places[repeated]), "x"
+        )
+        places[repeated] = len(names) + np.arange(len(repeated))
+        entries = pa.concat_arrays([names, multiples]).take(places)
+        sizes = is_used.sum(axis=1)
+        offsets = pa.array(np.append(0, sizes.cumsum()), pa.int32())
+        lists = pa.ListArray.from_arrays(offsets, entries, mask=pa.array(sizes == 0))
+        return pc.binary_join(lists, SEPARATOR)
+
+    # Lists are far longer than their lines, so batches are cut to bound the text made at once.
+    step = max(1, _TEXT_BYTES_AT_ONCE // names.nbytes)
+
+    def with_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, step):
+                batch = whole.slice(start, step)
+                texts = [batch[name].fill_null("") for name in ("base", "exclusions", "extras")]
+                codes = [text.dictionary_encode().indices.to_numpy() for text in texts]
+                key = np.ravel_multi_index(codes, [batch.num_rows] * len(codes))
+                _, first, variant = np.unique(key, return_index=True, return_inverse=True)
+                on_base, excluded, added = (occurrences(text.take(first)) for text in texts)
+                lists = as_text(on_base * (excluded == 0) + added)
+                has_list = lists.is_valid().to_numpy(zero_copy_only=False)[variant]
+                kept = batch.select(_LINE_COLUMNS).filter(has_list)
+                yield kept.append_column("ingredient_list", lists.take(variant[has_list]))
+
+    known = F.array_contains(literal_array(list(names_by_id), "bigint"), F.col("topping_id"))
+    summary = format_ids(F.collect_set(F.when(known, F.col("topping_id"))))
+    schema = lines.select(*_LINE_COLUMNS).schema.add("ingredient_list", "string")
     return (
-        base.attach(parsed, summary)
-        .where(has_ingredient)
-        .withColumn("changed", F.when(F.size("excluded") + F.size("added") > 0, bag))
-        .withColumn("ingredient_list", F.coalesce(text(F.col("changed")), "base.text"))
-        .select(*_LINE_COLUMNS, "ingredient_list")
+        base.attach(lines, summary)
+        .select(*_LINE_COLUMNS, "base", "exclusions", "extras")
+        .mapInArrow(with_lists, schema)
     )
 
 

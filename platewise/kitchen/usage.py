@@ -45,14 +45,20 @@ def _count_changes(lines: DataFrame, base: BaseToppings, *per: str) -> DataFrame
     ``on_base`` applies only if the base has the topping: each exclusion takes one away. A null id
     stands for the whole base, to which each line adds one. ``added`` counts the extras.
     """
-    parsed = with_columns_once(lines, excluded=F.array_distinct(parse_ids(F.col("exclusions"))))
+    pizzas = lines.select(*per, base.of_line().alias("line_base"), "exclusions", "extras")
+    # Equal pizzas are counted first and parsed once, unless ``per`` leaves too few of them equal.
+    pizzas = pizzas.withColumn("count", F.lit(1)) if per else pizzas.groupBy(pizzas.columns).count()
+    parsed = with_columns_once(pizzas, excluded=F.array_distinct(parse_ids(F.col("exclusions"))))
     moves = F.concat(F.array(F.lit(None)), "excluded", parse_ids(F.col("extras")))
     is_extra = F.col("position") > F.size("excluded")
     base_step = F.when(F.col("position") == 0, 1).when(is_extra, 0).otherwise(-1)
     return (
         parsed.select("*", F.posexplode(moves).alias("position", "listed"))
-        .groupBy(*per, base.of_line().alias("line_base"), "listed")
-        .agg(F.sum(base_step).alias("on_base"), F.count_if(is_extra).alias("added"))
+        .groupBy(*per, "line_base", "listed")
+        .agg(
+            F.sum(base_step * F.col("count")).alias("on_base"),
+            F.sum(is_extra.cast("int") * F.col("count")).alias("added"),
+        )
     )
 
 

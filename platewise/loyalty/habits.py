@@ -8,6 +8,7 @@ form one group.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.operators.dimensions import with_name_codes
 from platewise.operators.joins import lookup_join
 from platewise.operators.ranking import top_with_ties
 
@@ -71,13 +72,15 @@ def top_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most purchased product name, with all ties."""
     most_bought_first = Window.partitionBy("customer_id").orderBy(F.desc("product_count"))
+    coded, name_of = with_name_codes(menu.select("product_id", "product_name"))
     return (
-        purchases.join(menu, "product_id")
+        purchases.join(coded, "product_id")
         .groupBy("customer_id", "product_name")
         .agg(F.count("*").alias("product_count"))
         .withColumn("place", F.dense_rank().over(most_bought_first))
         .where(F.col("place") == 1)
         .drop("place")
+        .withColumn("product_name", name_of(F.col("product_name")))
     )
 
 

@@ -3,9 +3,10 @@
 A dimension has two columns: a unique id and a name.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewise.functions.literals import literal_array
@@ -22,10 +23,15 @@ class InlineDimension(NamedTuple):
     names: Column
 
 
+def dimension_rows(dimension: DataFrame) -> list[Row] | None:
+    """Each ``id`` and ``name``, by name and then id, or ``None`` if too many to inline."""
+    rows = dimension.toDF("id", "name").orderBy("name", "id").limit(MAX_INLINE_ROWS + 1).collect()
+    return rows if len(rows) <= MAX_INLINE_ROWS else None
+
+
 def inline_dimension(dimension: DataFrame) -> InlineDimension | None:
     """The dimension as constants, or ``None`` if it has more than ``MAX_INLINE_ROWS`` rows."""
-    rows = dimension.toDF("id", "name").orderBy("name", "id").limit(MAX_INLINE_ROWS + 1).collect()
-    if len(rows) > MAX_INLINE_ROWS:
+    if (rows := dimension_rows(dimension)) is None:
         return None
     return InlineDimension(
         literal_array([row.id for row in rows], "bigint"),
@@ -33,6 +39,21 @@ def inline_dimension(dimension: DataFrame) -> InlineDimension | None:
     )
 
 
+def with_name_codes(dimension: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """The dimension with codes in place of its names, and a function from code back to name.
+
+    Codes are equal, ordered and null just as their names are. For a small dimension they are
+    numbers, which are cheaper to group, sort and shuffle than text. A large one keeps its names.
+    """
+    name, rows = dimension.columns[1], dimension_rows(dimension)
+    # A name that is not valid UTF-8 is collected with this mark, and would not be found again.
+    if rows is None or any("\ufffd" in (row.name or "") for row in rows):
+        return dimension, lambda code: code
+    names = literal_array([row.name for row in rows], "string")
+    coded = dimension.withColumn(name, F.array_position(names, F.col(name)).cast("int"))
+    return coded, lambda code: F.element_at(names, code)
+
+
 def with_name_map(rows: DataFrame, ids: Column, dimension: DataFrame) -> tuple[DataFrame, Column]:
     """The rows, and a map from id to name that covers those of a row's ``ids`` that are known.
 

@@ -6,15 +6,16 @@ that only add up reduce each order first, and the others spread the lines of a h
 
 Reports that join through ``order_totals`` or ``assigned_lines`` also accept the result of
 ``assigned_lines`` as their lines, with ``None`` for the deliveries, so they can share one join.
+They take the typed text through ``reading``, so that join can be made with ``parsed_deliveries``.
 """
 
 from collections.abc import Callable
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.text import is_recorded
+from platewise.functions.text import is_recorded, parse_metres, parse_timestamp
 from platewise.operators.joins import salted_join
 
 # Filters delivery records or adds columns to them, and keeps whatever other columns it finds.
@@ -52,12 +53,31 @@ def join_deliveries(per_order: DataFrame, deliveries: DataFrame, how: str = "inn
     return per_order.join(deliveries.hint("merge"), "order_id", how)
 
 
+def _readings() -> dict[str, Column]:
+    return {
+        **{f"has_{test}": is_recorded(F.col(test)) for test in get_args(DeliveryTest)},
+        "pickup_ts": parse_timestamp(F.col("pickup_time")),
+        "metres": parse_metres(F.col("distance")),
+    }
+
+
+def parsed_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The records with every ``reading`` in place of their text, which is slow to parse."""
+    readings = (value.alias(f"_{name}") for name, value in _readings().items())
+    return deliveries.select("order_id", "runner_id", *readings)
+
+
+def reading(deliveries: DataFrame, name: str) -> Column:
+    """``pickup_ts``, ``metres`` or ``has_<column>``, of raw records or of ``parsed_deliveries``."""
+    return F.col(f"_{name}") if f"_{name}" in deliveries.columns else _readings()[name]
+
+
 def delivered(deliveries: DataFrame, by: DeliveryTest) -> DataFrame:
     """The records that count as delivered because the column ``by`` is neither null nor 'null'.
 
     The standing reports do not all test the same column, and each keeps its own test.
     """
-    return deliveries.where(is_recorded(F.col(by)))
+    return deliveries.where(reading(deliveries, f"has_{by}"))
 
 
 def delivered_by(test: DeliveryTest) -> Preparation:

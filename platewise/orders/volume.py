@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import is_present
 from platewise.functions.times import hour_of_day, weekday_name
+from platewise.operators.dimensions import with_name_codes
 from platewise.operators.ranking import top_with_ties
 from platewise.orders.lines import Grain, at_grain, delivered_by, delivered_lines, order_totals
 from platewise.sources.scratch import materialize
@@ -53,11 +54,13 @@ def delivered_by_product(
 
 def customer_product_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Pizzas ordered per customer and pizza name, sorted by customer with guests last."""
+    coded, name_of = with_name_codes(names.select("pizza_id", "pizza_name"))
     return (
-        lines.join(names, "pizza_id")
+        lines.join(coded, "pizza_id")
         .groupBy("customer_id", "pizza_name")
         .agg(F.count("*").alias("pizza_count"))
         .orderBy(F.asc_nulls_last("customer_id"), F.asc_nulls_last("pizza_name"))
+        .withColumn("pizza_name", name_of(F.col("pizza_name")))
     )
 
 

@@ -13,7 +13,7 @@ from platewise.delivery import queries as delivery
 from platewise.kitchen import queries as kitchen
 from platewise.loyalty import queries as loyalty
 from platewise.orders import queries as orders
-from platewise.orders.lines import assigned_lines
+from platewise.orders.lines import assigned_lines, parsed_deliveries
 from platewise.sources.files import Folder
 from platewise.sources.outputs import publish_table
 from platewise.sources.scratch import materialize, scratch_scope
@@ -133,24 +133,19 @@ def publish_reports(
 
 
 def _with_lines_assigned(spark: SparkSession, source: str | Database) -> Prepared:
-    """The source with lines that carry their delivery record, stored in the shared folder."""
-    lines = assigned_lines(*read_tables(spark, source, "customer_orders", "runner_orders"))
-    return Prepared(source, {"customer_orders": materialize(lines), "runner_orders": None})
+    """The source with lines that carry their parsed delivery, stored in the shared folder."""
+    lines, deliveries = read_tables(spark, source, "customer_orders", "runner_orders")
+    assigned = assigned_lines(lines, deliveries, parsed_deliveries).drop("order_id")
+    return Prepared(source, {"customer_orders": materialize(assigned), "runner_orders": None})
 
 
 def _row_counts(spark: SparkSession, output_dir: str, names: list[str]) -> DataFrame:
     """Count the written rows. With no column to read, Parquet answers from its footers."""
-    written = (
+    counts = (
         spark.read.schema(StructType())
         .parquet(f"{output_dir}/{name}")
-        .select(F.lit(name).alias("report"), F.lit(1).alias("rows"))
+        .agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name in names
     )
-    every_report = spark.range(1).select(
-        F.explode(F.lit(names)).alias("report"), F.lit(0).alias("rows")
-    )
-    return (
-        reduce(DataFrame.unionByName, written, every_report)
-        .groupBy("report")
-        .agg(F.sum("rows").alias("row_count"))
-    )
+    no_reports = spark.range(0).select(F.lit("").alias("report"), F.col("id").alias("row_count"))
+    return reduce(DataFrame.unionByName, counts, no_reports)
