@@ -8,6 +8,7 @@ form one group.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.loyalty.visits import are_visits, on_menu
 from platewise.operators.dimensions import with_name_codes
 from platewise.operators.joins import lookup_join
 from platewise.operators.ranking import top_with_ties
@@ -16,7 +17,7 @@ from platewise.operators.ranking import top_with_ties
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Total dollars spent by each customer, exact to the cent; null if no item has a price."""
     return (
-        purchases.join(menu, "product_id")
+        on_menu(purchases, menu)
         .groupBy("customer_id")
         .agg(F.sum("price").cast("double").alias("total_amount"))
     )
@@ -24,22 +25,22 @@ def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def visit_days(purchases: DataFrame) -> DataFrame:
     """Number of days on which each customer came. Undated purchases count as one further day."""
-    return (
-        purchases.select("customer_id", "order_date")
-        .distinct()
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("total_days"))
-    )
+    days = purchases.select("customer_id", "order_date")
+    visits = days if are_visits(purchases) else days.distinct()
+    return visits.groupBy("customer_id").agg(F.count("*").alias("total_days"))
+
+
+def _on_first_day(purchases: DataFrame) -> DataFrame:
+    """The purchases of each customer's first date, which ``with_standing`` may have marked."""
+    if "_first_day" in purchases.columns:
+        return purchases.where("_first_day")
+    first_days = purchases.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
+    return lookup_join(purchases, first_days, ["customer_id", "order_date"], "left_semi")
 
 
 def first_day_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu item that a known customer bought on the date of their very first purchase."""
-    first_days = purchases.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    return (
-        lookup_join(purchases, first_days, ["customer_id", "order_date"], "left_semi")
-        .join(menu, "product_id")
-        .select("customer_id", "product_name")
-    )
+    return _on_first_day(purchases).join(menu, "product_id").select("customer_id", "product_name")
 
 
 def first_pick(purchases: DataFrame, menu: DataFrame) -> DataFrame:

@@ -4,12 +4,16 @@
 a report allows it, purchases are therefore reduced to visits (one row per customer and date) before
 they meet ``members``, which leaves even that account with one row per calendar day. Elsewhere the
 join spreads that account's rows out.
+
+Reports that allow ``None`` for the members can share one such join. Their purchases are then the
+result of ``with_join_dates`` or, if they need the single items, of ``with_standing``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.times import month_index, month_start
+from platewise.loyalty.visits import visit_totals
 from platewise.operators.joins import as_of_join, lookup_join
 
 _LEDGER_COLUMNS = ("customer_id", "order_date", "product_name")
@@ -25,15 +29,59 @@ def _member_flag(is_member: Column) -> Column:
     return F.when(is_member, "Y").otherwise("N").alias("member")
 
 
+def _day() -> Column:
+    """A day number that is never null, to serve as both the sort key and the join key."""
+    return F.coalesce(F.unix_date("order_date"), F.lit(_AFTER_ALL_DAYS))
+
+
+def _to_date(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("customer_id").orderBy("day"))
+
+
+def _ranking(items: Column) -> Column:
+    """The rank that a visit's ``items`` share among all those of its customer."""
+    return _to_date(F.sum(items)) - items + 1
+
+
+def with_join_dates(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """``visit_totals`` with the ``join_date`` of their customer, if that is a member.
+
+    A customer who is listed twice in ``members`` has each visit twice. ``_listing`` numbers those
+    rows by join date, and is null for a customer who is not listed.
+    """
+    earliest_first = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("join_date"))
+    listings = members.withColumn("_listing", F.row_number().over(earliest_first))
+    return visits.join(listings, "customer_id", "left")
+
+
+def is_first_listing() -> Column:
+    """True on exactly one of the rows that ``with_join_dates`` makes of a visit."""
+    return F.coalesce("_listing", F.lit(1)) == 1
+
+
+def with_standing(purchases: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each purchase with its ``join_date``, its ledger ``ranking`` and a ``_first_day`` mark.
+
+    The visits come from ``with_join_dates``, and a purchase has a row for each row of its visit.
+    """
+    day = F.col("day")
+    is_first_day = (day == _to_date(F.min(day))) & (day != _AFTER_ALL_DAYS) & is_first_listing()
+    standing = (
+        visits.withColumns({"day": _day(), "ranked": F.when(_is_member(), F.col("_items"))})
+        .withColumns({"ranking": _ranking(F.col("ranked")), "_first_day": is_first_day})
+        .where(F.col("_listing").isNotNull() | F.col("_first_day"))
+        .select("customer_id", "day", "join_date", "_listing", "ranking", "_first_day")
+    )
+    dated = purchases.withColumn("day", _day())
+    # Visits grow with the business, so they are not broadcast however well they compress.
+    return lookup_join(dated, standing.hint("merge"), ["customer_id", "day"], "left").drop("day")
+
+
 def _nearest_purchase(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame, direction: str
+    purchases: DataFrame, menu: DataFrame, members: DataFrame | None, direction: str
 ) -> DataFrame:
     # A visit with nothing from the menu still fixes the date, and then yields no row.
-    visits = (
-        purchases.join(menu.select("product_id", F.lit(True).alias("listed")), "product_id", "left")
-        .groupBy("customer_id", "order_date")
-        .agg(F.min(F.when(F.col("listed"), F.col("product_id"))).alias("product_id"))
-    )
+    visits = visit_totals(purchases, menu)
     return (
         as_of_join(visits, members, "customer_id", "order_date", "join_date", direction)
         .join(menu, "product_id")
@@ -42,18 +90,22 @@ def _nearest_purchase(
     )
 
 
-def first_member_purchase(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def first_member_purchase(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame | None
+) -> DataFrame:
     """An item from each member's first visit on or after joining; the lowest id wins a tie."""
     return _nearest_purchase(purchases, menu, members, "on_or_after")
 
 
-def last_premember_purchase(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def last_premember_purchase(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame | None
+) -> DataFrame:
     """An item from each member's last visit before joining; the lowest id wins a tie."""
     return _nearest_purchase(purchases, menu, members, "before")
 
 
 def premember_totals(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame, detailed: bool = False
+    purchases: DataFrame, menu: DataFrame, members: DataFrame | None, detailed: bool = False
 ) -> DataFrame:
     """Items and dollars of each member who bought from the menu before joining.
 
@@ -61,9 +113,10 @@ def premember_totals(
     it shows the id and counts every item.
     """
     items = F.count("*") if detailed else F.count_distinct("product_name")
+    if members is not None:
+        purchases = lookup_join(purchases, members, "customer_id")
     totals = (
-        lookup_join(purchases, members, "customer_id")
-        .where(F.col("order_date") < F.col("join_date"))
+        purchases.where(F.col("order_date") < F.col("join_date"))
         .join(menu, "product_id")
         .groupBy("customer_id")
         .agg(items.alias("total_items"), F.sum("price").cast("double").alias("amount_spent"))
@@ -96,35 +149,41 @@ def membership_before_after(purchases: DataFrame, menu: DataFrame, members: Data
     )
 
 
-def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def membership_ledger(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame | None
+) -> DataFrame:
     """Every purchase from the menu, flagged 'Y' if its customer had joined by then, else 'N'."""
-    return (
-        lookup_join(purchases, members, "customer_id", "left")
-        .join(menu, "product_id")
-        .select(*_LEDGER_COLUMNS, F.col("price").cast("double"), _member_flag(_is_member()))
+    if members is not None:
+        purchases = lookup_join(purchases, members, "customer_id", "left")
+    return purchases.join(menu, "product_id").select(
+        *_LEDGER_COLUMNS, F.col("price").cast("double"), _member_flag(_is_member())
     )
 
 
-def ranked_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """The membership ledger with each customer's 'Y' rows ranked by date (1, 1, 3), undated last.
-
-    All purchases of a visit share a rank, so visits are ranked, weighted by their items, and joined
-    back on customer and date. No task ever sorts one customer's purchases.
-    """
-    # A day number that is never null serves as both the sort key and the join key.
-    day = F.coalesce(F.unix_date("order_date"), F.lit(_AFTER_ALL_DAYS))
-    sold = purchases.join(menu, "product_id", "left_semi").withColumn("day", day)
-    in_order = Window.partitionBy("customer_id").orderBy("day")
-    ranking = F.sum("count").over(in_order) - F.col("count") + 1
+def _ranked_purchases(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame | None
+) -> DataFrame:
+    if members is None:
+        return purchases.where(F.col("ranking").isNotNull() | is_first_listing())
+    sold = purchases.join(menu, "product_id", "left_semi").withColumn("day", _day())
     member_visits = (
         sold.groupBy("customer_id", "order_date", "day")
         .count()
         .join(members, "customer_id")
         .where(_is_member())
-        .select("customer_id", "day", ranking.alias("ranking"))
+        .select("customer_id", "day", _ranking(F.col("count")).alias("ranking"))
     )
+    return lookup_join(sold, member_visits, ["customer_id", "day"], "left")
+
+
+def ranked_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame | None) -> DataFrame:
+    """The membership ledger with each customer's 'Y' rows ranked by date (1, 1, 3), undated last.
+
+    All purchases of a visit share a rank, so visits are ranked, weighted by their items, and joined
+    back on customer and date. No task ever sorts one customer's purchases.
+    """
     return (
-        lookup_join(sold, member_visits, ["customer_id", "day"], "left")
+        _ranked_purchases(purchases, menu, members)
         .join(menu, "product_id")
         .select(
             *_LEDGER_COLUMNS,

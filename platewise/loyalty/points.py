@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.times import as_date
+from platewise.loyalty.visits import are_visits, on_menu, visit_totals
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,15 @@ STANDARD_SCHEME = PointsScheme()
 
 
 def _with_points(purchases: DataFrame, menu: DataFrame, scheme: PointsScheme) -> DataFrame:
-    return purchases.join(menu.withColumn("points", scheme.item_points()), "product_id")
+    return on_menu(purchases, menu.withColumn("points", scheme.item_points()))
+
+
+def visit_points(
+    purchases: DataFrame, menu: DataFrame, scheme: PointsScheme = STANDARD_SCHEME
+) -> DataFrame:
+    """``visit_totals`` of ``price`` and ``points``, for reports that use the same ``scheme``."""
+    earning = menu.withColumn("points", scheme.item_points())
+    return visit_totals(purchases, earning, "price", "points")
 
 
 def loyalty_points(
@@ -69,47 +78,47 @@ def customer_balances(
 def member_day_points(
     purchases: DataFrame,
     menu: DataFrame,
-    members: DataFrame,
+    members: DataFrame | None,
     scheme: PointsScheme = STANDARD_SCHEME,
 ) -> DataFrame:
     """Items and exact points of each member on each day from joining on, promotion included.
 
-    Points are null on a day on which no item has a price.
+    Points are null on a day on which no item has a price. ``members`` is ``None`` if the purchases
+    are ``visit_points`` that already carry their join dates.
     """
     day_of_membership = F.datediff("order_date", "join_date")
     points = F.when(
         day_of_membership < scheme.promo_days, scheme.multiplied_points(F.col("spend"))
     ).otherwise(F.col("points"))
-    return (
-        _with_points(purchases, menu, scheme)
-        .groupBy("customer_id", "order_date")
-        .agg(
+    bought = _with_points(purchases, menu, scheme)
+    if are_visits(bought):
+        days = bought.withColumnsRenamed({"_items": "item_count", "price": "spend"})
+    else:
+        days = bought.groupBy("customer_id", "order_date").agg(
             F.count("*").alias("item_count"),
             F.sum("price").alias("spend"),
             F.sum("points").alias("points"),
         )
-        .join(members, "customer_id")
-        .where(day_of_membership >= 0)
-        .select("customer_id", "order_date", "item_count", points.alias("points"))
+    if members is not None:
+        days = days.join(members, "customer_id")
+    return days.where(day_of_membership >= 0).select(
+        "customer_id", "order_date", "item_count", points.alias("points")
     )
 
 
 def promo_points(
     purchases: DataFrame,
     menu: DataFrame,
-    members: DataFrame,
+    members: DataFrame | None,
     cutoff: date | str = "2021-01-31",
     scheme: PointsScheme = STANDARD_SCHEME,
 ) -> DataFrame:
     """Each member's points from joining through ``cutoff``. Earlier purchases earn nothing."""
     last_day = as_date(cutoff)
+    if members is not None:
+        members = members.where(F.col("join_date") <= last_day)
     return (
-        member_day_points(
-            purchases.where(F.col("order_date") <= last_day),
-            menu,
-            members.where(F.col("join_date") <= last_day),
-            scheme,
-        )
+        member_day_points(purchases.where(F.col("order_date") <= last_day), menu, members, scheme)
         .groupBy("customer_id")
         .agg(F.sum("points").cast("double").alias("points"))
     )

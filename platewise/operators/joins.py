@@ -118,7 +118,7 @@ def key_range(rows: DataFrame, key: str) -> Column:
 
 def as_of_join(
     events: DataFrame,
-    anchors: DataFrame,
+    anchors: DataFrame | None,
     key: str,
     event_time: str,
     anchor_time: str,
@@ -127,7 +127,8 @@ def as_of_join(
     """For each key, the event nearest to the key's anchor time on the given side.
 
     ``events`` has one row per key and time, and ``anchors`` one row per key. The result has the
-    columns of ``events``; null times never match.
+    columns of ``events``; null times never match. ``anchors`` is ``None`` if the events already
+    carry their anchor time.
     """
     if direction == "on_or_after":
         eligible, nearest = F.col(event_time) >= F.col(anchor_time), F.min_by
@@ -135,9 +136,9 @@ def as_of_join(
         eligible, nearest = F.col(event_time) < F.col(anchor_time), F.max_by
     else:
         raise ValueError(f"direction must be 'on_or_after' or 'before', not {direction!r}")
+    anchored = events if anchors is None else events.join(anchors.select(key, anchor_time), key)
     return (
-        events.join(anchors.select(key, anchor_time), key)
-        .where(eligible)
+        anchored.where(eligible)
         .groupBy(key)
         .agg(*(nearest(name, event_time).alias(name) for name in events.columns if name != key))
     )

@@ -1,6 +1,7 @@
 """Publishing a business's standing reports as one set of Parquet tables."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from platewise.delivery import queries as delivery
 from platewise.kitchen import queries as kitchen
 from platewise.loyalty import queries as loyalty
+from platewise.loyalty.membership import is_first_listing, with_join_dates, with_standing
+from platewise.loyalty.points import visit_points
 from platewise.orders import queries as orders
 from platewise.orders.lines import assigned_lines, parsed_deliveries
 from platewise.sources.files import Folder
@@ -21,6 +24,9 @@ from platewise.sources.tables import Database, Prepared, Query, Source, check_ta
 
 _RUN_MARKER = "_RUN_ID"
 
+# Groups of reports, each with the source to run it on.
+_Phase = Iterable[tuple[list[Query], Source]]
+
 
 @dataclass(frozen=True)
 class ReportSet:
@@ -49,6 +55,26 @@ LOYALTY_REPORTS = ReportSet(
     ),
 )
 
+# A run reduces the purchases to visits and joins those with the members once. The reports that need
+# single items share one join of the visits back to the purchases.
+_ON_VISITS = (
+    loyalty.customer_spend,
+    loyalty.visit_days,
+    loyalty.first_pick,
+    loyalty.loyalty_points,
+)
+_ON_MEMBER_VISITS = (
+    loyalty.first_member_purchase,
+    loyalty.last_premember_purchase,
+    loyalty.promo_points,
+)
+_ON_VISIT_ITEMS = (
+    loyalty.ranked_ledger,
+    loyalty.membership_ledger,
+    loyalty.premember_totals,
+    loyalty.first_day_items,
+)
+
 # These need only the lines that have a delivery record, and a run joins the two once for them all.
 _ON_ASSIGNED_LINES = (
     kitchen.ingredient_usage,
@@ -118,20 +144,59 @@ def publish_reports(
             output.create_text(marker(report), run_id)
 
     due = [r for r in report_set.reports if run_id is None or output.read_text(marker(r)) != run_id]
-    with scratch_scope(), ThreadPoolExecutor(concurrency) as pool:
-
-        def start(report: Query, tables: Source) -> Future:
-            return pool.submit(inheritable_thread_target(spark)(publish), report, tables)
-
-        runs = [start(report, source) for report in due if report not in _ON_ASSIGNED_LINES]
-        if sharing := [report for report in due if report in _ON_ASSIGNED_LINES]:
-            joined = _with_lines_assigned(spark, source)
-            runs += [start(report, joined) for report in sharing]
+    runs = []
+    for phase in _phases(spark, source, report_set.tables, due):
+        with scratch_scope(), ThreadPoolExecutor(concurrency) as pool:
+            runs += [
+                pool.submit(inheritable_thread_target(spark)(publish), report, tables)
+                for reports, tables in phase
+                for report in reports
+            ]
     for run in runs:
         run.result()
     return _row_counts(spark, output_dir, [report.__name__ for report in report_set.reports])
 
 
+def _among(due: list[Query], *groups: tuple[Query, ...]) -> list[Query]:
+    return [report for group in groups for report in group if report in due]
+
+
+def _phases(
+    spark: SparkSession, source: str | Database, tables: tuple[str, ...], due: list[Query]
+) -> Iterator[_Phase]:
+    """The due reports, divided by the work that they share.
+
+    A phase stores a table only when a group needs it, and its tables go when it ends. The reports
+    that share nothing write the most, so they come last.
+    """
+    on_visits = _among(due, _ON_VISITS, _ON_MEMBER_VISITS, _ON_VISIT_ITEMS)
+    if len(on_visits) < 2 or not set(LOYALTY_REPORTS.tables) <= set(tables):
+        on_visits = []
+
+    if on_join := _among(due, _ON_ASSIGNED_LINES):
+        yield _share_join(spark, source, on_join)
+    if on_visits:
+        yield _share_visits(spark, source, on_visits)
+    yield [([report for report in due if report not in on_join + on_visits], source)]
+
+
+def _share_join(spark: SparkSession, source: str | Database, due: list[Query]) -> _Phase:
+    yield due, _with_lines_assigned(spark, source)
+
+
+def _share_visits(spark: SparkSession, source: str | Database, due: list[Query]) -> _Phase:
+    purchases, menu, members = read_tables(spark, source, "purchases", "menu", "members")
+
+    def standing_in(rows: DataFrame) -> Prepared:
+        return Prepared(source, {"purchases": rows, "members": None})
+
+    visits = materialize(with_join_dates(visit_points(purchases, menu), members))
+    yield _among(due, _ON_VISITS), standing_in(visits.where(is_first_listing()))
+    yield _among(due, _ON_MEMBER_VISITS), standing_in(visits)
+    if reports := _among(due, _ON_VISIT_ITEMS):
+        yield reports, standing_in(materialize(with_standing(purchases, visits)))
+
+
 def _with_lines_assigned(spark: SparkSession, source: str | Database) -> Prepared:
     """The source with lines that carry their parsed delivery, stored in the shared folder."""
     lines, deliveries = read_tables(spark, source, "customer_orders", "runner_orders")
