@@ -23,12 +23,9 @@ from platewise.orders.lines import (
 
 
 def _assignments(deliveries: DataFrame) -> DataFrame:
-    """The orders given to a known runner, with whether and when they were picked up."""
-    return (
-        deliveries.where(F.col("runner_id").isNotNull())
-        .withColumn("is_delivered", reading(deliveries, "has_pickup_time"))
-        .withColumn("pickup_ts", reading(deliveries, "pickup_ts"))
-    )
+    """The orders given to a known runner, with whether they were picked up."""
+    known_runner = deliveries.where(F.col("runner_id").isNotNull())
+    return known_runner.withColumn("is_delivered", reading(deliveries, "has_pickup_time"))
 
 
 def active_runners_by_week(
@@ -70,13 +67,13 @@ def idle_runners(runners: DataFrame, deliveries: DataFrame) -> DataFrame:
     return runners.select("runner_id").subtract(deliveries.select("runner_id").distinct())
 
 
-def avg_pickup_minutes(
-    lines: DataFrame, deliveries: DataFrame | None, grain: Grain = "line"
-) -> DataFrame:
-    """Each runner's mean minutes from order to pickup; null if no wait can be measured.
+def with_waits(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+    """Delivery records with how many lines could be ``_timed`` and the minutes those ``_waited``.
 
-    Seconds are dropped from both times, and negative waits count.
+    Both are ready to sum. Rows that already hold such sums are returned as they are.
     """
+    if "_waited" in lines.columns:
+        return lines
 
     # An order's waits add up to (its lines x its pickup minute) - (the sum of its lines' minutes).
     # Counting minutes from a recent date keeps those sums far from overflowing.
@@ -84,17 +81,27 @@ def avg_pickup_minutes(
         return minutes_between(as_date("2020-01-01").cast("timestamp_ntz"), time)
 
     def pickups(records: DataFrame) -> DataFrame:
-        pickup = minute(reading(records, "pickup_ts"))
-        return delivered(records, by="pickup_time").withColumn("minute", pickup)
+        return records.withColumn("minute", minute(reading(records, "pickup_ts")))
 
     placed = F.col("order_time")
     measures = {"timed_lines": placed.isNotNull().cast("int"), "line_minutes": minute(placed)}
     waited = F.col("timed_lines") * F.col("minute") - F.col("line_minutes")
     measured = F.when(F.col("minute").isNotNull(), F.col("timed_lines"))
+    totals = order_totals(lines, deliveries, pickups, **measures)
+    return totals.withColumns({"_waited": waited, "_timed": measured})
+
+
+def avg_pickup_minutes(
+    lines: DataFrame, deliveries: DataFrame | None, grain: Grain = "line"
+) -> DataFrame:
+    """Each runner's mean minutes from order to pickup; null if no wait can be measured.
+
+    Seconds are dropped from both times, and negative waits count.
+    """
     return (
-        order_totals(at_grain(lines, grain), deliveries, pickups, **measures)
+        delivered(with_waits(at_grain(lines, grain), deliveries), by="pickup_time")
         .groupBy("runner_id")
-        .agg(F.try_divide(F.sum(waited), F.sum(measured)).alias("avg_minutes"))
+        .agg(F.try_divide(F.sum("_waited"), F.sum("_timed")).alias("avg_minutes"))
     )
 
 
@@ -117,7 +124,7 @@ def runner_success_rate(
 def runner_scorecard(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Orders assigned and delivered, success rate and mean pickup wait of every active runner."""
     assigned, succeeded = F.count("*"), F.count_if("is_delivered")
-    wait = minutes_between(F.col("order_time"), F.col("pickup_ts"))
+    wait = minutes_between(F.col("order_time"), reading(deliveries, "pickup_ts"))
     return (
         order_summaries(lines)
         .transform(join_deliveries, _assignments(deliveries))

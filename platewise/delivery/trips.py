@@ -29,13 +29,16 @@ def avg_customer_distance(
 ) -> DataFrame:
     """Mean kilometres to each customer, over the orders with a recorded ``distance``.
 
-    The standing report counts a trip once per pizza; ``grain="order"`` counts it once.
+    The standing report counts a trip once per pizza; ``grain="order"`` counts it once. In place
+    of the lines it accepts one row per customer, with the total ``_metres`` of ``_measured`` lines.
     """
-    return (
-        assigned_lines(at_grain(lines, grain), deliveries, _distances)
-        .groupBy("customer_id")
-        .agg((F.sum("metres") / 1000 / F.count("metres")).alias("avg_distance_km"))
-    )
+    trips = assigned_lines(at_grain(lines, grain), deliveries, _distances)
+    if "_measured" not in trips.columns:
+        trips = trips.groupBy("customer_id").agg(
+            F.sum("metres").alias("metres"), F.count("metres").alias("_measured")
+        )
+    mean_km = F.col("metres") / 1000 / F.col("_measured")
+    return trips.select("customer_id", mean_km.alias("avg_distance_km"))
 
 
 def customer_delivery_profile(lines: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from platewise.operators.columns import with_columns_once
 from platewise.operators.cooccurrence import cooccurrence
 from platewise.operators.dimensions import with_name_map
 from platewise.operators.itemsets import frequent_itemsets
+from platewise.orders.lines import are_counted
 
 
 def _with_known_ids(rows: DataFrame, toppings: DataFrame, *lists: str) -> DataFrame:
@@ -29,13 +30,13 @@ def _with_known_ids(rows: DataFrame, toppings: DataFrame, *lists: str) -> DataFr
 
 def _most_listed(lines: DataFrame, toppings: DataFrame, text: str, measure: str) -> DataFrame:
     """The most listed id, if it is a known topping. Ties go to known ids, then to the lowest."""
+    lists = lines.where(is_present(F.col(text)))
+    if not are_counted(lists):
+        lists = lists.groupBy(text).agg(F.count("*").alias("_lines"))
     return (
-        lines.where(is_present(F.col(text)))
-        .groupBy(text)
-        .count()
-        .select(F.explode(parse_ids(F.col(text))).alias("topping_id"), "count")
+        lists.select(F.explode(parse_ids(F.col(text))).alias("topping_id"), "_lines")
         .groupBy("topping_id")
-        .agg(F.sum("count").alias(measure))
+        .agg(F.sum("_lines").alias(measure))
         .join(toppings.withColumn("known", F.lit(True)), "topping_id", "left")
         .orderBy(F.desc(measure), F.asc_nulls_last("known"), "topping_id")
         .limit(1)

@@ -7,9 +7,10 @@ that only add up reduce each order first, and the others spread the lines of a h
 Reports that join through ``order_totals`` or ``assigned_lines`` also accept the result of
 ``assigned_lines`` as their lines, with ``None`` for the deliveries, so they can share one join.
 They take the typed text through ``reading``, so that join can be made with ``parsed_deliveries``.
+Those that add up through ``order_totals`` or ``line_count`` accept ``counted_lines`` as well.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import is_recorded, parse_metres, parse_timestamp
 from platewise.operators.joins import salted_join
+from platewise.sources.scratch import materialize
 
 # Filters delivery records or adds columns to them, and keeps whatever other columns it finds.
 Preparation = Callable[[DataFrame], DataFrame]
@@ -44,6 +46,41 @@ def at_grain(lines: DataFrame, grain: Grain) -> DataFrame:
     return lines if grain == "line" else order_summaries(lines)
 
 
+def counted_lines(
+    lines: DataFrame, key_sets: Sequence[Sequence[str]], **totals: Column
+) -> list[DataFrame]:
+    """For each set of columns, its distinct values with their number of ``_lines`` and ``totals``.
+
+    One pass over the lines counts all the sets, and stores them in the shared folder.
+    """
+    columns = list(dict.fromkeys(key for keys in key_sets for key in keys))
+    counts = materialize(
+        lines.groupingSets(key_sets, *columns).agg(
+            F.grouping_id().alias("_set"),
+            F.count("*").alias("_lines"),
+            *(total.alias(name) for name, total in totals.items()),
+        )
+    )
+
+    def grouping_id(keys: Sequence[str]) -> int:
+        return sum(2**place for place, name in enumerate(reversed(columns)) if name not in keys)
+
+    return [
+        counts.where(F.col("_set") == grouping_id(keys)).select(*keys, "_lines", *totals)
+        for keys in key_sets
+    ]
+
+
+def are_counted(lines: DataFrame) -> bool:
+    """Whether the rows come from ``counted_lines``."""
+    return "_lines" in lines.columns
+
+
+def line_count(lines: DataFrame) -> Column:
+    """Aggregates single or counted lines to their number."""
+    return F.coalesce(F.sum("_lines"), F.lit(0)) if are_counted(lines) else F.count("*")
+
+
 def join_deliveries(per_order: DataFrame, deliveries: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows that are already reduced per order with the delivery records.
 
@@ -89,6 +126,8 @@ def order_totals(
     lines: DataFrame, deliveries: DataFrame | None, prepare: Preparation, **measures: Column
 ) -> DataFrame:
     """Prepared delivery records with the ``measures`` of their order's lines, ready to sum."""
+    if are_counted(lines):
+        measures = {name: measure * F.col("_lines") for name, measure in measures.items()}
     if deliveries is None:
         return prepare(lines).withColumns(measures)
     sums = (F.sum(measure).alias(name) for name, measure in measures.items())

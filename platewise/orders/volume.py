@@ -3,14 +3,21 @@
 Here an order is delivered if its ``duration`` is recorded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_present
 from platewise.functions.times import hour_of_day, weekday_name
 from platewise.operators.dimensions import with_name_codes
 from platewise.operators.ranking import top_with_ties
-from platewise.orders.lines import Grain, at_grain, delivered_by, delivered_lines, order_totals
+from platewise.orders.lines import (
+    Grain,
+    at_grain,
+    delivered_by,
+    delivered_lines,
+    line_count,
+    order_totals,
+)
 from platewise.sources.scratch import materialize
 
 
@@ -20,12 +27,26 @@ def _delivered_counts(lines: DataFrame, deliveries: DataFrame | None) -> DataFra
 
 def pizzas_ordered(lines: DataFrame) -> DataFrame:
     """The number of pizzas ordered, delivered or not."""
-    return lines.agg(F.count("*").alias("pizza_count"))
+    return lines.agg(line_count(lines).alias("pizza_count"))
+
+
+def order_statistics(lines: DataFrame) -> DataFrame:
+    """One row with the number of ``_orders`` and the pizzas in the ``_largest``.
+
+    The two reports that show these figures accept the row in place of the lines.
+    """
+    if "_orders" in lines.columns:
+        return lines
+    return (
+        lines.groupBy("order_id")
+        .count()
+        .agg(F.count_distinct("order_id").alias("_orders"), F.max("count").alias("_largest"))
+    )
 
 
 def unique_orders(lines: DataFrame) -> DataFrame:
     """The exact number of distinct orders placed."""
-    return lines.agg(F.count_distinct("order_id").alias("order_count"))
+    return order_statistics(lines).select(F.col("_orders").alias("order_count"))
 
 
 def runner_deliveries(
@@ -46,7 +67,7 @@ def delivered_by_product(
     return (
         delivered_lines(lines, deliveries, by="duration")
         .groupBy("pizza_id")
-        .agg(F.count("*").alias("delivered_count"))
+        .agg(line_count(lines).alias("delivered_count"))
         .join(names, "pizza_id")
         .select("pizza_name", "delivered_count")
     )
@@ -70,10 +91,8 @@ def largest_order(lines: DataFrame, deliveries: DataFrame | None = None) -> Data
     The standing report ignores delivery; pass ``deliveries`` to look at delivered orders only.
     """
     if deliveries is None:
-        sizes = lines.groupBy("order_id").agg(F.count("*").alias("pizza_count"))
-    else:
-        sizes = _delivered_counts(lines, deliveries)
-    return sizes.agg(F.max("pizza_count").alias("max_pizzas"))
+        return order_statistics(lines).select(F.col("_largest").alias("max_pizzas"))
+    return _delivered_counts(lines, deliveries).agg(F.max("pizza_count").alias("max_pizzas"))
 
 
 def largest_delivered_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -82,15 +101,30 @@ def largest_delivered_orders(lines: DataFrame, deliveries: DataFrame) -> DataFra
     return top_with_ties(materialize(orders), "pizza_count")
 
 
+def is_changed() -> Column:
+    """Whether anything was typed as a line's exclusions or extras."""
+    return is_present(F.col("exclusions")) | is_present(F.col("extras"))
+
+
+def change_counts(changed: Column) -> list[Column]:
+    """Aggregates lines to how many are ``_changed`` and ``_unchanged``; null is neither."""
+    return [F.count_if(changed).alias("_changed"), F.count_if(~changed).alias("_unchanged")]
+
+
 def change_breakdown(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
-    """Per customer, the delivered pizzas with and without a change. Any typed text is a change."""
-    changed = is_present(F.col("exclusions")) | is_present(F.col("extras"))
-    request = F.when(F.col("changed"), "At Least 1 Change").otherwise("No Change")
+    """Per customer, the delivered pizzas with and without a change. Any typed text is a change.
+
+    In place of the lines it accepts one row per customer with their delivered ``change_counts``.
+    """
+    counts = lines
+    if "_changed" not in lines.columns:
+        sold = delivered_lines(lines.withColumn("changed", is_changed()), deliveries, by="duration")
+        counts = sold.groupBy("customer_id").agg(*change_counts(F.col("changed")))
+    requests = {"_changed": "At Least 1 Change", "_unchanged": "No Change"}
     return (
-        delivered_lines(lines.withColumn("changed", changed), deliveries, by="duration")
-        .groupBy("customer_id", "changed")
-        .agg(F.count("*").alias("pizza_count"))
-        .select("customer_id", request.alias("request"), "pizza_count")
+        counts.withColumnsRenamed(requests)
+        .unpivot("customer_id", list(requests.values()), "request", "pizza_count")
+        .where(F.col("pizza_count") > 0)
     )
 
 
@@ -105,14 +139,14 @@ def both_changes(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
 def volume_by_hour(lines: DataFrame) -> DataFrame:
     """Pizzas ordered in each hour of the day; lines without a time have a null hour."""
     hour = hour_of_day(F.col("order_time")).alias("hour_of_day")
-    return lines.groupBy(hour).agg(F.count("*").alias("volume"))
+    return lines.groupBy(hour).agg(line_count(lines).alias("volume"))
 
 
 def volume_by_weekday(lines: DataFrame, grain: Grain = "line") -> DataFrame:
     """Pizzas, or orders with ``grain="order"``, per weekday; no time gives a null weekday."""
+    rows = at_grain(lines, grain)
     return (
-        at_grain(lines, grain)
-        .groupBy(F.weekday("order_time").alias("weekday"))
-        .agg(F.count("*").alias("volume"))
+        rows.groupBy(F.weekday("order_time").alias("weekday"))
+        .agg(line_count(rows).alias("volume"))
         .select(weekday_name(F.col("weekday")).alias("day_of_week"), "volume")
     )

@@ -1,6 +1,6 @@
 """Publishing a business's standing reports as one set of Parquet tables."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -17,15 +17,25 @@ from platewise.loyalty.membership import is_first_listing, with_join_dates, with
 from platewise.loyalty.points import visit_points
 from platewise.orders import queries as orders
 from platewise.orders.lines import assigned_lines, parsed_deliveries
+from platewise.orders.volume import order_statistics
+from platewise.plans import summaries
 from platewise.sources.files import Folder
 from platewise.sources.outputs import publish_table
 from platewise.sources.scratch import materialize, scratch_scope
-from platewise.sources.tables import Database, Prepared, Query, Source, check_tables, read_tables
+from platewise.sources.tables import (
+    Database,
+    Prepared,
+    Query,
+    Source,
+    check_tables,
+    read_table,
+    read_tables,
+)
 
 _RUN_MARKER = "_RUN_ID"
 
 # Groups of reports, each with the source to run it on.
-_Phase = Iterable[tuple[list[Query], Source]]
+_Phase = Iterator[tuple[list[Query], Source]]
 
 
 @dataclass(frozen=True)
@@ -90,6 +100,22 @@ _ON_ASSIGNED_LINES = (
     delivery.runner_success_rate,
 )
 
+# Each of these groups needs only a summary of that join.
+_BY_PIZZA = (
+    orders.delivered_by_product,
+    orders.both_changes,
+    orders.revenue,
+    orders.revenue_with_extras,
+)
+_BY_RUNNER = (orders.runner_deliveries, delivery.avg_pickup_minutes, delivery.runner_success_rate)
+_BY_CUSTOMER = (orders.change_breakdown, delivery.avg_customer_distance)
+
+# Each of these groups needs only a summary of all the lines.
+_BY_HOUR = (orders.pizzas_ordered, orders.volume_by_hour, orders.volume_by_weekday)
+_BY_EXCLUSIONS = (kitchen.top_exclusion,)
+_BY_EXTRAS = (kitchen.top_extra,)
+_BY_ORDER = (orders.unique_orders, orders.largest_order)
+
 DELIVERY_REPORTS = ReportSet(
     tables=("customer_orders", "runner_orders", "pizza_names", "pizza_recipes", "pizza_toppings"),
     reports=(
@@ -157,17 +183,21 @@ def publish_reports(
     return _row_counts(spark, output_dir, [report.__name__ for report in report_set.reports])
 
 
-def _among(due: list[Query], *groups: tuple[Query, ...]) -> list[Query]:
+def _among(due: list[Query], *groups: Sequence[Query]) -> list[Query]:
     return [report for group in groups for report in group if report in due]
 
 
+def _outside(due: list[Query], *groups: Sequence[Query]) -> list[Query]:
+    return [report for report in due if report not in _among(due, *groups)]
+
+
 def _phases(
     spark: SparkSession, source: str | Database, tables: tuple[str, ...], due: list[Query]
 ) -> Iterator[_Phase]:
     """The due reports, divided by the work that they share.
 
     A phase stores a table only when a group needs it, and its tables go when it ends. The reports
-    that share nothing write the most, so they come last.
+    that need neither the join nor the visits write the most, so they come last.
     """
     on_visits = _among(due, _ON_VISITS, _ON_MEMBER_VISITS, _ON_VISIT_ITEMS)
     if len(on_visits) < 2 or not set(LOYALTY_REPORTS.tables) <= set(tables):
@@ -177,11 +207,36 @@ def _phases(
         yield _share_join(spark, source, on_join)
     if on_visits:
         yield _share_visits(spark, source, on_visits)
-    yield [([report for report in due if report not in on_join + on_visits], source)]
+    yield _share_counts(spark, source, _outside(due, on_join, on_visits))
 
 
 def _share_join(spark: SparkSession, source: str | Database, due: list[Query]) -> _Phase:
-    yield due, _with_lines_assigned(spark, source)
+    joined = _with_lines_assigned(spark, source)
+    assigned = joined.tables["customer_orders"]
+    yield _outside(due, _BY_PIZZA, _BY_RUNNER, _BY_CUSTOMER), joined
+    if _among(due, _BY_PIZZA, _BY_RUNNER):
+        pizzas, runners = summaries.by_pizza_and_runner(assigned)
+        yield _among(due, _BY_PIZZA), _with_lines(source, pizzas)
+        yield _among(due, _BY_RUNNER), _with_lines(source, runners)
+    if reports := _among(due, _BY_CUSTOMER):
+        yield reports, _with_lines(source, summaries.by_customer(assigned))
+
+
+def _share_counts(spark: SparkSession, source: str | Database, due: list[Query]) -> _Phase:
+    yield _outside(due, _BY_HOUR, _BY_EXCLUSIONS, _BY_EXTRAS, _BY_ORDER), source
+    if _among(due, _BY_HOUR, _BY_EXCLUSIONS, _BY_EXTRAS):
+        lines = read_table(spark, source, "customer_orders")
+        hours, exclusions, extras = summaries.by_hour_and_lists(lines)
+        yield _among(due, _BY_HOUR), _with_lines(source, hours)
+        yield _among(due, _BY_EXCLUSIONS), _with_lines(source, exclusions)
+        yield _among(due, _BY_EXTRAS), _with_lines(source, extras)
+    if reports := _among(due, _BY_ORDER):
+        lines = read_table(spark, source, "customer_orders")
+        yield reports, _with_lines(source, materialize(order_statistics(lines)))
+
+
+def _with_lines(source: str | Database, summary: DataFrame) -> Prepared:
+    return Prepared(source, {"customer_orders": summary, "runner_orders": None})
 
 
 def _share_visits(spark: SparkSession, source: str | Database, due: list[Query]) -> _Phase:
