peak_concurrent_deliveries: sweep only the minutes that can hold a peak

Symptom: Every trip became a pickup and an arrival row, and nearly all of those were shuffled twice, first by instant and then by day.
Evidence: Over 0.03 GB (2.6 million records) it wrote and read 93 MB of shuffle in 8.5 million rows, with 491 JVM CPU seconds a GB and 84 MB in the largest task.
Fix: Net pickups and arrivals per minute to find the stretch of each day in which the peak must lie, then sweep only that stretch by instant. The only table broadcast has one row per day, and the peaks stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 310 -> 249 s, shuffle 0.68 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.27 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 72 MB; at 6 GB of input CPU 826 -> 611 s, shuffle 2.45 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.60 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 638 -> 101 MB; with hot keys, at 1 GB of input CPU 292 -> 234 s, shuffle 0.70 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.27 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 336 -> 72 MB.

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from platewise.functions.times import second_index
+from platewise.functions.times import as_date, minutes_between, second_index
 from platewise.operators.joins import lookup_join
+from platewise.sources.scratch import materialize
+
+_BEFORE_ALL_MINUTES = -(2**40)
 
 
 def event_bursts(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
@@ -46,33 +49,83 @@ def daily_peak_overlap(spans: DataFrame, start: str, end: str) -> DataFrame:
     A span is open from its start, inclusive, to its later end, exclusive. Returns ``day``,
     ``starts``, ``peak`` and ``peak_at``, the earliest start that reaches the peak.
 
-    Spans become +1 and -1 steps, netted per instant. Each day is swept by itself, and only one
-    total per day goes through the running sum that carries open spans across midnight.
+    Spans become +1 and -1 steps, which are read twice so that few of them are shuffled. A job that
+    runs at once nets them per minute, to find the rush in which each day's peak must lie. Only the
+    steps of that rush are then netted per instant and swept.
     """
-    steps = F.array(
+    both_ends = F.array(
         F.struct(F.col(start).alias("instant"), F.lit(1).alias("step")),
         F.struct(F.col(end).alias("instant"), F.lit(-1).alias("step")),
     )
-    instants = (
-        spans.select(F.inline(steps))
-        .groupBy("instant")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
-        .withColumn("day", F.col("instant").cast("date"))
+    steps = spans.select(F.inline(both_ends))
+    rushes = materialize(_daily_rushes(steps))
+
+    # The rushes are one row a day, so Spark broadcasts them and filters the steps before netting.
+    in_rush = [F.col("day") == F.col("rush_day"), _minute().between(F.col("first"), F.col("last"))]
+    highest_then_earliest = F.struct((-F.col("rise")).alias("fall"), "instant")
+    return (
+        _net_steps(steps, F.col("instant"))
+        .withColumn("day", _day_of(_minute()))
+        .join(rushes, in_rush, "left_semi")
         .withColumn("rise", F.sum("change").over(Window.partitionBy("day").orderBy("instant")))
+        .where(F.col("starts") > 0)
+        .groupBy(F.col("day").alias("rush_day"))
+        .agg(F.min(highest_then_earliest).alias("best"))
+        .join(rushes, "rush_day")
+        .select(
+            F.col("best.instant").cast("date").alias("day"),
+            "starts",
+            (F.col("open_before") - F.col("best.fall")).alias("peak"),
+            F.col("best.instant").alias("peak_at"),
+        )
     )
-    highest_then_earliest = F.struct((-F.col("rise")).alias("fall"), "instant")
-    days = instants.groupBy("day").agg(
-        F.sum("starts").alias("starts"),
-        F.sum("change").alias("change"),
-        F.min(F.when(F.col("starts") > 0, highest_then_earliest)).alias("best"),
+
+
+def _minute() -> Column:
+    """The minute of a step, counted from a midnight. Steps without a time come first."""
+    minute = minutes_between(as_date("1970-01-01").cast("timestamp_ntz"), F.col("instant"))
+    return F.coalesce(minute, F.lit(_BEFORE_ALL_MINUTES))
+
+
+def _day_of(minute: Column) -> Column:
+    return F.floor(minute / (24 * 60))
+
+
+def _net_steps(steps: DataFrame, time: Column) -> DataFrame:
+    starts = F.count_if(F.col("step") > 0)
+    return steps.groupBy(time).agg(F.sum("step").alias("change"), starts.alias("starts"))
+
+
+def _daily_rushes(steps: DataFrame) -> DataFrame:
+    """For each day with ``starts``: the ``first`` and ``last`` minute that can hold its peak.
+
+    At a minute's last start, at least as many spans are open as when the minute ends. So a minute
+    is ruled out if its starts, even with none of its ends, stay below what another minute ends on.
+    ``open_before`` counts the spans that are open when the first minute begins; only one total per
+    day goes through the running sum that carries them across midnight.
+    """
+    in_order = Window.partitionBy("rush_day").orderBy("minute")
+    whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_starts, rise_before = F.col("starts") > 0, F.col("rise") - F.col("change")
+    can_peak = has_starts & (rise_before + F.col("starts") >= F.col("reached"))
+    candidate = F.when(can_peak, F.col("minute"))
+    days = (
+        _net_steps(steps, _minute().alias("minute"))
+        .withColumn("rush_day", _day_of(F.col("minute")))
+        .withColumn("rise", F.sum("change").over(in_order))
+        .withColumn("reached", F.max(F.when(has_starts, F.col("rise"))).over(whole_day))
+        .groupBy("rush_day")
+        .agg(
+            F.min(candidate).alias("first"),
+            F.max(candidate).alias("last"),
+            F.min_by(rise_before, candidate).alias("rise_before"),
+            F.sum("starts").alias("starts"),
+            F.sum("change").alias("change"),
+        )
     )
-    open_at_midnight = F.sum("change").over(Window.orderBy("day")) - F.col("change")
-    return days.select(
-        "day",
-        "starts",
-        (open_at_midnight - F.col("best.fall")).alias("peak"),
-        F.col("best.instant").alias("peak_at"),
-    ).where(F.col("starts") > 0)
+    open_at_midnight = F.sum("change").over(Window.orderBy("rush_day")) - F.col("change")
+    open_before = (open_at_midnight + F.col("rise_before")).alias("open_before")
+    return days.select("rush_day", "starts", "first", "last", open_before).where(has_starts)
 
 
 def overlapping_spans(
