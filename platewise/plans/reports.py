@@ -1,16 +1,16 @@
 """Publishing a business's standing reports as one set of Parquet tables."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewise.delivery import queries as delivery
+from platewise.functions.literals import literal_array
 from platewise.kitchen import queries as kitchen
 from platewise.loyalty import queries as loyalty
 from platewise.loyalty.membership import is_first_listing, with_join_dates, with_standing
@@ -164,10 +164,13 @@ def publish_reports(
     def marker(report: Query) -> str:
         return f"{report.__name__}/{_RUN_MARKER}"
 
-    def publish(report: Query, tables: Source) -> None:
-        publish_table(report(spark, tables), output_dir, report.__name__)
+    def publish(report: Query, tables: Source) -> tuple[str, Observation]:
+        counter = Observation()
+        rows = report(spark, tables).observe(counter, F.count("*").alias("rows"))
+        publish_table(rows, output_dir, report.__name__)
         if run_id is not None:
             output.create_text(marker(report), run_id)
+        return report.__name__, counter
 
     due = [r for r in report_set.reports if run_id is None or output.read_text(marker(r)) != run_id]
     runs = []
@@ -178,9 +181,8 @@ def publish_reports(
                 for reports, tables in phase
                 for report in reports
             ]
-    for run in runs:
-        run.result()
-    return _row_counts(spark, output_dir, [report.__name__ for report in report_set.reports])
+    names = [report.__name__ for report in report_set.reports]
+    return _row_counts(spark, output_dir, names, dict(run.result() for run in runs))
 
 
 def _among(due: list[Query], *groups: Sequence[Query]) -> list[Query]:
@@ -259,13 +261,18 @@ def _with_lines_assigned(spark: SparkSession, source: str | Database) -> Prepare
     return Prepared(source, {"customer_orders": materialize(assigned), "runner_orders": None})
 
 
-def _row_counts(spark: SparkSession, output_dir: str, names: list[str]) -> DataFrame:
-    """Count the written rows. With no column to read, Parquet answers from its footers."""
-    counts = (
-        spark.read.schema(StructType())
-        .parquet(f"{output_dir}/{name}")
-        .agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
-        for name in names
-    )
-    no_reports = spark.range(0).select(F.lit("").alias("report"), F.col("id").alias("row_count"))
-    return reduce(DataFrame.unionByName, counts, no_reports)
+def _row_counts(
+    spark: SparkSession, output_dir: str, names: list[str], counters: Mapping[str, Observation]
+) -> DataFrame:
+    """The rows of each report, as counted while it was written or else as found in its files."""
+
+    def row_count(name: str) -> int:
+        # Spark sends the count as an event, which it may drop under load, so it is not waited for.
+        if name in counters and counters[name]._jo.future().isCompleted():
+            return counters[name].get["rows"]
+        # With no column to read, Parquet answers from its footers.
+        return spark.read.schema(StructType()).parquet(f"{output_dir}/{name}").count()
+
+    counts = [{"report": name, "row_count": row_count(name)} for name in names]
+    rows = literal_array(counts, "struct<report: string, row_count: bigint>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
